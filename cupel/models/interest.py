@@ -70,9 +70,7 @@ def run_interest_model(applications: DataFrame, warehouse: Warehouse, before: da
             applications.select(*APPLICATION_KEY, *FEATURES, "created_on", F.col(_FLAG).alias("interested"))
         )
         counted = answers.where(training).groupBy(*FEATURES, F.col("interested").cast("double").alias("label")).count()
-        # Naming both classes keeps the model binary even if everyone gave the same answer.
-        counted = scratch.store(counted).withMetadata("label", {"ml_attr": {"type": "binary"}})
-        if model := train(counted):
+        if model := train(scratch.store(counted)):
             save_model(warehouse, MODEL, model)
         scored = predict(answers.where(~training), warehouse).select(*APPLICATION_KEY, "interested", "probability")
         quality = area_under_roc(warehouse.store(SCORES, scored))

@@ -1,8 +1,7 @@
 """Dividing organizations into segments by size and breadth of use."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.values import is_filled
@@ -27,15 +26,11 @@ def run_segmentation(applications: DataFrame, warehouse: Warehouse, segments: in
     """
     with Scratch(warehouse.spark) as scratch:
         organizations = scratch.store(BY_ORGANIZATION.build(applications.where(is_filled("org_name"))))
-        points = scratch.store(organizations.groupBy(*MEASURES).count().sortWithinPartitions(*MEASURES))
-        centres, assigned = [], organizations.withColumn("segment", F.lit(None).cast("int"))
-        if not points.isEmpty():
-            model = KMeans(k=segments, weightCol="count", seed=0, maxIter=100, tol=1e-6).fit(_with_point(points))
-            found = [centre.tolist() for centre in model.clusterCenters()]
-            centres = sorted(found)
-            segment = F.lit([centres.index(centre) for centre in found])[F.col("prediction")]
-            assigned = model.transform(_with_point(organizations)).withColumn("segment", segment)
-        warehouse.replace(SEGMENTS, assigned.select("org_name", *MEASURES, "segment"))
+        points, sized = scratch.store_measured(
+            organizations.groupBy(*MEASURES).count().sortWithinPartitions(*MEASURES), points=F.count("*")
+        )
+        centres = sorted(_find_centres(points, sized["points"], segments))
+        warehouse.replace(SEGMENTS, organizations.withColumn("segment", _nearest(centres)))
     schema = ", ".join(["segment int", *(f"log_{measure} double" for measure in MEASURES)])
     numbered = [(number, *centre) for number, centre in enumerate(centres)]
     warehouse.replace(CENTRES, small_frame(warehouse.spark, numbered, schema).coalesce(1))
@@ -48,5 +43,16 @@ def organization_segments(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(SEGMENTS)
 
 
-def _with_point(organizations: DataFrame) -> DataFrame:
-    return organizations.withColumn("features", array_to_vector(F.array(*map(F.log1p, MEASURES))))
+def _find_centres(points: DataFrame, point_count: int, segments: int) -> list[list[float]]:
+    points = points.withColumn("features", F.array(*map(F.log1p, MEASURES)))
+    if point_count <= segments:
+        return [row.features for row in points.collect()]
+    model = KMeans(k=segments, weightCol="count", seed=0, maxIter=100, tol=1e-4).fit(points)
+    return [centre.tolist() for centre in model.clusterCenters()]
+
+
+def _nearest(centres: list[list[float]]) -> Column:
+    distances = F.array(
+        *(sum((F.log1p(measure) - at) ** 2 for measure, at in zip(MEASURES, centre, strict=True)) for centre in centres)
+    ).cast("array<double>")
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

@@ -2,9 +2,11 @@
 
 A use case is a sentence or two about one thing, so themes are clusters of texts: k-means by the
 cosine of their TF-IDF vectors. Each different text is learned from once, so that a template pasted
-into a million forms does not become every theme.
+into a million forms does not become every theme. From a bad start k-means splits one theme and
+lumps two others together, so it is asked for more clusters than themes and the closest are merged.
 """
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, CountVectorizer, StopWordsRemover
@@ -15,6 +17,7 @@ from cupel.functions.values import is_filled, words
 from cupel.models.training import load_model, save_model
 from cupel.plans.silver import read_applications
 from cupel.schemas import APPLICATION_KEY
+from cupel.session import small_frame
 from cupel.sinks.scratch import Scratch
 from cupel.sinks.warehouse import Warehouse
 
@@ -23,20 +26,43 @@ TAGS = "use_case_topics"
 
 _VOCABULARY_SIZE = 2**12
 _FEWEST_TEXTS_PER_TERM = 3
+_GREATEST_SHARE_PER_TERM = 0.9
+_CLUSTERS_PER_TOPIC = 3
 _TERMS_PER_TOPIC = 5
 
 
-def train(texts: DataFrame, topics: int) -> PipelineModel | None:
-    """A model from ``terms`` to ``topic``; None if no term recurs."""
+def train(texts: DataFrame, topics: int, scratch: Scratch) -> PipelineModel | None:
+    """A model from ``terms`` to ``cluster``; None if no recurring term tells the texts apart."""
+    most_texts = int(_GREATEST_SHARE_PER_TERM * texts.count())
+    if most_texts < _FEWEST_TEXTS_PER_TERM:
+        return None
     vectorizer = CountVectorizer(
-        inputCol="terms", outputCol="counts", vocabSize=_VOCABULARY_SIZE, minDF=_FEWEST_TEXTS_PER_TERM, maxDF=0.9
+        inputCol="terms", outputCol="counts", vocabSize=_VOCABULARY_SIZE, minDF=_FEWEST_TEXTS_PER_TERM, maxDF=most_texts
     ).fit(texts)
     if not vectorizer.vocabulary:
         return None
-    counts = vectorizer.transform(texts.where(_has_any(vectorizer.vocabulary)))
-    weighting = IDF(inputCol="counts", outputCol="features").fit(counts)
-    clustering = KMeans(k=topics, distanceMeasure="cosine", predictionCol="topic", seed=0, maxIter=15)
-    return PipelineModel([vectorizer, weighting, clustering.fit(weighting.transform(counts))])
+    weighting = IDF(inputCol="counts", outputCol="features").fit(vectorizer.transform(texts))
+    wordings, sized = scratch.store_measured(
+        texts.select(_known(vectorizer.vocabulary).alias("terms")).distinct().where("size(terms) > 0"), count=F.count("*")
+    )
+    if sized["count"] < 2:
+        return None
+    clustering = KMeans(
+        k=topics * _CLUSTERS_PER_TOPIC, distanceMeasure="cosine", predictionCol="cluster", seed=0, maxIter=8
+    )
+    return PipelineModel([vectorizer, weighting, clustering.fit(weighting.transform(vectorizer.transform(wordings)))])
+
+
+def merge_clusters(centres: np.ndarray, topics: int) -> list[list[int]]:
+    """The numbers of each theme's clusters, from joining the two most alike until ``topics`` are left."""
+    themes = [[cluster] for cluster in range(len(centres))]
+    while len(themes) > topics:
+        directions = np.array([centres[clusters].sum(axis=0) for clusters in themes])
+        directions /= np.linalg.norm(directions, axis=1, keepdims=True)
+        firsts, seconds = np.triu_indices(len(themes), 1)
+        closest = (directions @ directions.T)[firsts, seconds].argmax()
+        themes[firsts[closest]] += themes.pop(seconds[closest])
+    return themes
 
 
 def tag(texts: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -45,13 +71,16 @@ def tag(texts: DataFrame, warehouse: Warehouse) -> DataFrame:
     model = load_model(warehouse, MODEL, PipelineModel)
     if model is None:
         return untagged
-    vocabulary = model.stages[0].vocabulary
-    names = [
-        ", ".join(vocabulary[term] for term in (-centre).argsort(kind="stable")[:_TERMS_PER_TOPIC] if centre[term] > 0)
-        for centre in model.stages[-1].clusterCenters()
-    ]
-    known = _has_any(vocabulary)
-    tagged = model.transform(texts.where(known)).withColumn("topic_terms", F.lit(names)[F.col("topic")])
+    vectorizer, _, clustering = model.stages
+    vocabulary, centres = vectorizer.vocabulary, np.array(clustering.clusterCenters())
+    themes = []
+    for topic, clusters in enumerate(merge_clusters(centres, clustering.getK() // _CLUSTERS_PER_TOPIC)):
+        weights = centres[clusters].sum(axis=0)
+        leading = [vocabulary[term] for term in np.argsort(-weights)[:_TERMS_PER_TOPIC] if weights[term] > 0]
+        themes += [(cluster, topic, ", ".join(leading)) for cluster in clusters]
+    named = small_frame(warehouse.spark, themes, "cluster int, topic int, topic_terms string")
+    known = F.size(_known(vocabulary)) > 0
+    tagged = model.transform(texts.where(known)).join(named, "cluster")
     return tagged.select(untagged.columns).union(untagged.where(~known))
 
 
@@ -61,7 +90,7 @@ def run_topic_model(applications: DataFrame, warehouse: Warehouse, topics: int =
     terms = F.sort_array(F.array_except(words("use_case"), stop_words)).alias("terms")
     with Scratch(warehouse.spark) as scratch:
         texts = scratch.store(applications.where(is_filled("use_case")).select(*APPLICATION_KEY, terms))
-        if model := train(scratch.store(texts.select("terms").distinct()), topics):
+        if model := train(scratch.store(texts.select("terms").distinct()), topics, scratch):
             save_model(warehouse, MODEL, model)
         warehouse.replace(TAGS, tag(texts, warehouse).drop("terms"))
 
@@ -73,7 +102,7 @@ def use_case_topics(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(TAGS)
 
 
-def _has_any(vocabulary: list[str]) -> Column:
-    """Terms are letters and digits only, so they can stand in SQL text, which is one call however many there are."""
+def _known(vocabulary: list[str]) -> Column:
+    """A text's terms that are in the vocabulary. Being letters and digits only, they need no escaping."""
     listed = ", ".join(f"'{term}'" for term in vocabulary)
-    return F.expr(f"exists(terms, term -> term IN ({listed}))")
+    return F.expr(f"filter(terms, term -> term IN ({listed}))")

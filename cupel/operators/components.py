@@ -2,7 +2,7 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.sinks.scratch import Scratch
@@ -25,9 +25,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     scratch = Scratch(edges.sparkSession)
     choices = []
     for seed in count():
-        remaining = Observation()
-        edges = scratch.store(_simplified(edges).observe(remaining, F.count("*").alias("edges")))
-        if not remaining.get["edges"]:
+        edges, remaining = scratch.store_measured(_simplified(edges), edges=F.count("*"))
+        if not remaining["edges"]:
             break
         choices.append(scratch.store(_choose(edges, seed)))
         for end in ("a", "b"):

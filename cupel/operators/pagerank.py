@@ -1,73 +1,86 @@
-"""Weighted PageRank by power iteration."""
+"""Weighted PageRank by block Jacobi iteration.
 
-from pyspark.sql import DataFrame, Observation
+Plain power iteration needs some sixty shuffles even for a graph of a few hundred nodes. Here the
+nodes are hashed into blocks of bounded size. In each pass Spark adds up what flows between blocks,
+and a task settles the flows inside each block. A graph of many blocks converges as power iteration
+does; the fewer the blocks, the fewer the passes.
+
+Scores are worked out as the visits ``x = 1 + damping * inflow(x)`` and scaled to a sum of 1 at the
+end. What dead ends pass evenly to all nodes only scales that solution, so it needs no handling.
+"""
+
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.sinks.scratch import Scratch
 
-# Iterations that run as one Spark query before the scores are stored and tested.
-_STEPS_PER_CHECK = 6
+# Even if all its nodes are linked to each other, a block then holds about a million edges.
+NODES_PER_BLOCK = 1000
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
-    """``node``, ``weight_out``, ``weight_in`` and ``score`` for the edges ``(source, target, weight)``.
+def pagerank(
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11, nodes_per_block: int = NODES_PER_BLOCK
+) -> DataFrame:
+    """``node``, ``weight_out``, ``weight_in`` and ``score`` for the distinct edges ``(source, target, weight)``.
 
     A node passes its score along its edges in proportion to their weights, or evenly to all nodes
-    if it has none. Scores add up to 1. Iteration ends when one step moves them by less than
+    if it has none. Scores add up to 1. Iteration ends when a pass moves them by less than
     ``tolerance`` in total.
     """
     scratch = Scratch(edges.sparkSession)
-    edges = scratch.store(edges.select("source", "target", "weight"))
-    ends = edges.select(F.col("source").alias("node"), F.col("weight").alias("out"), F.lit(0).alias("in")).union(
-        edges.select("target", F.lit(0), "weight")
+    edges = scratch.store(edges)
+    ends = edges.select("source", "weight", F.lit(0)).union(edges.select("target", F.lit(0), "weight"))
+    nodes, sized = scratch.store_measured(
+        ends.toDF("node", "out", "in").groupBy("node").agg(F.sum("out").alias("weight_out"), F.sum("in").alias("weight_in")),
+        nodes=F.count("*"),
     )
-    sized = Observation()
-    nodes = scratch.store(
-        ends.groupBy("node")
-        .agg(F.sum("out").alias("weight_out"), F.sum("in").alias("weight_in"))
-        .observe(sized, F.count("*").alias("nodes"), F.count_if(F.col("weight_out") == 0).alias("dead_ends"))
-    )
-    node_count = sized.get["nodes"]
-    if not node_count:
-        return nodes.withColumn("score", F.lit(0.0))
-
-    # Every node also gets a loop that passes on nothing: it keeps the node, and its last score, in each step.
-    share = F.col("weight") / F.col("weight_out")
-    moves = scratch.store(
-        edges.join(nodes.withColumnRenamed("node", "source"), "source")
-        .select("source", "target", share.alias("share"), F.lit(None).cast("boolean").alias("dead_end"))
-        .union(nodes.select("node", "node", F.lit(0.0), F.col("weight_out") == 0))
+    blocks = max(math.ceil(sized["nodes"] / nodes_per_block), 1)
+
+    def block_of(node: str) -> Column:
+        return F.pmod(F.xxhash64(node), F.lit(blocks))
+
+    moves = edges.join(nodes.withColumnRenamed("node", "source"), "source").select(
+        "source", "target", (damping * F.col("weight") / F.col("weight_out")).alias("share")
     )
+    inside = block_of("source") == block_of("target")
+    if blocks > 1:
+        moves = scratch.store(moves)
+    inner_moves = moves.where(inside).withColumn("block", block_of("target"))
 
-    scores = nodes.select("node", F.lit(1 / node_count).alias("score"))
-    stranded, moved = sized.get["dead_ends"] / node_count, 1.0
-    while moved > tolerance:
-        base = (1 - damping + damping * stranded) / node_count
-        for _ in range(_STEPS_PER_CHECK):
-            scores = _step(moves, scores, base, damping)
-        checked = Observation()
-        scores = scratch.store(
-            scores.observe(
-                checked,
-                F.sum("score").alias("total"),
-                F.sum(F.when(F.col("dead_end"), F.col("score")).otherwise(0.0)).alias("stranded"),
-                F.sum(F.abs(F.col("score") - F.col("last_score"))).alias("moved"),
-            )
+    state = nodes.select("node", F.lit(1.0).alias("inflow"), F.lit(0.0).alias("previous"))
+    while True:
+        settled, sums = scratch.store_measured(
+            _settle_blocks(state.withColumn("block", block_of("node")), inner_moves, tolerance),
+            total=F.sum("visits"),
+            moved=F.sum(F.abs(F.col("visits") - F.col("previous"))),
         )
-        sums = checked.get
-        scores = scores.select("node", (F.col("score") / sums["total"]).alias("score"))
-        stranded, moved = sums["stranded"] / sums["total"], sums["moved"]
-    return nodes.join(scores, "node")
-
-
-def _step(moves: DataFrame, scores: DataFrame, base: float, damping: float) -> DataFrame:
-    """One iteration. What dead ends pass on is part of ``base``, and an error in that only scales the result."""
-    return (
-        moves.join(scores.select(F.col("node").alias("source"), "score"), "source")
-        .groupBy(F.col("target").alias("node"))
-        .agg(
-            (base + damping * F.sum(F.col("score") * F.col("share"))).alias("score"),
-            F.max(F.when(F.col("dead_end").isNotNull(), F.col("score"))).alias("last_score"),
-            F.max("dead_end").alias("dead_end"),
+        if blocks == 1 or sums["moved"] < tolerance * sums["total"]:
+            return nodes.join(settled.select("node", (F.col("visits") / sums["total"]).alias("score")), "node")
+        received = moves.where(~inside).join(settled.withColumnRenamed("node", "source"), "source")
+        state = (
+            settled.select("node", F.lit(1.0).alias("inflow"), F.col("visits").alias("previous"))
+            .union(received.select("target", F.col("share") * F.col("visits"), F.lit(0.0)))
+            .groupBy("node")
+            .agg(F.sum("inflow").alias("inflow"), F.sum("previous").alias("previous"))
         )
-    )
+
+
+def _settle_blocks(state: DataFrame, inner_moves: DataFrame, tolerance: float) -> DataFrame:
+    """Each node's ``visits`` if the ``inflow`` from outside its block stays as it is."""
+
+    def settle(nodes: pa.Table, moves: pa.Table) -> pa.Table:
+        nodes = nodes.sort_by("node")
+        source, target = (np.searchsorted(nodes["node"], moves[end]) for end in ("source", "target"))
+        inflow, share = nodes["inflow"].to_numpy(), moves["share"].to_numpy()
+        visits = arriving = inflow
+        while arriving.sum() > tolerance / 100 * visits.sum():
+            arriving = np.bincount(target, arriving[source] * share, len(inflow))
+            visits = visits + arriving
+        return pa.table({"node": nodes["node"], "previous": nodes["previous"], "visits": visits})
+
+    schema = state.select("node", "previous").schema.toNullable().add("visits", "double")
+    return state.groupBy("block").cogroup(inner_moves.groupBy("block")).applyInArrow(settle, schema)

@@ -5,9 +5,9 @@ tried again. Every step's outcome is appended to a log table as soon as it is kn
 """
 
 import logging
-import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,7 +48,7 @@ class Step:
                 if attempt == self.max_attempts:
                     raise StepFailedError(self.name, attempt) from error
                 log.warning("attempt %d of step %s failed: %s", attempt, self.name, error)
-            time.sleep(pause_seconds)
+            sleep(pause_seconds)
             attempt += 1
 
 

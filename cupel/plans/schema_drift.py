@@ -1,6 +1,6 @@
 """Records whose fields are not known in advance: what they hold, and keeping new fields out of bronze."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.binding import once
@@ -55,8 +55,7 @@ def infer_schema(lines: DataFrame) -> DataFrame:
         F.count("*").alias("present"),
         *(F.count_if(F.col("member.kind").isin(kinds)).alias(name) for name, kinds in _KIND_COUNTS.items()),
     )
-    total = Observation()
-    counted = Scratch(lines.sparkSession).store(counted.observe(total, F.sum("lines_begun").alias("lines")))
+    counted, total = Scratch(lines.sparkSession).store_measured(counted, lines=F.sum("lines_begun"))
 
     filled = F.col("present") - F.col("null_count")
     inferred = F.when(F.col("string_count") + F.col("nested_count") > 0, "string").when(filled == 0, "undetermined")
@@ -64,7 +63,7 @@ def infer_schema(lines: DataFrame) -> DataFrame:
         inferred = inferred.when(F.col(count) == filled, scalar_type)
     return counted.where("field_name IS NOT NULL").select(
         "field_name",
-        (F.lit(total.get["lines"] or 0) - F.col("present")).alias("missing_count"),
+        (F.lit(total["lines"] or 0) - F.col("present")).alias("missing_count"),
         *_KIND_COUNTS,
         inferred.otherwise("conflict").alias("inferred_type"),
     )

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.operators.joins import join_on_keys
@@ -62,9 +62,8 @@ class KeyedTable:
     def edit(self, incoming: DataFrame) -> Iterator["Edit"]:
         """Open a change to the keys that occur in ``incoming``, which is computed once."""
         with Scratch(self.warehouse.spark) as scratch:
-            touched = Observation()
-            incoming = scratch.store(incoming.observe(touched, F.collect_set(self.shard).alias("shards")))
-            yield Edit(self, incoming, touched.get["shards"], scratch)
+            incoming, touched = scratch.store_measured(incoming, shards=F.collect_set(self.shard))
+            yield Edit(self, incoming, touched["shards"], scratch)
 
     def read_shards(self, shards: Sequence[int]) -> DataFrame:
         """The rows of these shards; all rows if the table was stored without shards."""

@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from cupel.filesystem import hadoop_path
 
@@ -51,3 +51,9 @@ class Scratch:
         path = f"{self.folder}/{uuid.uuid4().hex}"
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
+
+    def store_measured(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+        """:meth:`store`, also returning aggregates of the rows that are taken during the write."""
+        observation = Observation()
+        stored = self.store(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
+        return stored, observation.get

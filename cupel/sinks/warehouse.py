@@ -189,7 +189,7 @@ class Warehouse:
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to the table, creating it if need be."""
         if self.exists(table):
-            _in_stored_shape(table, rows, self.read(table)).write.insertInto(self.qualified(table))
+            self._insert(table, _in_stored_shape(table, rows, self.read(table)), overwrite=False)
         else:
             self.replace(table, rows)
 
@@ -204,14 +204,20 @@ class Warehouse:
             return
         if self._description(table).get("partition_columns") != [column]:
             raise SchemaChangeError(f"table {table} is not partitioned by {column}")
-        name = self.qualified(table)
-        rows = rows.select(self.read(table).columns)
+        rows = _in_stored_shape(table, rows, self.read(table))
         filled = Observation()
-        rows.observe(filled, F.collect_set(column).alias("values")).write.insertInto(name, overwrite=True)
+        self._insert(table, rows.observe(filled, F.collect_set(column).alias("values")), overwrite=True)
         for value in set(values) - set(filled.get["values"]):
             nothing = f"SELECT {', '.join(['NULL'] * (len(rows.columns) - 1))} WHERE false"
             partition = f"{_identifier(column)} = {_literal(str(value))}"
-            self.spark.sql(f"INSERT OVERWRITE {name} PARTITION ({partition}) {nothing}")
+            self.spark.sql(f"INSERT OVERWRITE {self.qualified(table)} PARTITION ({partition}) {nothing}")
+
+    def _insert(self, table: str, rows: DataFrame, overwrite: bool) -> None:
+        """A micro-batch has a session of its own, and each session caches where a table's files are."""
+        name = self.qualified(table)
+        rows.sparkSession.catalog.refreshTable(name)
+        rows.write.insertInto(name, overwrite)
+        self.spark.catalog.refreshTable(name)
 
     def _description(self, table: str) -> dict:
         return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(table)} AS JSON").collect()[0][0])
