@@ -1,6 +1,7 @@
 """Dividing organizations into segments by size and breadth of use."""
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,9 +45,9 @@ def organization_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _find_centres(points: DataFrame, point_count: int, segments: int) -> list[list[float]]:
-    points = points.withColumn("features", F.array(*map(F.log1p, MEASURES)))
+    points = points.withColumn("features", array_to_vector(F.array(*map(F.log1p, MEASURES))))
     if point_count <= segments:
-        return [row.features for row in points.collect()]
+        return [row.features.tolist() for row in points.collect()]
     model = KMeans(k=segments, weightCol="count", seed=0, maxIter=100, tol=1e-4).fit(points)
     return [centre.tolist() for centre in model.clusterCenters()]
 
