@@ -2,7 +2,7 @@
 
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -19,9 +19,16 @@ def list_folder(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in filesystem.listStatus(target)]
 
 
-def file_size(spark: SparkSession, path: str) -> int:
+def count_input_files(rows: DataFrame) -> int:
+    """How many files the rows are read from, without copying their names into Python."""
+    return len(rows._jdf.inputFiles())
+
+
+def row_group_sizes(spark: SparkSession, path: str) -> list[int]:
+    """The uncompressed bytes of each row group of a Parquet file, from its footer."""
     filesystem, target = hadoop_path(spark, path)
-    return filesystem.getFileStatus(target).getLen()
+    with closing(spark._jvm.org.apache.parquet.hadoop.ParquetFileReader.open(filesystem.getConf(), target)) as reader:
+        return [group.getTotalByteSize() for group in reader.getRowGroups().toArray()]
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:

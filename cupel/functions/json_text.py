@@ -2,7 +2,8 @@
 
 ``from_json`` alone is too forgiving to decide whether input may be loaded: it stops reading after
 the first value, takes an object for an array, and returns what it could read of a damaged text.
-Everything here accepts a text only if the whole of it is exactly one valid JSON value.
+The functions here accept a text only if the whole of it is exactly one valid JSON value. The one
+exception is :func:`parse_object`, which trades the check for trailing text for half the cost.
 """
 
 from collections.abc import Collection, Sequence
@@ -47,7 +48,18 @@ def record_type(fields: Sequence[str], typed: Collection[str] = ()) -> str:
     Fields are text: strings decoded, other values as compact JSON. Those in ``typed`` keep their
     JSON type, for :func:`only_boolean` and :func:`only_string`.
     """
-    return f"struct<{', '.join(f'`{name}`: {'variant' if name in typed else 'string'}' for name in fields)}>"
+    declared = (f"`{name}`: {'variant' if name in typed else 'string'}" for name in fields)
+    return f"struct<{', '.join(declared)}>"
+
+
+def parse_object(text: Column, fields: Sequence[str], typed: Collection[str] = ()) -> Column:
+    """The ``fields`` of the object that the text begins with, to be read with :func:`object_field`."""
+    return F.from_json(text, record_type([*fields, "damaged"], typed), _STRICT)
+
+
+def object_field(parsed: Column, name: str) -> Column:
+    """A field of a :func:`parse_object`; null if any part of the object is damaged."""
+    return F.when(parsed["damaged"].isNull(), parsed[name])
 
 
 def parse_value(text: Column, value_type: str) -> Column:

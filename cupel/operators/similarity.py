@@ -1,30 +1,54 @@
 """An exact self-join of texts on edit distance that never compares all pairs.
 
 Two texts at most ``k`` edits apart become equal when at most ``k`` characters are cut from each
-(Bocek, Hunt and Stiller, 2007). So each text is expanded into those shortened forms, texts that
-share a form are joined, and the true distance is computed for these few. A form is nearly the whole
-text, so a common suffix or a huge group brings no texts together that are not already alike.
+(Bocek, Hunt and Stiller, 2007), and so do their openings. Texts that share such a shortened form are
+candidates, and the distance between the whole texts decides. Forms are made in two tiers:
 
-For a long text single characters would give too many forms. It is cut at every ``width``-th
-position instead, by ``width`` or ``width - 1`` characters: the cut that covers an edit removes it,
-and the two lengths absorb an insertion. Work is then linear in the length and no pair is missed.
+1. Every text gives the few dozen forms of its opening. Where only a handful of texts share one,
+   they are candidates at once.
+2. Texts in a crowded form, like the many that begin with "Government of", give the forms of the
+   whole text as well. Those are many more, but only texts that really are alike share one.
+
+A similar pair shares a form of the first tier. Either that form is not crowded, or both texts reach
+the second tier and share a form there. So no pair is missed, whatever the texts and their number.
 """
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The most positions at which a text is cut.
+from cupel.sinks.scratch import Scratch
+
+# A form of the first tier that more texts share is crowded.
+MAX_CROWD = 32
+
+# The characters that a form of the first tier keeps.
+_OPENING_LENGTH = 6
+
+# The most positions at which a whole text is cut; a longer one is cut in wider pieces.
 _MAX_CUTS = 40
 
 
-def similar_pairs(texts: DataFrame, group: str, text: str, max_edits: int) -> DataFrame:
+def similar_pairs(texts: DataFrame, group: str, text: str, max_edits: int, max_crowd: int = MAX_CROWD) -> DataFrame:
     """``group``, ``text_a``, ``text_b`` and ``distance`` for different texts of a group within ``max_edits``.
 
-    ``texts`` must not repeat a (group, text) and is read three times, so it should be stored. Each
-    pair comes once, in no particular order. Forms are shuffled as two 64-bit hashes each.
+    ``texts`` must not repeat a (group, text) and is read several times, so it should be stored. Each
+    pair comes once, in no particular order. Forms are shuffled as 64-bit hashes.
     """
     texts = texts.select(group, text, F.xxhash64(group, text).alias("id"))
-    forms = _shortened_forms(texts, group, text, max_edits)
+    openings = _opening_forms(texts, group, text, max_edits)
+    scratch = Scratch(texts.sparkSession)
+    shared = scratch.store(
+        openings.groupBy("form")
+        .agg((F.min("id") < F.max("id")).alias("shared"), (F.count("*") > max_crowd).alias("crowded"))
+        .where("shared")
+    )
+    sharing, crowds = scratch.store(openings.join(shared, "form", "left_semi")), shared.where("crowded")
+
+    in_crowds = texts.join(sharing.join(crowds, "form", "left_semi"), "id", "left_semi")
+    forms = sharing.join(crowds, "form", "left_anti").union(_whole_forms(in_crowds, group, text, max_edits))
+    # The optimizer cannot see how many rows the forms are, and must not take them for few enough to broadcast.
     candidates = (
         forms.toDF("form", "id_a")
         .hint("merge")
@@ -41,13 +65,34 @@ def similar_pairs(texts: DataFrame, group: str, text: str, max_edits: int) -> Da
     )
 
 
-def _shortened_forms(texts: DataFrame, group: str, text: str, max_edits: int) -> DataFrame:
+def _opening_forms(texts: DataFrame, group: str, text: str, max_edits: int) -> DataFrame:
+    """The opening without each choice of ``max_edits`` positions. One past the text's end cuts nothing."""
+    length = _OPENING_LENGTH + max_edits
+    choices = ", ".join(f"array({', '.join(map(str, cuts))})" for cuts in combinations(range(length, 0, -1), max_edits))
+    form = F.col("opening")
+    for cut in range(max_edits):
+        form = F.overlay(form, F.lit(""), F.col("cuts")[cut], 1)
+    return (
+        texts.select("id", group, F.substring(text, 1, length).alias("opening"))
+        .withColumn("cuts", F.explode(F.expr(f"array({choices})")))
+        .select(F.xxhash64(group, form).alias("form"), "id")
+    )
+
+
+def _whole_forms(texts: DataFrame, group: str, text: str, max_edits: int) -> DataFrame:
+    """The text without each choice of up to ``max_edits`` pieces.
+
+    For a long text single characters would give too many forms. It is cut at every ``width``-th
+    position instead, by ``width`` or ``width - 1`` characters: the cut that covers an edit removes
+    it, and the two lengths absorb an insertion. Work is then linear in the length.
+    """
+
     def width_for(length: Column) -> Column:
         return (length / (_MAX_CUTS + 1)).cast("int") + 1
 
     # A pair is cut with the width of its longer text, which the shorter one cannot know.
-    widths = F.sequence(width_for(F.length(text)), width_for(F.length(text) + max_edits))
-    forms = texts.select("id", group, F.col(text).alias("form"), F.lit(0).alias("at"), F.explode(widths).alias("width"))
+    widths = F.explode(F.sequence(width_for(F.length(text)), width_for(F.length(text) + max_edits)))
+    forms = texts.select("id", group, F.col(text).alias("form"), F.lit(0).alias("at"), widths.alias("width"))
     form, at, width, size = F.col("form"), F.col("at"), F.col("width"), F.col("size")
     for _ in range(max_edits):
         # Cuts go from left to right; the last position lies at or past the end and cuts nothing.
@@ -58,4 +103,4 @@ def _shortened_forms(texts: DataFrame, group: str, text: str, max_edits: int) ->
             .withColumn("size", F.explode(sizes))
             .withColumn("form", F.overlay(form, F.lit(""), at + 1, size))
         )
-    return forms.select(F.xxhash64(group, "width", "form"), "id")
+    return forms.select(F.xxhash64(group, "width", "form").alias("form"), "id")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cupel.functions.times import day_of
 from cupel.functions.values import names_where
 from cupel.plans.pulls import pull_applications, pull_dates, shifted_pull
-from cupel.schemas import APPLICATION_KEY, GROUPED_FIELDS
+from cupel.schemas import APPLICATION_KEY, GROUPED_FIELDS, SORTING_KEY
 from cupel.sinks.warehouse import Warehouse
 from cupel.sources.landing import SNAPSHOTS
 
@@ -23,7 +23,7 @@ _HISTORY_COLUMNS = (*APPLICATION_KEY, "version_no", *GROUPED_FIELDS, "valid_from
 def find_changes(snapshots: DataFrame) -> DataFrame:
     """The applications that each pull added, removed or changed against the pull before it."""
     dates = pull_dates(snapshots)
-    by_pull = Window.partitionBy(*APPLICATION_KEY).orderBy("pull_date")
+    by_pull = Window.partitionBy(*SORTING_KEY).orderBy("pull_date")
     differing = {field: ~F.col(field).eqNullSafe(F.lag(field).over(by_pull)) for field in sorted(GROUPED_FIELDS)}
     sightings = pull_applications(snapshots, *APPLICATION_KEY, *GROUPED_FIELDS).withColumns(
         {
@@ -121,7 +121,7 @@ def daily_trend_restatements(spark: SparkSession, folder: str) -> DataFrame:
 
 def _join_spans(spans: DataFrame) -> DataFrame:
     """Make one numbered version of each chain of spans that meet and hold the same values."""
-    in_time = Window.partitionBy(*APPLICATION_KEY).orderBy("valid_from")
+    in_time = Window.partitionBy(*SORTING_KEY).orderBy("valid_from")
     values = F.struct(*GROUPED_FIELDS)
     continues = (F.lag("valid_to").over(in_time) == F.col("valid_from")) & (F.lag(values).over(in_time) == values)
     return (

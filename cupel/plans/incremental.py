@@ -1,19 +1,18 @@
 """Between two whole reports: merging updates into silver and refreshing only the gold groups they touch."""
 
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.operators.joins import join_on_keys
-from cupel.operators.ranking import first_per_key
 from cupel.plans.gold import BY_ORGANIZATION, TOTAL, Summary, gold_warehouse
-from cupel.plans.silver import clean, silver_warehouse
-from cupel.schemas import APPLICATION_KEY, GROUPED_FIELDS, LOAD_TIME, SILVER, SILVER_COLUMNS, TIME_FIELDS
+from cupel.plans.silver import clean, first_per_application, silver_warehouse
+from cupel.schemas import APPLICATION_KEY, GROUPED_FIELDS, LOAD_TIME, SILVER, SILVER_COLUMNS, SORTING_KEY, TIME_FIELDS
 from cupel.session import side_by_side
-from cupel.sinks.keyed import KeyedTable
+from cupel.sinks.keyed import Edit, KeyedTable
 from cupel.sinks.scratch import Scratch
 from cupel.sinks.warehouse import Warehouse
 from cupel.sources.landing import UPDATES
@@ -23,65 +22,63 @@ log = logging.getLogger(__name__)
 MERGE_CHANGES = "silver_merge_changes"
 
 
-def newest_versions(versions: DataFrame, number: str = "seq") -> DataFrame:
-    """Each application's row with the greatest ``updated_on``, then the greatest ``number``; null is lowest."""
-    return first_per_key(versions, APPLICATION_KEY, [F.desc("updated_on"), F.desc(number)])
+def application_table(warehouse: Warehouse, name: str = SILVER, shards: int | None = None) -> KeyedTable:
+    """A table with one row per application, to be changed by key."""
+    return KeyedTable.hashed(warehouse, name, SORTING_KEY, shards)
 
 
-@dataclass(frozen=True)
-class LiveSummary:
-    """A stored summary that follows changes to its applications.
+def newest_versions(versions: DataFrame) -> DataFrame:
+    """Each application's row with the greatest ``updated_on``, then the greatest ``seq``; null is lowest."""
+    return first_per_application(versions, [F.desc("updated_on"), F.desc("seq")])
 
-    Exact distinct counts cannot be adjusted by differences, so the groups that a change touches
-    are counted again and all others are left alone. The touched groups are stored before the
-    change is made, because afterwards nothing tells which group an application has left; a job
-    that dies halfway finds them again on its next attempt.
+
+@contextmanager
+def summaries_following(edit: Edit, summaries: Sequence[Summary]) -> Iterator[None]:
+    """Bring stored summaries of a table up to date with the edit that the block makes to it.
+
+    Exact distinct counts cannot be adjusted by differences, so the groups that the edit touches
+    are counted again and all others are left alone. The touched groups are stored before the block
+    runs, because afterwards nothing tells which group an application has left; a job that dies
+    halfway finds them again on its next attempt.
     """
+    warehouse = edit.table.warehouse
+    old_and_new = edit.stored().unionByName(edit.incoming, allowMissingColumns=True)
 
-    warehouse: Warehouse
-    summary: Summary
+    def mark_stale(summary: Summary) -> None:
+        warehouse.append(_stale_groups(summary), summary.keyed(old_and_new).select(summary.key).distinct())
 
-    @property
-    def stale_table(self) -> str:
-        return f"{self.summary.table}_stale_groups"
+    side_by_side(warehouse.spark, mark_stale, summaries)
+    yield
+    side_by_side(warehouse.spark, lambda summary: refresh_stale_groups(summary, edit.table), summaries)
 
-    def mark_stale(self, applications: DataFrame) -> None:
-        """Note the groups of these old and new versions."""
-        if not self.warehouse.exists(self.summary.table):
-            return
-        groups = self.summary.keyed(applications).select(self.summary.key).distinct()
-        self.warehouse.append(self.stale_table, groups)
 
-    def refresh(self, applications: DataFrame) -> None:
-        """Count the stale groups again, deleting those left empty; build the summary if there is none."""
-        table = KeyedTable.hashed(self.warehouse, self.summary.table, [self.summary.key])
-        if not table.exists():
-            self.warehouse.replace(table.name, self.summary.build(applications))
-            return
-        with table.edit(self.warehouse.read(self.stale_table)) as edit:
-            members = join_on_keys(self.summary.keyed(applications), edit.incoming, table.keys, "left_semi")
-            edit.commit(self.summary.build(members))
-            self.warehouse.replace(self.stale_table, edit.incoming.limit(0))
+def refresh_stale_groups(summary: Summary, applications: KeyedTable) -> None:
+    """Count the stale groups again, deleting those left empty; build the whole summary if none is stored."""
+    warehouse = applications.warehouse
+    stale = warehouse.read(_stale_groups(summary))
+    if warehouse.exists(summary.table):
+        members = join_on_keys(summary.keyed(applications.read()), stale, [summary.key], "left_semi")
+        untouched = join_on_keys(warehouse.read(summary.table), stale, [summary.key], "left_anti")
+        warehouse.replace(summary.table, untouched.unionByName(summary.build(members)))
+    else:
+        warehouse.replace(summary.table, summary.build(applications.read()))
+    warehouse.replace(_stale_groups(summary), stale.limit(0))
 
 
 def merge_versions(
-    table: KeyedTable,
-    incoming: DataFrame,
-    resolve: Callable[[DataFrame, DataFrame], DataFrame],
-    summaries: Sequence[Summary] = (),
+    table: KeyedTable, incoming: DataFrame, resolve: Callable[[DataFrame], DataFrame], summaries: Sequence[Summary] = ()
 ) -> None:
-    """Merge at most one incoming row per key into the table, and keep ``summaries`` of it current.
+    """Merge at most one incoming row per key into the table, creating it if need be, and keep its summaries current.
 
-    ``resolve(stored, incoming)`` gets the rows of the incoming keys and returns the ones to keep.
+    ``resolve`` makes one row of a key's stored and incoming rows.
     """
-    spark = table.warehouse.spark
-    live = [LiveSummary(table.warehouse, summary) for summary in summaries]
-    with table.edit(incoming) as edit:
-        stored = edit.stored()
-        touched = stored.unionByName(edit.incoming, allowMissingColumns=True)
-        side_by_side(spark, lambda summary: summary.mark_stale(touched), live)
-        edit.commit(resolve(stored, edit.incoming))
-    side_by_side(spark, lambda summary: summary.refresh(table.read()), live)
+    if table.exists():
+        with table.edit(incoming) as edit, summaries_following(edit, summaries):
+            edit.merge(resolve)
+        return
+    table.replace(incoming)
+    for summary in summaries:
+        table.warehouse.replace(summary.table, summary.build(table.read()))
 
 
 def merge_updates(
@@ -92,22 +89,18 @@ def merge_updates(
     The greatest ``updated_on`` wins, so a late delivery of an old version changes nothing, and
     neither does merging the same records twice. On a tie the incoming record with the highest
     ``seq`` wins. The keys that an incoming record won are left in the ``MERGE_CHANGES`` table.
+    With ``shards`` silver is left in that many, and later merges rewrite only those that they touch.
     """
-    silver = KeyedTable.hashed(warehouse, SILVER, APPLICATION_KEY, shards)
-
-    def resolve(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        versions = stored.unionByName(incoming, allowMissingColumns=True)
-        contested = F.count("*").over(Window.partitionBy(*APPLICATION_KEY)) > 1
-        outcome = F.when(contested, "updated").otherwise("inserted")
-        won = newest_versions(versions.withColumn("outcome", outcome)).where("seq IS NOT NULL")
-        warehouse.replace(MERGE_CHANGES, won.select(*APPLICATION_KEY, "outcome"))
-        return newest_versions(versions).select(*SILVER_COLUMNS)
-
-    merge_versions(silver, newest_versions(clean(updates, [*SILVER_COLUMNS, "seq"])), resolve, summaries)
+    silver = application_table(warehouse, shards=shards)
+    incoming = newest_versions(clean(updates, [*SILVER_COLUMNS, "seq"]))
+    with silver.edit(incoming) as edit, summaries_following(edit, summaries):
+        changes = warehouse.stage(MERGE_CHANGES, _winning_keys(edit.stored(), edit.incoming))
+        edit.merge(lambda versions: newest_versions(versions).select(*SILVER_COLUMNS))
+        warehouse.publish(changes)
 
     outcomes = warehouse.read(MERGE_CHANGES).select("outcome").union(silver.read().select(F.lit("stored")))
     counts = {"inserted": 0, "updated": 0, "stored": 0} | dict(outcomes.groupBy("outcome").count().collect())
-    counts["kept"] = counts.pop("stored") - counts["inserted"] - counts["updated"]
+    counts["kept"] = counts.pop("stored") - changes.row_count
     log.info("merged into %s: %s", warehouse.qualified(SILVER), counts)
     return counts
 
@@ -146,3 +139,17 @@ def gold_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     before = Scratch(spark).store(warehouse.read(BY_ORGANIZATION.table))
     merge_updates(UPDATES.read(spark, folder), warehouse, [BY_ORGANIZATION])
     return compare_summaries(BY_ORGANIZATION, before, warehouse.read(BY_ORGANIZATION.table))
+
+
+def _stale_groups(summary: Summary) -> str:
+    return f"{summary.table}_stale_groups"
+
+
+def _winning_keys(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The keys whose incoming row is not older than a stored one, as ``inserted`` or ``updated``."""
+    rivals = stored.select(*APPLICATION_KEY, F.col("updated_on").alias("stored_on"), F.lit("updated").alias("outcome"))
+    return (
+        join_on_keys(incoming, rivals, APPLICATION_KEY, "left")
+        .where("stored_on IS NULL OR updated_on >= stored_on")
+        .select(*APPLICATION_KEY, F.coalesce("outcome", F.lit("inserted")).alias("outcome"))
+    )

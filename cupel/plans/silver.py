@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.errors import MissingColumnError
-from cupel.functions.json_text import is_json, is_object, only_boolean, parse_value, record_type
+from cupel.functions.json_text import is_json, is_object, object_field, only_boolean, parse_object
 from cupel.functions.times import parse_time
 from cupel.operators.ranking import first_per_key
 from cupel.schemas import (
@@ -19,6 +19,7 @@ from cupel.schemas import (
     ORG_FIELDS,
     SILVER,
     SILVER_COLUMNS,
+    SORTING_KEY,
     TIME_FIELDS,
     TRIMMED_FIELDS,
 )
@@ -46,7 +47,7 @@ def flatten(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     if missing:
         raise MissingColumnError(f"the records lack the columns {', '.join(sorted(missing))}")
     objects = {
-        source: parse_value(F.col(source), record_type(wanted, typed=FLAG_FIELDS))
+        source: parse_object(F.col(source), wanted, typed=FLAG_FIELDS)
         for source, fields in NESTED_FIELDS.items()
         if (wanted := [field for field in fields if field in columns])
     }
@@ -76,9 +77,13 @@ def to_applications(
     numbered, any one of an application's records survives.
     """
     order = record_numbers(records)
-    keys = [*within, *APPLICATION_KEY]
-    cleaned = clean(records, list(dict.fromkeys([*keys, *order, *columns])), strict_times)
-    return first_per_key(cleaned, keys, order).select(*columns)
+    cleaned = clean(records, list(dict.fromkeys([*within, *APPLICATION_KEY, *order, *columns])), strict_times)
+    return first_per_application(cleaned, order, within).select(*columns)
+
+
+def first_per_application(cleaned: DataFrame, order: Sequence[Column | str], within: Sequence[str] = ()) -> DataFrame:
+    """Each application's first row in ``order``, separately for each value of ``within``."""
+    return first_per_key(cleaned, [*SORTING_KEY, *within], order)
 
 
 def record_numbers(records: DataFrame) -> list[str]:
@@ -164,8 +169,8 @@ def clean_report_fields(spark: SparkSession, folder: str) -> DataFrame:
 def _flat_column(column: str) -> Column | str:
     if column not in _SOURCE_OF:
         return column
-    field = f"{_SOURCE_OF[column]}.{column}"
-    return only_boolean(F.col(field)).alias(column) if column in FLAG_FIELDS else field
+    field = object_field(F.col(_SOURCE_OF[column]), column)
+    return (only_boolean(field) if column in FLAG_FIELDS else field).alias(column)
 
 
 def _time(field: str, strict: bool) -> Column:

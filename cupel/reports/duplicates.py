@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.values import names_where
 from cupel.plans.silver import clean
-from cupel.schemas import APPLICATION_KEY, GROUPED_FIELDS, TIME_FIELDS
+from cupel.schemas import APPLICATION_KEY, GROUPED_FIELDS, SORTING_KEY, TIME_FIELDS
 from cupel.sources.landing import RECORDS
 
 # The fields by which the choice of survivor can change a summary.
@@ -21,7 +21,7 @@ def pick_latest_versions(records: DataFrame) -> DataFrame:
     version = F.struct("updated_on", "seq", "created_on", *GROUPED_FIELDS)
     return (
         clean(records, columns)
-        .groupBy(*APPLICATION_KEY)
+        .groupBy(*SORTING_KEY)
         .agg(F.max(version).alias("latest"), F.count("*").alias("copies"))
         .select(*APPLICATION_KEY, "latest.*", "copies")
         .select(*columns, "copies")
@@ -33,7 +33,7 @@ def find_conflicts(records: DataFrame) -> DataFrame:
     conflicts = names_where({field: _varies(field) for field in _SUMMARISED_FIELDS})
     return (
         clean(records, [*APPLICATION_KEY, "seq", *_SUMMARISED_FIELDS])
-        .groupBy(*APPLICATION_KEY)
+        .groupBy(*SORTING_KEY)
         .agg(F.count("*").alias("copies"), F.min("seq").alias("first_seq"), conflicts.alias("conflicting_fields"))
         .where("copies > 1")
     )

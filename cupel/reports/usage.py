@@ -1,13 +1,12 @@
 """Reports on what the applications are used for, and with what."""
 
-from itertools import combinations
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.binding import once
 from cupel.functions.json_text import object_texts, only_boolean, only_string, parse_value, record_type
 from cupel.functions.values import is_filled
+from cupel.operators.cooccurrence import count_pairs
 from cupel.plans.gold import ORGANIZATIONS, TOTAL, USERS
 from cupel.plans.silver import read_applications
 from cupel.schemas import APPLICATION_KEY
@@ -22,37 +21,44 @@ def build_cube(applications: DataFrame) -> DataFrame:
     """Applications, users and organizations for every subset of state, service domain and usage channel.
 
     ``rolled_up`` has one bit per dimension that is summed over, the first being the highest; it
-    tells a total from a group whose value is null. Applications are reduced to the distinct users
-    and organizations of each finest cell before the cube multiplies them by eight.
+    tells a total from a group whose value is null.
+
+    A cube with distinct counts would shuffle every application twenty-four times. Here they are
+    reduced to one row per finest cell and member, which is a user or an organization. For each
+    subset a member is credited to just one of its cells in every group. Credits add up where
+    distinct counts do not, so only the cells' totals are multiplied by eight.
     """
     distinct = USERS | ORGANIZATIONS
+    bits = {dimension: 1 << place for place, dimension in enumerate(reversed(CUBE_DIMENSIONS))}
+    subsets = [[name for name, bit in bits.items() if not rolled_up & bit] for rolled_up in range(2 ** len(bits))]
+    places = {
+        f"place_{rolled_up}": F.row_number().over(Window.partitionBy("member", "kind", *subset).orderBy(*bits))
+        for rolled_up, subset in enumerate(subsets)
+    }
+    credits = F.array(*(F.count(F.when(F.col(place) == 1, F.col("member"))) for place in places))
     cells = (
         applications.select(*CUBE_DIMENSIONS, F.posexplode(F.array(*distinct.values())).alias("kind", "member"))
         .groupBy("kind", "member", *CUBE_DIMENSIONS)
         .count()
+        .repartition("member", "kind")
+        .withColumns(places)
+        .groupBy("kind", *CUBE_DIMENSIONS)
+        .agg(F.sum("count").alias("count"), credits.alias("credits"))
     )
-    subsets = [
-        ["kind", "member", *subset]
-        for size in range(len(CUBE_DIMENSIONS) + 1)
-        for subset in combinations(CUBE_DIMENSIONS, size)
-    ]
     kind = F.col("kind")
     return (
-        cells.groupingSets(subsets, *subsets[-1])
-        .agg(F.grouping_id().cast("int").alias("rolled_up"), F.sum("count").alias("count"))
+        cells.select("*", F.posexplode("credits").alias("rolled_up", "members"))
+        .withColumns({name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)) for name, bit in bits.items()})
         .groupBy("rolled_up", *CUBE_DIMENSIONS)
         .agg(
             F.sum(F.when(kind == 0, F.col("count"))).alias(TOTAL),
-            *(F.count(F.when(kind == at, F.col("member"))).alias(name) for at, name in enumerate(distinct)),
+            *(F.sum(F.when(kind == at, F.col("members"))).alias(name) for at, name in enumerate(distinct)),
         )
     )
 
 
 def pair_service_domains(applications: DataFrame) -> DataFrame:
-    """The pairs of service domains that one organization uses both of, with their lift over chance.
-
-    The join yields a pair only where it adds one to a result row, and is counted as it streams out.
-    """
+    """The pairs of service domains that one organization uses both of, with their lift over chance."""
     uses = Scratch(applications.sparkSession).store(
         applications.where(is_filled("org_name") & is_filled("service_domain"))
         .select("org_name", "service_domain")
@@ -62,11 +68,8 @@ def pair_service_domains(applications: DataFrame) -> DataFrame:
     reach = uses.groupBy("service_domain").count()
     lift = F.col("organizations_both") / F.col("organizations_a") * organizations / F.col("organizations_b")
     return (
-        uses.toDF("org_name", "domain_a")
-        .join(uses.toDF("org_name", "domain_b"), "org_name")
-        .where("domain_a < domain_b")
-        .groupBy("domain_a", "domain_b")
-        .agg(F.count("*").alias("organizations_both"))
+        count_pairs(uses, "org_name", "service_domain")
+        .toDF("domain_a", "domain_b", "organizations_both")
         .join(reach.toDF("domain_a", "organizations_a"), "domain_a")
         .join(reach.toDF("domain_b", "organizations_b"), "domain_b")
         .select("domain_a", "domain_b", "organizations_both", "organizations_a", "organizations_b", lift.alias("lift"))

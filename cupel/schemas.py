@@ -45,6 +45,9 @@ LOAD_TIME = "_ingestion_timestamp"
 # What identifies an application once its fields are trimmed. Nulls match each other.
 APPLICATION_KEY = ("api_key_name", "email", "application_name")
 
+# The same key with its most varied field first: Spark sorts fastest when the first bytes decide.
+SORTING_KEY = ("email", "application_name", "api_key_name")
+
 # The attributes by which the gold summaries group applications.
 GROUPED_FIELDS = ("service_domain", "usage_channel", "org_name", "state")
 

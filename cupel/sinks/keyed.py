@@ -1,10 +1,11 @@
 """Tables whose rows are inserted, updated and deleted by key.
 
-Parquet files cannot be changed, so such a table is partitioned into shards by a function of its key,
-and a change reads and rewrites only the shards that its keys fall into.
+Parquet files cannot be changed, so a change writes new ones. A table that changes often is
+partitioned into shards by a function of its key, and a change reads and rewrites only the shards that
+its keys fall into. A table without shards is replaced as a whole.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Self
@@ -20,68 +21,97 @@ from cupel.sinks.warehouse import Warehouse
 _HASH_SHARD = "shard_of_"
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
+class HashShards:
+    """Shards by the hash that Spark's own shuffle uses, so that one shuffle by key also lays them out."""
+
+    keys: Sequence[str]
+    count: int
+
+    @property
+    def column(self) -> str:
+        return f"{_HASH_SHARD}{self.count}"
+
+    def of_row(self) -> Column:
+        return F.pmod(F.hash(*self.keys), F.lit(self.count))
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.count, *self.keys)
+
+
+@dataclass(frozen=True)
+class MonthShards:
+    """Shards by the month of the key column ``time``, so that settled months are left alone."""
+
+    time: str
+
+    @property
+    def column(self) -> str:
+        return f"month_of_{self.time}"
+
+    def of_row(self) -> Column:
+        return F.year(self.time) * 100 + F.month(self.time)
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing brings a small month to one task and splits a large one."""
+        return rows.withColumn(self.column, self.of_row()).hint("rebalance", self.column).drop(self.column)
+
+
+@dataclass(frozen=True)
 class KeyedTable:
-    """A warehouse table with its key and the rule that gives each key a shard."""
+    """A warehouse table with its key and its shards, if it has any."""
 
     warehouse: Warehouse
     name: str
     keys: Sequence[str]
-    shard_column: str
-    shard: Column
+    shards: HashShards | MonthShards | None = None
 
     @classmethod
     def hashed(cls, warehouse: Warehouse, name: str, keys: Sequence[str], shards: int | None = None) -> Self:
-        """Sharded by a hash of the key. ``shards`` counts only for a new layout; the default is one per core."""
+        """The table with the hash shards that it was stored in. If it has none, it is to get ``shards``."""
         columns = warehouse.read(name).columns if warehouse.exists(name) else []
-        stored = [int(column.removeprefix(_HASH_SHARD)) for column in columns if column.startswith(_HASH_SHARD)]
-        count = stored[0] if stored else shards or warehouse.spark.sparkContext.defaultParallelism
-        return cls(warehouse, name, keys, f"{_HASH_SHARD}{count}", F.pmod(F.xxhash64(*keys), F.lit(count)))
-
-    @classmethod
-    def monthly(cls, warehouse: Warehouse, name: str, keys: Sequence[str], time: str) -> Self:
-        """Sharded by the month of the key column ``time``, so that settled months are left alone."""
-        return cls(warehouse, name, keys, f"month_of_{time}", F.year(time) * 100 + F.month(time))
+        stored = (int(column.removeprefix(_HASH_SHARD)) for column in columns if column.startswith(_HASH_SHARD))
+        count = next(stored, shards)
+        return cls(warehouse, name, keys, HashShards(keys, count) if count else None)
 
     def exists(self) -> bool:
         return self.warehouse.exists(self.name)
 
-    def read(self) -> DataFrame:
-        return self.warehouse.read(self.name).drop(self.shard_column)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        self.warehouse.replace(self.name, self._laid_out(rows), partition_by=self.shard_column)
+    def read(self, shards: Sequence[int] | None = None) -> DataFrame:
+        """The rows of these shards, or all rows."""
+        rows = self.warehouse.read(self.name)
+        if shards is not None:
+            rows = rows.where(F.col(self.shards.column).isin(shards))
+        return rows.drop(self.shards.column) if self.shards else rows
+
+    def replace(self, rows: DataFrame, shards: Sequence[int] | None = None) -> None:
+        """Replace the rows of these shards, or the whole table."""
+        column = None
+        if self.shards:
+            column = self.shards.column
+            rows = self.shards.gather(rows).withColumn(column, self.shards.of_row())
+        if shards is None:
+            self.warehouse.replace(self.name, rows, partition_by=column)
+        elif shards:
+            self.warehouse.replace_partitions(self.name, rows, column, shards)
 
     def upsert(self, rows: DataFrame) -> None:
-        """Insert the rows in place of any stored ones with the same keys."""
+        """Insert the rows in place of any stored ones with the same keys, creating the table if need be."""
+        if not self.exists():
+            self.replace(rows)
+            return
         with self.edit(rows) as edit:
             edit.commit(edit.incoming)
 
     @contextmanager
     def edit(self, incoming: DataFrame) -> Iterator["Edit"]:
-        """Open a change to the keys that occur in ``incoming``, which is computed once."""
+        """Open a change to the keys that occur in ``incoming``, which is computed once. The table must exist."""
         with Scratch(self.warehouse.spark) as scratch:
-            incoming, touched = scratch.store_measured(incoming, shards=F.collect_set(self.shard))
-            yield Edit(self, incoming, touched["shards"], scratch)
-
-    def read_shards(self, shards: Sequence[int]) -> DataFrame:
-        """The rows of these shards; all rows if the table was stored without shards."""
-        stored = self.warehouse.read(self.name)
-        if self.shard_column not in stored.columns:
-            return stored
-        return stored.where(F.col(self.shard_column).isin(shards)).drop(self.shard_column)
-
-    def replace_shards(self, shards: Sequence[int], rows: DataFrame) -> None:
-        """Replace what :meth:`read_shards` gives; a table without shards is laid out in them as a whole."""
-        if self.shard_column not in self.warehouse.read(self.name).columns:
-            self.replace(rows)
-        else:
-            self.warehouse.replace_partitions(self.name, self._laid_out(rows), self.shard_column, shards)
-
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Few files per shard: rebalancing gathers a small shard in one task and splits a large one."""
-        return rows.withColumn(self.shard_column, self.shard).hint("rebalance", self.shard_column)
+            if self.shards and self.shards.column in self.warehouse.read(self.name).columns:
+                incoming, touched = scratch.store_measured(incoming, shards=F.collect_set(self.shards.of_row()))
+                yield Edit(self, incoming, touched["shards"], scratch)
+            else:
+                yield Edit(self, scratch.store(incoming), None, scratch)
 
 
 @dataclass(frozen=True, eq=False)
@@ -90,20 +120,27 @@ class Edit:
 
     table: KeyedTable
     incoming: DataFrame
-    shards: Sequence[int]
+    shards: Sequence[int] | None
     scratch: Scratch
 
     def stored(self) -> DataFrame:
         """The table's present rows for the edited keys."""
-        return self._beside_incoming("left_semi") if self.table.exists() else self.incoming.limit(0)
+        return self._beside_incoming("left_semi")
 
     def commit(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's rows for the edited keys. An edited key without a row is deleted."""
-        if not self.table.exists():
-            self.table.replace(rows)
-        elif self.shards:
-            self.table.replace_shards(self.shards, self._beside_incoming("left_anti").unionByName(rows))
+        self.table.replace(self._beside_incoming("left_anti").unionByName(rows), self.shards)
+
+    def merge(self, resolve: Callable[[DataFrame], DataFrame]) -> None:
+        """Keep what ``resolve`` makes of the stored and the incoming rows together.
+
+        It works key by key and must leave a key that has only a stored row as it is. Unlike a join
+        for the matches and another for the rest, this shuffles the touched shards just once.
+        """
+        versions = self.table.read(self.shards).unionByName(self.incoming, allowMissingColumns=True)
+        gathered = self.table.shards.gather(versions) if self.table.shards else versions.repartition(*self.table.keys)
+        self.table.replace(resolve(gathered), self.shards)
 
     def _beside_incoming(self, how: str) -> DataFrame:
         keys = self.table.keys
-        return join_on_keys(self.table.read_shards(self.shards), self.incoming.select(*keys), keys, how)
+        return join_on_keys(self.table.read(self.shards), self.incoming.select(*keys), keys, how)

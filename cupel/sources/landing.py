@@ -6,15 +6,14 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cupel.filesystem import file_size
+from cupel.filesystem import count_input_files, row_group_sizes
 from cupel.schemas import LOAD_TIME, REPORT_FIELDS
 
 # A backlog is worked off in micro-batches of about this size, so a failure repeats only one of them.
 MAX_BATCH_BYTES = 256 * 2**30
 
-# Below the first size a shuffle costs more than it saves; above the second a scan fills the cores.
-_SPREAD_FROM_BYTES = 2**19
-_SPREAD_UP_TO_BYTES_PER_CORE = 2**27
+# Less text than this is parsed by one task sooner than it is shuffled.
+_SPREAD_FROM_BYTES = 2**21
 
 _REPORT_COLUMNS = ", ".join(f"{name} string" for name in REPORT_FIELDS)
 
@@ -50,7 +49,10 @@ class LandingTable:
         parent, slash, leaf = path.rstrip("/").rpartition("/")
         # A stream refuses a plain file as its source but takes a pattern that matches one.
         pattern = f"{parent}{slash}{{{leaf}}}"
-        return spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+        rows = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+        if self.row_id and _leaves_cores_idle(spark.read.schema(self.schema).parquet(path)):
+            return rows.repartition(spark.sparkContext.defaultParallelism, self.row_id)
+        return rows
 
 
 RECORDS = LandingTable("report_records", f"seq bigint, {_REPORT_COLUMNS}, {LOAD_TIME} timestamp_ntz", "seq")
@@ -71,17 +73,20 @@ TRIPS = LandingTable(
 
 
 def spread(rows: DataFrame, row_id: str) -> DataFrame:
-    """Hand the rows of a few modest files to all cores before they are parsed.
+    """Hand the rows of a few Parquet row groups to all cores before they are parsed.
 
-    One Parquet row group is read by one task, which would then do all the parsing. Input that is
-    large enough to keep the cluster busy is returned as it is, so this shuffle never grows with it.
+    A row group is read by one task, which would then do all its parsing. Input that has enough row
+    groups to keep the cluster busy is returned as it is, so this shuffle never grows with the data.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = rows.inputFiles()
-    if len(files) * 2 > cores:
-        return rows
-    size = sum(file_size(spark, unquote(file)) for file in files)
-    if _SPREAD_FROM_BYTES <= size <= cores * _SPREAD_UP_TO_BYTES_PER_CORE:
-        return rows.repartition(cores, row_id)
-    return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, row_id) if _leaves_cores_idle(rows) else rows
+
+
+def _leaves_cores_idle(scan: DataFrame) -> bool:
+    spark = scan.sparkSession
+    half_the_cores = spark.sparkContext.defaultParallelism // 2
+    if count_input_files(scan) > half_the_cores:
+        return False
+    files = [unquote(file) for file in scan.inputFiles() if file.endswith(".parquet")]
+    sizes = [size for file in files for size in row_group_sizes(spark, file)]
+    return len(sizes) <= half_the_cores and sum(sizes) >= _SPREAD_FROM_BYTES

@@ -1,16 +1,15 @@
 """One row per application, and a summary of them, kept current while bronze records stream in."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.plans.gold import BY_DOMAIN
-from cupel.plans.incremental import merge_versions, newest_versions
+from cupel.plans.incremental import application_table, merge_versions, newest_versions
 from cupel.plans.silver import clean, read_applications
-from cupel.schemas import APPLICATION_KEY, GROUPED_FIELDS, SILVER, SILVER_COLUMNS, TIME_FIELDS
-from cupel.sinks.keyed import KeyedTable
+from cupel.schemas import APPLICATION_KEY, GROUPED_FIELDS, SILVER, SILVER_COLUMNS, SORTING_KEY, TIME_FIELDS
 from cupel.sinks.warehouse import Warehouse
 from cupel.sources.landing import RECORDS, UPDATES
-from cupel.streaming.runner import BATCH, append_batch, catch_up
+from cupel.streaming.runner import BATCH, append_batch, catch_up, shard_count
 
 CURRENT_VERSIONS = "current_versions"
 
@@ -45,15 +44,9 @@ def append_new_applications(records: DataFrame, warehouse: Warehouse) -> None:
 
 def start_silver(applications: DataFrame, warehouse: Warehouse, shards: int | None = None) -> None:
     """Store the silver table that :func:`upsert_updates` starts from."""
-    KeyedTable.hashed(warehouse, SILVER, APPLICATION_KEY, shards).replace(
-        applications.withColumns(
-            {
-                "update_seq": F.lit(None).cast("bigint"),
-                "updates_seen": F.lit(0).cast("bigint"),
-                BATCH: F.lit(-1).cast("bigint"),
-            }
-        )
-    )
+    untouched = {"update_seq": None, "updates_seen": 0, BATCH: -1}
+    rows = applications.withColumns({name: F.lit(value).cast("bigint") for name, value in untouched.items()})
+    application_table(warehouse, shards=shard_count(warehouse, shards)).replace(rows)
 
 
 def upsert_batch(warehouse: Warehouse, updates: DataFrame, batch_id: int) -> None:
@@ -62,22 +55,10 @@ def upsert_batch(warehouse: Warehouse, updates: DataFrame, batch_id: int) -> Non
     Each row remembers the last batch that touched it. A repeat of that batch finds its own number
     there and adds nothing, even if the first attempt got only some shards written.
     """
-    version = F.struct("updated_on", F.col("seq").alias("update_seq"), *_OTHER_COLUMNS)
-    incoming = (
-        clean(updates, [*SILVER_COLUMNS, "seq"])
-        .groupBy(*APPLICATION_KEY)
-        .agg(F.max(version).alias("newest"), F.count("*").alias("updates_seen"))
-        .select(*APPLICATION_KEY, "newest.*", "updates_seen", F.lit(batch_id).cast("bigint").alias(BATCH))
-    )
-
-    def resolve(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        both = Window.partitionBy(*APPLICATION_KEY)
-        is_first_time = F.min(BATCH).over(both) < batch_id
-        seen = F.when(is_first_time, F.sum("updates_seen").over(both)).otherwise(F.max("updates_seen").over(both))
-        counted = stored.unionByName(incoming).withColumns({"updates_seen": seen, BATCH: F.max(BATCH).over(both)})
-        return newest_versions(counted, "update_seq")
-
-    merge_versions(KeyedTable.hashed(warehouse, SILVER, APPLICATION_KEY), incoming, resolve)
+    records = clean(updates, [*SILVER_COLUMNS, "seq"]).withColumnRenamed("seq", "update_seq")
+    incoming = _newest_and_counted(records.withColumn(BATCH, F.lit(batch_id).cast("bigint")), F.count("*"))
+    seen = F.when(F.min(BATCH) < batch_id, F.sum("updates_seen")).otherwise(F.max("updates_seen"))
+    merge_versions(application_table(warehouse), incoming, lambda versions: _newest_and_counted(versions, seen))
 
 
 def upsert_updates(updates: DataFrame, warehouse: Warehouse, shards: int | None = None) -> None:
@@ -94,14 +75,10 @@ def summarize_current_versions(updates: DataFrame, warehouse: Warehouse, shards:
     So the newest versions are kept in a narrow table, and the summary follows its changes.
     """
     columns = list(dict.fromkeys([*APPLICATION_KEY, *BY_DOMAIN.inputs(), "updated_on", "seq"]))
+    versions = application_table(warehouse, CURRENT_VERSIONS, shard_count(warehouse, shards))
 
     def handle_batch(batch: DataFrame, _batch_id: int) -> None:
-        merge_versions(
-            KeyedTable.hashed(warehouse, CURRENT_VERSIONS, APPLICATION_KEY, shards),
-            newest_versions(clean(batch, columns)),
-            lambda stored, incoming: newest_versions(stored.unionByName(incoming)),
-            [BY_DOMAIN],
-        )
+        merge_versions(versions, newest_versions(clean(batch, columns)), newest_versions, [BY_DOMAIN])
 
     catch_up(updates, warehouse, "current_versions", handle_batch)
 
@@ -126,3 +103,13 @@ def stream_service_domain_summary(spark: SparkSession, folder: str) -> DataFrame
     warehouse = Warehouse.scratch(spark)
     summarize_current_versions(UPDATES.stream(spark, folder), warehouse)
     return BY_DOMAIN.read(warehouse)
+
+
+def _newest_and_counted(versions: DataFrame, updates_seen: Column) -> DataFrame:
+    newest = F.max(F.struct("updated_on", "update_seq", *_OTHER_COLUMNS))
+    return (
+        versions.groupBy(*SORTING_KEY)
+        .agg(newest.alias("newest"), updates_seen.alias("updates_seen"), F.max(BATCH).alias(BATCH))
+        .select("*", "newest.*")
+        .select(*SILVER_COLUMNS, "update_seq", "updates_seen", BATCH)
+    )

@@ -17,7 +17,7 @@ from cupel.functions.times import hour_start, parse_time
 from cupel.functions.values import is_filled
 from cupel.plans.silver import clean, fault_of
 from cupel.schemas import APPLICATION_KEY, LOAD_TIME, NESTED_FIELDS, TIME_FIELDS
-from cupel.sinks.keyed import KeyedTable
+from cupel.sinks.keyed import KeyedTable, MonthShards
 from cupel.sinks.warehouse import Warehouse
 from cupel.sources.landing import TRIPS, UPDATES
 from cupel.streaming.runner import catch_up
@@ -79,7 +79,7 @@ def stream_zone_hourly_fares(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _keep_current(totals: DataFrame, warehouse: Warehouse, name: str, keys: Sequence[str]) -> DataFrame:
-    table = KeyedTable.monthly(warehouse, name, keys, time=keys[0])
+    table = KeyedTable(warehouse, name, keys, MonthShards(keys[0]))
     catch_up(totals, warehouse, name, lambda changed, _batch_id: table.upsert(changed), output_mode="update")
     return table.read()
 

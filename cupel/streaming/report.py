@@ -3,18 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.operators.ranking import first_per_key
 from cupel.plans.bronze import LINE_QUARANTINE, parse_lines, split_lines, stamped
 from cupel.plans.gold import BY_DAY
-from cupel.plans.incremental import merge_versions
-from cupel.plans.silver import to_applications
+from cupel.plans.incremental import application_table, merge_versions
+from cupel.plans.silver import first_per_application, to_applications
 from cupel.plans.validation import validate
-from cupel.schemas import APPLICATION_KEY, BRONZE, SILVER, SILVER_COLUMNS
+from cupel.schemas import BRONZE, SILVER_COLUMNS
 from cupel.session import cached, side_by_side
-from cupel.sinks.keyed import KeyedTable
 from cupel.sinks.warehouse import Warehouse
 from cupel.sources.landing import LINES
-from cupel.streaming.runner import BATCH, append_batch, catch_up
+from cupel.streaming.runner import BATCH, append_batch, catch_up, shard_count
 
 
 def ingest_lines(lines: DataFrame, warehouse: Warehouse) -> None:
@@ -28,14 +26,14 @@ def run_report_stream(lines: DataFrame, warehouse: Warehouse, shards: int | None
     Silver keeps each survivor's ``line_id``, so a lower one takes its place however late it comes,
     and the days of both are counted again.
     """
+    silver = application_table(warehouse, shards=shard_count(warehouse, shards))
 
-    def keep_first(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return first_per_key(stored.unionByName(incoming), APPLICATION_KEY, ["line_id"])
+    def keep_first(versions: DataFrame) -> DataFrame:
+        return first_per_application(versions, ["line_id"])
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         _append_lines(warehouse, batch, batch_id)
         records = warehouse.read(BRONZE).where(F.col(BATCH) == batch_id)
-        silver = KeyedTable.hashed(warehouse, SILVER, APPLICATION_KEY, shards)
         merge_versions(silver, to_applications(records, [*SILVER_COLUMNS, "line_id"]), keep_first, [BY_DAY])
 
     catch_up(lines, warehouse, "report", handle_batch)

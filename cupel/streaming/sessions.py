@@ -17,7 +17,7 @@ from cupel.schemas import APPLICATION_KEY
 from cupel.sinks.keyed import KeyedTable
 from cupel.sinks.warehouse import Warehouse
 from cupel.sources.landing import UPDATES
-from cupel.streaming.runner import BATCH, append_batch, catch_up
+from cupel.streaming.runner import BATCH, append_batch, catch_up, shard_count
 
 SAVES = "user_saves"
 SESSIONS = "user_sessions"
@@ -33,7 +33,7 @@ def to_sessions(saves: DataFrame) -> DataFrame:
 
 def track_sessions(records: DataFrame, warehouse: Warehouse, shards: int | None = None) -> DataFrame:
     """Bring the stored sessions up to date with the stream, and return them."""
-    sessions = KeyedTable.hashed(warehouse, SESSIONS, ["email"], shards)
+    sessions = KeyedTable.hashed(warehouse, SESSIONS, ["email"], shard_count(warehouse, shards))
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         saves = clean(batch, [*APPLICATION_KEY, "updated_on"])

@@ -53,7 +53,7 @@ def test_a_merge_that_died_before_the_refresh_still_empties_the_groups_that_were
 
     updates = landed(spark, RECORDS, UPDATES)
     with monkeypatch.context() as patched, pytest.raises(OSError, match="made-up"):
-        patched.setattr(incremental.LiveSummary, "refresh", die)
+        patched.setattr(incremental, "refresh_stale_groups", die)
         incremental.merge_updates(updates, stored, SUMMARIES)
     incremental.merge_updates(updates, stored, SUMMARIES)
     assert_summaries_equal_a_rebuild(stored)

@@ -1,4 +1,4 @@
-"""Similar names, components and PageRank against brute force."""
+"""Similar names, components, pair counts and PageRank against brute force."""
 
 import random
 import re
@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from cupel.operators.components import connected_components
+from cupel.operators.cooccurrence import count_pairs
 from cupel.operators.pagerank import pagerank
 from cupel.operators.similarity import similar_pairs
 from cupel.reports import linkage, zones
@@ -111,7 +112,8 @@ def test_query_equals_brute_force(spark, awkward, query, expected):
     assert_same_rows(query(spark, awkward), expected(awkward))
 
 
-def test_no_similar_pair_is_missed_at_any_length(spark):
+@pytest.mark.parametrize("max_crowd", [1, 8, 10_000])
+def test_no_similar_pair_is_missed_at_any_length_in_either_tier(spark, max_crowd):
     rng = random.Random(3)
 
     def edited(text):
@@ -120,25 +122,36 @@ def test_no_similar_pair_is_missed_at_any_length(spark):
             text = text[:at] + rng.choice(["", "a", "b", "🙂"]) + text[at + rng.randint(0, 1) :]
         return text
 
-    bases = ["".join(rng.choices("abcdef ", k=length)) for length in [0, 1, 2, 3, 9, *range(37, 44), 80, 81, 82, 83, 125]]
+    lengths = [*range(11), *range(37, 44), 80, 81, 82, 83, 125]
+    bases = ["".join(rng.choices("abcdef ", k=length)) for length in lengths]
     groups = {number: {base, *(edited(base) for _ in range(25))} for number, base in enumerate(bases)}
     texts = small_frame(spark, [(n, text) for n, group in groups.items() for text in group], "n int, text string")
-    found = [(n, *sorted((a, b)), distance) for n, a, b, distance in similar_pairs(texts, "n", "text", 2).collect()]
+    pairs = similar_pairs(texts, "n", "text", 2, max_crowd).collect()
+    found = [(n, *sorted((a, b)), distance) for n, a, b, distance in pairs]
     assert_same_rows(found, [(n, *pair) for n, group in groups.items() for pair in close_pairs(group)])
 
 
-def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark):
+@pytest.mark.parametrize("last_pass_edges", [0, 200, 10_000])
+def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark, last_pass_edges):
     rng = random.Random(4)
     chain = pairwise(rng.sample(range(300), 300))
     hub = [(1000, 1000 + spoke) for spoke in range(1, 200)] * 2
     scattered = [rng.sample(range(2000, 2300), 2) for _ in range(150)]
     edges = [*chain, *hub, *scattered]
     found = defaultdict(set)
-    for node, component in connected_components(small_frame(spark, edges, "a int, b int")).collect():
+    for node, component in connected_components(small_frame(spark, edges, "a int, b int"), last_pass_edges).collect():
         found[component].add(node)
     assert set(map(frozenset, found.values())) == set(map(frozenset, components(edges).values()))
 
 
+def test_pairs_are_counted_once_also_in_groups_that_are_split(spark):
+    rng = random.Random(8)
+    groups = [set(range(40)), *(set(rng.sample(range(9), rng.randint(1, 6))) for _ in range(100))]
+    memberships = small_frame(spark, [(n, item) for n, items in enumerate(groups) for item in items], "n int, item int")
+    expected = Counter(pair for items in groups for pair in combinations(sorted(items), 2))
+    assert_same_rows(count_pairs(memberships, "n", "item", 4), [(*pair, count) for pair, count in expected.items()])
+
+
 def test_pagerank_converges_across_blocks(spark):
     edges = [(1, 2, 3), (1, 3, 1), (2, 1, 1), (2, 4, 9), (3, 3, 1), (3, 5, 4), (6, 1, 2), (7, 6, 1), (7, 8, 1)]
     ranked = pagerank(small_frame(spark, edges, "source bigint, target bigint, weight bigint"), nodes_per_block=3)
