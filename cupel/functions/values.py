@@ -5,6 +5,9 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# What clings to a pasted value: space, tab, carriage return, line feed and no-break space.
+_PADDING = " \t\r\n\u00a0"
+
 
 def is_filled(column: str) -> Column:
     """Whether the text is neither null nor empty."""
@@ -16,6 +19,11 @@ def ascii_lower(text: Column | str) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def canonical_text(column: str) -> Column:
+    """The text without padding and with A-Z lower-cased: what its spellings have in common."""
+    return ascii_lower(F.btrim(column, F.lit(_PADDING)))
+
+
 def words(text: Column | str) -> Column:
     """All lower-cased words of a text in any script; combining marks stay inside their word."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)

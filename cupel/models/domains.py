@@ -1,7 +1,7 @@
 """Learning the service domain from the free-text use case, to fill in missing domains and check recent ones.
 
-The model is naive Bayes over hashed words: it trains in one pass, and its size does not depend on
-the vocabulary.
+The model is naive Bayes over hashed words, which trains in one pass. It has one weight per domain
+and word bucket, and both numbers are bounded, so it stays small enough to send to every task.
 """
 
 import logging
@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,12 +27,16 @@ PREDICTIONS = "domain_predictions"
 
 _WORD_BUCKETS = 2**14
 
+# The domain is free text. The model chooses among this many of the commonest, not among every slip of the pen.
+_MAX_DOMAINS = 256
+
 
 def train(examples: DataFrame) -> PipelineModel | None:
     """A model from ``use_case`` to ``given_domain``; None if there is no example."""
-    labels = StringIndexer(inputCol="given_domain", outputCol="label").fit(examples)
-    if not labels.labels:
+    commonest = examples.groupBy("given_domain").count().orderBy(F.desc("count"), "given_domain").take(_MAX_DOMAINS)
+    if not commonest:
         return None
+    labels = StringIndexerModel.from_labels([row.given_domain for row in commonest], "given_domain", "label", "skip")
     # A word counts once per text, so that one very long use case weighs no more than its vocabulary.
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS, binary=True)
     bayes = NaiveBayes(smoothing=0.05).fit(hashing.transform(_with_words(labels.transform(examples))))

@@ -1,7 +1,6 @@
 """Learning the expected fare from distance and duration, to expose trips that distort the zone totals."""
 
 import logging
-from datetime import timedelta
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.values import is_positive
 from cupel.models.training import load_model, save_model
+from cupel.plans.trips import LONGEST_TRIP
 from cupel.sinks.warehouse import Warehouse
 from cupel.sources.landing import TRIPS
 
@@ -18,9 +18,6 @@ log = logging.getLogger(__name__)
 MODEL = "fare"
 PREDICTIONS = "fare_predictions"
 
-# A longer trip is a meter left running.
-LONGEST_TRIP = timedelta(hours=3)
-
 # Every fifth day of the month is held out to test the model.
 _HELD_OUT_DAYS = (5, 10, 15, 20, 25, 30)
 

@@ -3,82 +3,82 @@
 The report arrives either as answers of the report service, each a JSON array, or as an export of
 JSON lines. Input that cannot be used goes to a quarantine table, or fails the load if that is off.
 A load that fails leaves the stored bronze table as it was.
+
+Records and refusals are two scans without a shuffle, of which the second only checks the syntax.
+That costs less than holding the whole parsed report on the executors between the two writes.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.errors import EmptySourceError, RefusedInputError
 from cupel.functions.binding import once
-from cupel.functions.json_text import is_blank, is_json, parse_records, parse_value, record_type
+from cupel.functions.json_text import is_blank, is_json, is_object, parse_records, parse_value, record_type
 from cupel.functions.times import utc_now
 from cupel.schemas import BRONZE, LOAD_TIME, REPORT_FIELDS
-from cupel.session import cached, side_by_side
+from cupel.session import side_by_side
 from cupel.sinks.warehouse import Warehouse, Written
 from cupel.sources.landing import LINES, RESPONSES
 
 RESPONSE_QUARANTINE = "response_quarantine"
 LINE_QUARANTINE = "line_quarantine"
 
+# Where a record that came as a line is from.
+LINE_ORIGIN = ("line_id", "landed_at")
+
 # Valid JSON that says nothing: an empty array, object or string, null, false or zero.
 _EMPTY_VALUE = r'\A\s*+(?:\[\s*+]|\{\s*+}|""|null|false|-?0(?:\.0++)?(?:[eE][+-]?\d++)?)\s*+\z'
 
 
 def judge_responses(responses: DataFrame) -> DataFrame:
-    """Add each response's ``verdict`` and, if it is ``accepted``, its ``records``.
+    """Add each response's ``verdict`` and, if it is ``accepted``, its ``record_count``.
 
     The verdict is the first that applies of ``no_response``, ``http_error``, ``invalid_json``,
-    ``empty`` and ``not_records``. A refused response gives no records, not even its readable ones.
-    An accepted body is parsed once; only a refused one is read again to say what is wrong with it.
+    ``empty`` and ``not_records``. An accepted body is parsed once; only a refused one is read again
+    to say what is wrong with it.
     """
-    status, body = F.col("status_code"), F.col("body")
-    http_error = status.between(400, 599)
+    body = F.col("body")
     verdict = (
-        F.when(status.isNull(), "no_response")
-        .when(http_error, "http_error")
-        .when(F.array_size("records") > 0, "accepted")
+        F.when(F.col("status_code").isNull(), "no_response")
+        .when(_is_http_error(), "http_error")
+        .when(F.col("record_count") > 0, "accepted")
         .when(~is_json(body), "invalid_json")
         .when(body.rlike(_EMPTY_VALUE), "empty")
         .otherwise("not_records")
     )
-    records = F.when(~http_error, parse_records(body, REPORT_FIELDS))
-    return responses.withColumn("records", once(records)).withColumn("verdict", verdict)
+    counted = responses.withColumn("record_count", once(F.array_size(_delivered([])).cast("bigint")))
+    return counted.withColumns({"verdict": verdict, "record_count": F.nullifzero("record_count")})
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Drop blank lines and turn the others into the report fields, or else into ``corrupt_text``."""
-    text = F.col("line_text")
-    parsed = lines.where(~is_blank(text)).withColumn("record", once(parse_value(text, record_type(REPORT_FIELDS))))
-    origin = [column for column in lines.columns if column != "line_text"]
-    return parsed.select(*origin, "record.*", F.when(F.col("record").isNull(), text).alias("corrupt_text"))
+def response_records(responses: DataFrame) -> DataFrame:
+    """One row per record of the accepted responses. A refused one gives none, not even its readable ones."""
+    elements = responses.select("response_id", F.posexplode(_delivered(REPORT_FIELDS)))
+    return elements.select("response_id", F.col("pos").alias("record_position"), "col.*")
 
 
-def split_lines(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The good records and the broken lines among the rows of :func:`parse_lines`."""
-    return (
-        parsed.where("corrupt_text IS NULL").select("line_id", "landed_at", *REPORT_FIELDS),
-        parsed.where("corrupt_text IS NOT NULL").drop(*REPORT_FIELDS),
-    )
+def line_records(lines: DataFrame, fields: Sequence[str] = REPORT_FIELDS) -> DataFrame:
+    """The ``fields`` of the lines that are one JSON object each."""
+    parsed = lines.select(*LINE_ORIGIN, once(parse_value(F.col("line_text"), record_type(fields))).alias("record"))
+    return parsed.where("record IS NOT NULL").select(*LINE_ORIGIN, "record.*")
+
+
+def broken_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are neither blank nor one JSON object, with their text as ``corrupt_text``."""
+    text = F.col("line_text")
+    return lines.where(~is_object(text) & ~is_blank(text)).withColumnRenamed("line_text", "corrupt_text")
 
 
 def load_responses(responses: DataFrame, warehouse: Warehouse, *, quarantine: bool = True) -> Written:
     """Replace the bronze table with the records of all accepted responses."""
-    accepted = F.col("verdict") == "accepted"
-    judged = judge_responses(responses).withColumn("body", F.when(~accepted, F.col("body")))
-    with cached(judged):
-        records = (
-            judged.where(accepted)
-            .select("response_id", F.posexplode("records").alias("record_position", "record"))
-            .select("response_id", "record_position", "record.*")
-        )
-        refused = judged.where(~accepted).drop("records")
-        return _load(warehouse, records, refused, RESPONSE_QUARANTINE if quarantine else None)
+    refused = _refused(judge_responses(responses))
+    return _load(warehouse, response_records(responses), refused, RESPONSE_QUARANTINE if quarantine else None)
 
 
 def load_lines(lines: DataFrame, warehouse: Warehouse, *, quarantine: bool = True) -> Written:
     """Replace the bronze table with the lines that are one JSON object each."""
-    with cached(parse_lines(lines)) as parsed:
-        return _load(warehouse, *split_lines(parsed), LINE_QUARANTINE if quarantine else None)
+    return _load(warehouse, line_records(lines), broken_lines(lines), LINE_QUARANTINE if quarantine else None)
 
 
 def stamped(records: DataFrame) -> DataFrame:
@@ -103,11 +103,9 @@ def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def response_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the landed responses that may not be loaded, and return every response's verdict."""
-    warehouse = Warehouse.scratch(spark)
     judged = judge_responses(RESPONSES.read(spark, folder))
-    warehouse.replace(RESPONSE_QUARANTINE, judged.where("verdict != 'accepted'").drop("records"))
-    record_count = F.when(F.col("verdict") == "accepted", F.array_size("records")).cast("bigint")
-    return judged.select("response_id", "verdict", record_count.alias("record_count"))
+    Warehouse.scratch(spark).replace(RESPONSE_QUARANTINE, _refused(judged))
+    return judged.select("response_id", "verdict", "record_count")
 
 
 def json_lines_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,6 +116,18 @@ def json_lines_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return both.select("line_id", *REPORT_FIELDS, "corrupt_text")
 
 
+def _is_http_error() -> Column:
+    return F.col("status_code").between(400, 599)
+
+
+def _delivered(fields: Sequence[str]) -> Column:
+    return F.when(~_is_http_error(), parse_records(F.col("body"), fields))
+
+
+def _refused(judged: DataFrame) -> DataFrame:
+    return judged.where("verdict != 'accepted'").drop("record_count")
+
+
 def _load(warehouse: Warehouse, records: DataFrame, refused: DataFrame, quarantine: str | None) -> Written:
     if quarantine:
         writes = [lambda: store_bronze(warehouse, records), lambda: warehouse.replace(quarantine, refused)]

@@ -80,23 +80,17 @@ def extend_history(snapshots: DataFrame, warehouse: Warehouse) -> None:
 
 def find_restatements(snapshots: DataFrame) -> DataFrame:
     """The finished days of the daily trend whose total a pull changed against the pull before it."""
-    dates = pull_dates(snapshots)
     trends = (
         pull_applications(snapshots, "created_on")
         .where("created_on IS NOT NULL")
         .groupBy("pull_date", day_of("created_on").alias("day"))
         .count()
     )
-    none = F.lit(0).cast("bigint")
-    as_new = F.struct("pull_date", none.alias("old"), F.col("count").alias("new"))
-    as_old = F.struct(shifted_pull(dates, 1).alias("pull_date"), F.col("count").alias("old"), none.alias("new"))
     return (
-        trends.select("day", F.inline(F.array(as_new, as_old)))
-        .withColumn("previous_pull", shifted_pull(dates, -1))
-        .where("day < previous_pull")
-        .groupBy("pull_date", F.col("day").cast("string").alias("application_date"), "previous_pull")
-        .agg(F.sum("old").alias("old_total"), F.sum("new").alias("new_total"))
-        .where("old_total != new_total")
+        beside_previous_pull(trends, pull_dates(snapshots), ["day"], "count")
+        .where("day < previous_pull AND old != new")
+        .withColumn("day", F.col("day").cast("string"))
+        .withColumnsRenamed({"day": "application_date", "old": "old_total", "new": "new_total"})
     )
 
 

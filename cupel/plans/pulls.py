@@ -48,6 +48,24 @@ def shifted_pull(dates: Sequence[date], steps: int, column: str = "pull_date") -
     return F.get(calendar, (F.array_position(calendar, F.col(column)) - 1 + steps).cast("int"))
 
 
+def beside_previous_pull(totals: DataFrame, dates: Sequence[date], keys: Sequence[str], measure: str) -> DataFrame:
+    """Per pull after the first and key, its ``measure`` as ``new`` and that of the ``previous_pull`` as ``old``.
+
+    A key that one of the two pulls lacks counts as 0 there. Each row is sent to its own pull and to
+    the next, which takes one aggregation where a self-join would compute ``totals`` twice.
+    """
+    value, zero = F.col(measure), F.lit(0).cast(totals.schema[measure].dataType)
+    as_new = F.struct("pull_date", zero.alias("old"), value.alias("new"))
+    as_old = F.struct(shifted_pull(dates, 1).alias("pull_date"), value.alias("old"), zero.alias("new"))
+    return (
+        totals.select(*keys, F.inline(F.array(as_new, as_old)))
+        .withColumn("previous_pull", shifted_pull(dates, -1))
+        .where("previous_pull IS NOT NULL")
+        .groupBy("pull_date", *keys, "previous_pull")
+        .agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
+    )
+
+
 def run_pulls(snapshots: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Let each pull in turn replace all seven tables, and return the log of every run's counts.
 

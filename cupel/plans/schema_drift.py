@@ -1,14 +1,13 @@
 """Records whose fields are not known in advance: what they hold, and keeping new fields out of bronze."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.binding import once
-from cupel.functions.json_text import member_names, members, parse_value, record_type
+from cupel.functions.json_text import member_names, members
 from cupel.functions.times import day_of
-from cupel.plans.bronze import store_bronze
+from cupel.plans.bronze import LINE_ORIGIN, line_records, store_bronze
 from cupel.schemas import BRONZE, LOAD_TIME, REPORT_FIELDS
-from cupel.session import small_frame
 from cupel.sinks.scratch import Scratch
 from cupel.sinks.warehouse import Warehouse
 from cupel.sources.landing import LINES
@@ -23,7 +22,6 @@ _KIND_COUNTS = {
     "nested_count": ["array", "object"],
 }
 _SCALAR_TYPES = {"boolean_count": "boolean", "integer_count": "bigint", "fraction_count": "double"}
-_LINE_ORIGIN = ("line_id", "landed_at")
 
 
 def list_fields(lines: DataFrame) -> DataFrame:
@@ -75,26 +73,20 @@ def load_days_guarded(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     Returns one row per load. All days are judged in one pass, and of the accepted ones only the
     last is written, since it would replace the others at once.
     """
-    fields, table_rows = REPORT_FIELDS, 0
+    fields, earlier_rows = REPORT_FIELDS, 0
     if warehouse.exists(BRONZE):
         stored = warehouse.read(BRONZE)
-        fields, table_rows = stored.drop(*_LINE_ORIGIN, LOAD_TIME).columns, stored.count()
-
-    report, last_accepted = [], None
-    for load in sorted(_describe_loads(lines, list(fields)).collect()):
-        if load.accepted:
-            last_accepted, table_rows = load.load_date, load.records
-        report.append((*load, table_rows))
-    if last_accepted:
-        record = once(parse_value(F.col("line_text"), record_type(fields))).alias("record")
-        records = lines.where(day_of("landed_at") == last_accepted).select(*_LINE_ORIGIN, record)
-        store_bronze(warehouse, records.where("record IS NOT NULL").select(*_LINE_ORIGIN, "record.*"))
-    return small_frame(
-        warehouse.spark,
-        report,
-        "load_date date, records bigint, new_fields string, absent_fields string, accepted boolean, "
-        "table_rows bigint",
+        fields, earlier_rows = stored.drop(*LINE_ORIGIN, LOAD_TIME).columns, stored.count()
+
+    accepted = F.col("accepted")
+    loads, last = Scratch(warehouse.spark).store_measured(
+        _describe_loads(lines, list(fields)), accepted=F.max(F.when(accepted, F.unix_date("load_date")))
     )
+    if last["accepted"] is not None:
+        last_load = lines.where(day_of("landed_at") == F.date_from_unix_date(F.lit(last["accepted"])))
+        store_bronze(warehouse, line_records(last_load, fields))
+    loaded_rows = F.last(F.when(accepted, F.col("records")), ignorenulls=True).over(Window.orderBy("load_date"))
+    return loads.withColumn("table_rows", F.coalesce(loaded_rows, F.lit(earlier_rows)))
 
 
 def normalize_record_fields(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,21 +6,18 @@ from pyspark.sql import functions as F
 from cupel.functions.binding import let
 from cupel.functions.json_text import only_string, parse_value, record_type
 from cupel.functions.times import month_number, month_text
-from cupel.functions.values import ascii_lower, is_filled
+from cupel.functions.values import canonical_text, is_filled
 from cupel.plans.gold import TOTAL
 from cupel.plans.silver import read_applications
 from cupel.sinks.scratch import Scratch
 
-# What clings to a pasted address: space, tab, carriage return, line feed and no-break space.
-_EMAIL_PADDING = " \t\r\n "
-
 
 def find_email_variants(applications: DataFrame) -> DataFrame:
     """The addresses that count as several users because of their case or padding, with their usual spelling."""
     return (
         applications.groupBy("email")
         .count()
-        .groupBy(ascii_lower(F.btrim("email", F.lit(_EMAIL_PADDING))).alias("canonical_email"))
+        .groupBy(canonical_text("email").alias("canonical_email"))
         .agg(
             F.count("*").alias("spellings"),
             F.sum("count").alias(TOTAL),

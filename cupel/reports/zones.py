@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.values import is_positive
 from cupel.operators.pagerank import pagerank
+from cupel.plans.trips import LONGEST_TRIP
 from cupel.sources.landing import TRIPS
 
 
@@ -23,6 +24,32 @@ def rank_zones(trips: DataFrame) -> DataFrame:
     return pagerank(flows.toDF("source", "target", "weight")).toDF("zip", "trips_out", "trips_in", "score")
 
 
+def audit_fares(trips: DataFrame) -> DataFrame:
+    """Each pickup zone's trips and fare total, split by what is wrong with them.
+
+    ``finding`` is the first that applies of ``unpaid``, ``no_distance``, ``bad_times``,
+    ``meter_left_running`` and ``sound``; the further copies of a row are ``repeated``. A zone's
+    findings add up to its row in the zone totals.
+    """
+    pickup, dropoff = F.col("pickup_time"), F.col("dropoff_time")
+    rules = {
+        "unpaid": is_positive("fare_amount"),
+        "no_distance": is_positive("trip_distance"),
+        "bad_times": dropoff > pickup,
+        "meter_left_running": dropoff <= pickup + F.lit(LONGEST_TRIP),
+    }
+    finding = F.coalesce(*(F.when(holds, None).otherwise(name) for name, holds in rules.items()), F.lit("sound"))
+    shares = F.create_map(finding, F.lit(1), F.lit("repeated"), F.col("count") - 1)
+    return (
+        trips.groupBy(*trips.columns)
+        .count()
+        .select("pickup_zip", "fare_amount", F.explode(shares).alias("finding", "trips"))
+        .where("trips > 0")
+        .groupBy("pickup_zip", "finding")
+        .agg(F.sum("trips").alias("trips"), F.sum(F.col("fare_amount") * F.col("trips")).alias("total_fare"))
+    )
+
+
 def zone_flows(spark: SparkSession, folder: str) -> DataFrame:
     """The flows between zones in the landed trips."""
     return measure_flows(TRIPS.read(spark, folder))
@@ -31,3 +58,8 @@ def zone_flows(spark: SparkSession, folder: str) -> DataFrame:
 def zone_flow_rank(spark: SparkSession, folder: str) -> DataFrame:
     """The zones of the landed trips, scored by where taxis end up."""
     return rank_zones(TRIPS.read(spark, folder))
+
+
+def zone_fare_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each zone's fare total in the landed trips comes from faulty or repeated rows."""
+    return audit_fares(TRIPS.read(spark, folder))

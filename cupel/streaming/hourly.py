@@ -58,30 +58,30 @@ def total_fares_by_hour(trips: DataFrame) -> DataFrame:
     )
 
 
-def watch_load_quality(records: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Bring the stored hourly fault counts up to date with the stream, and return them."""
+def watch_load_quality(records: DataFrame, warehouse: Warehouse) -> KeyedTable:
+    """Bring the stored hourly fault counts up to date with the stream, and return their table."""
     return _keep_current(count_faults_by_hour(records), warehouse, LOAD_QUALITY, ["load_hour"])
 
 
-def watch_hourly_fares(trips: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Bring the stored hourly fare totals up to date with the stream, and return them."""
+def watch_hourly_fares(trips: DataFrame, warehouse: Warehouse) -> KeyedTable:
+    """Bring the stored hourly fare totals up to date with the stream, and return their table."""
     return _keep_current(total_fares_by_hour(trips), warehouse, HOURLY_FARES, ["hour_start", "pickup_zip"])
 
 
 def stream_load_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the landed updates and return their hourly fault counts."""
-    return watch_load_quality(UPDATES.stream(spark, folder), Warehouse.scratch(spark))
+    return watch_load_quality(UPDATES.stream(spark, folder), Warehouse.scratch(spark)).read()
 
 
 def stream_zone_hourly_fares(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the landed trips and return their hourly fare totals."""
-    return watch_hourly_fares(TRIPS.stream(spark, folder), Warehouse.scratch(spark))
+    return watch_hourly_fares(TRIPS.stream(spark, folder), Warehouse.scratch(spark)).read()
 
 
-def _keep_current(totals: DataFrame, warehouse: Warehouse, name: str, keys: Sequence[str]) -> DataFrame:
+def _keep_current(totals: DataFrame, warehouse: Warehouse, name: str, keys: Sequence[str]) -> KeyedTable:
     table = KeyedTable(warehouse, name, keys, MonthShards(keys[0]))
     catch_up(totals, warehouse, name, lambda changed, _batch_id: table.upsert(changed), output_mode="update")
-    return table.read()
+    return table
 
 
 def _any(conditions: Iterable[Column]) -> Column:

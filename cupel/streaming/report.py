@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.plans.bronze import LINE_QUARANTINE, parse_lines, split_lines, stamped
+from cupel.plans.bronze import LINE_QUARANTINE, broken_lines, line_records, stamped
 from cupel.plans.gold import BY_DAY
 from cupel.plans.incremental import application_table, merge_versions
 from cupel.plans.silver import first_per_application, to_applications
 from cupel.plans.validation import validate
 from cupel.schemas import BRONZE, SILVER_COLUMNS
-from cupel.session import cached, side_by_side
+from cupel.session import side_by_side
 from cupel.sinks.warehouse import Warehouse
 from cupel.sources.landing import LINES
 from cupel.streaming.runner import BATCH, append_batch, catch_up, shard_count
@@ -55,7 +55,5 @@ def stream_report_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _append_lines(warehouse: Warehouse, lines: DataFrame, batch_id: int) -> None:
-    with cached(parse_lines(lines)) as parsed:
-        records, broken = split_lines(parsed)
-        tables = {BRONZE: stamped(records), LINE_QUARANTINE: broken}
-        side_by_side(warehouse.spark, lambda name: append_batch(warehouse, name, tables[name], batch_id), tables)
+    tables = {BRONZE: stamped(line_records(lines)), LINE_QUARANTINE: broken_lines(lines)}
+    side_by_side(warehouse.spark, lambda name: append_batch(warehouse, name, tables[name], batch_id), tables)

@@ -31,8 +31,8 @@ def to_sessions(saves: DataFrame) -> DataFrame:
     return sessionize(saves, "email", "updated_on", SESSION_GAP, F.count("*").alias("records"), applications)
 
 
-def track_sessions(records: DataFrame, warehouse: Warehouse, shards: int | None = None) -> DataFrame:
-    """Bring the stored sessions up to date with the stream, and return them."""
+def track_sessions(records: DataFrame, warehouse: Warehouse, shards: int | None = None) -> KeyedTable:
+    """Bring the stored sessions up to date with the stream, and return their table."""
     sessions = KeyedTable.hashed(warehouse, SESSIONS, ["email"], shard_count(warehouse, shards))
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
@@ -44,12 +44,12 @@ def track_sessions(records: DataFrame, warehouse: Warehouse, shards: int | None
             sessions.replace(to_sessions(warehouse.read(SAVES)))
 
     catch_up(records, warehouse, SESSIONS, handle_batch)
-    return sessions.read()
+    return sessions
 
 
 def stream_user_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the landed updates and return their users' sessions."""
-    return track_sessions(UPDATES.stream(spark, folder), Warehouse.scratch(spark))
+    return track_sessions(UPDATES.stream(spark, folder), Warehouse.scratch(spark)).read()
 
 
 def _rework_sessions(sessions: KeyedTable, saves: DataFrame, batch_id: int) -> None:

@@ -4,13 +4,13 @@ import pytest
 
 from cupel.equivalent_sql import equivalent_sql, has_equivalent_sql
 from cupel.plans import bronze, daily, gold, history, incremental, pulls, schema_drift, silver, trips, validation
-from cupel.reports import duplicates, organizations, profile, trends, usage, users, zones
+from cupel.reports import audits, drift, duplicates, organizations, profile, trends, usage, users, zones
 from cupel.streaming import applications, hourly, report, sessions
 from tests.support import assert_matches_sql
 
 MODULES = (
     *(bronze, daily, gold, history, incremental, pulls, schema_drift, silver, trips, validation),
-    *(duplicates, organizations, profile, trends, usage, users, zones),
+    *(audits, drift, duplicates, organizations, profile, trends, usage, users, zones),
     *(applications, hourly, report, sessions),
 )
 QUERIES = {name: query for module in MODULES for name, query in vars(module).items() if has_equivalent_sql(name)}

@@ -96,15 +96,22 @@ def test_applications_move_between_domains(feed, warehouse, awkward):
 
 
 def test_load_quality(feed, awkward):
-    assert_matches_sql(feed(UPDATES, hourly.watch_load_quality), awkward, equivalent_sql("stream_load_quality"))
+    table = feed(UPDATES, hourly.watch_load_quality)
+    assert_matches_sql(table.read(), awkward, equivalent_sql("stream_load_quality"))
 
 
 def test_late_saves_join_sessions(feed, awkward):
-    assert_matches_sql(feed(UPDATES, sessions.track_sessions), awkward, equivalent_sql("stream_user_sessions"))
+    table = feed(UPDATES, sessions.track_sessions)
+    assert_matches_sql(table.read(), awkward, equivalent_sql("stream_user_sessions"))
 
 
 def test_late_trips_reach_their_hour(feed, awkward):
-    assert_matches_sql(feed(TRIPS, hourly.watch_hourly_fares), awkward, equivalent_sql("stream_zone_hourly_fares"))
+    table = feed(TRIPS, hourly.watch_hourly_fares)
+    assert_matches_sql(table.read(), awkward, equivalent_sql("stream_zone_hourly_fares"))
+
+
+def test_a_stream_may_start_before_anything_has_landed(spark, warehouse, tmp_path):
+    assert not hourly.watch_load_quality(UPDATES.stream_path(spark, str(tmp_path)), warehouse).exists()
 
 
 def test_raw_line_files_are_streamed_and_the_result_is_validated(spark, warehouse, tmp_path):
