@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.times import day_of
 from cupel.functions.values import names_where
-from cupel.plans.pulls import pull_applications, pull_dates, shifted_pull
+from cupel.plans.pulls import beside_previous_pull, pull_applications, pull_dates, shifted_pull
 from cupel.schemas import APPLICATION_KEY, GROUPED_FIELDS, SORTING_KEY
 from cupel.sinks.warehouse import Warehouse
 from cupel.sources.landing import SNAPSHOTS
