@@ -36,6 +36,7 @@ def find_conflicts(records: DataFrame) -> DataFrame:
         .groupBy(*SORTING_KEY)
         .agg(F.count("*").alias("copies"), F.min("seq").alias("first_seq"), conflicts.alias("conflicting_fields"))
         .where("copies > 1")
+        .select(*APPLICATION_KEY, "copies", "first_seq", "conflicting_fields")
     )
 
 

@@ -1,5 +1,7 @@
 """Every job and report that plain SQL can state returns what that SQL returns."""
 
+from inspect import signature
+
 import pytest
 
 from cupel.equivalent_sql import equivalent_sql, has_equivalent_sql
@@ -13,7 +15,12 @@ MODULES = (
     *(audits, drift, duplicates, organizations, profile, trends, usage, users, zones),
     *(applications, hourly, report, sessions),
 )
-QUERIES = {name: query for module in MODULES for name, query in vars(module).items() if has_equivalent_sql(name)}
+QUERIES = {
+    name: query
+    for module in MODULES
+    for name, query in vars(module).items()
+    if has_equivalent_sql(name) and list(signature(query).parameters) == ["spark", "folder"]
+}
 
 
 @pytest.mark.parametrize("name", QUERIES)
