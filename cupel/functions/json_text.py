@@ -22,7 +22,6 @@ _STRICT = {
     "columnNameOfCorruptRecord": "damaged",
 }
 _OPENING, _CLOSING = "~value~", "~end of value~"
-_STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
 
 
 def _fenced(text: Column, value_type: str) -> Column:
@@ -104,54 +103,63 @@ def member_names(text: Column) -> Column:
 
 
 def members(text: Column) -> Column:
-    """A JSON object's members as structs of ``name``, ``kind`` and ``text``; null for any other text.
+    """A JSON object's members, of a repeated name only the last; null for any other text.
 
-    ``kind`` is null, boolean, integer, fraction, string, array or object, as a word. Of a repeated
-    name the last member stays.
+    Each is to be read with :func:`member_name`, :func:`member_kind` and :func:`member_text`.
     """
-    entries = F.map_entries(parse_value(text, "map<string, string>"))
-    shapes = F.map_values(parse_value(_outline(text), "map<string, string>"))
-    described = F.zip_with(
-        entries,
-        shapes,
-        lambda entry, shape: F.struct(
-            entry["key"].alias("name"), _kind(shape).alias("kind"), entry["value"].alias("text")
-        ),
+    return let(F.map_entries(parse_value(_marked(text), "map<string, string>")), _last_of_each_name)
+
+
+def member_name(member: Column) -> Column:
+    """The decoded name of one of :func:`members`."""
+    return _unmarked(member["key"])
+
+
+def member_text(member: Column) -> Column:
+    """The value of one of :func:`members`: a string decoded, anything else as compact JSON."""
+    return _unmarked(member["value"])
+
+
+def member_kind(member: Column) -> Column:
+    """What one of :func:`members` holds: null, boolean, integer, fraction, string, array or object, as a word."""
+    value = member["value"]
+    return (
+        F.when(value.isNull(), "null")
+        .when(value.startswith(" "), "string")
+        .when(value.startswith("{"), "object")
+        .when(value.startswith("["), "array")
+        .when(value.isin("true", "false"), "boolean")
+        .when(value.rlike(r"^-?\d+$"), "integer")
+        .otherwise("fraction")
     )
-    return let(F.reverse(described), _first_of_each_name)
 
 
 def object_texts(text: Column) -> Column:
     """The JSON texts of the objects in an array, or of the value itself if it is an object."""
     listed = F.when(text.rlike(r"\A\s*\["), text).when(is_object(text), F.concat(F.lit("["), text, F.lit("]")))
+    elements = parse_value(_marked(listed), "array<string>")
+    return F.transform(F.filter(elements, lambda element: element.startswith("{")), _unmarked)
 
-    def objects_in(array: Column) -> Column:
-        elements, shapes = parse_value(array, "array<string>"), parse_value(_outline(array), "array<string>")
-        return F.array_compact(F.zip_with(elements, shapes, lambda one, shape: F.when(shape.startswith("{"), one)))
-
-    return let(listed, objects_in)
 
+def _marked(text: Column) -> Column:
+    """The JSON with a space after every quote, so that each of its strings begins with one.
 
-def _outline(text: Column) -> Column:
-    """The JSON with every string emptied. Read as text ``"7"`` and ``7`` are the same; their outlines are not."""
-    return F.regexp_replace(text, _STRING_TOKEN, '""')
+    Read as text, ``"7"`` and ``7`` are the same; marked, they are not. Escapes are first respelled so
+    that no quote hides in one, which lets :func:`_unmarked` take out exactly the spaces put in.
+    """
+    for old, new in ((r"\\", r"\u005c"), (r"\u0022", r"\""), ('"', '" ')):
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
 
 
-def _kind(shape: Column) -> Column:
-    return (
-        F.when(shape.isNull(), "null")
-        .when(shape == "", "string")
-        .when(shape.startswith("{"), "object")
-        .when(shape.startswith("["), "array")
-        .when(shape.isin("true", "false"), "boolean")
-        .when(shape.rlike(r"^-?\d+$"), "integer")
-        .otherwise("fraction")
-    )
+def _unmarked(value: Column) -> Column:
+    """A name or value that was read from :func:`_marked` JSON, as it would have been read without the marks."""
+    return F.replace(F.substr(value, value.startswith(" ").cast("int") + 1), F.lit('" '), F.lit('"'))
 
 
-def _first_of_each_name(described: Column) -> Column:
-    def keep_first(names: Column) -> Column:
-        firsts = F.filter(described, lambda member, at: F.array_position(names, member["name"]) == at + 1)
-        return F.when(F.size(F.array_distinct(names)) == F.size(names), described).otherwise(firsts)
+def _last_of_each_name(entries: Column) -> Column:
+    def comes_again(entry: Column, at: Column) -> Column:
+        return F.array_contains(F.slice(entries["key"], at + 2, F.size(entries)), entry["key"])
 
-    return let(described["name"], keep_first)
+    all_differ = F.size(F.array_distinct(entries["key"])) == F.size(entries)
+    return F.when(all_differ, entries).otherwise(F.filter(entries, lambda entry, at: ~comes_again(entry, at)))

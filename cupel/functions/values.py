@@ -26,7 +26,8 @@ def canonical_text(column: str) -> Column:
 
 def words(text: Column | str) -> Column:
     """All lower-cased words of a text in any script; combining marks stay inside their word."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    # Naming a-z first spares most characters the lookup of their Unicode category.
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[a-z\p{L}\p{M}\p{N}]+"), 0)
 
 
 def is_finite(column: str) -> Column:

@@ -1,21 +1,25 @@
-"""Learning the expected fare from distance and duration, to expose trips that distort the zone totals."""
+"""Learning the expected fare from distance and duration, to expose trips that distort the zone totals.
+
+The model is a tariff: a base fare, a price per mile and a price per minute. Least squares needs only a
+dozen sums for that, so each fit is one aggregation, and the stored model is a table that anyone can read.
+"""
 
 import logging
+from typing import NamedTuple
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, Observation, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.values import is_positive
-from cupel.models.training import load_model, save_model
 from cupel.plans.trips import LONGEST_TRIP
+from cupel.session import small_frame
 from cupel.sinks.warehouse import Warehouse
 from cupel.sources.landing import TRIPS
 
 log = logging.getLogger(__name__)
 
-MODEL = "fare"
+TARIFF = "fare_tariff"
 PREDICTIONS = "fare_predictions"
 
 # Every fifth day of the month is held out to test the model.
@@ -25,42 +29,58 @@ _HELD_OUT_DAYS = (5, 10, 15, 20, 25, 30)
 _MAX_MILES = 300.0
 _MAX_FARE = 2000.0
 
+# Holds a price at zero where the trips are too alike to show it.
+_RIDGE = 1e-6
+
+
+class Tariff(NamedTuple):
+    base: float
+    per_mile: float
+    per_minute: float
+
+    def fare(self) -> Column:
+        """The expected fare of a trip with ``miles`` and ``minutes``."""
+        return self.base + self.per_mile * F.col("miles") + self.per_minute * F.col("minutes")
+
 
 def usable_trips(trips: DataFrame) -> DataFrame:
-    """The paid trips that moved and took a plausible time."""
-    timed = F.col("dropoff_time") > F.col("pickup_time")
-    timed &= F.col("dropoff_time") <= F.col("pickup_time") + F.lit(LONGEST_TRIP)
-    return trips.where(is_positive("fare_amount") & is_positive("trip_distance") & timed)
+    """The paid trips that moved and took a plausible time, with their ``miles`` and ``minutes``."""
+    pickup, dropoff = F.col("pickup_time"), F.col("dropoff_time")
+    timed = (dropoff > pickup) & (dropoff <= pickup + F.lit(LONGEST_TRIP))
+    return trips.where(is_positive("fare_amount") & is_positive("trip_distance") & timed).withColumns(
+        {
+            "miles": F.least("trip_distance", F.lit(_MAX_MILES)),
+            "minutes": F.timestamp_diff("MICROSECOND", pickup, dropoff) / 60e6,
+        }
+    )
 
 
-def train(trips: DataFrame) -> LinearRegressionModel | None:
-    """A linear tariff; None if there is no trip.
+def train(trips: DataFrame) -> Tariff | None:
+    """The tariff of :func:`usable_trips`; None if there is no trip.
 
     A second fit weighs each trip by the inverse of its error in the first, so that flat and wrong
-    fares, which the model is meant to expose, barely bend it. Each fit is solved from one pass.
+    fares, which the model is meant to expose, barely bend it.
     """
-    if trips.isEmpty():
+    examples = trips.withColumn("fare", F.least("fare_amount", F.lit(_MAX_FARE)))
+    rough = _fit(examples.withColumn("weight", F.lit(1.0)))
+    if rough is None:
         return None
-    examples = _with_features(trips).withColumn("label", F.least("fare_amount", F.lit(_MAX_FARE)))
-    regression = LinearRegression(solver="normal", regParam=1e-6)
-    errors = regression.fit(examples).transform(examples)
-    weight = 1 / F.greatest(F.abs(F.col("label") - F.col("prediction")), F.lit(1.0))
-    return regression.setWeightCol("weight").fit(errors.select("features", "label", weight.alias("weight")))
+    return _fit(examples.withColumn("weight", 1 / F.greatest(F.abs(F.col("fare") - rough.fare()), F.lit(1.0))))
 
 
 def predict(trips: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Add the stored model's ``predicted_fare`` to usable trips; null if there is no model."""
-    model = load_model(warehouse, MODEL, LinearRegressionModel)
-    if model is None:
+    """Add the stored tariff's ``predicted_fare`` to :func:`usable_trips`; null if there is no tariff."""
+    if not warehouse.exists(TARIFF):
         return trips.withColumn("predicted_fare", F.lit(None).cast("double"))
-    return model.transform(_with_features(trips)).select(*trips.columns, F.col("prediction").alias("predicted_fare"))
+    return trips.withColumn("predicted_fare", Tariff(*warehouse.read(TARIFF).first()).fare())
 
 
 def run_fare_model(trips: DataFrame, warehouse: Warehouse) -> float | None:
     """Train on most days, store predictions for the held-out ones, and return their mean absolute error."""
     usable, held_out = usable_trips(trips), F.dayofmonth("pickup_time").isin(*_HELD_OUT_DAYS)
-    if model := train(usable.where(~held_out)):
-        save_model(warehouse, MODEL, model)
+    if tariff := train(usable.where(~held_out)):
+        schema = ", ".join(f"{price} double" for price in Tariff._fields)
+        warehouse.replace(TARIFF, small_frame(warehouse.spark, [tariff], schema))
     scored = predict(usable.where(held_out), warehouse).select(
         "pickup_time", "dropoff_time", "pickup_zip", "trip_distance", "fare_amount", "predicted_fare"
     )
@@ -78,6 +98,11 @@ def fare_model(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(PREDICTIONS)
 
 
-def _with_features(trips: DataFrame) -> DataFrame:
-    minutes = F.timestamp_diff("MICROSECOND", "pickup_time", "dropoff_time") / 60e6
-    return trips.withColumn("features", array_to_vector(F.array(F.least("trip_distance", F.lit(_MAX_MILES)), minutes)))
+def _fit(examples: DataFrame) -> Tariff | None:
+    """Weighted least squares, solved from the means of the products of its terms."""
+    terms = ("1", "miles", "minutes")
+    means = examples.selectExpr(*(f"avg(weight * {a} * {b})" for a in terms for b in (*terms, "fare"))).first()
+    if means[0] is None:
+        return None
+    equations = np.reshape(list(means), (len(terms), -1))
+    return Tariff(*np.linalg.solve(equations[:, :-1] + np.diag([0, _RIDGE, _RIDGE]), equations[:, -1]).tolist())

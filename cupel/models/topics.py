@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, CountVectorizer, StopWordsRemover
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.values import is_filled, words
@@ -42,9 +42,8 @@ def train(texts: DataFrame, topics: int, scratch: Scratch) -> PipelineModel | No
     if not vectorizer.vocabulary:
         return None
     weighting = IDF(inputCol="counts", outputCol="features").fit(vectorizer.transform(texts))
-    wordings, sized = scratch.store_measured(
-        texts.select(_known(vectorizer.vocabulary).alias("terms")).distinct().where("size(terms) > 0"), count=F.count("*")
-    )
+    known_terms = texts.selectExpr(f"filter(terms, term -> term IN {_listed(vectorizer.vocabulary)}) AS terms")
+    wordings, sized = scratch.store_measured(known_terms.distinct().where("size(terms) > 0"), count=F.count("*"))
     if sized["count"] < 2:
         return None
     clustering = KMeans(
@@ -79,17 +78,18 @@ def tag(texts: DataFrame, warehouse: Warehouse) -> DataFrame:
         leading = [vocabulary[term] for term in np.argsort(-weights)[:_TERMS_PER_TOPIC] if weights[term] > 0]
         themes += [(cluster, topic, ", ".join(leading)) for cluster in clusters]
     named = small_frame(warehouse.spark, themes, "cluster int, topic int, topic_terms string")
-    known = F.size(_known(vocabulary)) > 0
+    known = F.expr(f"exists(terms, term -> term IN {_listed(vocabulary)})")
     tagged = model.transform(texts.where(known)).join(named, "cluster")
     return tagged.select(untagged.columns).union(untagged.where(~known))
 
 
 def run_topic_model(applications: DataFrame, warehouse: Warehouse, topics: int = 12) -> None:
     """Find the themes, and store the theme of every application that has a use case."""
-    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
-    terms = F.sort_array(F.array_except(words("use_case"), stop_words)).alias("terms")
+    stop_words = [word for word in StopWordsRemover.loadDefaultStopWords("english") if word.isalpha()]
+    terms = F.sort_array(F.array_distinct(F.expr(f"filter(words, word -> word NOT IN {_listed(stop_words)})")))
+    described = applications.where(is_filled("use_case")).withColumn("words", words("use_case"))
     with Scratch(warehouse.spark) as scratch:
-        texts = scratch.store(applications.where(is_filled("use_case")).select(*APPLICATION_KEY, terms))
+        texts = scratch.store(described.select(*APPLICATION_KEY, terms.alias("terms")))
         if model := train(scratch.store(texts.select("terms").distinct()), topics, scratch):
             save_model(warehouse, MODEL, model)
         warehouse.replace(TAGS, tag(texts, warehouse).drop("terms"))
@@ -102,7 +102,6 @@ def use_case_topics(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(TAGS)
 
 
-def _known(vocabulary: list[str]) -> Column:
-    """A text's terms that are in the vocabulary. Being letters and digits only, they need no escaping."""
-    listed = ", ".join(f"'{term}'" for term in vocabulary)
-    return F.expr(f"filter(terms, term -> term IN ({listed}))")
+def _listed(terms: list[str]) -> str:
+    """The terms as an SQL list, which Spark turns into a hash set. Being words, they need no escaping."""
+    return "(" + ", ".join(f"'{term}'" for term in terms) + ")"

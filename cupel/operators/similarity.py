@@ -18,6 +18,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cupel.session import shuffle_width
 from cupel.sinks.scratch import Scratch
 
 # A form of the first tier that more texts share is crowded.
@@ -37,7 +38,7 @@ def similar_pairs(texts: DataFrame, group: str, text: str, max_edits: int, max_c
     pair comes once, in no particular order. Forms are shuffled as 64-bit hashes.
     """
     texts = texts.select(group, text, F.xxhash64(group, text).alias("id"))
-    openings = _opening_forms(texts, group, text, max_edits)
+    openings = _opening_forms(_spread(texts), group, text, max_edits)
     scratch = Scratch(texts.sparkSession)
     shared = scratch.store(
         openings.groupBy("form")
@@ -46,7 +47,7 @@ def similar_pairs(texts: DataFrame, group: str, text: str, max_edits: int, max_c
     )
     sharing, crowds = scratch.store(openings.join(shared, "form", "left_semi")), shared.where("crowded")
 
-    in_crowds = texts.join(sharing.join(crowds, "form", "left_semi"), "id", "left_semi")
+    in_crowds = _spread(texts.join(sharing.join(crowds, "form", "left_semi"), "id", "left_semi"))
     forms = sharing.join(crowds, "form", "left_anti").union(_whole_forms(in_crowds, group, text, max_edits))
     # The optimizer cannot see how many rows the forms are, and must not take them for few enough to broadcast.
     candidates = (
@@ -65,6 +66,11 @@ def similar_pairs(texts: DataFrame, group: str, text: str, max_edits: int, max_c
     )
 
 
+def _spread(texts: DataFrame) -> DataFrame:
+    """Spark sizes tasks by the bytes of the texts, which says little about the work of their forms."""
+    return texts.repartition(shuffle_width(texts.sparkSession), "id")
+
+
 def _opening_forms(texts: DataFrame, group: str, text: str, max_edits: int) -> DataFrame:
     """The opening without each choice of ``max_edits`` positions. One past the text's end cuts nothing."""
     length = _OPENING_LENGTH + max_edits

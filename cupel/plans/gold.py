@@ -37,11 +37,16 @@ class Summary:
         """The silver columns that the summary reads."""
         return [self.key, *self.distinct.values()]
 
+    def group(self) -> Column:
+        """An application's value of ``key``."""
+        return F.col(self.key)
+
     def keyed(self, applications: DataFrame) -> DataFrame:
         """The applications that count, with their ``key``."""
         return applications
 
     def order(self) -> list[Column]:
+        """The order in which the summary is read."""
         return [F.desc(TOTAL), F.asc_nulls_last(self.key)]
 
     def build(self, applications: DataFrame, within: Sequence[str] = (), approximate: bool = False) -> DataFrame:
@@ -59,8 +64,11 @@ class DailyTrend(Summary):
     def inputs(self) -> list[str]:
         return ["created_on", *self.distinct.values()]
 
+    def group(self) -> Column:
+        return day_text("created_on")
+
     def keyed(self, applications: DataFrame) -> DataFrame:
-        return applications.where("created_on IS NOT NULL").withColumn(self.key, day_text("created_on"))
+        return applications.where("created_on IS NOT NULL").withColumn(self.key, self.group())
 
     def order(self) -> list[Column]:
         return [F.asc(self.key)]
@@ -74,6 +82,12 @@ BY_DAY = DailyTrend("daily_application_trend", "application_date", USERS)
 SUMMARIES = (BY_DOMAIN, BY_STATE, BY_ORGANIZATION, BY_CHANNEL, BY_DAY)
 
 
+def groups_of(summaries: Sequence[Summary]) -> Column:
+    """Generator: an application's group in each of the summaries, as ``summary`` and ``group_value``."""
+    groups = [F.struct(F.lit(one.table).alias("summary"), one.group().alias("group_value")) for one in summaries]
+    return F.inline(F.array(*groups))
+
+
 def stage_summaries(
     warehouse: Warehouse,
     applications: DataFrame,
@@ -99,25 +113,17 @@ def run_gold(
     return side_by_side(warehouse.spark, warehouse.publish, staged)
 
 
-def stack(summaries: Mapping[str, DataFrame]) -> DataFrame:
-    """Summaries whose first column is their key, as one list with ``summary`` and ``group_value``."""
+def read_gold(warehouse: Warehouse) -> DataFrame:
+    """All five stored summaries as one list; a measure that a summary lacks is null."""
     parts = [
-        rows.select(F.lit(name).alias("summary"), F.col(rows.columns[0]).alias("group_value"), *rows.columns[1:])
-        for name, rows in summaries.items()
+        warehouse.read(summary.table).select(
+            F.lit(summary.table).alias("summary"), F.col(summary.key).alias("group_value"), TOTAL, *summary.distinct
+        )
+        for summary in SUMMARIES
     ]
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
-def read_gold(warehouse: Warehouse) -> DataFrame:
-    """All five stored summaries as one list; a measure that a summary lacks is null."""
-    return stack(
-        {
-            summary.table: warehouse.read(summary.table).select(summary.key, TOTAL, *summary.distinct)
-            for summary in SUMMARIES
-        }
-    )
-
-
 def gold_warehouse(spark: SparkSession, folder: str, summaries: Sequence[Summary] = SUMMARIES) -> Warehouse:
     """A trial warehouse over the landed records after the silver and gold steps."""
     warehouse = silver_warehouse(spark, folder)

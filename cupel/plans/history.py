@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cupel.functions.times import day_of
 from cupel.functions.values import names_where
 from cupel.plans.pulls import beside_previous_pull, pull_applications, pull_dates, shifted_pull
+from cupel.plans.silver import application_table
 from cupel.schemas import APPLICATION_KEY, GROUPED_FIELDS, SORTING_KEY
 from cupel.sinks.warehouse import Warehouse
 from cupel.sources.landing import SNAPSHOTS
@@ -52,15 +53,16 @@ def find_changes(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def extend_history(snapshots: DataFrame, warehouse: Warehouse) -> None:
+def extend_history(snapshots: DataFrame, warehouse: Warehouse, buckets: int | None = None) -> None:
     """Close and open versions in the stored history for any number of new pulls.
 
     A version is a run of successive pulls that hold an application with the same grouped fields.
     It is valid from its first pull up to, but not including, the first pull after the run. Pulls
     no later than the history's last change are ignored, so applying one again changes nothing.
+    The history is bucketed by application, so only the new pulls are shuffled.
     """
-    stored = warehouse.read(HISTORY) if warehouse.exists(HISTORY) else None
-    applied = stored and stored.agg(F.max(F.greatest("valid_from", "valid_to"))).collect()[0][0]
+    history = application_table(warehouse, HISTORY, buckets)
+    applied = history.read().agg(F.max(F.greatest("valid_from", "valid_to"))).first()[0] if history.exists() else None
     if applied:
         snapshots = snapshots.where(F.col("pull_date") > applied)
     dates = pull_dates(snapshots)
@@ -73,9 +75,9 @@ def extend_history(snapshots: DataFrame, warehouse: Warehouse) -> None:
         shifted_pull(dates, 1).alias("valid_to"),
     )
     if applied:
-        known_so_far = stored.drop("version_no").withColumn("valid_to", F.coalesce("valid_to", F.lit(dates[0])))
-        spans = spans.unionByName(known_so_far)
-    warehouse.replace(HISTORY, _join_spans(spans))
+        known_so_far = history.read().withColumn("valid_to", F.coalesce("valid_to", F.lit(dates[0])))
+        spans = history.union(spans, known_so_far.drop("version_no"))
+    history.replace(_join_spans(spans))
 
 
 def find_restatements(snapshots: DataFrame) -> DataFrame:

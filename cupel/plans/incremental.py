@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.operators.joins import join_on_keys
-from cupel.plans.gold import BY_ORGANIZATION, TOTAL, Summary, gold_warehouse
-from cupel.plans.silver import clean, first_per_application, silver_warehouse
-from cupel.schemas import APPLICATION_KEY, GROUPED_FIELDS, LOAD_TIME, SILVER, SILVER_COLUMNS, SORTING_KEY, TIME_FIELDS
+from cupel.plans.gold import BY_ORGANIZATION, TOTAL, Summary, groups_of, run_gold
+from cupel.plans.silver import application_table, clean, first_per_application, read_applications
+from cupel.schemas import APPLICATION_KEY, GROUPED_FIELDS, LOAD_TIME, SILVER, SILVER_COLUMNS, TIME_FIELDS
 from cupel.session import side_by_side
 from cupel.sinks.keyed import Edit, KeyedTable
 from cupel.sinks.scratch import Scratch
@@ -22,47 +22,33 @@ log = logging.getLogger(__name__)
 MERGE_CHANGES = "silver_merge_changes"
 
 
-def application_table(warehouse: Warehouse, name: str = SILVER, shards: int | None = None) -> KeyedTable:
-    """A table with one row per application, to be changed by key."""
-    return KeyedTable.hashed(warehouse, name, SORTING_KEY, shards)
-
-
 def newest_versions(versions: DataFrame) -> DataFrame:
     """Each application's row with the greatest ``updated_on``, then the greatest ``seq``; null is lowest."""
     return first_per_application(versions, [F.desc("updated_on"), F.desc("seq")])
 
 
-@contextmanager
-def summaries_following(edit: Edit, summaries: Sequence[Summary]) -> Iterator[None]:
-    """Bring stored summaries of a table up to date with the edit that the block makes to it.
+def merge_updates(
+    updates: DataFrame, warehouse: Warehouse, summaries: Sequence[Summary] = (), buckets: int | None = None
+) -> dict[str, int]:
+    """Merge bronze records into silver; returns how many applications were inserted, updated and kept.
 
-    Exact distinct counts cannot be adjusted by differences, so the groups that the edit touches
-    are counted again and all others are left alone. The touched groups are stored before the block
-    runs, because afterwards nothing tells which group an application has left; a job that dies
-    halfway finds them again on its next attempt.
+    The greatest ``updated_on`` wins, so a late delivery of an old version changes nothing, and
+    neither does merging the same records twice. On a tie the incoming record with the highest
+    ``seq`` wins. The keys that an incoming record won are left in the ``MERGE_CHANGES`` table.
+    Silver is left bucketed by its key, so that at most the first merge shuffles it.
     """
-    warehouse = edit.table.warehouse
-    old_and_new = edit.stored().unionByName(edit.incoming, allowMissingColumns=True)
-
-    def mark_stale(summary: Summary) -> None:
-        warehouse.append(_stale_groups(summary), summary.keyed(old_and_new).select(summary.key).distinct())
-
-    side_by_side(warehouse.spark, mark_stale, summaries)
-    yield
-    side_by_side(warehouse.spark, lambda summary: refresh_stale_groups(summary, edit.table), summaries)
-
+    silver = application_table(warehouse, buckets=buckets)
+    incoming = newest_versions(clean(updates, [*SILVER_COLUMNS, "seq"]))
+    with silver.edit(incoming) as edit, summaries_following(edit, summaries):
+        changes = warehouse.stage(MERGE_CHANGES, _won_by_incoming(edit))
+        edit.commit(newest_versions(_with_numbered_incoming(edit)).select(*SILVER_COLUMNS))
+        warehouse.publish(changes)
 
-def refresh_stale_groups(summary: Summary, applications: KeyedTable) -> None:
-    """Count the stale groups again, deleting those left empty; build the whole summary if none is stored."""
-    warehouse = applications.warehouse
-    stale = warehouse.read(_stale_groups(summary))
-    if warehouse.exists(summary.table):
-        members = join_on_keys(summary.keyed(applications.read()), stale, [summary.key], "left_semi")
-        untouched = join_on_keys(warehouse.read(summary.table), stale, [summary.key], "left_anti")
-        warehouse.replace(summary.table, untouched.unionByName(summary.build(members)))
-    else:
-        warehouse.replace(summary.table, summary.build(applications.read()))
-    warehouse.replace(_stale_groups(summary), stale.limit(0))
+    outcomes = warehouse.read(MERGE_CHANGES).select("outcome").union(silver.read().select(F.lit("stored")))
+    counts = {"inserted": 0, "updated": 0, "stored": 0} | dict(outcomes.groupBy("outcome").count().collect())
+    counts["kept"] = counts.pop("stored") - changes.row_count
+    log.info("merged into %s: %s", warehouse.qualified(SILVER), counts)
+    return counts
 
 
 def merge_versions(
@@ -70,39 +56,47 @@ def merge_versions(
 ) -> None:
     """Merge at most one incoming row per key into the table, creating it if need be, and keep its summaries current.
 
-    ``resolve`` makes one row of a key's stored and incoming rows.
+    ``resolve`` makes one row of each key's stored and incoming rows, and leaves a lone row as it is.
     """
     if table.exists():
         with table.edit(incoming) as edit, summaries_following(edit, summaries):
-            edit.merge(resolve)
+            edit.commit(resolve(edit.versions()))
         return
     table.replace(incoming)
     for summary in summaries:
         table.warehouse.replace(summary.table, summary.build(table.read()))
 
 
-def merge_updates(
-    updates: DataFrame, warehouse: Warehouse, summaries: Sequence[Summary] = (), shards: int | None = None
-) -> dict[str, int]:
-    """Merge bronze records into silver; returns how many applications were inserted, updated and kept.
+@contextmanager
+def summaries_following(edit: Edit, summaries: Sequence[Summary]) -> Iterator[None]:
+    """Bring stored summaries of a table up to date with the edit that the block makes to it.
 
-    The greatest ``updated_on`` wins, so a late delivery of an old version changes nothing, and
-    neither does merging the same records twice. On a tie the incoming record with the highest
-    ``seq`` wins. The keys that an incoming record won are left in the ``MERGE_CHANGES`` table.
-    With ``shards`` silver is left in that many, and later merges rewrite only those that they touch.
+    Exact distinct counts cannot be adjusted by differences, so the groups that the edit touches
+    are counted again and all others are left alone. The touched groups are stored before the block
+    runs, because afterwards nothing tells which group an application has left; a job that dies
+    halfway finds them again on its next attempt.
     """
-    silver = application_table(warehouse, shards=shards)
-    incoming = newest_versions(clean(updates, [*SILVER_COLUMNS, "seq"]))
-    with silver.edit(incoming) as edit, summaries_following(edit, summaries):
-        changes = warehouse.stage(MERGE_CHANGES, _winning_keys(edit.stored(), edit.incoming))
-        edit.merge(lambda versions: newest_versions(versions).select(*SILVER_COLUMNS))
-        warehouse.publish(changes)
+    if not summaries:
+        yield
+        return
+    warehouse, pending = edit.table.warehouse, f"{edit.table.name}_stale_groups"
+    warehouse.append(pending, edit.edited_versions().select(groups_of(summaries)).distinct())
+    yield
+    stale = warehouse.read(pending)
+    side_by_side(warehouse.spark, lambda summary: refresh_stale_groups(summary, edit.table, stale), summaries)
+    warehouse.replace(pending, stale.where(~F.col("summary").isin([summary.table for summary in summaries])))
 
-    outcomes = warehouse.read(MERGE_CHANGES).select("outcome").union(silver.read().select(F.lit("stored")))
-    counts = {"inserted": 0, "updated": 0, "stored": 0} | dict(outcomes.groupBy("outcome").count().collect())
-    counts["kept"] = counts.pop("stored") - changes.row_count
-    log.info("merged into %s: %s", warehouse.qualified(SILVER), counts)
-    return counts
+
+def refresh_stale_groups(summary: Summary, applications: KeyedTable, stale: DataFrame) -> None:
+    """Count the ``stale`` groups again, deleting those left empty; build the whole summary if none is stored."""
+    warehouse = applications.warehouse
+    if not warehouse.exists(summary.table):
+        warehouse.replace(summary.table, summary.build(applications.read()))
+        return
+    groups = stale.where(F.col("summary") == summary.table).select(F.col("group_value").alias(summary.key))
+    members = join_on_keys(summary.keyed(applications.read()), groups, [summary.key], "left_semi")
+    untouched = join_on_keys(warehouse.read(summary.table), groups, [summary.key], "left_anti")
+    warehouse.replace(summary.table, untouched.unionByName(summary.build(members)))
 
 
 def compare_summaries(summary: Summary, before: DataFrame, after: DataFrame) -> DataFrame:
@@ -127,7 +121,7 @@ def compare_summaries(summary: Summary, before: DataFrame, after: DataFrame) ->
 
 def silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the landed updates into the landed records' silver table; return it with each row's outcome."""
-    warehouse = silver_warehouse(spark, folder)
+    warehouse = _bucketed_silver_warehouse(spark, folder)
     merge_updates(UPDATES.read(spark, folder), warehouse)
     merged = warehouse.read(SILVER).select(*APPLICATION_KEY, *GROUPED_FIELDS, *TIME_FIELDS, LOAD_TIME)
     return join_on_keys(merged, warehouse.read(MERGE_CHANGES), APPLICATION_KEY, "left").fillna({"outcome": "kept"})
@@ -135,21 +129,35 @@ def silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Carry the landed updates through to the stored organization summary and return what they changed."""
-    warehouse = gold_warehouse(spark, folder, [BY_ORGANIZATION])
+    warehouse = _bucketed_silver_warehouse(spark, folder)
+    run_gold(warehouse, [BY_ORGANIZATION])
     before = Scratch(spark).store(warehouse.read(BY_ORGANIZATION.table))
     merge_updates(UPDATES.read(spark, folder), warehouse, [BY_ORGANIZATION])
     return compare_summaries(BY_ORGANIZATION, before, warehouse.read(BY_ORGANIZATION.table))
 
 
-def _stale_groups(summary: Summary) -> str:
-    return f"{summary.table}_stale_groups"
+def _bucketed_silver_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    warehouse = Warehouse.scratch(spark)
+    application_table(warehouse).replace(read_applications(spark, folder))
+    return warehouse
+
+
+def _with_numbered_incoming(edit: Edit) -> DataFrame:
+    """The edit's versions, of which only the incoming ones have a ``seq``."""
+    return edit.table.union(edit.incoming, edit.stored().select(*SILVER_COLUMNS))
 
 
-def _winning_keys(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+def _won_by_incoming(edit: Edit) -> DataFrame:
     """The keys whose incoming row is not older than a stored one, as ``inserted`` or ``updated``."""
-    rivals = stored.select(*APPLICATION_KEY, F.col("updated_on").alias("stored_on"), F.lit("updated").alias("outcome"))
+    incoming = F.col("seq").isNotNull()
+    incoming_on = F.max(F.when(incoming, F.col("updated_on")))
     return (
-        join_on_keys(incoming, rivals, APPLICATION_KEY, "left")
-        .where("stored_on IS NULL OR updated_on >= stored_on")
-        .select(*APPLICATION_KEY, F.coalesce("outcome", F.lit("inserted")).alias("outcome"))
+        _with_numbered_incoming(edit)
+        .groupBy(*APPLICATION_KEY)
+        .agg(
+            (F.bool_or(incoming) & incoming_on.eqNullSafe(F.max("updated_on"))).alias("won"),
+            F.when(F.bool_and(incoming), "inserted").otherwise("updated").alias("outcome"),
+        )
+        .where("won")
+        .drop("won")
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.binding import once
-from cupel.functions.json_text import member_names, members
+from cupel.functions.json_text import member_kind, member_name, member_names, member_text, members
 from cupel.functions.times import day_of
 from cupel.plans.bronze import LINE_ORIGIN, line_records, store_bronze
 from cupel.schemas import BRONZE, LOAD_TIME, REPORT_FIELDS
@@ -26,13 +26,17 @@ _SCALAR_TYPES = {"boolean_count": "boolean", "integer_count": "bigint", "fractio
 
 def list_fields(lines: DataFrame) -> DataFrame:
     """One row per object line and top-level field. Scalars keep their value; the rest becomes JSON text."""
-    kind = F.col("kind")
-    return lines.select("line_id", F.inline(members(F.col("line_text")))).select(
-        "line_id",
-        F.col("name").alias("field_name"),
-        kind.alias("json_kind"),
-        F.when(kind.isin("string", "boolean", "integer"), F.col("text")).alias("scalar_text"),
-        F.when(kind.isin("fraction", "array", "object"), F.col("text")).alias("json_text"),
+    member, kind = F.col("member"), F.col("json_kind")
+    return (
+        lines.select("line_id", F.explode(members(F.col("line_text"))).alias("member"))
+        .withColumn("json_kind", member_kind(member))
+        .select(
+            "line_id",
+            member_name(member).alias("field_name"),
+            "json_kind",
+            F.when(kind.isin("string", "boolean", "integer"), member_text(member)).alias("scalar_text"),
+            F.when(kind.isin("fraction", "array", "object"), member_text(member)).alias("json_text"),
+        )
     )
 
 
@@ -46,12 +50,13 @@ def infer_schema(lines: DataFrame) -> DataFrame:
         lines.select(once(members(F.col("line_text"))).alias("members"))
         .where("members IS NOT NULL")
         .select(F.posexplode_outer("members").alias("position", "member"))
+        .withColumns({"field_name": member_name(F.col("member")), "kind": member_kind(F.col("member"))})
     )
     # Each line is counted at its first member, or at the empty row that stands in for those of `{}`.
-    counted = fields.groupBy(F.col("member.name").alias("field_name")).agg(
+    counted = fields.groupBy("field_name").agg(
         F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("lines_begun"),
         F.count("*").alias("present"),
-        *(F.count_if(F.col("member.kind").isin(kinds)).alias(name) for name, kinds in _KIND_COUNTS.items()),
+        *(F.count_if(F.col("kind").isin(kinds)).alias(name) for name, kinds in _KIND_COUNTS.items()),
     )
     counted, total = Scratch(lines.sparkSession).store_measured(counted, lines=F.sum("lines_begun"))
 

@@ -23,7 +23,7 @@ from cupel.schemas import (
     TIME_FIELDS,
     TRIMMED_FIELDS,
 )
-from cupel.session import side_by_side
+from cupel.sinks.keyed import KeyedTable
 from cupel.sinks.warehouse import Warehouse, Written
 from cupel.sources.landing import RECORDS, spread
 
@@ -109,20 +109,29 @@ def find_faulty_values(records: DataFrame) -> DataFrame:
     return records.select(*record_numbers(records), F.inline(F.array(*findings))).where("reason IS NOT NULL")
 
 
+def application_table(
+    warehouse: Warehouse, name: str = SILVER, buckets: int | None = None, *, sharded: bool = False
+) -> KeyedTable:
+    """A table bucketed by the application key, so that rows can be merged into it without shuffling it."""
+    return KeyedTable.bucketed(warehouse, name, SORTING_KEY, buckets, sharded=sharded)
+
+
 def run_silver(warehouse: Warehouse, *, strict_times: bool = False, quarantine: bool = False) -> Written:
-    """Replace the silver table from the stored bronze table.
+    """Replace the silver table from the stored bronze table. A table that merges have bucketed stays so.
 
     With ``quarantine`` the values that became nulls are listed in a table of their own; their
     records go on to silver either way.
     """
     bronze = warehouse.read(BRONZE)
-    records = spread(bronze, bronze.columns[0])
-    tables = {SILVER: to_applications(records, strict_times=strict_times)}
-    if quarantine:
-        tables[VALUE_QUARANTINE] = find_faulty_values(records)
     if log.isEnabledFor(logging.INFO):
         log.info("%s: %d rows", warehouse.qualified(BRONZE), bronze.count())
-    return side_by_side(warehouse.spark, lambda name: warehouse.replace(name, tables[name]), tables)[0]
+    records = spread(bronze, bronze.columns[0])
+    applications = to_applications(records, strict_times=strict_times)
+    if quarantine:
+        warehouse.replace(VALUE_QUARANTINE, find_faulty_values(records))
+    if warehouse.layout_of(SILVER).buckets:
+        return application_table(warehouse).replace(applications)
+    return warehouse.replace(SILVER, applications)
 
 
 def read_applications(spark: SparkSession, folder: str, *columns: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.functions.json_text import members
+from cupel.functions.json_text import member_kind, member_name, members
 from cupel.functions.times import hour_start
 from cupel.functions.values import ascii_lower, canonical_text
 from cupel.plans.bronze import judge_responses
@@ -66,7 +66,7 @@ def audit_nested_fields(records: DataFrame) -> DataFrame:
     for a flag that is no boolean; ``miscased`` for a declared name in the wrong case; or ``ignored``
     for any other name. The last three lose the value.
     """
-    name, kind = F.col("field_name"), F.col("json_kind")
+    member, name, kind = F.col("member"), F.col("field_name"), F.col("json_kind")
     declared = [f"{source}.{field}" for source, fields in NESTED_FIELDS.items() for field in fields]
     path = F.concat_ws(".", "source", name)
     treatment = (
@@ -78,8 +78,8 @@ def audit_nested_fields(records: DataFrame) -> DataFrame:
     )
     return (
         records.unpivot([], list(NESTED_FIELDS), "source", "object")
-        .select("source", F.inline(members(F.col("object"))))
-        .groupBy("source", F.col("name").alias("field_name"), F.col("kind").alias("json_kind"))
+        .select("source", F.explode(members(F.col("object"))).alias("member"))
+        .groupBy("source", member_name(member).alias("field_name"), member_kind(member).alias("json_kind"))
         .agg(F.count("*").alias("records"))
         .withColumn("treatment", treatment)
     )

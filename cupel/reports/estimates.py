@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.values import is_finite
 from cupel.operators.counting import count_by, distinct_sketch, frequent_values
-from cupel.plans.gold import BY_CHANNEL, BY_DAY, BY_DOMAIN, BY_STATE, TOTAL
+from cupel.plans.gold import BY_CHANNEL, BY_DAY, BY_DOMAIN, BY_STATE, TOTAL, groups_of
 from cupel.plans.silver import read_applications
 from cupel.schemas import GROUPED_FIELDS
 from cupel.sinks.warehouse import Warehouse
@@ -22,12 +22,8 @@ _QUANTILE_ACCURACY = 1000
 
 def estimate_summaries(applications: DataFrame) -> DataFrame:
     """The domain, state and channel summaries from one scan, with sketched distinct counts."""
-    groups = [
-        F.struct(F.lit(summary.table).alias("summary"), F.col(summary.key).alias("group_value"))
-        for summary in (BY_DOMAIN, BY_STATE, BY_CHANNEL)
-    ]
     return count_by(
-        applications.select("email", "org_name", F.inline(F.array(*groups))),
+        applications.select("email", "org_name", groups_of([BY_DOMAIN, BY_STATE, BY_CHANNEL])),
         ["summary", "group_value"],
         TOTAL,
         {"approx_users": "email", "approx_organizations": "org_name"},

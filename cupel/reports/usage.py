@@ -1,6 +1,6 @@
 """Reports on what the applications are used for, and with what."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.binding import once
@@ -23,37 +23,27 @@ def build_cube(applications: DataFrame) -> DataFrame:
     ``rolled_up`` has one bit per dimension that is summed over, the first being the highest; it
     tells a total from a group whose value is null.
 
-    A cube with distinct counts would shuffle every application twenty-four times. Here they are
-    reduced to one row per finest cell and member, which is a user or an organization. For each
-    subset a member is credited to just one of its cells in every group. Credits add up where
-    distinct counts do not, so only the cells' totals are multiplied by eight.
+    A plain cube with two distinct counts would shuffle every application twenty-four times. Here they
+    are first reduced to one row per finest cell and member, which is a user or an organization, and
+    partitioned by member. Each task then forms the eight subsets and counts its own members in them,
+    and those counts add up. Even the busiest member has no more rows than the cube has cells.
     """
     distinct = USERS | ORGANIZATIONS
     bits = {dimension: 1 << place for place, dimension in enumerate(reversed(CUBE_DIMENSIONS))}
-    subsets = [[name for name, bit in bits.items() if not rolled_up & bit] for rolled_up in range(2 ** len(bits))]
-    places = {
-        f"place_{rolled_up}": F.row_number().over(Window.partitionBy("member", "kind", *subset).orderBy(*bits))
-        for rolled_up, subset in enumerate(subsets)
-    }
-    credits = F.array(*(F.count(F.when(F.col(place) == 1, F.col("member"))) for place in places))
-    cells = (
+    memberships = (
         applications.select(*CUBE_DIMENSIONS, F.posexplode(F.array(*distinct.values())).alias("kind", "member"))
-        .groupBy("kind", "member", *CUBE_DIMENSIONS)
+        .groupBy("member", "kind", *CUBE_DIMENSIONS)
         .count()
         .repartition("member", "kind")
-        .withColumns(places)
-        .groupBy("kind", *CUBE_DIMENSIONS)
-        .agg(F.sum("count").alias("count"), credits.alias("credits"))
+        .withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(bits))))))
+        .withColumns({name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)) for name, bit in bits.items()})
+        .groupBy("member", "kind", "rolled_up", *CUBE_DIMENSIONS)
+        .agg(F.sum("count").alias("count"))
     )
     kind = F.col("kind")
-    return (
-        cells.select("*", F.posexplode("credits").alias("rolled_up", "members"))
-        .withColumns({name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)) for name, bit in bits.items()})
-        .groupBy("rolled_up", *CUBE_DIMENSIONS)
-        .agg(
-            F.sum(F.when(kind == 0, F.col("count"))).alias(TOTAL),
-            *(F.sum(F.when(kind == at, F.col("members"))).alias(name) for at, name in enumerate(distinct)),
-        )
+    return memberships.groupBy("rolled_up", *CUBE_DIMENSIONS).agg(
+        F.sum(F.when(kind == 0, F.col("count"))).alias(TOTAL),
+        *(F.count(F.when(kind == at, F.col("member"))).alias(name) for at, name in enumerate(distinct)),
     )
 
 

@@ -28,6 +28,11 @@ def build_session(app_name: str = "cupel", settings: Mapping[str, str] | None =
     return spark
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that suits the data: the session's shuffle setting if it has one, else its cores."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A few local rows, such as a job's counts, as a DataFrame that needs no Python worker to read."""
     schema = StructType.fromDDL(ddl)

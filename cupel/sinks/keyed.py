@@ -1,78 +1,60 @@
 """Tables whose rows are inserted, updated and deleted by key.
 
-Parquet files cannot be changed, so a change writes new ones. A table that changes often is
-partitioned into shards by a function of its key, and a change reads and rewrites only the shards that
-its keys fall into. A table without shards is replaced as a whole.
+Parquet files cannot be changed, so a change writes new ones. Two things keep that cheap:
+
+* **Buckets.** A table that is bucketed by its key is read already partitioned by it. A merge shuffles
+  only the incoming rows; the stored ones go from file to file within one task.
+* **Shards.** A table that changes often is also partitioned by a function of its key, and a small
+  change reads and rewrites only the shards that its keys fall into.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.operators.joins import join_on_keys
+from cupel.session import shuffle_width
 from cupel.sinks.scratch import Scratch
-from cupel.sinks.warehouse import Warehouse
-
-# The number of hash shards is part of the column's name, so a table can never be read with another.
-_HASH_SHARD = "shard_of_"
-
-
-@dataclass(frozen=True)
-class HashShards:
-    """Shards by the hash that Spark's own shuffle uses, so that one shuffle by key also lays them out."""
-
-    keys: Sequence[str]
-    count: int
-
-    @property
-    def column(self) -> str:
-        return f"{_HASH_SHARD}{self.count}"
-
-    def of_row(self) -> Column:
-        return F.pmod(F.hash(*self.keys), F.lit(self.count))
+from cupel.sinks.warehouse import Layout, Warehouse, Written
 
-    def gather(self, rows: DataFrame) -> DataFrame:
-        return rows.repartition(self.count, *self.keys)
+SHARD = "shard"
 
 
-@dataclass(frozen=True)
-class MonthShards:
-    """Shards by the month of the key column ``time``, so that settled months are left alone."""
-
-    time: str
-
-    @property
-    def column(self) -> str:
-        return f"month_of_{self.time}"
-
-    def of_row(self) -> Column:
-        return F.year(self.time) * 100 + F.month(self.time)
-
-    def gather(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing brings a small month to one task and splits a large one."""
-        return rows.withColumn(self.column, self.of_row()).hint("rebalance", self.column).drop(self.column)
-
-
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class KeyedTable:
-    """A warehouse table with its key and its shards, if it has any."""
+    """A warehouse table with its key, its number of buckets and the expression that gives a row's shard."""
 
     warehouse: Warehouse
     name: str
     keys: Sequence[str]
-    shards: HashShards | MonthShards | None = None
+    buckets: int = 0
+    shard: Column | None = None
 
     @classmethod
-    def hashed(cls, warehouse: Warehouse, name: str, keys: Sequence[str], shards: int | None = None) -> Self:
-        """The table with the hash shards that it was stored in. If it has none, it is to get ``shards``."""
-        columns = warehouse.read(name).columns if warehouse.exists(name) else []
-        stored = (int(column.removeprefix(_HASH_SHARD)) for column in columns if column.startswith(_HASH_SHARD))
-        count = next(stored, shards)
-        return cls(warehouse, name, keys, HashShards(keys, count) if count else None)
+    def bucketed(
+        cls, warehouse: Warehouse, name: str, keys: Sequence[str], buckets: int | None = None, *, sharded: bool = False
+    ) -> Self:
+        """A table in ``buckets`` buckets; by default as many as it has, or one per shuffle partition.
+
+        If it is ``sharded``, or was stored so, each bucket is a shard of its own.
+        """
+        stored = warehouse.layout_of(name)
+        buckets = buckets or stored.buckets or shuffle_width(warehouse.spark)
+        bucket = F.pmod(F.hash(*keys), F.lit(buckets))
+        return cls(warehouse, name, keys, buckets, bucket if sharded or stored.partition_by == SHARD else None)
+
+    @classmethod
+    def monthly(cls, warehouse: Warehouse, name: str, keys: Sequence[str], time: str) -> Self:
+        """A table sharded by the month of the key column ``time``, so that settled months are left alone."""
+        return cls(warehouse, name, keys, shard=F.year(time) * 100 + F.month(time))
+
+    @property
+    def layout(self) -> Layout:
+        return Layout(None if self.shard is None else SHARD, list(self.keys) if self.buckets else [], self.buckets)
 
     def exists(self) -> bool:
         return self.warehouse.exists(self.name)
@@ -81,19 +63,27 @@ class KeyedTable:
         """The rows of these shards, or all rows."""
         rows = self.warehouse.read(self.name)
         if shards is not None:
-            rows = rows.where(F.col(self.shards.column).isin(shards))
-        return rows.drop(self.shards.column) if self.shards else rows
-
-    def replace(self, rows: DataFrame, shards: Sequence[int] | None = None) -> None:
-        """Replace the rows of these shards, or the whole table."""
-        column = None
-        if self.shards:
-            column = self.shards.column
-            rows = self.shards.gather(rows).withColumn(column, self.shards.of_row())
-        if shards is None:
-            self.warehouse.replace(self.name, rows, partition_by=column)
-        elif shards:
-            self.warehouse.replace_partitions(self.name, rows, column, shards)
+            rows = rows.where(F.col(SHARD).isin(shards))
+        return rows.drop(SHARD)
+
+    def union(self, new: DataFrame, stored: DataFrame) -> DataFrame:
+        """New rows together with rows read from this table; a column that one side lacks is null there.
+
+        The new rows are brought into the table's buckets. Spark then sees that both sides are
+        partitioned alike, and groups their union by key without another shuffle.
+        """
+        if self.buckets:
+            new = new.repartition(self.buckets, *self.keys)
+        return new.unionByName(stored, allowMissingColumns=True)
+
+    def replace(self, rows: DataFrame) -> Written:
+        """Replace the whole table."""
+        return self.warehouse.replace(self.name, self._laid_out(rows), layout=self.layout)
+
+    def replace_shards(self, rows: DataFrame, shards: Sequence[int]) -> None:
+        """Replace the rows of these shards."""
+        if shards:
+            self.warehouse.replace_partitions(self.name, self._laid_out(rows), SHARD, shards)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert the rows in place of any stored ones with the same keys, creating the table if need be."""
@@ -101,22 +91,29 @@ class KeyedTable:
             self.replace(rows)
             return
         with self.edit(rows) as edit:
-            edit.commit(edit.incoming)
+            edit.commit(self.union(edit.incoming, join_on_keys(edit.stored(), edit.incoming, self.keys, "left_anti")))
 
     @contextmanager
     def edit(self, incoming: DataFrame) -> Iterator["Edit"]:
         """Open a change to the keys that occur in ``incoming``, which is computed once. The table must exist."""
         with Scratch(self.warehouse.spark) as scratch:
-            if self.shards and self.shards.column in self.warehouse.read(self.name).columns:
-                incoming, touched = scratch.store_measured(incoming, shards=F.collect_set(self.shards.of_row()))
-                yield Edit(self, incoming, touched["shards"], scratch)
-            else:
+            if self.shard is None or self.warehouse.layout_of(self.name) != self.layout:
                 yield Edit(self, scratch.store(incoming), None, scratch)
+                return
+            incoming, touched = scratch.store_measured(incoming, shards=F.collect_set(self.shard))
+            touches_all = 0 < self.buckets == len(touched["shards"])
+            yield Edit(self, incoming, None if touches_all else touched["shards"], scratch)
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """One task per bucket, which costs nothing if the rows are there already; else tasks of even size per shard."""
+        if self.shard is not None:
+            rows = rows.withColumn(SHARD, self.shard)
+        return rows.repartition(self.buckets, *self.keys) if self.buckets else rows.hint("rebalance", SHARD)
 
 
 @dataclass(frozen=True, eq=False)
 class Edit:
-    """A change to some keys of a :class:`KeyedTable`, with scratch space that lasts as long as it does."""
+    """A change to some ``shards`` of a table, or to all if they are None, with scratch space while it lasts."""
 
     table: KeyedTable
     incoming: DataFrame
@@ -124,23 +121,22 @@ class Edit:
     scratch: Scratch
 
     def stored(self) -> DataFrame:
-        """The table's present rows for the edited keys."""
-        return self._beside_incoming("left_semi")
+        """The rows that :meth:`commit` will replace: those of the edited keys and the rest of their shards."""
+        return self.table.read(self.shards)
 
-    def commit(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's rows for the edited keys. An edited key without a row is deleted."""
-        self.table.replace(self._beside_incoming("left_anti").unionByName(rows), self.shards)
-
-    def merge(self, resolve: Callable[[DataFrame], DataFrame]) -> None:
-        """Keep what ``resolve`` makes of the stored and the incoming rows together.
+    def versions(self) -> DataFrame:
+        """The incoming and the :meth:`stored` rows together."""
+        return self.table.union(self.incoming, self.stored())
 
-        It works key by key and must leave a key that has only a stored row as it is. Unlike a join
-        for the matches and another for the rest, this shuffles the touched shards just once.
-        """
-        versions = self.table.read(self.shards).unionByName(self.incoming, allowMissingColumns=True)
-        gathered = self.table.shards.gather(versions) if self.table.shards else versions.repartition(*self.table.keys)
-        self.table.replace(resolve(gathered), self.shards)
+    def edited_versions(self) -> DataFrame:
+        """The incoming rows, and the stored rows of their keys only."""
+        versions = self.table.union(self.incoming.withColumn("edited", F.lit(True)), self.stored())
+        edited = F.bool_or("edited").over(Window.partitionBy(*self.table.keys))
+        return versions.withColumn("edited", edited).where("edited").drop("edited")
 
-    def _beside_incoming(self, how: str) -> DataFrame:
-        keys = self.table.keys
-        return join_on_keys(self.table.read(self.shards), self.incoming.select(*keys), keys, how)
+    def commit(self, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of the :meth:`stored` ones."""
+        if self.shards is None:
+            self.table.replace(rows)
+        else:
+            self.table.replace_shards(rows, self.shards)

@@ -1,4 +1,4 @@
-"""One catalog schema of file-based tables that can be replaced without a moment of damage.
+"""File-based catalog tables that can be replaced without a moment of damage.
 
 Overwriting a Parquet table deletes its files before the new ones exist. So every table here has two
 folders, ``<table>.a`` and ``<table>.b``. New rows are written to the one not in use, and the catalog
@@ -13,7 +13,7 @@ import time
 import uuid
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 from functools import reduce
 from typing import Self
 
@@ -30,6 +30,18 @@ log = logging.getLogger(__name__)
 _PUBLICATION_NOTE = "_PUBLISHED"
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How a table's rows are divided among its files: Spark's partitions and buckets."""
+
+    partition_by: str | None = None
+    bucket_by: list[str] = field(default_factory=list)
+    buckets: int = 0
+
+
+PLAIN = Layout()
+
+
 @dataclass(frozen=True)
 class Written:
     """What a write put into a table's folder. The rows are counted as they are written."""
@@ -37,14 +49,15 @@ class Written:
     table: str
     folder: str
     schema: StructType
-    partition_by: str | None
+    layout: Layout
     row_count: int
 
 
 class Warehouse:
-    """The tables of one schema, which is created at ``location`` if it does not exist.
+    """The tables of a job, in a catalog schema that is created at ``location`` if it does not exist.
 
-    Jobs ask for tables by role, such as ``silver``. ``table_names`` gives a role another name.
+    Jobs ask for tables by role, such as ``silver``. ``table_names`` gives a role another name, which
+    may be ``schema.table`` to keep each layer in a schema of its own.
     """
 
     def __init__(
@@ -62,12 +75,12 @@ class Warehouse:
         self.schema = schema
         self.table_format = table_format
         self._table_names = dict(table_names or {})
-        self._namespace = f"{_identifier(catalog)}.{_identifier(schema)}"
-        known = spark.catalog.databaseExists(self._namespace)
+        namespace = _identifier(catalog, schema)
+        known = spark.catalog.databaseExists(namespace)
         if not known:
             place = f"LOCATION {_literal(location)}" if location else ""
-            spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._namespace} {place}")
-        self.location = spark.catalog.getDatabase(self._namespace).locationUri
+            spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} {place}")
+        self.location = spark.catalog.getDatabase(namespace).locationUri
         if not known:
             self._register_stored_tables()
 
@@ -89,10 +102,12 @@ class Warehouse:
         return other
 
     def name_of(self, table: str) -> str:
+        """The name of the table in this role."""
         return self._table_names.get(table, table)
 
     def qualified(self, table: str) -> str:
-        return f"{self._namespace}.{_identifier(self.name_of(table))}"
+        """The table's quoted ``catalog.schema.name``."""
+        return _identifier(self.catalog, *self._schema_and_name(table))
 
     def side_folder(self, kind: str, name: str) -> str:
         """A place for what belongs with the tables but is none, such as models and stream positions."""
@@ -117,6 +132,14 @@ class Warehouse:
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.qualified(table))
 
+    def layout_of(self, table: str) -> Layout:
+        """The stored table's layout; plain if there is no such table."""
+        if not self.exists(table):
+            return PLAIN
+        stored = self._description(table)
+        partition_by = next(iter(stored.get("partition_columns", [])), None)
+        return Layout(partition_by, stored.get("bucket_columns", []), stored.get("num_buckets", 0))
+
     def row_counts(self, tables: Sequence[str]) -> dict[str, int | None]:
         """Each table's number of rows, or None if it is missing, from one job that reads no column."""
         counts = {table: 0 if self.exists(table) else None for table in tables}
@@ -125,20 +148,16 @@ class Warehouse:
             counts.update(reduce(DataFrame.union, rows).groupBy("table").count().collect())
         return counts
 
-    def replace(
-        self, table: str, rows: DataFrame, *, partition_by: str | None = None, keep_schema: bool = False
-    ) -> Written:
+    def replace(self, table: str, rows: DataFrame, *, layout: Layout = PLAIN, keep_schema: bool = False) -> Written:
         """Replace the table's rows, and its schema unless ``keep_schema`` forbids a change."""
-        return self.publish(self.stage(table, rows, partition_by=partition_by, keep_schema=keep_schema))
+        return self.publish(self.stage(table, rows, layout=layout, keep_schema=keep_schema))
 
     def store(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace the table and read it back."""
         self.replace(table, rows)
         return self.read(table)
 
-    def stage(
-        self, table: str, rows: DataFrame, *, partition_by: str | None = None, keep_schema: bool = False
-    ) -> Written:
+    def stage(self, table: str, rows: DataFrame, *, layout: Layout = PLAIN, keep_schema: bool = False) -> Written:
         """Write the table's next rows where no reader sees them until :meth:`publish`."""
         exists = self.exists(table)
         if exists and keep_schema:
@@ -146,12 +165,11 @@ class Warehouse:
         first_in_use = exists and self._description(table)["location"].endswith(".a")
         folder = f"{self.location}/{self.name_of(table)}.{'b' if first_in_use else 'a'}"
         counted = Observation()
-        rows.observe(counted, F.count("*").alias("rows")).write.save(
-            folder, self.table_format, "overwrite", partition_by, partitionOverwriteMode="static"
-        )
-        return Written(table, folder, rows.schema, partition_by, counted.get["rows"])
+        self._write(rows.observe(counted, F.count("*").alias("rows")), folder, layout)
+        return Written(table, folder, rows.schema, layout, counted.get["rows"])
 
     def read_staged(self, staged: Written) -> DataFrame:
+        """The rows that :meth:`publish` would show."""
         return self.spark.read.load(staged.folder, self.table_format, staged.schema)
 
     def publish(self, staged: Written) -> Written:
@@ -160,31 +178,25 @@ class Warehouse:
             "at": time.time(),
             "format": self.table_format,
             "schema": staged.schema.jsonValue(),
-            "partition_by": staged.partition_by,
+            "layout": asdict(staged.layout),
         }
         write_note(self.spark, f"{staged.folder}/{_PUBLICATION_NOTE}", json.dumps(note))
-        self.register(staged.table, staged.folder, staged.schema, staged.partition_by)
+        self.register(staged.table, staged.folder, staged.schema, staged.layout)
         log.info("%s: %d rows, %s", self.qualified(staged.table), staged.row_count, staged.schema.simpleString())
         return staged
 
-    def register(self, table: str, path: str, schema: StructType, partition_by: str | None = None) -> None:
-        """Make the files at ``path`` readable under the table's name. No file is copied or removed."""
-        name = self.qualified(table)
-        if self.exists(table):
-            columns = [(field.name, field.dataType.simpleString()) for field in schema]
-            present = self._description(table)
-            partitioned = partition_by or present.get("partition_columns")
-            if not partitioned and present["provider"] == self.table_format and self.read(table).dtypes == columns:
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(path)}")
-                return
-            self.spark.sql(f"DROP TABLE {name}")
-        layout = f"PARTITIONED BY ({_identifier(partition_by)})" if partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING {self.table_format} "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') {layout} LOCATION {_literal(path)}"
-        )
-        if partition_by:
-            self.spark.catalog.recoverPartitions(name)
+    def register(self, table: str, path: str, schema: StructType, layout: Layout = PLAIN) -> None:
+        """Make the files at ``path`` readable under the table's name, without copying them."""
+        if not self.exists(table):
+            self._create(table, path, schema, layout)
+        elif not layout.partition_by and self._is_declared_as(table, schema, layout):
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION {_literal(path)}")
+        else:
+            successor = f"{self.name_of(table)}_{uuid.uuid4().hex}"
+            self._create(successor, path, schema, layout)
+            self.spark.sql(f"DROP TABLE {self.qualified(table)}")
+            name = _identifier(*self._schema_and_name(table))
+            self.spark.sql(f"ALTER TABLE {self.qualified(successor)} RENAME TO {name}")
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to the table, creating it if need be."""
@@ -194,15 +206,15 @@ class Warehouse:
             self.replace(table, rows)
 
     def replace_partitions(self, table: str, rows: DataFrame, column: str, values: Collection) -> None:
-        """Replace the partitions where ``column`` has one of ``values``, creating the table if need be.
+        """Replace the partitions that ``rows`` falls into, creating the table if need be.
 
-        Those for which ``rows`` holds nothing are emptied. Spark moves the new files into place only
-        after all tasks have succeeded, so ``rows`` may be computed from the table itself.
+        Those named in ``values`` are emptied even if ``rows`` holds nothing for them. Spark moves the
+        new files into place only after all tasks have succeeded, so ``rows`` may read the table itself.
         """
         if not self.exists(table):
-            self.replace(table, rows, partition_by=column)
+            self.replace(table, rows, layout=Layout(column))
             return
-        if self._description(table).get("partition_columns") != [column]:
+        if self.layout_of(table).partition_by != column:
             raise SchemaChangeError(f"table {table} is not partitioned by {column}")
         rows = _in_stored_shape(table, rows, self.read(table))
         filled = Observation()
@@ -212,6 +224,19 @@ class Warehouse:
             partition = f"{_identifier(column)} = {_literal(str(value))}"
             self.spark.sql(f"INSERT OVERWRITE {self.qualified(table)} PARTITION ({partition}) {nothing}")
 
+    def _write(self, rows: DataFrame, folder: str, layout: Layout) -> None:
+        writer = rows.write.format(self.table_format).mode("overwrite")
+        writer = writer.options(path=folder, partitionOverwriteMode="static")
+        if layout.partition_by:
+            writer = writer.partitionBy(layout.partition_by)
+        if not layout.buckets:
+            writer.save()
+            return
+        # Spark writes buckets only into a table. One with a path of its own leaves its files when dropped.
+        carrier = self.qualified(f"staging_{uuid.uuid4().hex}")
+        writer.bucketBy(layout.buckets, *layout.bucket_by).saveAsTable(carrier)
+        self.spark.sql(f"DROP TABLE {carrier}")
+
     def _insert(self, table: str, rows: DataFrame, overwrite: bool) -> None:
         """A micro-batch has a session of its own, and each session caches where a table's files are."""
         name = self.qualified(table)
@@ -219,8 +244,34 @@ class Warehouse:
         rows.write.insertInto(name, overwrite)
         self.spark.catalog.refreshTable(name)
 
+    def _create(self, table: str, path: str, schema: StructType, layout: Layout) -> None:
+        home, _ = self._schema_and_name(table)
+        if home != self.schema:
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_identifier(self.catalog, home)}")
+        clauses = [f"USING {self.table_format} OPTIONS (partitionOverwriteMode 'dynamic') LOCATION {_literal(path)}"]
+        if layout.partition_by:
+            clauses.append(f"PARTITIONED BY ({_identifier(layout.partition_by)})")
+        if layout.buckets:
+            keys = ", ".join(map(_identifier, layout.bucket_by))
+            clauses.append(f"CLUSTERED BY ({keys}) INTO {layout.buckets} BUCKETS")
+        self.spark.sql(f"CREATE TABLE {self.qualified(table)} ({schema.toNullable().toDDL()}) {' '.join(clauses)}")
+        if layout.partition_by:
+            self.spark.catalog.recoverPartitions(self.qualified(table))
+
+    def _schema_and_name(self, table: str) -> tuple[str, str]:
+        schema, _, name = self.name_of(table).rpartition(".")
+        return schema or self.schema, name
+
+    def _is_declared_as(self, table: str, schema: StructType, layout: Layout) -> bool:
+        return (
+            self.read(table).dtypes == [(column.name, column.dataType.simpleString()) for column in schema]
+            and self._description(table)["provider"] == self.table_format
+            and self.layout_of(table) == layout
+        )
+
     def _description(self, table: str) -> dict:
-        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(table)} AS JSON").collect()[0][0])
+        [(text,)] = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(table)} AS JSON").collect()
+        return json.loads(text)
 
     def _register_stored_tables(self) -> None:
         """Take up the tables that an earlier process left, since without a metastore the catalog forgets."""
@@ -233,7 +284,7 @@ class Warehouse:
         for table, folder in {folder.rpartition(".")[0]: folder for folder in oldest_first}.items():
             note = notes[folder]
             self.with_format(note["format"]).register(
-                table, f"{self.location}/{folder}", StructType.fromJson(note["schema"]), note["partition_by"]
+                table, f"{self.location}/{folder}", StructType.fromJson(note["schema"]), Layout(**note["layout"])
             )
 
 
@@ -244,8 +295,8 @@ def _in_stored_shape(table: str, rows: DataFrame, stored: DataFrame) -> DataFram
     return rows.select(stored.columns)
 
 
-def _identifier(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+def _identifier(*parts: str) -> str:
+    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
 def _literal(text: str) -> str:

@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.plans.gold import BY_DOMAIN
-from cupel.plans.incremental import application_table, merge_versions, newest_versions
-from cupel.plans.silver import clean, read_applications
+from cupel.plans.incremental import merge_versions, newest_versions
+from cupel.plans.silver import application_table, clean, read_applications
 from cupel.schemas import APPLICATION_KEY, GROUPED_FIELDS, SILVER, SILVER_COLUMNS, SORTING_KEY, TIME_FIELDS
+from cupel.session import shuffle_width
 from cupel.sinks.warehouse import Warehouse
 from cupel.sources.landing import RECORDS, UPDATES
-from cupel.streaming.runner import BATCH, append_batch, catch_up, shard_count
+from cupel.streaming.runner import BATCH, append_batch, catch_up
 
 CURRENT_VERSIONS = "current_versions"
 
@@ -22,7 +23,7 @@ def drop_later_copies(records: DataFrame) -> DataFrame:
     Streaming deduplication does not combine rows before its shuffle, so one much-copied
     application would flood one task. Copies are first thinned within salted groups, one per task.
     """
-    salts = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_width(records.sparkSession)
     return (
         clean(records, [*SILVER_COLUMNS, "seq"])
         .withColumn("salt", F.pmod(F.xxhash64("seq"), F.lit(salts)))
@@ -42,11 +43,12 @@ def append_new_applications(records: DataFrame, warehouse: Warehouse) -> None:
     )
 
 
-def start_silver(applications: DataFrame, warehouse: Warehouse, shards: int | None = None) -> None:
+def start_silver(applications: DataFrame, warehouse: Warehouse, buckets: int | None = None) -> None:
     """Store the silver table that :func:`upsert_updates` starts from."""
     untouched = {"update_seq": None, "updates_seen": 0, BATCH: -1}
-    rows = applications.withColumns({name: F.lit(value).cast("bigint") for name, value in untouched.items()})
-    application_table(warehouse, shards=shard_count(warehouse, shards)).replace(rows)
+    counters = [F.lit(value).cast("bigint").alias(name) for name, value in untouched.items()]
+    rows = applications.select(*SILVER_COLUMNS, *counters)
+    application_table(warehouse, buckets=buckets, sharded=True).replace(rows)
 
 
 def upsert_batch(warehouse: Warehouse, updates: DataFrame, batch_id: int) -> None:
@@ -61,21 +63,21 @@ def upsert_batch(warehouse: Warehouse, updates: DataFrame, batch_id: int) -> Non
     merge_versions(application_table(warehouse), incoming, lambda versions: _newest_and_counted(versions, seen))
 
 
-def upsert_updates(updates: DataFrame, warehouse: Warehouse, shards: int | None = None) -> None:
+def upsert_updates(updates: DataFrame, warehouse: Warehouse, buckets: int | None = None) -> None:
     """Merge new updates into the stored silver table, first adding the stream's columns if it lacks them."""
     if BATCH not in warehouse.read(SILVER).columns:
-        start_silver(warehouse.read(SILVER), warehouse, shards)
+        start_silver(warehouse.read(SILVER), warehouse, buckets)
     catch_up(updates, warehouse, "upsert_updates", lambda batch, batch_id: upsert_batch(warehouse, batch, batch_id))
 
 
-def summarize_current_versions(updates: DataFrame, warehouse: Warehouse, shards: int | None = None) -> None:
+def summarize_current_versions(updates: DataFrame, warehouse: Warehouse, buckets: int | None = None) -> None:
     """Keep the service domain summary of each streamed application's newest version.
 
     A new version can move an application out of a group, which a streaming aggregate cannot undo.
     So the newest versions are kept in a narrow table, and the summary follows its changes.
     """
     columns = list(dict.fromkeys([*APPLICATION_KEY, *BY_DOMAIN.inputs(), "updated_on", "seq"]))
-    versions = application_table(warehouse, CURRENT_VERSIONS, shard_count(warehouse, shards))
+    versions = application_table(warehouse, CURRENT_VERSIONS, buckets, sharded=True)
 
     def handle_batch(batch: DataFrame, _batch_id: int) -> None:
         merge_versions(versions, newest_versions(clean(batch, columns)), newest_versions, [BY_DOMAIN])

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from cupel.plans.bronze import LINE_QUARANTINE, broken_lines, line_records, stamped
 from cupel.plans.gold import BY_DAY
-from cupel.plans.incremental import application_table, merge_versions
-from cupel.plans.silver import first_per_application, to_applications
+from cupel.plans.incremental import merge_versions
+from cupel.plans.silver import application_table, first_per_application, to_applications
 from cupel.plans.validation import validate
 from cupel.schemas import BRONZE, SILVER_COLUMNS
 from cupel.session import side_by_side
 from cupel.sinks.warehouse import Warehouse
 from cupel.sources.landing import LINES
-from cupel.streaming.runner import BATCH, append_batch, catch_up, shard_count
+from cupel.streaming.runner import BATCH, append_batch, catch_up
 
 
 def ingest_lines(lines: DataFrame, warehouse: Warehouse) -> None:
@@ -20,13 +20,13 @@ def ingest_lines(lines: DataFrame, warehouse: Warehouse) -> None:
     catch_up(lines, warehouse, "ingest_lines", lambda batch, batch_id: _append_lines(warehouse, batch, batch_id))
 
 
-def run_report_stream(lines: DataFrame, warehouse: Warehouse, shards: int | None = None) -> None:
+def run_report_stream(lines: DataFrame, warehouse: Warehouse, buckets: int | None = None) -> None:
     """Carry new lines through bronze and silver to the daily trend, then validate the three tables.
 
     Silver keeps each survivor's ``line_id``, so a lower one takes its place however late it comes,
     and the days of both are counted again.
     """
-    silver = application_table(warehouse, shards=shard_count(warehouse, shards))
+    silver = application_table(warehouse, buckets=buckets, sharded=True)
 
     def keep_first(versions: DataFrame) -> DataFrame:
         return first_per_application(versions, ["line_id"])

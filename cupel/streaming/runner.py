@@ -37,11 +37,6 @@ def catch_up(
         query.stop()
 
 
-def shard_count(warehouse: Warehouse, asked: int | None) -> int:
-    """The shards of a new table that micro-batches change by key: as many as asked for, or one per core."""
-    return asked or warehouse.spark.sparkContext.defaultParallelism
-
-
 def append_batch(warehouse: Warehouse, table: str, rows: DataFrame, batch_id: int) -> None:
     """Append a micro-batch as a partition of its own, which a repeat of the batch replaces."""
     warehouse.replace_partitions(table, rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")), BATCH, [])

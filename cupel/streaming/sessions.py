@@ -1,13 +1,13 @@
 """Each user's working sessions, kept current while their saves stream in.
 
 Spark's session windows close a session for good once a watermark passes it. Here a save of any age
-can still extend a session or join two, so saves are kept in a narrow table and each micro-batch
-works out again those sessions of its users that it can reach.
+can still extend a session or join two. So saves are kept in a narrow table, and each micro-batch works
+out again only those sessions that lie on a day which one of its saves can reach.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.values import is_filled
@@ -17,7 +17,7 @@ from cupel.schemas import APPLICATION_KEY
 from cupel.sinks.keyed import KeyedTable
 from cupel.sinks.warehouse import Warehouse
 from cupel.sources.landing import UPDATES
-from cupel.streaming.runner import BATCH, append_batch, catch_up, shard_count
+from cupel.streaming.runner import BATCH, append_batch, catch_up
 
 SAVES = "user_saves"
 SESSIONS = "user_sessions"
@@ -25,23 +25,34 @@ SESSIONS = "user_sessions"
 SESSION_GAP = timedelta(minutes=30)
 
 
+def to_saves(records: DataFrame) -> DataFrame:
+    """One row per application and time at which a known user saved it, with its ``records`` and ``day``."""
+    return (
+        clean(records, [*APPLICATION_KEY, "updated_on"])
+        .where(is_filled("email") & F.col("updated_on").isNotNull())
+        .groupBy(*APPLICATION_KEY, "updated_on")
+        .agg(F.count("*").alias("records"))
+        .withColumn("day", _day_number(F.col("updated_on")))
+    )
+
+
 def to_sessions(saves: DataFrame) -> DataFrame:
-    """The sessions of cleaned records, with their number of records and of different applications."""
+    """The sessions of :func:`to_saves`, with their number of records and of different applications."""
     applications = F.count_distinct(F.struct("api_key_name", "application_name")).alias("applications")
-    return sessionize(saves, "email", "updated_on", SESSION_GAP, F.count("*").alias("records"), applications)
+    return sessionize(saves, "email", "updated_on", SESSION_GAP, F.sum("records").alias("records"), applications)
 
 
-def track_sessions(records: DataFrame, warehouse: Warehouse, shards: int | None = None) -> KeyedTable:
+def track_sessions(records: DataFrame, warehouse: Warehouse, buckets: int | None = None) -> KeyedTable:
     """Bring the stored sessions up to date with the stream, and return their table."""
-    sessions = KeyedTable.hashed(warehouse, SESSIONS, ["email"], shard_count(warehouse, shards))
+    sessions = KeyedTable.bucketed(warehouse, SESSIONS, ["email"], buckets, sharded=True)
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        saves = clean(batch, [*APPLICATION_KEY, "updated_on"])
-        append_batch(warehouse, SAVES, saves.where(is_filled("email") & F.col("updated_on").isNotNull()), batch_id)
+        append_batch(warehouse, SAVES, to_saves(batch).sortWithinPartitions("day"), batch_id)
+        saves = warehouse.read(SAVES)
         if sessions.exists():
-            _rework_sessions(sessions, warehouse.read(SAVES), batch_id)
+            _rework_sessions(sessions, saves.where(F.col(BATCH) == batch_id), saves.where(F.col(BATCH) < batch_id))
         else:
-            sessions.replace(to_sessions(warehouse.read(SAVES)))
+            sessions.replace(to_sessions(saves))
 
     catch_up(records, warehouse, SESSIONS, handle_batch)
     return sessions
@@ -52,17 +63,33 @@ def stream_user_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return track_sessions(UPDATES.stream(spark, folder), Warehouse.scratch(spark)).read()
 
 
-def _rework_sessions(sessions: KeyedTable, saves: DataFrame, batch_id: int) -> None:
-    """Keep the sessions that ended over a gap before a user's earliest new save, and redo the later ones."""
-    earliest = saves.where(F.col(BATCH) == batch_id).groupBy("email").agg(F.min("updated_on").alias("earliest"))
-    with sessions.edit(earliest) as edit:
-        settled = (
-            edit.stored()
-            .join(edit.incoming, "email")
-            .where(F.col("session_end") < F.col("earliest") - F.lit(SESSION_GAP))
-            .drop("earliest")
+def _rework_sessions(sessions: KeyedTable, new: DataFrame, earlier: DataFrame) -> None:
+    """Reopen the sessions that ``new`` saves can reach, and make them anew together with their ``earlier`` saves.
+
+    All lists here are of days, so the calendar bounds them. Earlier saves are read for those days only.
+    """
+    saved, gap = F.col("updated_on"), F.lit(SESSION_GAP)
+    reach = (
+        new.select("email", F.explode(F.array(_day_number(saved - gap), _day_number(saved + gap))).alias("day"))
+        .groupBy("email")
+        .agg(F.collect_set("day").alias("reach"))
+    )
+    days = F.sequence(_day_number(F.col("session_start")), _day_number(F.col("session_end")))
+    reached = F.col("reach").isNotNull() & F.arrays_overlap(days, "reach")
+    with sessions.edit(reach) as edit:
+        stored = edit.stored().join(edit.incoming, "email", "left")
+        reopened, covered = edit.scratch.store_measured(
+            stored.where(reached).select("email", "session_start", "session_end", F.explode(days).alias("day")),
+            days=F.collect_set("day"),
+        )
+        their_saves = (
+            earlier.where(F.col("day").isin(covered["days"]))
+            .join(reopened, ["email", "day"])
+            .where(saved.between(F.col("session_start"), F.col("session_end")))
+            .select(new.columns)
         )
-        settled_until = settled.groupBy("email").agg(F.max("session_end").alias("settled_until"))
-        horizons = edit.scratch.store(edit.incoming.join(settled_until, "email", "left"))
-        unsettled = saves.join(horizons, "email").where("settled_until IS NULL OR updated_on > settled_until")
-        edit.commit(settled.unionByName(to_sessions(unsettled)))
+        edit.commit(sessions.union(to_sessions(new.union(their_saves)), stored.where(~reached).drop("reach")))
+
+
+def _day_number(time: Column) -> Column:
+    return F.unix_date(time.cast("date"))

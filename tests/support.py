@@ -1,8 +1,10 @@
 """Building small inputs and comparing results."""
 
+import io
 import json
 import math
 import re
+from contextlib import redirect_stdout
 from datetime import datetime
 
 import duckdb
@@ -52,6 +54,13 @@ def evaluate(spark, function, texts):
     return [row[1] for row in sorted(frame.select("at", function(frame["text"])).collect())]
 
 
+def plan_of(frame, mode="simple"):
+    """The frame's physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
 def run_sql(folder, statement):
     """A DuckDB statement's result over the folder's landing tables, as an Arrow table."""
     with duckdb.connect() as connection:

@@ -4,6 +4,7 @@ import json
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from cupel.functions import json_text
 from tests.support import evaluate
@@ -15,6 +16,8 @@ TRICKY = [
     *('{"a":"x\t, "b":"y"}', '{"a":"x","b":[1,,]}', '{"a":"x","z":"\\q"}', '{"a":1 /* note */}', '{"a":NaN}'),
     *('{"a":1,"a":"1"}', '{"a":"1","b":2,"a":null}', '{"\\u0061":"\\\\","b":"\\""}', '{"a":1e2,"b":1.0,"c":-5}'),
     '{"a":123456789012345678901234567890}',
+    r'{"\u0022 a":"\u0022 \\u0022 \\\u0022 \u005cu0022 ", " ":" \" ", "b":[" ", {"\" ":"\\"} , "\u0022 "]}',
+    r'[{"\u0022 ":" \" "} , " {", "{}"]',
     json.dumps({"a": '\\"' * 50_000, "b": ["x" * 200_000]}),
 ]
 
@@ -83,9 +86,16 @@ def test_records_are_arrays_of_nothing_but_objects(spark, texts):
             assert records is None, text
 
 
+def described_members(text):
+    parts = {"name": json_text.member_name, "kind": json_text.member_kind, "text": json_text.member_text}
+    return F.transform(
+        json_text.members(text), lambda member: F.struct(*(read(member).alias(part) for part, read in parts.items()))
+    )
+
+
 def test_members_have_their_kind_and_last_value(spark, texts):
     kinds = {bool: "boolean", int: "integer", float: "fraction", str: "string", list: "array", dict: "object"}
-    for text, members in zip(texts, evaluate(spark, json_text.members, texts), strict=True):
+    for text, members in zip(texts, evaluate(spark, described_members, texts), strict=True):
         value = load(text)
         if not isinstance(value, dict):
             assert members is None, text

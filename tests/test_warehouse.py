@@ -6,8 +6,8 @@ from cupel.filesystem import list_folder
 from cupel.session import small_frame
 from cupel.sinks.keyed import KeyedTable
 from cupel.sinks.scratch import Scratch, shared_folder
-from cupel.sinks.warehouse import Warehouse
-from tests.support import tuples
+from cupel.sinks.warehouse import Layout, Warehouse
+from tests.support import plan_of, tuples
 
 
 def failing(rows):
@@ -68,7 +68,7 @@ def test_a_catalog_that_forgot_the_schema_finds_the_published_tables(spark, tmp_
         earlier.replace("t", spark.range(last))
     earlier.stage("t", spark.range(9))
     earlier.stage("never_published", spark.range(9))
-    earlier.with_format("orc").replace("parts", spark.sql("SELECT 'x' AS word, 7L AS part"), partition_by="part")
+    earlier.with_format("orc").replace("parts", spark.sql("SELECT 'x' AS word, 7L AS part"), layout=Layout("part"))
 
     later = Warehouse(spark, "later_process", location=location)
     assert later.row_counts(["t", "never_published"]) == {"t": 2, "never_published": None}
@@ -90,6 +90,16 @@ def test_roles_can_have_other_names(spark, warehouse):
     assert warehouse.row_counts(["silver", "applications"]) == {"silver": None, "applications": 1}
 
 
+def test_each_layer_can_have_a_schema_of_its_own(spark, warehouse):
+    layered = warehouse.with_table_names(bronze="raw_layer.report", silver="clean_layer.report")
+    assert layered.row_counts(["bronze", "silver"]) == {"bronze": None, "silver": None}
+    layered.replace("bronze", spark.range(2))
+    layered.replace("silver", spark.range(1))
+    layered.replace("silver", spark.sql("SELECT 'x' AS word"))
+    assert tuples(spark.table("raw_layer.report")) == [(0,), (1,)]
+    assert tuples(spark.table("clean_layer.report")) == [("x",)]
+
+
 def test_scratch_space_is_shared_and_removes_only_itself(spark):
     other = Scratch(spark)
     with Scratch(spark) as scratch:
@@ -99,30 +109,56 @@ def test_scratch_space_is_shared_and_removes_only_itself(spark):
     assert kept.count() == 3
 
 
+def old_words(spark, count):
+    return spark.range(count).withColumn("word", F.lit("old"))
+
+
 def test_an_upsert_rewrites_only_the_shards_of_its_keys(spark, warehouse):
-    table = KeyedTable.hashed(warehouse, "t", ["id"], shards=5)
-    table.upsert(spark.range(50).withColumn("word", F.lit("old")))
+    table = KeyedTable.bucketed(warehouse, "t", ["id"], 5, sharded=True)
+    table.upsert(old_words(spark, 50))
     before = set(warehouse.read("t").inputFiles())
 
-    KeyedTable.hashed(warehouse, "t", ["id"], shards=3).upsert(spark.sql("SELECT 7L AS id, 'new' AS word"))
+    KeyedTable.bucketed(warehouse, "t", ["id"]).upsert(spark.sql("SELECT 7L AS id, 'new' AS word"))
     assert len(before) == 5 and len(before & set(warehouse.read("t").inputFiles())) == 4
     assert sorted(tuples(table.read())) == [(key, "new" if key == 7 else "old") for key in range(50)]
 
 
+@pytest.mark.parametrize(("sharded", "changed"), [(False, 2), (True, 2), (True, 50)])
+def test_a_merge_into_buckets_shuffles_only_the_incoming_rows(spark, warehouse, sharded, changed):
+    table = KeyedTable.bucketed(warehouse, "t", ["id"], 5, sharded=sharded)
+    table.replace(old_words(spark, 50))
+    for word in ("newer", "new"):
+        with table.edit(spark.range(changed).withColumn("word", F.lit(word))) as edit:
+            merged = edit.versions().groupBy("id").agg(F.min("word").alias("word"))
+            assert plan_of(merged).count("Exchange") == 1
+            edit.commit(merged)
+    assert sorted(tuples(table.read())) == [(key, "new" if key < changed else "old") for key in range(50)]
+    assert [listed.name for listed in spark.catalog.listTables(warehouse.schema)] == ["t"]
+
+
+def test_an_edit_can_change_the_number_of_buckets(spark, warehouse):
+    KeyedTable.bucketed(warehouse, "t", ["id"], 5, sharded=True).replace(old_words(spark, 50))
+    table = KeyedTable.bucketed(warehouse, "t", ["id"], 3)
+    table.upsert(spark.sql("SELECT 7L AS id, 'new' AS word"))
+    assert warehouse.layout_of("t") == Layout("shard", ["id"], 3)
+    assert sorted(tuples(table.read())) == [(key, "new" if key == 7 else "old") for key in range(50)]
+
+
 def test_an_edit_deletes_keys_without_rows_and_matches_null_keys(spark, warehouse):
     warehouse.replace("t", small_frame(spark, [(None,), (1,), (2,), (3,)], "id bigint"))
-    table = KeyedTable.hashed(warehouse, "t", ["id"], shards=16)
+    table = KeyedTable.bucketed(warehouse, "t", ["id"], 16, sharded=True)
     for key in (1, None):
         with table.edit(small_frame(spark, [(key,)], "id bigint")) as edit:
-            assert tuples(edit.stored()) == [(key,)]
-            edit.commit(edit.incoming.limit(0))
+            assert tuples(edit.edited_versions()) == [(key,), (key,)]
+            edit.commit(edit.stored().exceptAll(edit.incoming))
     table.upsert(spark.range(0))
     assert tuples(table.read()) == [(2,), (3,)]
 
 
-def test_a_failed_edit_leaves_every_shard(spark, warehouse):
-    table = KeyedTable.hashed(warehouse, "t", ["id"], shards=4)
-    table.replace(spark.range(8).withColumn("word", F.lit("old")))
-    with pytest.raises(Exception, match="made-up failure"), table.edit(spark.range(8)) as edit:
+@pytest.mark.parametrize("keys", [range(3, 4), range(50)])
+def test_a_failed_edit_leaves_every_shard(spark, warehouse, keys):
+    table = KeyedTable.bucketed(warehouse, "t", ["id"], 4, sharded=True)
+    table.replace(old_words(spark, 8))
+    with pytest.raises(Exception, match="made-up failure"), table.edit(spark.range(keys.start, keys.stop)) as edit:
         edit.commit(failing(edit.incoming).withColumn("word", F.lit("new")))
     assert tuples(table.read()) == [(key, "old") for key in range(8)]
