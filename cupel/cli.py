@@ -9,47 +9,85 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from cupel.models import domains, fares, forecast, interest, segments, suspicion, topics
-from cupel.plans import bronze, daily, export, file_loads, gold, history, incremental, pulls, schema_drift
-from cupel.plans import silver, trips, validation
-from cupel.reports import duplicates, estimates, linkage, organizations, profile, trends, usage, users, zones
+from cupel.plans import (
+    bronze,
+    daily,
+    export,
+    file_loads,
+    gold,
+    history,
+    incremental,
+    pulls,
+    schema_drift,
+    silver,
+    trips,
+    validation,
+)
+from cupel.reports import (
+    audits,
+    drift,
+    duplicates,
+    estimates,
+    linkage,
+    organizations,
+    profile,
+    trends,
+    usage,
+    users,
+    zones,
+)
 from cupel.schemas import BRONZE, SILVER
 from cupel.session import build_session
 from cupel.sinks.warehouse import Warehouse
 from cupel.sources import files
-from cupel.sources.landing import LINES, RECORDS, RESPONSES, SNAPSHOTS, TRIPS
+from cupel.sources.landing import LINES, RECORDS, RESPONSES, SNAPSHOTS, TRIPS, UPDATES, LandingTable
 from cupel.streaming import applications, hourly, report, sessions
 
 type Job = Callable[[Warehouse, Namespace], object]
 
-# Reports, as name: (the table that it reads, how it is built). Each is stored under its name.
+# Reports on stored tables, as name: (the table that it reads, how it is built). Each is stored under its name.
 REPORTS = {
-    "latest_versions": (BRONZE, duplicates.pick_latest_versions),
+    "silver_latest_version": (BRONZE, duplicates.pick_latest_versions),
     "duplicate_conflicts": (BRONZE, duplicates.find_conflicts),
-    "heavy_users": (BRONZE, estimates.find_heavy_users),
-    "silver_profile": (SILVER, profile.profile_columns),
+    "nested_field_audit": (BRONZE, audits.audit_nested_fields),
+    "approx_heavy_users": (BRONZE, estimates.find_heavy_users),
+    "silver_column_profile": (SILVER, profile.profile_columns),
+    "category_spellings": (SILVER, audits.find_category_spellings),
     "email_variants": (SILVER, users.find_email_variants),
-    "cohort_retention": (SILVER, users.measure_retention),
+    "user_cohort_retention": (SILVER, users.measure_retention),
     "hackathon_conversion": (SILVER, users.measure_hackathon_conversion),
     "suspicious_accounts": (SILVER, suspicion.score_accounts),
     "top_organizations": (SILVER, organizations.rank_organizations),
     "top_organizations_per_state": (SILVER, organizations.rank_within_states),
-    "geography_rollup": (SILVER, organizations.roll_up_geography),
+    "startup_geography_rollup": (SILVER, organizations.roll_up_geography),
     "organization_master": (SILVER, organizations.build_master_records),
-    "similar_names": (SILVER, linkage.find_similar_names),
+    "similar_organization_names": (SILVER, linkage.find_similar_names),
+    "resolved_organization_summary": (SILVER, linkage.summarize_resolved_organizations),
     "organization_clusters": (SILVER, linkage.cluster_organizations),
     "account_networks": (SILVER, linkage.find_account_networks),
     "summary_cube": (SILVER, usage.build_cube),
     "service_domain_pairs": (SILVER, usage.pair_service_domains),
     "plugin_usage": (SILVER, usage.summarize_plugins),
-    "rolling_trend": (SILVER, trends.extend_daily_trend),
-    "monthly_growth": (SILVER, trends.measure_monthly_growth),
-    "volume_spikes": (SILVER, trends.find_volume_spikes),
-    "estimated_summaries": (SILVER, estimates.estimate_summaries),
+    "rolling_application_trend": (SILVER, trends.extend_daily_trend),
+    "local_monthly_growth": (SILVER, trends.measure_monthly_growth),
+    "daily_volume_spikes": (SILVER, trends.find_volume_spikes),
+    "approx_gold_summaries": (SILVER, estimates.estimate_summaries),
     estimates.DAILY_SKETCHES: (SILVER, estimates.sketch_days),
-    "period_users": (estimates.DAILY_SKETCHES, estimates.estimate_period_users),
-    "zone_flows": ("sample_trips", zones.measure_flows),
-    "zone_rank": ("sample_trips", zones.rank_zones),
-    "fare_quantiles": ("sample_trips", estimates.estimate_fare_quantiles),
+    "approx_period_users": (estimates.DAILY_SKETCHES, estimates.estimate_period_users),
+    "zone_flows": (trips.STORED_TRIPS, zones.measure_flows),
+    "zone_flow_rank": (trips.STORED_TRIPS, zones.rank_zones),
+    "zone_fare_audit": (trips.STORED_TRIPS, zones.audit_fares),
+    "approx_zone_fare_quantiles": (trips.STORED_TRIPS, estimates.estimate_fare_quantiles),
+}
+
+# Reports on landed input, as name: (the kind of input, how it is built). Each is stored under its name.
+AUDITS = {
+    "response_delivery_audit": (RESPONSES, audits.audit_deliveries),
+    "infer_bronze_schema": (LINES, schema_drift.infer_schema),
+    "normalize_record_fields": (LINES, schema_drift.list_fields),
+    "snapshot_changes": (SNAPSHOTS, history.find_changes),
+    "daily_trend_restatements": (SNAPSHOTS, history.find_restatements),
+    "pull_value_drift": (SNAPSHOTS, drift.measure_drift),
 }
 
 # Models, as name: (the table that it reads, the job that trains it and stores its results).
@@ -59,7 +97,7 @@ MODELS = {
     "forecast": (SILVER, forecast.run_forecast),
     "segments": (SILVER, segments.run_segmentation),
     "topics": (SILVER, topics.run_topic_model),
-    "fares": ("sample_trips", fares.run_fare_model),
+    "fares": (trips.STORED_TRIPS, fares.run_fare_model),
 }
 _MODELS_WITH_CUTOFF = ("domains", "interest", "forecast")
 
@@ -68,12 +106,15 @@ STREAMS = {
     "bronze": (LINES, report.ingest_lines),
     "report": (LINES, report.run_report_stream),
     "dedupe": (RECORDS, applications.append_new_applications),
-    "upsert": (RECORDS, applications.upsert_updates),
-    "domains": (RECORDS, applications.summarize_current_versions),
-    "quality": (RECORDS, hourly.watch_load_quality),
-    "sessions": (RECORDS, sessions.track_sessions),
+    "upsert": (UPDATES, applications.upsert_updates),
+    "domains": (UPDATES, applications.summarize_current_versions),
+    "quality": (UPDATES, hourly.watch_load_quality),
+    "sessions": (UPDATES, sessions.track_sessions),
     "fares": (TRIPS, hourly.watch_hourly_fares),
 }
+_STREAMS_WITH_BUCKETS = ("report", "upsert", "domains", "sessions")
+
+_RAW_READERS = {RESPONSES: files.read_response_files, LINES: files.read_line_files}
 
 _OPTIONS = {
     "--source": {"required": True, "help": "path of the landed input"},
@@ -87,12 +128,15 @@ _OPTIONS = {
     "--pause": {"type": float, "default": daily.RETRY_PAUSE_SECONDS, "help": "seconds between attempts"},
     "--first": {"type": date.fromisoformat, "help": "first pull date"},
     "--last": {"type": date.fromisoformat, "help": "last pull date"},
-    "--cutoff": {"type": date.fromisoformat, "help": f"first day not learned from, for {_MODELS_WITH_CUTOFF}"},
+    "--cutoff": {"type": date.fromisoformat, "help": "first day that is not learned from"},
+    "--buckets": {"type": int, "help": "buckets of the table that is changed by key; about one per GB suits"},
+    "--dry-run": {"action": "store_true", "help": "only show between which groups applications would move"},
     "--source-table": {"required": True, "help": "name of the table of trips"},
     "--dataset": {"action": "append", "choices": list(trips.DATASETS), "help": "refresh only this dataset"},
-    "report": {"choices": list(REPORTS)},
-    "model": {"choices": list(MODELS)},
-    "stream": {"choices": list(STREAMS)},
+    "report": {"choices": list(REPORTS), "metavar": "REPORT", "help": "one of %(choices)s"},
+    "audit": {"choices": list(AUDITS), "metavar": "AUDIT", "help": "one of %(choices)s"},
+    "model": {"choices": list(MODELS), "metavar": "MODEL", "help": "one of %(choices)s"},
+    "stream": {"choices": list(STREAMS), "metavar": "STREAM", "help": "one of %(choices)s"},
 }
 _JOBS: dict[str, tuple[Job, Sequence[str]]] = {}
 
@@ -108,31 +152,25 @@ def _job(name: str, *options: str) -> Callable[[Job], Job]:
 @_job("daily", "--source", "--raw", "--label", "--pause")
 def _daily(warehouse: Warehouse, args: Namespace) -> None:
     """run bronze, silver, gold and validation, with retries"""
-    daily.run_daily_job(_responses(warehouse, args), warehouse, label=args.label, pause_seconds=args.pause)
+    daily.run_daily_job(_landed(RESPONSES, warehouse, args), warehouse, label=args.label, pause_seconds=args.pause)
 
 
 @_job("bronze", "--source", "--raw", "--no-quarantine")
 def _bronze(warehouse: Warehouse, args: Namespace) -> None:
     """replace bronze from answers of the report service"""
-    bronze.load_responses(_responses(warehouse, args), warehouse, quarantine=not args.no_quarantine)
+    bronze.load_responses(_landed(RESPONSES, warehouse, args), warehouse, quarantine=not args.no_quarantine)
 
 
 @_job("bronze-lines", "--source", "--raw", "--no-quarantine")
 def _bronze_lines(warehouse: Warehouse, args: Namespace) -> None:
     """replace bronze from an export of JSON lines"""
-    bronze.load_lines(_lines(warehouse, args), warehouse, quarantine=not args.no_quarantine)
+    bronze.load_lines(_landed(LINES, warehouse, args), warehouse, quarantine=not args.no_quarantine)
 
 
 @_job("bronze-guarded", "--source", "--raw")
 def _bronze_guarded(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """replace bronze with the last day of JSON lines that brings no new field"""
-    return schema_drift.load_days_guarded(_lines(warehouse, args), warehouse)
-
-
-@_job("infer-schema", "--source", "--raw")
-def _infer_schema(warehouse: Warehouse, args: Namespace) -> DataFrame:
-    """store the fields and types that JSON lines hold"""
-    return warehouse.store("inferred_schema", schema_drift.infer_schema(_lines(warehouse, args)))
+    return schema_drift.load_days_guarded(_landed(LINES, warehouse, args), warehouse)
 
 
 @_job("files", "--source")
@@ -160,10 +198,13 @@ def _validate(warehouse: Warehouse, args: Namespace) -> DataFrame | None:
     return validation.reconcile(warehouse, fail_on_mismatch=True) if args.reconcile else None
 
 
-@_job("merge", "--source")
-def _merge(warehouse: Warehouse, args: Namespace) -> None:
+@_job("merge", "--source", "--buckets", "--dry-run")
+def _merge(warehouse: Warehouse, args: Namespace) -> object:
     """merge updates into silver and refresh the groups of the summaries that they touch"""
-    incremental.merge_updates(RECORDS.read_path(warehouse.spark, args.source), warehouse, gold.SUMMARIES)
+    updates = _landed(UPDATES, warehouse, args)
+    if args.dry_run:
+        return drift.trace_migrations(warehouse.read(SILVER), updates).orderBy(gold.TOTAL, ascending=False)
+    return incremental.merge_updates(updates, warehouse, gold.SUMMARIES, args.buckets)
 
 
 @_job("export")
@@ -175,32 +216,25 @@ def _export(warehouse: Warehouse, _args: Namespace) -> None:
 @_job("pulls", "--source")
 def _pulls(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """run the daily steps on each pull in turn"""
-    return pulls.run_pulls(_snapshots(warehouse, args), warehouse)
+    return pulls.run_pulls(_landed(SNAPSHOTS, warehouse, args), warehouse)
 
 
 @_job("publish", "--source")
 def _publish(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """publish silver and gold of the newest pull that is neither broken nor short"""
-    return pulls.publish_guarded(_snapshots(warehouse, args), warehouse)
+    return pulls.publish_guarded(_landed(SNAPSHOTS, warehouse, args), warehouse)
 
 
 @_job("backfill", "--source", "--first", "--last")
 def _backfill(warehouse: Warehouse, args: Namespace) -> None:
     """store the service domain summary of a range of pulls by date"""
-    pulls.backfill_summary(_snapshots(warehouse, args), warehouse, args.first, args.last)
-
+    pulls.backfill_summary(_landed(SNAPSHOTS, warehouse, args), warehouse, args.first, args.last)
 
-@_job("changes", "--source")
-def _changes(warehouse: Warehouse, args: Namespace) -> None:
-    """store what each pull changed, in applications and in finished days of the trend"""
-    warehouse.replace(history.CHANGES, history.find_changes(_snapshots(warehouse, args)))
-    warehouse.replace("trend_restatements", history.find_restatements(_snapshots(warehouse, args)))
 
-
-@_job("history", "--source")
+@_job("history", "--source", "--buckets")
 def _history(warehouse: Warehouse, args: Namespace) -> None:
     """apply new pulls to the stored history of versions"""
-    history.extend_history(_snapshots(warehouse, args), warehouse)
+    history.extend_history(_landed(SNAPSHOTS, warehouse, args), warehouse, args.buckets)
 
 
 @_job("trips", "--source-table", "--dataset")
@@ -218,21 +252,28 @@ def _report(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return warehouse.store(args.report, build(warehouse.read(table)))
 
 
+@_job("audit", "audit", "--source", "--raw")
+def _audit(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """build a report from landed input and store it under its name"""
+    kind, build = AUDITS[args.audit]
+    return warehouse.store(args.audit, build(_landed(kind, warehouse, args)))
+
+
 @_job("model", "model", "--cutoff")
 def _model(warehouse: Warehouse, args: Namespace) -> None:
     """train a model on the stored tables and store it with its results"""
     table, run = MODELS[args.model]
-    cutoff = [args.cutoff] if args.cutoff and args.model in _MODELS_WITH_CUTOFF else []
-    run(warehouse.read(table), warehouse, *cutoff)
+    run(warehouse.read(table), warehouse, *_optional("--cutoff", args.cutoff, args.model, _MODELS_WITH_CUTOFF))
 
 
-@_job("stream", "stream", "--source", "--raw")
+@_job("stream", "stream", "--source", "--raw", "--buckets")
 def _stream(warehouse: Warehouse, args: Namespace) -> None:
     """handle all input that has landed since the stream last ran"""
-    landing, run = STREAMS[args.stream]
-    if args.raw and landing is not LINES:
+    kind, run = STREAMS[args.stream]
+    if args.raw and kind is not LINES:
         raise SystemExit("only the streams of JSON lines can read raw files")
-    run((files.stream_line_files if args.raw else landing.stream_path)(warehouse.spark, args.source), warehouse)
+    source = (files.stream_line_files if args.raw else kind.stream_path)(warehouse.spark, args.source)
+    run(source, warehouse, *_optional("--buckets", args.buckets, args.stream, _STREAMS_WITH_BUCKETS))
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -241,10 +282,10 @@ def build_parser() -> argparse.ArgumentParser:
     for name, (job, options) in _JOBS.items():
         command = jobs.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
-        command.add_argument("--catalog", default="spark_catalog", required=job is _trips)
+        command.add_argument("--catalog", default="spark_catalog", required=job is _trips, help="the schema's catalog")
         command.add_argument("--schema", required=True, help="schema that holds the tables")
         command.add_argument("--location", help="folder of the schema, if the catalog does not know it yet")
-        command.add_argument("--table", action="append", default=[], metavar="ROLE=NAME", help="rename a table")
+        command.add_argument("--table", action="append", default=[], metavar="ROLE=NAME", help="name a role's table")
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
     return parser
@@ -266,13 +307,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show()
 
 
-def _responses(warehouse: Warehouse, args: Namespace) -> DataFrame:
-    return (files.read_response_files if args.raw else RESPONSES.read_path)(warehouse.spark, args.source)
-
-
-def _lines(warehouse: Warehouse, args: Namespace) -> DataFrame:
-    return (files.read_line_files if args.raw else LINES.read_path)(warehouse.spark, args.source)
+def _landed(kind: LandingTable, warehouse: Warehouse, args: Namespace) -> DataFrame:
+    if not getattr(args, "raw", False):
+        return kind.read_path(warehouse.spark, args.source)
+    if kind not in _RAW_READERS:
+        raise SystemExit(f"{kind.name} cannot be read from raw files")
+    return _RAW_READERS[kind](warehouse.spark, args.source)
 
 
-def _snapshots(warehouse: Warehouse, args: Namespace) -> DataFrame:
-    return SNAPSHOTS.read_path(warehouse.spark, args.source)
+def _optional(option: str, value: object, choice: str, taken_by: Sequence[str]) -> list:
+    """The option's value as a further argument, if it was given."""
+    if value is not None and choice not in taken_by:
+        raise SystemExit(f"{option} applies only to {', '.join(taken_by)}")
+    return [] if value is None else [value]

@@ -33,11 +33,10 @@ def pagerank(
     """
     scratch = Scratch(edges.sparkSession)
     edges = scratch.store(edges)
-    ends = edges.select("source", "weight", F.lit(0)).union(edges.select("target", F.lit(0), "weight"))
-    nodes, sized = scratch.store_measured(
-        ends.toDF("node", "out", "in").groupBy("node").agg(F.sum("out").alias("weight_out"), F.sum("in").alias("weight_in")),
-        nodes=F.count("*"),
-    )
+    leaving = edges.selectExpr("source AS node", "weight AS leaving", "0 AS arriving")
+    arriving = edges.selectExpr("target AS node", "0 AS leaving", "weight AS arriving")
+    weights = F.sum("leaving").alias("weight_out"), F.sum("arriving").alias("weight_in")
+    nodes, sized = scratch.store_measured(leaving.union(arriving).groupBy("node").agg(*weights), nodes=F.count("*"))
     blocks = max(math.ceil(sized["nodes"] / nodes_per_block), 1)
 
     def block_of(node: str) -> Column:

@@ -15,7 +15,7 @@ from cupel.schemas import APPLICATION_KEY, GROUPED_FIELDS, SORTING_KEY
 from cupel.sinks.warehouse import Warehouse
 from cupel.sources.landing import SNAPSHOTS
 
-CHANGES = "application_changes"
+CHANGES = "snapshot_changes"
 HISTORY = "application_history"
 
 _HISTORY_COLUMNS = (*APPLICATION_KEY, "version_no", *GROUPED_FIELDS, "valid_from", "valid_to")

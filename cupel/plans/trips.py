@@ -13,6 +13,9 @@ from cupel.sources.landing import TRIPS
 
 log = logging.getLogger(__name__)
 
+STORED_TRIPS = "sample_trips"
+ZONE_TOTALS = "sample_zones"
+
 # A longer trip is a meter left running.
 LONGEST_TRIP = timedelta(hours=3)
 
@@ -24,7 +27,7 @@ def sample_trips(spark: SparkSession, source: str) -> DataFrame:
 
 def sample_zones(spark: SparkSession, _source: str) -> DataFrame:
     """The total fare per pickup zone, from the stored trips of the current schema."""
-    return spark.table("sample_trips").groupBy("pickup_zip").agg(F.sum("fare_amount").alias("total_fare"))
+    return spark.table(STORED_TRIPS).groupBy("pickup_zip").agg(F.sum("fare_amount").alias("total_fare"))
 
 
 # A dataset is stored under its function's name, and comes after the datasets that it reads.
@@ -61,7 +64,7 @@ def run_trips_job(warehouse: Warehouse, source: str) -> DataFrame:
     previews = [(task, len(preview(warehouse, source, count)), None) for task, count in sizes.items()]
     refresh_datasets(warehouse, source)
     report = small_frame(warehouse.spark, previews, "task string, row_count bigint, fare_sum double")
-    for name, fare in {"sample_trips": "fare_amount", "sample_zones": "total_fare"}.items():
+    for name, fare in {STORED_TRIPS: "fare_amount", ZONE_TOTALS: "total_fare"}.items():
         report = report.union(warehouse.read(name).agg(F.lit(name), F.count("*"), F.sum(fare)))
     return report
 
@@ -74,15 +77,15 @@ def trips_job(spark: SparkSession, folder: str) -> DataFrame:
 def trips_table_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh only the copy of the landed trips and return it."""
     warehouse = _trips_warehouse(spark, folder)
-    refresh_datasets(warehouse, TRIPS.name, ["sample_trips"])
-    return warehouse.read("sample_trips")
+    refresh_datasets(warehouse, TRIPS.name, [STORED_TRIPS])
+    return warehouse.read(STORED_TRIPS)
 
 
 def zone_fare_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh both datasets from the landed trips and return the fare totals."""
     warehouse = _trips_warehouse(spark, folder)
     refresh_datasets(warehouse, TRIPS.name)
-    return warehouse.read("sample_zones")
+    return warehouse.read(ZONE_TOTALS)
 
 
 def _trips_warehouse(spark: SparkSession, folder: str) -> Warehouse:

@@ -1,15 +1,19 @@
-"""How far each pull's values moved against the pull before.
+"""Why the summaries move: how values shift from one pull to the next, and under updates.
 
-Row counts do not show a pull in which the source renamed a category or left a field empty.
+Row counts do not show a source that renamed a category or left a field empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cupel.operators.joins import join_on_keys
+from cupel.plans.gold import TOTAL
+from cupel.plans.incremental import newest_versions
 from cupel.plans.pulls import beside_previous_pull, pull_applications, pull_dates
-from cupel.schemas import GROUPED_FIELDS
+from cupel.plans.silver import clean, read_applications
+from cupel.schemas import APPLICATION_KEY, GROUPED_FIELDS
 from cupel.sinks.scratch import Scratch
-from cupel.sources.landing import SNAPSHOTS
+from cupel.sources.landing import SNAPSHOTS, UPDATES
 
 
 def measure_drift(snapshots: DataFrame) -> DataFrame:
@@ -39,6 +43,36 @@ def measure_drift(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def trace_migrations(applications: DataFrame, updates: DataFrame) -> DataFrame:
+    """How many applications a merge of the updates would move from one group of a summary to another.
+
+    This is the merge's dry run: an update counts only if it is the newest version of a stored application.
+    """
+    version = F.struct("updated_on", *GROUPED_FIELDS)
+    incoming = newest_versions(clean(updates, [*APPLICATION_KEY, *GROUPED_FIELDS, "updated_on", "seq"]))
+    replaced = join_on_keys(
+        applications.select(*APPLICATION_KEY, version.alias("old")),
+        incoming.select(*APPLICATION_KEY, version.alias("new")),
+        APPLICATION_KEY,
+    ).where("old.updated_on IS NULL OR new.updated_on >= old.updated_on")
+    moves = [
+        F.expr(f"struct('{field}' AS field_name, old.{field} AS old_value, new.{field} AS new_value)")
+        for field in GROUPED_FIELDS
+    ]
+    return (
+        replaced.select(F.inline(F.array(*moves)))
+        .where("old_value IS DISTINCT FROM new_value")
+        .groupBy("field_name", "old_value", "new_value")
+        .agg(F.count("*").alias(TOTAL))
+    )
+
+
 def pull_value_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How the grouped fields' distributions moved from each landed pull to the next."""
     return measure_drift(SNAPSHOTS.read(spark, folder))
+
+
+def update_migrations(spark: SparkSession, folder: str) -> DataFrame:
+    """Between which groups the landed updates move the applications of the landed records."""
+    applications = read_applications(spark, folder, *APPLICATION_KEY, *GROUPED_FIELDS, "updated_on")
+    return trace_migrations(applications, UPDATES.read(spark, folder))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.values import names_where
-from cupel.plans.silver import clean
+from cupel.plans.silver import clean, record_numbers
 from cupel.schemas import APPLICATION_KEY, GROUPED_FIELDS, SORTING_KEY, TIME_FIELDS
 from cupel.sources.landing import RECORDS
 
@@ -16,9 +16,10 @@ _SUMMARISED_FIELDS = sorted(("created_on", *GROUPED_FIELDS))
 
 
 def pick_latest_versions(records: DataFrame) -> DataFrame:
-    """Each application's most recently saved record, ties going to the highest ``seq``, and its ``copies``."""
-    columns = [*APPLICATION_KEY, "seq", *GROUPED_FIELDS, *TIME_FIELDS]
-    version = F.struct("updated_on", "seq", "created_on", *GROUPED_FIELDS)
+    """Each application's most recently saved record, ties going to the highest-numbered, and its ``copies``."""
+    numbers = record_numbers(records)
+    columns = [*APPLICATION_KEY, *numbers, *GROUPED_FIELDS, *TIME_FIELDS]
+    version = F.struct("updated_on", *numbers, "created_on", *GROUPED_FIELDS)
     return (
         clean(records, columns)
         .groupBy(*SORTING_KEY)
@@ -29,14 +30,17 @@ def pick_latest_versions(records: DataFrame) -> DataFrame:
 
 
 def find_conflicts(records: DataFrame) -> DataFrame:
-    """The applications with several records, and the summarised fields in which those differ."""
+    """The applications with several records: the number of the first, and the summarised fields that differ."""
+    numbers = record_numbers(records)
+    first = {f"first_{number}": F.min(F.struct(*numbers))[number] for number in numbers}
     conflicts = names_where({field: _varies(field) for field in _SUMMARISED_FIELDS})
+    measures = {"copies": F.count("*"), **first, "conflicting_fields": conflicts}
     return (
-        clean(records, [*APPLICATION_KEY, "seq", *_SUMMARISED_FIELDS])
+        clean(records, [*APPLICATION_KEY, *numbers, *_SUMMARISED_FIELDS])
         .groupBy(*SORTING_KEY)
-        .agg(F.count("*").alias("copies"), F.min("seq").alias("first_seq"), conflicts.alias("conflicting_fields"))
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
         .where("copies > 1")
-        .select(*APPLICATION_KEY, "copies", "first_seq", "conflicting_fields")
+        .select(*APPLICATION_KEY, *measures)
     )
 
 

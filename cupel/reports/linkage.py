@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cupel.functions.values import ascii_lower, is_filled
 from cupel.operators.components import connected_components, label_nodes, linked_through
 from cupel.operators.similarity import similar_pairs
-from cupel.plans.gold import TOTAL
+from cupel.plans.gold import BY_ORGANIZATION, TOTAL
 from cupel.plans.silver import read_applications
 from cupel.sinks.scratch import Scratch
 from cupel.sinks.warehouse import Warehouse
@@ -14,6 +14,9 @@ from cupel.sinks.warehouse import Warehouse
 # A tax number has fifteen letters and digits; anything else is a placeholder such as NA or 0.
 _TAX_NUMBER = r"\A[a-z0-9]{15}\z"
 
+# Short names are alike by chance. Two are taken for one only if each has this many characters per edit.
+CHARACTERS_PER_EDIT = 6
+
 
 def find_similar_names(applications: DataFrame, max_edits: int = 2) -> DataFrame:
     """The pairs of organization names in one city that are within ``max_edits`` once A-Z is lower-cased."""
@@ -45,6 +48,29 @@ def find_similar_names(applications: DataFrame, max_edits: int = 2) -> DataFrame
     )
 
 
+def summarize_resolved_organizations(applications: DataFrame) -> DataFrame:
+    """The organization summary of the named applications, with the misspellings of a name counted as that name.
+
+    Names that :func:`find_similar_names` chains together are one organization, which goes by its
+    commonest spelling. ``spellings`` counts the rows that it has in the plain summary.
+    """
+    scratch = Scratch(applications.sparkSession)
+    facts = scratch.store(applications.where(is_filled("org_name")).groupBy("city", *BY_ORGANIZATION.inputs()).count())
+    long_enough = F.least(F.length("name_a"), F.length("name_b")) >= CHARACTERS_PER_EDIT * F.col("distance")
+    labels = connected_components(find_similar_names(facts).where(long_enough).selectExpr("name_a AS a", "name_b AS b"))
+
+    members = label_nodes(facts, labels, "org_name")
+    commonest = F.min_by("org_name", F.struct(-F.col("count"), "org_name"))
+    names = (
+        members.groupBy("component", "org_name")
+        .agg(F.sum("count").alias("count"))
+        .groupBy("component")
+        .agg(commonest.alias("org_name"), F.count("*").alias("spellings"), F.sum("count").alias(TOTAL))
+    )
+    distinct = [F.count_distinct(column).alias(name) for name, column in BY_ORGANIZATION.distinct.items()]
+    return names.join(members.groupBy("component").agg(*distinct), "component").drop("component")
+
+
 def cluster_organizations(applications: DataFrame) -> DataFrame:
     """Each organization name with the cluster of names that shared tax numbers or websites chain it to."""
     scratch = Scratch(applications.sparkSession)
@@ -96,6 +122,11 @@ def similar_organization_names(spark: SparkSession, folder: str) -> DataFrame:
     return find_similar_names(read_applications(spark, folder, "city", "org_name"))
 
 
+def resolved_organization_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The organization summary of the landed records once misspelt names are merged."""
+    return summarize_resolved_organizations(read_applications(spark, folder, "city", *BY_ORGANIZATION.inputs()))
+
+
 def organization_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return the cluster of every organization name in the landed records."""
     applications = read_applications(spark, folder, "org_name", "email", "gst", "org_website")

@@ -18,17 +18,20 @@ ORG_NAMES += ["🙂", "🙂🙂", "￮", "NA", 7, "x" * 90, "x" * 45 + "y" + "x"
 CATEGORIES = [None, "", "One", "one", "One ", "Two", "🙂", "￮", ["One", "Two"]]
 FLAGS = [None, True, True, False, "true", 1, [True], {}]
 TIMES = [None, "", "N/A", "2024-02-30", "0000-00-00 00:00:00", "1709634672", "05/03/2024", "1970-01-01T00:00:00+05:30"]
-TIMES += ["2024-03-10 02:30:00", "2024-11-03T01:30:00.5Z", " 2024-12-31 ", "2024-12-31T18:30:00Z", "2024-12-31 18:29:59"]
+TIMES += ["2024-03-10 02:30:00", "2024-11-03T01:30:00.5Z", " 2024-12-31 "]
+TIMES += ["2024-12-31T18:30:00Z", "2024-12-31 18:29:59"]
 TIMES += ["2025-01-29", "2025-01-30", "2025-06-02 10:00:00", "2025-06-02 10:30:00", "2025-06-02 11:00:00.000001"]
 TIMES += ["2025-06-02T15:30:00+05:30", "2025-06-30 06:00:00", "2025-06-30 05:59:59.999999"]
-NOT_OBJECTS = [None, "", " ", "plain", "7", "null", '"text"', "[]", '[{"org_name": "Acme"}]', '{"org_name": "Ac', "{} x"]
+NOT_OBJECTS = [None, "", " ", "plain", "7", "null", '"text"', "[]", '[{"org_name": "Acme"}]']
+NOT_OBJECTS += ['{"org_name": "Ac', "{} x"]
 HACKATHONS = [None, None, "", "[]", "{}", '{"name": ""}', '{"name": 5}', '{"name": "Jam"}', '{"name": "Fest"}']
 HACKATHONS += ['[{"name": "Jam"}]']
 PLUGINS = [None, "none", "[]", '{"name": "p", "enabled": true}', '[{"name": "p"}, {"name": "p", "enabled": true}]']
 PLUGINS += ['[1, null, "{\\"name\\": \\"q\\"}", [{"name": "q"}], {"name": 5}, {"name": "r", "enabled": "true"}]']
 PLUGINS += ['[{"name": "p"}', ' [{"name": ""}, {"name": "P", "enabled": false}]', '{"name": "p"}, {"name": "q"}']
 BODIES = [None, "", " ", "[", "[] []", "[ ]", "{}", '""', "null", "false", "0", "-0.0", "0e3", "true", "1", '"0"', '" "']
-BODIES += ["[{}]", "[{}] x", "[{}, null]", '[{}, ""]', "[{}, []]", "[[{}]]", '["{}"]', '{"email": "a"}', "[{'a': 1}]"]
+BODIES += ["[{}]", "[{}] x", "[{}, null]", '[{}, ""]', "[{}, []]", "[[{}]]", '["{}"]']
+BODIES += ['{"email": "a"}', "[{'a': 1}]"]
 BODIES += ['\n[ {"email": "a", "email": null, "org": "{\\"a\\": 1}", "api_key_name": 12345678901234567890123} ]\n']
 LINES = [None, "", " \t\r\n", " ", "{}", " {} \n", "{}{}", "[{}]", "null", '{"a": 1', '{"": 0, "a.b": "1"}']
 LINES += ['{"email": 1, "email": "1", "\\u0045mail": 1.0, "n": 1e2, "o": {"k": "\\"", "k": []}, "t": "true"}']

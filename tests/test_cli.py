@@ -6,16 +6,36 @@ import pytest
 
 from cupel import cli
 from cupel.errors import ValidationError
-from cupel.plans.gold import BY_STATE
-from cupel.schemas import BRONZE, SILVER
-from cupel.sources.landing import TRIPS
-from tests.support import tuples
+from cupel.models.forecast import FORECAST
+from cupel.plans.gold import BY_DOMAIN, BY_STATE, SUMMARIES
+from cupel.plans.history import HISTORY
+from cupel.plans.pulls import PUBLISH_LOG, history_table
+from cupel.schemas import BRONZE, SILVER, SILVER_COLUMNS
+from cupel.sinks.warehouse import Warehouse
+from cupel.sources.landing import RESPONSES, SNAPSHOTS, TRIPS, UPDATES
+from cupel.streaming.sessions import SESSIONS
+from tests.support import assert_same_rows, tuples
 
 
 def run(warehouse, *arguments):
     cli.main([*map(str, arguments), "--schema", warehouse.schema])
 
 
+@pytest.fixture(scope="module")
+def landing(data_root):
+    return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="module")
+def filled(spark, landing):
+    """A warehouse after the daily job and the trips job."""
+    warehouse = Warehouse.scratch(spark)
+    run(warehouse, "daily", "--source", RESPONSES.path_in(landing))
+    run(warehouse, "trips", "--catalog", "spark_catalog", "--source-table", f"parquet.`{TRIPS.path_in(landing)}`")
+    run(warehouse, "report", "daily_user_sketches")
+    return warehouse
+
+
 def test_the_steps_run_one_by_one(warehouse, tmp_path, caplog):
     record = {"email": "a", "org": {"state": "S"}, "created_on": "2025-01-01"}
     (tmp_path / "report.json").write_text(json.dumps([record, record], indent=1))
@@ -29,9 +49,49 @@ def test_the_steps_run_one_by_one(warehouse, tmp_path, caplog):
     assert "`bronze`: 2 rows" in caplog.text and "`applications`: 1 rows, struct<api_key_name:string" in caplog.text
 
 
-def test_the_trips_job_requires_catalog_and_schema(warehouse, data_root):
-    warehouse.register("source", TRIPS.path_in(str(data_root / "sf0.001")), TRIPS.struct())
+def test_the_trips_job_requires_catalog_and_schema(warehouse, landing):
+    warehouse.register("source", TRIPS.path_in(landing), TRIPS.struct())
     with pytest.raises(SystemExit):
         run(warehouse, "trips", "--source-table", "source")
     run(warehouse, "trips", "--source-table", "source", "--catalog", "spark_catalog")
     assert warehouse.read("sample_trips").count() == warehouse.read("source").count() > 5
+
+
+@pytest.mark.parametrize("name", cli.REPORTS)
+def test_each_report_finds_its_columns_in_the_stored_tables(filled, name):
+    table, build = cli.REPORTS[name]
+    assert build(filled.read(table)).columns
+
+
+def test_a_merge_keeps_all_summaries_current_and_the_next_rebuild_keeps_its_buckets(filled, landing):
+    stored = filled.read(SILVER).count()
+    run(filled, "merge", "--source", UPDATES.path_in(landing), "--dry-run")
+    assert filled.read(SILVER).count() == stored
+    run(filled, "merge", "--source", UPDATES.path_in(landing), "--buckets", 3)
+    assert filled.read(SILVER).count() > stored and tuple(filled.read(SILVER).columns) == SILVER_COLUMNS
+    for summary in SUMMARIES:
+        assert_same_rows(summary.read(filled), summary.build(filled.read(SILVER)))
+    run(filled, "silver")
+    assert (filled.read(SILVER).count(), filled.layout_of(SILVER).buckets) == (stored, 3)
+
+
+def test_a_model_takes_a_cutoff_only_if_it_has_one(filled):
+    with pytest.raises(SystemExit, match="--cutoff applies only to"):
+        run(filled, "model", "fares", "--cutoff", "2025-05-01")
+    run(filled, "model", "forecast", "--cutoff", "2025-05-01")
+    assert min(tuples(filled.read(FORECAST).select("application_date"))) == ("2025-05-01",)
+
+
+@pytest.mark.parametrize(
+    ("command", "source", "table"),
+    [
+        ("publish", SNAPSHOTS, PUBLISH_LOG),
+        ("history", SNAPSHOTS, HISTORY),
+        ("backfill --first 2025-06-29", SNAPSHOTS, history_table(BY_DOMAIN)),
+        ("audit response_delivery_audit", RESPONSES, "response_delivery_audit"),
+        ("stream sessions --buckets 2", UPDATES, SESSIONS),
+    ],
+)
+def test_a_job_on_landed_input_fills_its_table(warehouse, landing, command, source, table):
+    run(warehouse, *command.split(), "--source", source.path_in(landing))
+    assert warehouse.read(table).count() > 0

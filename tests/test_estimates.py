@@ -83,7 +83,8 @@ def test_daily_sketches_stay_small_and_count_a_returning_user_once(spark):
 
 
 def test_heavy_users_are_found_behind_a_long_tail(spark):
-    email = "CASE WHEN id % 200 = 0 THEN ' thin' WHEN id >= 99000 THEN 'last' WHEN id % 3 = 0 THEN '' ELSE string(id) END"
+    email = """
+        CASE WHEN id % 200 = 0 THEN ' thin' WHEN id >= 99000 THEN 'last' WHEN id % 3 = 0 THEN '' ELSE string(id) END"""
     found = estimates.find_heavy_users(spark.range(100_000).selectExpr(f"{email} AS email"))
     assert tuples(found) == [("last", 995, 100_000), ("thin", 500, 100_000)]
 

@@ -18,6 +18,7 @@ from cupel.session import small_frame
 from tests.support import assert_same_rows, run_sql, tuples
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+NAMED = "({{applications}}) WHERE org_name != ''"
 
 
 def edit_distance(a, b):
@@ -46,7 +47,7 @@ def components(edges):
 
 
 def expected_similar_names(folder):
-    statement = "SELECT city, org_name, count(*) FROM ({{applications}}) WHERE city != '' AND org_name != '' GROUP BY ALL"
+    statement = f"SELECT city, org_name, count(*) FROM {NAMED} AND city != '' GROUP BY ALL"
     cities = defaultdict(dict)
     for city, name, count in tuples(run_sql(folder, statement)):
         cities[city][name] = count
@@ -57,8 +58,22 @@ def expected_similar_names(folder):
     ]
 
 
+def expected_resolved_summary(folder):
+    pairs = expected_similar_names(folder)
+    of = components((a, b) for _, a, b, distance, *_ in pairs if min(len(a), len(b)) >= 6 * distance)
+    organizations = defaultdict(list)
+    for row in tuples(run_sql(folder, f"SELECT org_name, email, service_domain FROM {NAMED}")):
+        organizations[min(of.get(row[0], [row[0]]))].append(row)
+    summary = []
+    for rows in organizations.values():
+        names, emails, domains = zip(*rows, strict=True)
+        commonest = max(sorted(set(names)), key=names.count)
+        summary.append((commonest, len(set(names)), len(rows), len(set(emails) - {None}), len(set(domains) - {None})))
+    return summary
+
+
 def expected_clusters(folder):
-    rows = tuples(run_sql(folder, "SELECT org_name, email, gst, org_website FROM ({{applications}}) WHERE org_name != ''"))
+    rows = tuples(run_sql(folder, f"SELECT org_name, email, gst, org_website FROM {NAMED}"))
     edges = []
     for name, _, *evidence in rows:
         gst, website = ((text or "").strip(" ").translate(LOWER) for text in evidence)
@@ -74,7 +89,7 @@ def expected_clusters(folder):
 
 
 def expected_networks(folder):
-    links = tuples(run_sql(folder, "SELECT email, org_name FROM ({{applications}}) WHERE email != '' AND org_name != ''"))
+    links = tuples(run_sql(folder, f"SELECT email, org_name FROM {NAMED} AND email != ''"))
     of = components((email, ("org", name)) for email, name in links)
     networks = defaultdict(list)
     for link in links:
@@ -103,6 +118,7 @@ def expected_zone_rank(folder):
     ("query", "expected"),
     [
         (linkage.similar_organization_names, expected_similar_names),
+        (linkage.resolved_organization_summary, expected_resolved_summary),
         (linkage.organization_clusters, expected_clusters),
         (linkage.account_networks, expected_networks),
         (zones.zone_flow_rank, expected_zone_rank),

@@ -116,8 +116,8 @@ def test_without_training_rows_predictions_are_null(spark, warehouse):
 def test_one_training_row_is_enough_and_later_labels_are_not_learned(spark, warehouse):
     flag = "is_interested_in_api_integration"
     earlier = {"use_case": "?", "service_domain": " Health", "org_name": "O", flag: False}
-    later = {"created_on": "2025-04-01", "use_case": "crops", "service_domain": "Farming", "org_type": "New", flag: True}
-    rows = applications(spark, [earlier, later])
+    later = {"use_case": "crops", "service_domain": "Farming", "org_type": "New", flag: True}
+    rows = applications(spark, [earlier, later | {"created_on": "2025-04-01"}])
     assert domains.run_domain_classifier(rows, warehouse) == 0
     assert warehouse.read(domains.PREDICTIONS).first().predicted_domain == "health"
     interest.run_interest_model(rows, warehouse)
@@ -129,7 +129,7 @@ def test_one_training_row_is_enough_and_later_labels_are_not_learned(spark, ware
 
 
 def test_wrong_fares_barely_bend_the_tariff(spark, warehouse):
-    honest = [trip(day, float(miles), day, 3 + 2.0 * miles + 0.3 * day) for day in range(1, 31) for miles in range(1, 9)]
+    honest = [trip(day, float(miles), day, 3 + 2 * miles + 0.3 * day) for day in range(1, 31) for miles in range(1, 9)]
     assert fares.run_fare_model(landed(spark, TRIPS, honest + [trip(2, 1.0, 2, 150.0)] * 3), warehouse) < 0.2
 
 

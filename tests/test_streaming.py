@@ -86,8 +86,8 @@ def test_each_application_is_passed_on_once(feed, warehouse, awkward):
 def test_updates_are_merged_and_counted_once(spark, feed, warehouse, awkward):
     warehouse.replace(SILVER, read_applications(spark, awkward))
     feed(UPDATES, applications.upsert_updates)
-    merged = warehouse.read(SILVER).select(*APPLICATION_KEY, *GROUPED_FIELDS, *TIME_FIELDS, "update_seq", "updates_seen")
-    assert_matches_sql(merged, awkward, equivalent_sql("stream_silver_upsert"))
+    columns = [*APPLICATION_KEY, *GROUPED_FIELDS, *TIME_FIELDS, "update_seq", "updates_seen"]
+    assert_matches_sql(warehouse.read(SILVER).select(columns), awkward, equivalent_sql("stream_silver_upsert"))
 
 
 def test_applications_move_between_domains(feed, warehouse, awkward):
