@@ -36,7 +36,7 @@ from cupel.reports import (
     users,
     zones,
 )
-from cupel.schemas import BRONZE, SILVER
+from cupel.schemas import BRONZE, REPORT_FIELDS, SILVER
 from cupel.session import build_session
 from cupel.sinks.warehouse import Warehouse
 from cupel.sources import files
@@ -119,6 +119,7 @@ _RAW_READERS = {RESPONSES: files.read_response_files, LINES: files.read_line_fil
 _OPTIONS = {
     "--source": {"required": True, "help": "path of the landed input"},
     "--raw": {"action": "store_true", "help": "the source is a folder of JSON files, not a Parquet landing table"},
+    "--field": {"action": "append", "default": list(REPORT_FIELDS), "help": "also keep this field of the records"},
     "--no-quarantine": {"action": "store_true", "help": "fail on unusable input instead of setting it aside"},
     "--quarantine": {"action": "store_true", "help": "also list the values that became null"},
     "--strict-times": {"action": "store_true", "help": "fail on an unreadable time"},
@@ -149,22 +150,29 @@ def _job(name: str, *options: str) -> Callable[[Job], Job]:
     return register
 
 
-@_job("daily", "--source", "--raw", "--label", "--pause")
+@_job("daily", "--source", "--raw", "--label", "--pause", "--strict-times")
 def _daily(warehouse: Warehouse, args: Namespace) -> None:
     """run bronze, silver, gold and validation, with retries"""
-    daily.run_daily_job(_landed(RESPONSES, warehouse, args), warehouse, label=args.label, pause_seconds=args.pause)
+    daily.run_daily_job(
+        lambda: _landed(RESPONSES, warehouse, args),
+        warehouse,
+        label=args.label,
+        pause_seconds=args.pause,
+        strict_times=args.strict_times,
+    )
 
 
-@_job("bronze", "--source", "--raw", "--no-quarantine")
+@_job("bronze", "--source", "--raw", "--field", "--no-quarantine")
 def _bronze(warehouse: Warehouse, args: Namespace) -> None:
     """replace bronze from answers of the report service"""
-    bronze.load_responses(_landed(RESPONSES, warehouse, args), warehouse, quarantine=not args.no_quarantine)
+    responses = _landed(RESPONSES, warehouse, args)
+    bronze.load_responses(responses, warehouse, args.field, quarantine=not args.no_quarantine)
 
 
-@_job("bronze-lines", "--source", "--raw", "--no-quarantine")
+@_job("bronze-lines", "--source", "--raw", "--field", "--no-quarantine")
 def _bronze_lines(warehouse: Warehouse, args: Namespace) -> None:
     """replace bronze from an export of JSON lines"""
-    bronze.load_lines(_landed(LINES, warehouse, args), warehouse, quarantine=not args.no_quarantine)
+    bronze.load_lines(_landed(LINES, warehouse, args), warehouse, args.field, quarantine=not args.no_quarantine)
 
 
 @_job("bronze-guarded", "--source", "--raw")
@@ -286,6 +294,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--schema", required=True, help="schema that holds the tables")
         command.add_argument("--location", help="folder of the schema, if the catalog does not know it yet")
         command.add_argument("--table", action="append", default=[], metavar="ROLE=NAME", help="name a role's table")
+        command.add_argument("--format", default="parquet", help="file format of the tables that are written")
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
     return parser
@@ -300,6 +309,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         args.schema,
         catalog=args.catalog,
         location=args.location,
+        table_format=args.format,
         table_names=dict(renaming.split("=", 1) for renaming in args.table),
     )
     result = args.job(warehouse, args)

@@ -52,9 +52,9 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     return counted.withColumns({"verdict": verdict, "record_count": F.nullifzero("record_count")})
 
 
-def response_records(responses: DataFrame) -> DataFrame:
+def response_records(responses: DataFrame, fields: Sequence[str] = REPORT_FIELDS) -> DataFrame:
     """One row per record of the accepted responses. A refused one gives none, not even its readable ones."""
-    elements = responses.select("response_id", F.posexplode(_delivered(REPORT_FIELDS)))
+    elements = responses.select("response_id", F.posexplode(_delivered(fields)))
     return elements.select("response_id", F.col("pos").alias("record_position"), "col.*")
 
 
@@ -70,15 +70,19 @@ def broken_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~is_object(text) & ~is_blank(text)).withColumnRenamed("line_text", "corrupt_text")
 
 
-def load_responses(responses: DataFrame, warehouse: Warehouse, *, quarantine: bool = True) -> Written:
-    """Replace the bronze table with the records of all accepted responses."""
-    refused = _refused(judge_responses(responses))
-    return _load(warehouse, response_records(responses), refused, RESPONSE_QUARANTINE if quarantine else None)
+def load_responses(
+    responses: DataFrame, warehouse: Warehouse, fields: Sequence[str] = REPORT_FIELDS, *, quarantine: bool = True
+) -> Written:
+    """Replace the bronze table with the ``fields`` of the records of all accepted responses."""
+    records, refused = response_records(responses, fields), _refused(judge_responses(responses))
+    return _load(warehouse, records, refused, RESPONSE_QUARANTINE if quarantine else None)
 
 
-def load_lines(lines: DataFrame, warehouse: Warehouse, *, quarantine: bool = True) -> Written:
-    """Replace the bronze table with the lines that are one JSON object each."""
-    return _load(warehouse, line_records(lines), broken_lines(lines), LINE_QUARANTINE if quarantine else None)
+def load_lines(
+    lines: DataFrame, warehouse: Warehouse, fields: Sequence[str] = REPORT_FIELDS, *, quarantine: bool = True
+) -> Written:
+    """Replace the bronze table with the ``fields`` of the lines that are one JSON object each."""
+    return _load(warehouse, line_records(lines, fields), broken_lines(lines), LINE_QUARANTINE if quarantine else None)
 
 
 def stamped(records: DataFrame) -> DataFrame:

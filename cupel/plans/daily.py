@@ -52,31 +52,34 @@ class Step:
             attempt += 1
 
 
-def daily_steps(responses: DataFrame, warehouse: Warehouse) -> list[Step]:
+def daily_steps(read_responses: Callable[[], DataFrame], warehouse: Warehouse, strict_times: bool) -> list[Step]:
+    """The steps in order. Every attempt at bronze looks anew for the report, which may have landed late."""
+
     def check() -> None:
         validate(warehouse)
 
     return [
-        Step("bronze", 3, lambda: load_responses(responses, warehouse).row_count),
-        Step("silver", 3, lambda: run_silver(warehouse).row_count),
+        Step("bronze", 3, lambda: load_responses(read_responses(), warehouse).row_count),
+        Step("silver", 3, lambda: run_silver(warehouse, strict_times=strict_times).row_count),
         Step("gold", 3, lambda: sum(written.row_count for written in run_gold(warehouse))),
         Step("validation", 2, check),
     ]
 
 
 def run_daily_job(
-    responses: DataFrame,
+    read_responses: Callable[[], DataFrame],
     warehouse: Warehouse,
     *,
     label: str | None = None,
     pause_seconds: float = RETRY_PAUSE_SECONDS,
+    strict_times: bool = False,
 ) -> None:
     """Run the four steps. When one has used up its attempts, the rest are skipped and the job fails.
 
     ``label`` names the report, usually by its day. If the run before had the same label, this one
     is its restart: it reuses the steps that were finished and begins at the first that was not.
     """
-    steps = daily_steps(responses, warehouse)
+    steps = daily_steps(read_responses, warehouse, strict_times)
     run_no, finished = _next_run(warehouse, label, len(steps))
 
     def record(*outcomes: tuple[str, str, int, int | None]) -> None:
@@ -98,7 +101,7 @@ def run_daily_job(
 def daily_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the daily job on the landed responses and return its five stored summaries as one list."""
     warehouse = Warehouse.scratch(spark)
-    run_daily_job(RESPONSES.read(spark, folder), warehouse, pause_seconds=0)
+    run_daily_job(lambda: RESPONSES.read(spark, folder), warehouse, pause_seconds=0)
     return read_gold(warehouse)
 
 

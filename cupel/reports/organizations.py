@@ -8,6 +8,7 @@ from cupel.operators.ranking import top, top_per_key
 from cupel.plans.gold import BY_ORGANIZATION, TOTAL
 from cupel.plans.silver import read_applications, record_numbers
 from cupel.schemas import APPLICATION_KEY, FLAG_FIELDS, TIME_FIELDS
+from cupel.session import small_frame
 from cupel.sinks.warehouse import Warehouse
 
 MASTER_FIELDS = ("org_type", "org_website", "state", "city", "industry_type", "gst", "is_startup")
@@ -45,12 +46,15 @@ def roll_up_geography(applications: DataFrame) -> DataFrame:
     }
     areas = [["org_name", "state", "city"], ["org_name", "state"], ["org_name"]]
     level = F.when(F.grouping("state") == 1, "all").when(F.grouping("city") == 1, "state").otherwise("city")
+    # The overall row is there even if no organization is.
+    nobody = small_frame(applications.sparkSession, [("all",)], "geo_level string")
     return (
         applications.where(is_filled("org_name"))
         .groupingSets(areas, *areas[0])
         .agg(level.alias("geo_level"), *(F.bool_or(holds).alias(name) for name, holds in traits.items()))
+        .unionByName(nobody, allowMissingColumns=True)
         .groupBy("geo_level", "state", "city")
-        .agg(F.count("*").alias("organizations"), *(F.count_if(name).alias(name) for name in traits))
+        .agg(F.count("org_name").alias("organizations"), *(F.count_if(name).alias(name) for name in traits))
     )
 
 

@@ -7,8 +7,9 @@ WITH columns AS (
     UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(*)))
 )
 SELECT column_name, column_no, data_type,
-    count(*) AS row_count, count(*) - count(text) AS null_count, count(DISTINCT text) AS distinct_count,
+    count(cells.column_name) AS row_count, row_count - count(text) AS null_count,
+    count(DISTINCT text) AS distinct_count,
     CASE WHEN data_type = 'string' THEN count(*) FILTER (text = '') END AS empty_count,
     CASE WHEN data_type = 'string' THEN max(length(text))::INT END AS max_length
-FROM columns JOIN cells USING (column_name)
+FROM columns LEFT JOIN cells USING (column_name)
 GROUP BY column_name, column_no, data_type

@@ -11,7 +11,11 @@ from pyspark.sql.types import StructType
 
 # Used where the cluster's configuration says nothing. None of them changes a result.
 DEFAULT_SETTINGS = {
+    # Split a hot join key even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hold the sketches of all states or zones in memory; beyond this many groups a task sorts its rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # Keep the state of streams on disk and save only its changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -134,11 +134,7 @@ class Warehouse:
 
     def layout_of(self, table: str) -> Layout:
         """The stored table's layout; plain if there is no such table."""
-        if not self.exists(table):
-            return PLAIN
-        stored = self._description(table)
-        partition_by = next(iter(stored.get("partition_columns", [])), None)
-        return Layout(partition_by, stored.get("bucket_columns", []), stored.get("num_buckets", 0))
+        return _layout_in(self._description(table)) if self.exists(table) else PLAIN
 
     def row_counts(self, tables: Sequence[str]) -> dict[str, int | None]:
         """Each table's number of rows, or None if it is missing, from one job that reads no column."""
@@ -263,10 +259,11 @@ class Warehouse:
         return schema or self.schema, name
 
     def _is_declared_as(self, table: str, schema: StructType, layout: Layout) -> bool:
+        description = self._description(table)
         return (
-            self.read(table).dtypes == [(column.name, column.dataType.simpleString()) for column in schema]
-            and self._description(table)["provider"] == self.table_format
-            and self.layout_of(table) == layout
+            description["provider"] == self.table_format
+            and _layout_in(description) == layout
+            and self.read(table).dtypes == [(column.name, column.dataType.simpleString()) for column in schema]
         )
 
     def _description(self, table: str) -> dict:
@@ -288,6 +285,11 @@ class Warehouse:
             )
 
 
+def _layout_in(description: dict) -> Layout:
+    partition_by = next(iter(description.get("partition_columns", [])), None)
+    return Layout(partition_by, description.get("bucket_columns", []), description.get("num_buckets", 0))
+
+
 def _in_stored_shape(table: str, rows: DataFrame, stored: DataFrame) -> DataFrame:
     added, lost = set(rows.dtypes) - set(stored.dtypes), set(stored.dtypes) - set(rows.dtypes)
     if added or lost:

@@ -29,7 +29,8 @@ HACKATHONS += ['[{"name": "Jam"}]']
 PLUGINS = [None, "none", "[]", '{"name": "p", "enabled": true}', '[{"name": "p"}, {"name": "p", "enabled": true}]']
 PLUGINS += ['[1, null, "{\\"name\\": \\"q\\"}", [{"name": "q"}], {"name": 5}, {"name": "r", "enabled": "true"}]']
 PLUGINS += ['[{"name": "p"}', ' [{"name": ""}, {"name": "P", "enabled": false}]', '{"name": "p"}, {"name": "q"}']
-BODIES = [None, "", " ", "[", "[] []", "[ ]", "{}", '""', "null", "false", "0", "-0.0", "0e3", "true", "1", '"0"', '" "']
+BODIES = [None, "", " ", "[", "[] []", "[ ]", "{}", '""', "null", "false", "0", "-0.0", "0e3"]
+BODIES += ["true", "1", '"0"', '" "']
 BODIES += ["[{}]", "[{}] x", "[{}, null]", '[{}, ""]', "[{}, []]", "[[{}]]", '["{}"]']
 BODIES += ['{"email": "a"}', "[{'a': 1}]"]
 BODIES += ['\n[ {"email": "a", "email": null, "org": "{\\"a\\": 1}", "api_key_name": 12345678901234567890123} ]\n']

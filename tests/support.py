@@ -10,6 +10,7 @@ from datetime import datetime
 import duckdb
 
 from cupel.equivalent_sql import expand_sql
+from cupel.plans.silver import to_applications
 from cupel.schemas import APPLICATION_FIELDS, LOAD_TIME, ORG_FIELDS
 from cupel.session import small_frame
 from cupel.sources import landing
@@ -48,6 +49,12 @@ def landed(spark, table, rows):
     return small_frame(spark, [[row.get(name) for name in names] for row in rows], table.schema)
 
 
+def applications(spark, rows):
+    """Made-up silver rows with these fields, each by another user unless it names one."""
+    records = [record(seq, **({"email": f"user{seq}"} | fields)) for seq, fields in enumerate(rows)]
+    return to_applications(landed(spark, landing.RECORDS, records))
+
+
 def evaluate(spark, function, texts):
     """A column function's result for each text."""
     frame = small_frame(spark, enumerate(texts), "at int, text string")

@@ -49,6 +49,13 @@ def test_the_steps_run_one_by_one(warehouse, tmp_path, caplog):
     assert "`bronze`: 2 rows" in caplog.text and "`applications`: 1 rows, struct<api_key_name:string" in caplog.text
 
 
+def test_bronze_can_keep_further_fields(warehouse, tmp_path):
+    (tmp_path / "export.jsonl").write_text('{"email": "a", "tags": ["x"], "unasked": 1}')
+    run(warehouse, "bronze-lines", "--source", tmp_path, "--raw", "--field", "tags", "--format", "orc")
+    assert tuples(warehouse.read(BRONZE).select("email", "tags")) == [("a", '["x"]')]
+    assert "unasked" not in warehouse.read(BRONZE).columns
+
+
 def test_the_trips_job_requires_catalog_and_schema(warehouse, landing):
     warehouse.register("source", TRIPS.path_in(landing), TRIPS.struct())
     with pytest.raises(SystemExit):

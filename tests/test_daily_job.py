@@ -5,13 +5,16 @@ import pytest
 from cupel.errors import StepFailedError, ValidationError
 from cupel.plans import daily, gold
 from cupel.schemas import SILVER
+from cupel.sources.files import read_response_files
 from cupel.sources.landing import RESPONSES
 from tests.support import LOADED, landed, tuples
 
 
 def report(spark, *emails, created_on="2025-01-01"):
+    """A reader of one response with a record per email."""
     body = json.dumps([{"email": email, "created_on": created_on} for email in emails])
-    return landed(spark, RESPONSES, [{"response_id": 1, "fetched_at": LOADED, "status_code": 200, "body": body}])
+    response = {"response_id": 1, "fetched_at": LOADED, "status_code": 200, "body": body}
+    return lambda: landed(spark, RESPONSES, [response])
 
 
 def outcomes(warehouse, run_no):
@@ -22,10 +25,10 @@ def outcomes(warehouse, run_no):
 def fail_first(times, action):
     failures = [OSError("made-up failure")] * times
 
-    def attempt(*arguments):
+    def attempt(*arguments, **options):
         if failures:
             raise failures.pop()
-        return action(*arguments)
+        return action(*arguments, **options)
 
     return attempt
 
@@ -55,6 +58,18 @@ def test_a_restart_begins_at_the_first_unfinished_step(spark, warehouse, monkeyp
     assert tuples(warehouse.read(SILVER).select("email")) == [("c",)]
 
 
+def test_a_report_that_lands_late_is_found_by_the_next_attempt(spark, warehouse, tmp_path, monkeypatch):
+    folder = tmp_path / "today"
+
+    def land_report(_seconds):
+        folder.mkdir()
+        (folder / "report.json").write_text('[{"email": "a", "created_on": "2025-01-01"}]')
+
+    monkeypatch.setattr(daily, "sleep", land_report)
+    daily.run_daily_job(lambda: read_response_files(spark, str(folder)), warehouse)
+    assert outcomes(warehouse, 1)["bronze"] == ("succeeded", 2, 1)
+
+
 def test_nothing_runs_after_a_refused_report(spark, warehouse):
     with pytest.raises(StepFailedError, match="bronze"):
         daily.run_daily_job(report(spark), warehouse, pause_seconds=0)

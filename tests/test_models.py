@@ -8,9 +8,8 @@ import numpy as np
 import pytest
 
 from cupel.models import domains, fares, forecast, interest, segments, suspicion, topics
-from cupel.plans.silver import to_applications
-from cupel.sources.landing import RECORDS, TRIPS
-from tests.support import assert_matches_sql, landed, record, run_sql, tuples
+from cupel.sources.landing import TRIPS
+from tests.support import applications, assert_matches_sql, landed, run_sql, tuples
 
 LABELLED_TEXTS = """
     SELECT api_key_name, email, application_name, nullif(lower(trim(service_domain, ' ')), '') AS given_domain,
@@ -89,11 +88,6 @@ def test_held_out_quality(spark, data_root, query, check):
     check(query(spark, folder), folder)
 
 
-def applications(spark, rows):
-    records = [record(seq, **({"email": f"user{seq}"} | fields)) for seq, fields in enumerate(rows)]
-    return to_applications(landed(spark, RECORDS, records))
-
-
 def trip(day, miles, minutes, fare):
     start = datetime(2025, 1, day, 12)
     end = start + timedelta(minutes=minutes)

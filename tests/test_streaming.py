@@ -17,7 +17,7 @@ from cupel.sources.files import stream_line_files
 from cupel.sources.landing import LINES, RECORDS, TRIPS, UPDATES
 from cupel.streaming import applications, hourly, report, sessions
 from cupel.streaming.runner import BATCH
-from tests.support import assert_matches_sql, run_sql, tuples
+from tests.support import assert_matches_sql, landed, record, run_sql, tuples
 
 
 @pytest.fixture
@@ -105,6 +105,21 @@ def test_late_saves_join_sessions(feed, awkward):
     assert_matches_sql(table.read(), awkward, equivalent_sql("stream_user_sessions"))
 
 
+def test_a_save_that_comes_days_late_joins_two_sessions_across_midnight(spark, warehouse, tmp_path):
+    def land_and_track(*times):
+        rows = [record(seq, application_name=at[-2:], updated_on=f"2025-01-{at}:00") for seq, at in enumerate(times)]
+        landed(spark, UPDATES, rows).write.parquet(str(tmp_path), "append")
+        found = sessions.track_sessions(UPDATES.stream_path(spark, str(tmp_path)), warehouse).read().drop("email")
+        return [(f"{start:%d %H:%M}", f"{end:%d %H:%M}", *counts) for start, end, *counts in tuples(found)]
+
+    assert len(land_and_track("01 23:10", "01 23:40", "02 00:40", "02 01:11", "09 12:00")) == 4
+    assert land_and_track("02 00:10", "02 00:10") == [
+        ("01 23:10", "02 00:40", 5, 2),
+        ("02 01:11", "02 01:11", 1, 1),
+        ("09 12:00", "09 12:00", 1, 1),
+    ]
+
+
 def test_late_trips_reach_their_hour(feed, awkward):
     table = feed(TRIPS, hourly.watch_hourly_fares)
     assert_matches_sql(table.read(), awkward, equivalent_sql("stream_zone_hourly_fares"))

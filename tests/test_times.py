@@ -30,7 +30,8 @@ def test_months_can_be_subtracted_and_named(spark):
     def month_before(text):
         return times.month_text(times.month_number(times.parse_time(text)) - 1)
 
-    assert evaluate(spark, month_before, ["2025-01-31", "2024-12-01", "0987-06-05"]) == ["2024-12", "2024-11", "0987-05"]
+    days = ["2025-01-31", "2024-12-01", "0987-06-05"]
+    assert evaluate(spark, month_before, days) == ["2024-12", "2024-11", "0987-05"]
 
 
 def test_now_is_one_utc_value_for_all_tasks(spark):
