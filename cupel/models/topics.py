@@ -1,107 +1,125 @@
-"""Finding the recurring themes of the free-text use cases and tagging each application with one.
+"""Finding the recurring themes of the free-text use cases and tagging each application with them.
 
-A use case is a sentence or two about one thing, so themes are clusters of texts: k-means by the
-cosine of their TF-IDF vectors. Each different text is learned from once, so that a template pasted
-into a million forms does not become every theme. From a bad start k-means splits one theme and
-lumps two others together, so it is asked for more clusters than themes and the closest are merged.
+A theme is a set of terms that turn up in the same texts: a phrase like "low-cost phones", or a field's
+vocabulary like "seeds, soil, harvest". Spark works out how the commonest terms correlate over all
+texts. That matrix has a fixed size, and its terms are grouped by average linkage. Each different text
+is learned from once, so that a template pasted into a million forms does not become a theme.
 """
 
 import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, StopWordsRemover
+from pyspark.ml.feature import CountVectorizerModel, Normalizer, StopWordsRemover
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.values import is_filled, words
-from cupel.models.training import load_model, save_model
 from cupel.plans.silver import read_applications
 from cupel.schemas import APPLICATION_KEY
 from cupel.session import small_frame
 from cupel.sinks.scratch import Scratch
 from cupel.sinks.warehouse import Warehouse
 
-MODEL = "use_case_topics"
+THEMES = "use_case_themes"
 TAGS = "use_case_topics"
 
-_VOCABULARY_SIZE = 2**12
-_FEWEST_TEXTS_PER_TERM = 3
-_GREATEST_SHARE_PER_TERM = 0.9
-_CLUSTERS_PER_TOPIC = 3
-_TERMS_PER_TOPIC = 5
-
-
-def train(texts: DataFrame, topics: int, scratch: Scratch) -> PipelineModel | None:
-    """A model from ``terms`` to ``cluster``; None if no recurring term tells the texts apart."""
-    most_texts = int(_GREATEST_SHARE_PER_TERM * texts.count())
-    if most_texts < _FEWEST_TEXTS_PER_TERM:
-        return None
-    vectorizer = CountVectorizer(
-        inputCol="terms", outputCol="counts", vocabSize=_VOCABULARY_SIZE, minDF=_FEWEST_TEXTS_PER_TERM, maxDF=most_texts
-    ).fit(texts)
-    if not vectorizer.vocabulary:
-        return None
-    weighting = IDF(inputCol="counts", outputCol="features").fit(vectorizer.transform(texts))
-    known_terms = texts.selectExpr(f"filter(terms, term -> term IN {_listed(vectorizer.vocabulary)}) AS terms")
-    wordings, sized = scratch.store_measured(known_terms.distinct().where("size(terms) > 0"), count=F.count("*"))
-    if sized["count"] < 2:
-        return None
-    clustering = KMeans(
-        k=topics * _CLUSTERS_PER_TOPIC, distanceMeasure="cosine", predictionCol="cluster", seed=0, maxIter=8
-    )
-    return PipelineModel([vectorizer, weighting, clustering.fit(weighting.transform(vectorizer.transform(wordings)))])
+_VOCABULARY_SIZE = 1024
 
+# A term can be part of a theme if it recurs, but is not in nearly every text.
+_FEWEST_TEXTS = 3
+_LEAST_SHARE = 0.001
+_GREATEST_SHARE = 0.9
 
-def merge_clusters(centres: np.ndarray, topics: int) -> list[list[int]]:
-    """The numbers of each theme's clusters, from joining the two most alike until ``topics`` are left."""
-    themes = [[cluster] for cluster in range(len(centres))]
-    while len(themes) > topics:
-        directions = np.array([centres[clusters].sum(axis=0) for clusters in themes])
-        directions /= np.linalg.norm(directions, axis=1, keepdims=True)
-        firsts, seconds = np.triu_indices(len(themes), 1)
-        closest = (directions @ directions.T)[firsts, seconds].argmax()
-        themes[firsts[closest]] += themes.pop(seconds[closest])
-    return themes
+# Terms belong together if their correlation is at least this high, and this many standard errors above chance.
+_LEAST_CORRELATION = 0.02
+_STANDARD_ERRORS = 3
 
+_TERMS_IN_LABEL = 5
 
-def tag(texts: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Add the stored model's ``topic`` and its leading ``topic_terms``; null for a text with no known term."""
-    untagged = texts.withColumns({"topic": F.lit(None).cast("int"), "topic_terms": F.lit(None).cast("string")})
-    model = load_model(warehouse, MODEL, PipelineModel)
-    if model is None:
-        return untagged
-    vectorizer, _, clustering = model.stages
-    vocabulary, centres = vectorizer.vocabulary, np.array(clustering.clusterCenters())
-    themes = []
-    for topic, clusters in enumerate(merge_clusters(centres, clustering.getK() // _CLUSTERS_PER_TOPIC)):
-        weights = centres[clusters].sum(axis=0)
-        leading = [vocabulary[term] for term in np.argsort(-weights)[:_TERMS_PER_TOPIC] if weights[term] > 0]
-        themes += [(cluster, topic, ", ".join(leading)) for cluster in clusters]
-    named = small_frame(warehouse.spark, themes, "cluster int, topic int, topic_terms string")
-    known = F.expr(f"exists(terms, term -> term IN {_listed(vocabulary)})")
-    tagged = model.transform(texts.where(known)).join(named, "cluster")
-    return tagged.select(untagged.columns).union(untagged.where(~known))
-
-
-def run_topic_model(applications: DataFrame, warehouse: Warehouse, topics: int = 12) -> None:
-    """Find the themes, and store the theme of every application that has a use case."""
-    stop_words = [word for word in StopWordsRemover.loadDefaultStopWords("english") if word.isalpha()]
-    terms = F.sort_array(F.array_distinct(F.expr(f"filter(words, word -> word NOT IN {_listed(stop_words)})")))
+
+def with_terms(applications: DataFrame) -> DataFrame:
+    """The key of each application that has a use case, and its different words, stop words aside, as ``terms``."""
+    stop_words = ", ".join(f"'{word}'" for word in StopWordsRemover.loadDefaultStopWords("english") if word.isalpha())
+    terms = F.sort_array(F.array_distinct(F.expr(f"filter(words, word -> word NOT IN ({stop_words}))")))
     described = applications.where(is_filled("use_case")).withColumn("words", words("use_case"))
+    return described.select(*APPLICATION_KEY, terms.alias("terms"))
+
+
+def find_themes(texts: DataFrame, text_count: int) -> list[list[str]]:
+    """The themes in the ``terms`` of stored texts. Both the themes and their terms come commonest first."""
+    fewest, most = max(_FEWEST_TEXTS, _LEAST_SHARE * text_count), _GREATEST_SHARE * text_count
+    counted = texts.select(F.explode("terms").alias("term")).groupBy("term").count()
+    recurring = counted.where(F.col("count").between(fewest, most))
+    uses = dict(recurring.orderBy(F.desc("count"), "term").take(_VOCABULARY_SIZE))
+    if not uses:
+        return []
+    vocabulary = list(uses)
+    least = max(_LEAST_CORRELATION, _STANDARD_ERRORS / text_count**0.5)
+    themes = [[vocabulary[term] for term in group] for group in link_terms(_correlations(texts, vocabulary), least)]
+    return sorted(themes, key=lambda terms: -sum(uses[term] for term in terms))
+
+
+def link_terms(correlations: np.ndarray, least: float) -> list[list[int]]:
+    """Groups of term numbers, from joining the two with the highest mean correlation while it reaches ``least``."""
+    means = correlations.copy()
+    np.fill_diagonal(means, -np.inf)
+    groups = {term: [term] for term in range(len(means))}
+    while means.max() >= least:
+        kept, joined = np.unravel_index(means.argmax(), means.shape)
+        means[kept] = means[:, kept] = np.average(means[[kept, joined]], 0, [len(groups[kept]), len(groups[joined])])
+        means[joined] = means[:, joined] = -np.inf
+        groups[kept] += groups.pop(joined)
+    return [sorted(group) for group in groups.values()]
+
+
+def tag(texts: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """One row per text and stored theme of which it has a term; a text without any gets one row of nulls."""
+    themes = warehouse.read(THEMES)
+    topic_of = {term: theme.topic for theme in themes.collect() for term in theme.terms}
+    if topic_of:
+        found = _vectorized(texts, list(topic_of)).withColumn("found", F.unwrap_udt(F.col("counts"))["indices"])
+        topics = F.expr(f"array({', '.join(map(str, topic_of.values()))})")
+        hits = found.withColumn("hits", F.transform("found", lambda term: topics[term]))
+    else:
+        hits = texts.withColumn("hits", F.lit(None).cast("array<int>"))
+    labels = themes.select("topic", F.array_join(F.slice("terms", 1, _TERMS_IN_LABEL), ", ").alias("topic_terms"))
+    matched = F.nullifzero(F.array_size(F.filter("hits", lambda topic: topic == F.col("topic"))))
+    return (
+        hits.withColumn("topic", F.explode_outer(F.array_distinct("hits")))
+        .join(labels, "topic", "left")
+        .select(*APPLICATION_KEY, "topic", "topic_terms", matched.alias("matched_terms"))
+    )
+
+
+def run_topic_model(applications: DataFrame, warehouse: Warehouse, topics: int = 40) -> None:
+    """Store the ``topics`` commonest themes with all their terms, and the themes of every use case."""
     with Scratch(warehouse.spark) as scratch:
-        texts = scratch.store(described.select(*APPLICATION_KEY, terms.alias("terms")))
-        if model := train(scratch.store(texts.select("terms").distinct()), topics, scratch):
-            save_model(warehouse, MODEL, model)
-        warehouse.replace(TAGS, tag(texts, warehouse).drop("terms"))
+        texts = scratch.store(with_terms(applications))
+        wordings, sized = scratch.store_measured(texts.select("terms").distinct(), count=F.count("*"))
+        themes = enumerate(find_themes(wordings, sized["count"])[:topics])
+        warehouse.replace(THEMES, small_frame(warehouse.spark, themes, "topic int, terms array<string>").coalesce(1))
+        warehouse.replace(TAGS, tag(texts, warehouse))
 
 
 def use_case_topics(spark: SparkSession, folder: str) -> DataFrame:
-    """The landed applications that describe a use case, each with its theme's number and leading terms."""
+    """The themes of each landed application's use case: their numbers, their leading terms and how many it has."""
     warehouse = Warehouse.scratch(spark)
     run_topic_model(read_applications(spark, folder, *APPLICATION_KEY, "use_case"), warehouse)
     return warehouse.read(TAGS)
 
 
-def _listed(terms: list[str]) -> str:
-    """The terms as an SQL list, which Spark turns into a hash set. Being words, they need no escaping."""
-    return "(" + ", ".join(f"'{term}'" for term in terms) + ")"
+def _vectorized(texts: DataFrame, vocabulary: list[str]) -> DataFrame:
+    return CountVectorizerModel.from_vocabulary(vocabulary, "terms", "counts").transform(texts)
+
+
+def _correlations(texts: DataFrame, vocabulary: list[str]) -> np.ndarray:
+    """Texts are scaled to one length, or a few long ones would tie all rare terms together.
+
+    ``Correlation.corr`` treats all rows as dense once a single one is; the Gram matrix keeps them sparse.
+    """
+    scaled = Normalizer(inputCol="counts", outputCol="features").transform(_vectorized(texts, vocabulary))
+    matrix = RowMatrix(MLUtils.convertVectorColumnsFromML(scaled.select("features")), numCols=len(vocabulary))
+    summary = matrix.computeColumnSummaryStatistics()
+    covariances = matrix.computeGramianMatrix().toArray() / summary.count() - np.outer(summary.mean(), summary.mean())
+    deviations = np.sqrt(covariances.diagonal())
+    return covariances / np.outer(deviations, deviations)

@@ -9,7 +9,7 @@ import pytest
 
 from cupel.models import domains, fares, forecast, interest, segments, suspicion, topics
 from cupel.sources.landing import TRIPS
-from tests.support import applications, assert_matches_sql, landed, run_sql, tuples
+from tests.support import applications, assert_matches_sql, assert_same_rows, landed, run_sql, tuples
 
 LABELLED_TEXTS = """
     SELECT api_key_name, email, application_name, nullif(lower(trim(service_domain, ' ')), '') AS given_domain,
@@ -133,15 +133,26 @@ def test_the_forecast_keeps_the_weekly_rhythm_and_ignores_a_peak():
     assert forecast.expected_week(totals) == pytest.approx(week)
 
 
-def test_planted_themes_are_found(spark, warehouse):
+def test_planted_themes_are_found_also_where_they_share_texts(spark, warehouse):
     rng = random.Random(7)
-    themes = ["crops soil seeds harvest pests", "loans savings ledger audit deposits", "पाठ छात्र शिक्षक परीक्षा किताब"]
-    texts = [(number, "for the " + " ".join(rng.choices(themes[number].split(), k=4))) for number in [0, 1, 2] * 40]
-    rows = [{"application_name": str(number), "use_case": text} for number, text in [*texts, ("none", "the ???")]]
-    topics.run_topic_model(applications(spark, rows), warehouse, topics=3)
-    tags = Counter(tuples(warehouse.read(topics.TAGS).select("application_name", "topic_terms")))
-    assert tags.pop(("none", None)) == 1 and list(tags.values()) == [40] * 3
-    assert all(set(terms.split(", ")) == set(themes[int(number)].split()) for number, terms in tags)
+    fields = ["crops soil seeds harvest pests", "loans savings ledger audit deposits", "पाठ छात्र शिक्षक परीक्षा किताब"]
+    phrases = ["cheap phones", "rural branches", "night shifts"]
+    rows, expected = [{"email": "none", "use_case": "the ???"}], [("none", None, None)]
+    for number in range(600):
+        field, phrase = rng.choice(fields).split(), rng.choice(phrases).split()
+        chosen = rng.choices(field, k=4)
+        rows.append({"email": str(number), "use_case": " ".join(["For the", *chosen, f"n{number}", "on", *phrase])})
+        expected += [(str(number), sorted(field), len(set(chosen))), (str(number), sorted(phrase), 2)]
+    topics.run_topic_model(applications(spark, rows), warehouse)
+    tags = tuples(warehouse.read(topics.TAGS).select("email", "topic_terms", "matched_terms"))
+    assert_same_rows([(email, terms and sorted(terms.split(", ")), count) for email, terms, count in tags], expected)
+
+
+def test_no_theme_swallows_the_others(spark, data_root):
+    tags = tuples(topics.use_case_topics(spark, str(data_root / "sf0.01")))
+    described, sizes = {tag[:3] for tag in tags}, Counter(tag[3] for tag in tags)
+    assert sizes.pop(None) < 0.1 * len(described)
+    assert len(sizes) > 10 and max(sizes.values()) < 0.5 * len(described)
 
 
 def test_scripts_and_throwaways_score_above_people(spark):
