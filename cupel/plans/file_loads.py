@@ -59,18 +59,12 @@ def judge_files(files: DataFrame) -> DataFrame:
 
 
 def load_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace one table with the records of all loadable files, and report on every file.
-
-    Files of other types are passed over, unless they are all there is.
-    """
+    """Replace one table with the records of all loadable files, and report on every file."""
     fields = (*FILE_FIELDS, "usage_channel")
     tables = {
         FILE_RECORDS: csv_records(files, fields).union(json_records(files, fields)),
         FILE_OUTCOMES: judge_files(files),
     }
-    supported, example = files.agg(F.count(_file_format()), F.min("file_name")).collect()[0]
-    if example is not None and not supported:
-        raise UnsupportedFileError(f"{example} is neither a .json nor a .csv file")
     side_by_side(warehouse.spark, lambda name: warehouse.replace(name, tables[name]), tables)
 
     counts = (
@@ -87,8 +81,11 @@ def load_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def load_folder(warehouse: Warehouse, folder: str) -> DataFrame:
-    """:func:`load_files` for the files under a folder, or for a single file."""
-    return load_files(read_files(warehouse.spark, folder), warehouse)
+    """:func:`load_files` for a folder or a single file. It is an error if there are only files of other types."""
+    files = read_files(warehouse.spark, folder)
+    if files.where(_file_format().isNotNull()).isEmpty() and (other := files.select("file_name").first()):
+        raise UnsupportedFileError(f"{other.file_name} is neither a .json nor a .csv file")
+    return load_files(files, warehouse)
 
 
 def csv_files_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -137,7 +137,7 @@ def backfill_summary(
 
 def daily_job_consecutive_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Run the daily steps on each landed pull and return every run's counts."""
-    return run_pulls(SNAPSHOTS.read(spark, folder), Warehouse.scratch(spark))
+    return run_pulls(SNAPSHOTS.scan(spark, SNAPSHOTS.path_in(folder)), Warehouse.scratch(spark))
 
 
 def guarded_publish(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,16 +32,21 @@ class LandingTable:
     def path_in(self, folder: str) -> str:
         return f"{folder}/{self.name}.parquet"
 
+    def scan(self, spark: SparkSession, path: str) -> DataFrame:
+        """The rows at ``path`` under the declared schema."""
+        return spark.read.schema(self.schema).parquet(path)
+
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        """The table as it lies in ``folder`` under its usual name."""
+        """:meth:`read_path` for the table as it lies in ``folder`` under its usual name."""
         return self.read_path(spark, self.path_in(folder))
 
     def read_path(self, spark: SparkSession, path: str) -> DataFrame:
-        rows = spark.read.schema(self.schema).parquet(path)
+        """:meth:`scan`, in enough tasks to parse the rows on all cores."""
+        rows = self.scan(spark, path)
         return spread(rows, self.row_id) if self.row_id else rows
 
     def stream(self, spark: SparkSession, folder: str) -> DataFrame:
-        """The table as it lies in ``folder`` under its usual name, as a stream."""
+        """:meth:`stream_path` for the table as it lies in ``folder`` under its usual name."""
         return self.stream_path(spark, self.path_in(folder))
 
     def stream_path(self, spark: SparkSession, path: str, batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
@@ -50,7 +55,7 @@ class LandingTable:
         # A stream refuses a plain file as its source but takes a pattern that matches one.
         pattern = f"{parent}{slash}{{{leaf}}}"
         rows = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
-        if self.row_id and _leaves_cores_idle(spark.read.schema(self.schema).parquet(path)):
+        if self.row_id and _leaves_cores_idle(self.scan(spark, path)):
             return rows.repartition(spark.sparkContext.defaultParallelism, self.row_id)
         return rows
 
