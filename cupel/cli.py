@@ -124,7 +124,6 @@ _OPTIONS = {
     "--quarantine": {"action": "store_true", "help": "also list the values that became null"},
     "--strict-times": {"action": "store_true", "help": "fail on an unreadable time"},
     "--approximate": {"action": "store_true", "help": "estimate the distinct counts"},
-    "--reconcile": {"action": "store_true", "help": "also check that each summary adds up to silver"},
     "--label": {"help": "name of the report, such as its day; the same label again restarts the job"},
     "--pause": {"type": float, "default": daily.RETRY_PAUSE_SECONDS, "help": "seconds between attempts"},
     "--first": {"type": date.fromisoformat, "help": "first pull date"},
@@ -199,11 +198,16 @@ def _gold(warehouse: Warehouse, args: Namespace) -> None:
     gold.run_gold(warehouse, approximate=args.approximate)
 
 
-@_job("validate", "--reconcile")
-def _validate(warehouse: Warehouse, args: Namespace) -> DataFrame | None:
-    """check the seven tables"""
+@_job("validate")
+def _validate(warehouse: Warehouse, _args: Namespace) -> None:
+    """check that the seven tables exist and have rows, and that silver is no larger than bronze"""
     validation.validate(warehouse)
-    return validation.reconcile(warehouse, fail_on_mismatch=True) if args.reconcile else None
+
+
+@_job("reconcile")
+def _reconcile(warehouse: Warehouse, _args: Namespace) -> DataFrame:
+    """check that each summary adds up to silver"""
+    return validation.reconcile(warehouse, fail_on_mismatch=True)
 
 
 @_job("merge", "--source", "--buckets", "--dry-run")

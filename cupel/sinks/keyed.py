@@ -16,7 +16,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.operators.joins import join_on_keys
+from cupel.operators.ranking import first_per_key
 from cupel.session import shuffle_width
 from cupel.sinks.scratch import Scratch
 from cupel.sinks.warehouse import Layout, Warehouse, Written
@@ -90,8 +90,8 @@ class KeyedTable:
         if not self.exists():
             self.replace(rows)
             return
-        with self.edit(rows) as edit:
-            edit.commit(self.union(edit.incoming, join_on_keys(edit.stored(), edit.incoming, self.keys, "left_anti")))
+        with self.edit(rows.withColumn("is_new", F.lit(True))) as edit:
+            edit.commit(first_per_key(edit.versions(), self.keys, [F.desc("is_new")]).drop("is_new"))
 
     @contextmanager
     def edit(self, incoming: DataFrame) -> Iterator["Edit"]:

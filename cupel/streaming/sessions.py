@@ -77,7 +77,8 @@ def _rework_sessions(sessions: KeyedTable, new: DataFrame, earlier: DataFrame) -
     days = F.sequence(_day_number(F.col("session_start")), _day_number(F.col("session_end")))
     reached = F.col("reach").isNotNull() & F.arrays_overlap(days, "reach")
     with sessions.edit(reach) as edit:
-        stored = edit.stored().join(edit.incoming, "email", "left")
+        # A merge join reads the sessions bucket by bucket, so each bucket is written back as one file.
+        stored = edit.stored().join(edit.incoming.hint("merge"), "email", "left")
         reopened, covered = edit.scratch.store_measured(
             stored.where(reached).select("email", "session_start", "session_end", F.explode(days).alias("day")),
             days=F.collect_set("day"),
@@ -88,7 +89,8 @@ def _rework_sessions(sessions: KeyedTable, new: DataFrame, earlier: DataFrame) -
             .where(saved.between(F.col("session_start"), F.col("session_end")))
             .select(new.columns)
         )
-        edit.commit(sessions.union(to_sessions(new.union(their_saves)), stored.where(~reached).drop("reach")))
+        reworked = edit.scratch.store(to_sessions(new.union(their_saves)))
+        edit.commit(sessions.union(reworked, stored.where(~reached).drop("reach")))
 
 
 def _day_number(time: Column) -> Column:

@@ -42,7 +42,7 @@ def test_the_steps_run_one_by_one(warehouse, tmp_path, caplog):
     run(warehouse, "bronze", "--source", tmp_path, "--raw")
     with pytest.raises(ValidationError, match="silver failed: missing"):
         run(warehouse, "validate")
-    for arguments in (["silver"], ["gold"], ["validate", "--reconcile"], ["report", "top_organizations"]):
+    for arguments in (["silver"], ["gold"], ["validate"], ["reconcile"], ["report", "top_organizations"]):
         run(warehouse, *arguments, "--table", "silver=applications")
     assert tuples(BY_STATE.read(warehouse)) == [("S", 1, 1, 0)]
     assert list(warehouse.row_counts([BRONZE, SILVER, "applications", "top_organizations"]).values()) == [2, None, 1, 1]
@@ -78,6 +78,7 @@ def test_a_merge_keeps_all_summaries_current_and_the_next_rebuild_keeps_its_buck
     assert filled.read(SILVER).count() > stored and tuple(filled.read(SILVER).columns) == SILVER_COLUMNS
     for summary in SUMMARIES:
         assert_same_rows(summary.read(filled), summary.build(filled.read(SILVER)))
+    run(filled, "reconcile")
     run(filled, "silver")
     assert (filled.read(SILVER).count(), filled.layout_of(SILVER).buckets) == (stored, 3)
 

@@ -103,6 +103,7 @@ def test_load_quality(feed, awkward):
 def test_late_saves_join_sessions(feed, awkward):
     table = feed(UPDATES, sessions.track_sessions)
     assert_matches_sql(table.read(), awkward, equivalent_sql("stream_user_sessions"))
+    assert len(table.read().inputFiles()) == table.buckets
 
 
 def test_a_save_that_comes_days_late_joins_two_sessions_across_midnight(spark, warehouse, tmp_path):

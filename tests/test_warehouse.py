@@ -119,7 +119,8 @@ def test_an_upsert_rewrites_only_the_shards_of_its_keys(spark, warehouse):
     before = set(warehouse.read("t").inputFiles())
 
     KeyedTable.bucketed(warehouse, "t", ["id"]).upsert(spark.sql("SELECT 7L AS id, 'new' AS word"))
-    assert len(before) == 5 and len(before & set(warehouse.read("t").inputFiles())) == 4
+    after = set(warehouse.read("t").inputFiles())
+    assert (len(before), len(after), len(before & after)) == (5, 5, 4)
     assert sorted(tuples(table.read())) == [(key, "new" if key == 7 else "old") for key in range(50)]
 
 
@@ -136,6 +137,15 @@ def test_a_merge_into_buckets_shuffles_only_the_incoming_rows(spark, warehouse,
     assert [listed.name for listed in spark.catalog.listTables(warehouse.schema)] == ["t"]
 
 
+@pytest.mark.parametrize(("stored", "new"), [(50, 20), (50, 0), (0, 20)])
+def test_a_key_meets_its_stored_row_even_if_its_shuffle_is_small_enough_to_coalesce(spark, warehouse, stored, new):
+    table = KeyedTable.bucketed(warehouse, "t", ["id"])
+    table.replace(spark.range(stored))
+    already_shuffled = spark.range(100).where(F.col("id") < new).selectExpr("id + 0 AS id").distinct()
+    counted = table.union(already_shuffled, table.read()).groupBy("id").count()
+    assert sorted(tuples(counted)) == [(key, (key < stored) + (key < new)) for key in range(max(stored, new))]
+
+
 def test_an_edit_can_change_the_number_of_buckets(spark, warehouse):
     KeyedTable.bucketed(warehouse, "t", ["id"], 5, sharded=True).replace(old_words(spark, 50))
     table = KeyedTable.bucketed(warehouse, "t", ["id"], 3)
