@@ -6,7 +6,7 @@ The functions here accept a text only if the whole of it is exactly one valid JS
 exception is :func:`parse_object`, which trades the check for trailing text for half the cost.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,19 +41,14 @@ def _fenced(text: Column, value_type: str) -> Column:
     return let(parsed, unwrap)
 
 
-def record_type(fields: Sequence[str], typed: Collection[str] = ()) -> str:
-    """A struct type that takes any JSON object.
-
-    Fields are text: strings decoded, other values as compact JSON. Those in ``typed`` keep their
-    JSON type, for :func:`only_boolean` and :func:`only_string`.
-    """
-    declared = (f"`{name}`: {'variant' if name in typed else 'string'}" for name in fields)
-    return f"struct<{', '.join(declared)}>"
+def record_type(fields: Sequence[str]) -> str:
+    """A struct type that takes any JSON object. Fields are text: strings decoded, other values as compact JSON."""
+    return f"struct<{', '.join(f'`{name}`: string' for name in fields)}>"
 
 
-def parse_object(text: Column, fields: Sequence[str], typed: Collection[str] = ()) -> Column:
+def parse_object(text: Column, fields: Sequence[str]) -> Column:
     """The ``fields`` of the object that the text begins with, to be read with :func:`object_field`."""
-    return F.from_json(text, record_type([*fields, "damaged"], typed), _STRICT)
+    return F.from_json(text, record_type([*fields, "damaged"]), _STRICT)
 
 
 def object_field(parsed: Column, name: str) -> Column:
@@ -87,14 +82,24 @@ def parse_records(text: Column, fields: Sequence[str]) -> Column:
     return let(elements, lambda records: F.when(F.forall(records, F.isnotnull), records))
 
 
+def parse_typed(text: Column, fields: Sequence[str]) -> Column:
+    """The ``fields`` of a JSON object, to be read with :func:`only_boolean` and :func:`only_string`."""
+    return parse_value(_marked(text), record_type([f" {name}" for name in fields])).cast(record_type(fields))
+
+
 def only_boolean(value: Column) -> Column:
     """A typed field's value if it is JSON ``true`` or ``false``; null for ``"true"``, ``1`` and the rest."""
-    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.cast("boolean"))
+    return F.when(value == "true", True).when(value == "false", False)
 
 
 def only_string(value: Column) -> Column:
     """A typed field's value if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    return F.when(value.startswith(" "), _unmarked(value))
+
+
+def may_quote_a_boolean(text: Column) -> Column:
+    """Whether a string in the JSON may spell true or false. If not, untyped fields do for :func:`only_boolean`."""
+    return text.contains('true"') | text.contains('false"') | text.contains(r"\u00")
 
 
 def member_names(text: Column) -> Column:

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cupel.session import shuffle_width
+
 # A group with more items is split into lists of about this many.
 ITEMS_PER_LIST = 200
 
@@ -28,6 +30,7 @@ def count_pairs(memberships: DataFrame, group: str, item: str, items_per_list: i
         .join(partners, [group, "part", "partner"])
         .groupBy("items", "partner_items")
         .count()
+        .repartition(shuffle_width(memberships.sparkSession), F.xxhash64("items", "partner_items"))
         .select(F.explode("items").alias("item_a"), "partner_items", "count")
         .select("item_a", F.explode("partner_items").alias("item_b"), "count")
         .where("item_a < item_b")

@@ -1,18 +1,21 @@
 """An exact self-join of texts on edit distance that never compares all pairs.
 
 Two texts at most ``k`` edits apart become equal when at most ``k`` characters are cut from each
-(Bocek, Hunt and Stiller, 2007), and so do their openings. Texts that share such a shortened form are
-candidates, and the distance between the whole texts decides. Forms are made in two tiers:
+(Bocek, Hunt and Stiller, 2007), and so do the characters that they have in any one window of
+positions. Texts that share such a shortened form are candidates, and the distance between the whole
+texts decides. Forms are made in tiers:
 
-1. Every text gives the few dozen forms of its opening. Where only a handful of texts share one,
+1. Every text gives the few dozen forms of its first window. Where only a handful of texts share one,
    they are candidates at once.
-2. Texts in a crowded form, like the many that begin with "Government of", give the forms of the
-   whole text as well. Those are many more, but only texts that really are alike share one.
+2. Texts in a crowded form, like the many that begin with "Government of", go on to the next window.
+3. Those that are left give the forms of the whole text. These are hundreds, but only texts that
+   really are alike share one.
 
-A similar pair shares a form of the first tier. Either that form is not crowded, or both texts reach
-the second tier and share a form there. So no pair is missed, whatever the texts and their number.
+In each tier a similar pair shares a form. Either that form is not crowded, or both texts reach the
+next tier, and the last has no limit. So no pair is missed, whatever the texts and their number.
 """
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -21,34 +24,38 @@ from pyspark.sql import functions as F
 from cupel.session import shuffle_width
 from cupel.sinks.scratch import Scratch
 
-# A form of the first tier that more texts share is crowded.
+# The form of a window is crowded if more texts share it.
 MAX_CROWD = 32
 
-# The characters that a form of the first tier keeps.
-_OPENING_LENGTH = 6
+# For so few texts, their whole forms cost less than the jobs of another window.
+FEW_TEXTS = 5000
+
+# The characters that the form of a window keeps, and where the windows begin.
+_KEPT_LENGTH = 6
+_WINDOW_STARTS = (1, 9, 17, 25)
 
 # The most positions at which a whole text is cut; a longer one is cut in wider pieces.
 _MAX_CUTS = 40
 
 
-def similar_pairs(texts: DataFrame, group: str, text: str, max_edits: int, max_crowd: int = MAX_CROWD) -> DataFrame:
+def similar_pairs(
+    texts: DataFrame, group: str, text: str, max_edits: int, max_crowd: int = MAX_CROWD, few_texts: int = FEW_TEXTS
+) -> DataFrame:
     """``group``, ``text_a``, ``text_b`` and ``distance`` for different texts of a group within ``max_edits``.
 
     ``texts`` must not repeat a (group, text) and is read several times, so it should be stored. Each
     pair comes once, in no particular order. Forms are shuffled as 64-bit hashes.
     """
     texts = texts.select(group, text, F.xxhash64(group, text).alias("id"))
-    openings = _opening_forms(_spread(texts), group, text, max_edits)
-    scratch = Scratch(texts.sparkSession)
-    shared = scratch.store(
-        openings.groupBy("form")
-        .agg((F.min("id") < F.max("id")).alias("shared"), (F.count("*") > max_crowd).alias("crowded"))
-        .where("shared")
-    )
-    sharing, crowds = scratch.store(openings.join(shared, "form", "left_semi")), shared.where("crowded")
+    scratch, tiers, left = Scratch(texts.sparkSession), [], texts
+    for start in _WINDOW_STARTS:
+        sparse, crowded = _shared_forms(_window_forms(_spread(left), group, text, start, max_edits), max_crowd, scratch)
+        tiers.append(sparse)
+        left, sized = scratch.store_measured(left.join(crowded, "id", "left_semi"), texts=F.count("*"))
+        if sized["texts"] <= few_texts:
+            break
+    forms = reduce(DataFrame.union, tiers, _whole_forms(_spread(left), group, text, max_edits))
 
-    in_crowds = _spread(texts.join(sharing.join(crowds, "form", "left_semi"), "id", "left_semi"))
-    forms = sharing.join(crowds, "form", "left_anti").union(_whole_forms(in_crowds, group, text, max_edits))
     # The optimizer cannot see how many rows the forms are, and must not take them for few enough to broadcast.
     candidates = (
         forms.toDF("form", "id_a")
@@ -71,17 +78,28 @@ def _spread(texts: DataFrame) -> DataFrame:
     return texts.repartition(shuffle_width(texts.sparkSession), "id")
 
 
-def _opening_forms(texts: DataFrame, group: str, text: str, max_edits: int) -> DataFrame:
-    """The opening without each choice of ``max_edits`` positions. One past the text's end cuts nothing."""
-    length = _OPENING_LENGTH + max_edits
+def _shared_forms(forms: DataFrame, max_crowd: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The rows whose form another text has too: those outside a crowd, and those inside one."""
+    shared = scratch.store(
+        forms.groupBy("form")
+        .agg((F.min("id") < F.max("id")).alias("shared"), (F.count("*") > max_crowd).alias("crowded"))
+        .where("shared")
+    )
+    sharing, crowds = scratch.store(forms.join(shared, "form", "left_semi")), shared.where("crowded")
+    return sharing.join(crowds, "form", "left_anti"), sharing.join(crowds, "form", "left_semi")
+
+
+def _window_forms(texts: DataFrame, group: str, text: str, start: int, max_edits: int) -> DataFrame:
+    """The window from ``start`` without each choice of ``max_edits`` positions. One past the end cuts nothing."""
+    length = _KEPT_LENGTH + max_edits
     choices = ", ".join(f"array({', '.join(map(str, cuts))})" for cuts in combinations(range(length, 0, -1), max_edits))
-    form = F.col("opening")
+    form = F.col("window")
     for cut in range(max_edits):
         form = F.overlay(form, F.lit(""), F.col("cuts")[cut], 1)
     return (
-        texts.select("id", group, F.substring(text, 1, length).alias("opening"))
+        texts.select("id", group, F.substring(text, start, length).alias("window"))
         .withColumn("cuts", F.explode(F.expr(f"array({choices})")))
-        .select(F.xxhash64(group, form).alias("form"), "id")
+        .select(F.xxhash64(group, form, F.lit(start)).alias("form"), "id")
     )
 
 

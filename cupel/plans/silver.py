@@ -7,7 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.errors import MissingColumnError
-from cupel.functions.json_text import is_json, is_object, object_field, only_boolean, parse_object
+from cupel.functions.json_text import (
+    is_json,
+    is_object,
+    may_quote_a_boolean,
+    object_field,
+    only_boolean,
+    parse_object,
+    parse_typed,
+)
 from cupel.functions.times import parse_time
 from cupel.operators.ranking import first_per_key
 from cupel.schemas import (
@@ -41,16 +49,19 @@ def flatten(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Select ``columns``, taking organization and application fields out of their JSON objects.
 
     A text that is not a JSON object makes all its fields null and keeps the record. Each text is
-    parsed once, for the wanted fields only, and is not even read if none of them is wanted.
+    parsed for the wanted fields only, and is not even read if none of them is wanted. Only the few
+    in which a flag may be ``"true"`` instead of ``true`` are parsed a second time.
     """
     missing = {_SOURCE_OF.get(column, column) for column in columns} - set(records.columns)
     if missing:
         raise MissingColumnError(f"the records lack the columns {', '.join(sorted(missing))}")
     objects = {
-        source: parse_object(F.col(source), wanted, typed=FLAG_FIELDS)
+        source: parse_object(F.col(source), wanted)
         for source, fields in NESTED_FIELDS.items()
         if (wanted := [field for field in fields if field in columns])
     }
+    if flags := [field for field in FLAG_FIELDS if field in columns]:
+        objects["typed_flags"] = F.when(may_quote_a_boolean(F.col("org")), parse_typed(F.col("org"), flags))
     return records.withColumns(objects).select(*(_flat_column(column) for column in columns))
 
 
@@ -179,7 +190,9 @@ def _flat_column(column: str) -> Column | str:
     if column not in _SOURCE_OF:
         return column
     field = object_field(F.col(_SOURCE_OF[column]), column)
-    return (only_boolean(field) if column in FLAG_FIELDS else field).alias(column)
+    if column in FLAG_FIELDS:
+        field = only_boolean(F.coalesce(f"typed_flags.{column}", field))
+    return field.alias(column)
 
 
 def _time(field: str, strict: bool) -> Column:

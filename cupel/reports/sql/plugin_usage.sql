@@ -4,10 +4,14 @@ WITH entries AS (
             WHEN 'ARRAY' THEN json_extract(plugin_details, '$[*]') WHEN 'OBJECT' THEN [json(plugin_details)] END
     ) AS entry
     FROM ({{applications}})
+), members AS (
+    SELECT *, list_reverse(json_keys(entry)) AS names, list_reverse(json_extract(entry, '$.*')) AS contents,
+        contents[list_position(names, 'name')] AS name, contents[list_position(names, 'enabled')] AS enabled
+    FROM entries
 )
-SELECT entry ->> '$.name' AS plugin_name, count(*) AS entries, count(DISTINCT seq) AS total_applications,
-    count(DISTINCT seq) FILTER (json_extract(entry, '$.enabled')::VARCHAR = 'true') AS enabled_applications,
+SELECT name ->> '$' AS plugin_name, count(*) AS entries, count(DISTINCT seq) AS total_applications,
+    count(DISTINCT seq) FILTER (enabled::VARCHAR = 'true') AS enabled_applications,
     count(DISTINCT email) AS unique_users
-FROM entries
-WHERE json_type(entry, '$.name') = 'VARCHAR' AND plugin_name != ''
+FROM members
+WHERE json_type(name) = 'VARCHAR' AND plugin_name != ''
 GROUP BY plugin_name

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.binding import once
-from cupel.functions.json_text import object_texts, only_boolean, only_string, parse_value, record_type
+from cupel.functions.json_text import object_texts, only_boolean, only_string, parse_typed
 from cupel.functions.values import is_filled
 from cupel.operators.cooccurrence import count_pairs
 from cupel.plans.gold import ORGANIZATIONS, TOTAL, USERS
@@ -14,8 +14,6 @@ from cupel.sinks.scratch import Scratch
 
 CUBE_DIMENSIONS = ("state", "service_domain", "usage_channel")
 
-_PLUGIN_FIELDS = ("name", "enabled")
-
 
 def build_cube(applications: DataFrame) -> DataFrame:
     """Applications, users and organizations for every subset of state, service domain and usage channel.
@@ -71,10 +69,9 @@ def summarize_plugins(applications: DataFrame) -> DataFrame:
 
     ``plugin_details`` is an array of entries or a single one; an entry is an object with a name.
     """
-    entry = parse_value(F.col("entry"), record_type(_PLUGIN_FIELDS, typed=_PLUGIN_FIELDS))
     return (
         applications.select(*APPLICATION_KEY, F.explode(object_texts(F.col("plugin_details"))).alias("entry"))
-        .withColumn("entry", once(entry))
+        .withColumn("entry", once(parse_typed(F.col("entry"), ["name", "enabled"])))
         .withColumn("plugin_name", only_string(F.col("entry.name")))
         .where(is_filled("plugin_name"))
         .groupBy("plugin_name", *APPLICATION_KEY)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.binding import let
-from cupel.functions.json_text import only_string, parse_value, record_type
+from cupel.functions.json_text import only_string, parse_typed
 from cupel.functions.times import month_number, month_text
 from cupel.functions.values import canonical_text, is_filled
 from cupel.plans.gold import TOTAL
@@ -55,7 +55,7 @@ def measure_retention(applications: DataFrame) -> DataFrame:
 
 def measure_hackathon_conversion(applications: DataFrame) -> DataFrame:
     """Per hackathon, how many participants later registered an application outside any hackathon."""
-    name = parse_value(F.col("hackathon_details"), record_type(["name"], typed=["name"]))["name"]
+    name = parse_typed(F.col("hackathon_details"), ["name"])["name"]
     activity = Scratch(applications.sparkSession).store(
         applications.where(is_filled("email") & F.col("created_on").isNotNull())
         .withColumn("hackathon", let(name, lambda value: F.nullif(only_string(value), F.lit(""))))

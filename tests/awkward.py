@@ -19,16 +19,18 @@ CATEGORIES = [None, "", "One", "one", "One ", "Two", "🙂", "￮", ["One", "Two
 FLAGS = [None, True, True, False, "true", 1, [True], {}]
 TIMES = [None, "", "N/A", "2024-02-30", "0000-00-00 00:00:00", "1709634672", "05/03/2024", "1970-01-01T00:00:00+05:30"]
 TIMES += ["2024-03-10 02:30:00", "2024-11-03T01:30:00.5Z", " 2024-12-31 "]
-TIMES += ["2024-12-31T18:30:00Z", "2024-12-31 18:29:59"]
+TIMES += ["2024-12-31T18:30:00Z", "2024-12-31 18:29:59", "1582-10-10", "2262-04-12 10:11:12.123456789"]
 TIMES += ["2025-01-29", "2025-01-30", "2025-06-02 10:00:00", "2025-06-02 10:30:00", "2025-06-02 11:00:00.000001"]
 TIMES += ["2025-06-02T15:30:00+05:30", "2025-06-30 06:00:00", "2025-06-30 05:59:59.999999"]
-NOT_OBJECTS = [None, "", " ", "plain", "7", "null", '"text"', "[]", '[{"org_name": "Acme"}]']
-NOT_OBJECTS += ['{"org_name": "Ac', "{} x"]
+ODD_TEXTS = [None, "", " ", "plain", "7", "null", '"text"', "[]", '[{"org_name": "Acme"}]']
+ODD_TEXTS += ['{"org_name": "Ac', "{} x"]
+ODD_TEXTS += ['{"is_startup": {"a": 1, "a": 2}, "org_name": "A", "org_name": "B", "damaged": true}']
 HACKATHONS = [None, None, "", "[]", "{}", '{"name": ""}', '{"name": 5}', '{"name": "Jam"}', '{"name": "Fest"}']
-HACKATHONS += ['[{"name": "Jam"}]']
+HACKATHONS += ['[{"name": "Jam"}]', '{"name": "Jam", "name": null}', '{"name": " "}']
 PLUGINS = [None, "none", "[]", '{"name": "p", "enabled": true}', '[{"name": "p"}, {"name": "p", "enabled": true}]']
 PLUGINS += ['[1, null, "{\\"name\\": \\"q\\"}", [{"name": "q"}], {"name": 5}, {"name": "r", "enabled": "true"}]']
 PLUGINS += ['[{"name": "p"}', ' [{"name": ""}, {"name": "P", "enabled": false}]', '{"name": "p"}, {"name": "q"}']
+PLUGINS += ['[{"name": "q", "name": "p", "enabled": {"a": 1, "a": 2}}]']
 BODIES = [None, "", " ", "[", "[] []", "[ ]", "{}", '""', "null", "false", "0", "-0.0", "0e3"]
 BODIES += ["true", "1", '"0"', '" "']
 BODIES += ["[{}]", "[{}] x", "[{}, null]", '[{}, ""]', "[{}, []]", "[[{}]]", '["{}"]']
@@ -103,8 +105,8 @@ def _record(choice):
     return {
         "api_key_name": choice(KEY_NAMES),
         "email": choice(EMAILS),
-        "org": choice([org] * 5 + [choice(NOT_OBJECTS)]),
-        "application_details": choice([details] * 5 + [choice(NOT_OBJECTS)]),
+        "org": choice([org] * 5 + [choice(ODD_TEXTS)]),
+        "application_details": choice([details] * 5 + [choice(ODD_TEXTS)]),
         "created_on": choice(TIMES),
         "updated_on": choice(TIMES),
         "hackathon_details": choice(HACKATHONS),

@@ -128,8 +128,8 @@ def test_query_equals_brute_force(spark, awkward, query, expected):
     assert_same_rows(query(spark, awkward), expected(awkward))
 
 
-@pytest.mark.parametrize("max_crowd", [1, 8, 10_000])
-def test_no_similar_pair_is_missed_at_any_length_in_either_tier(spark, max_crowd):
+@pytest.mark.parametrize(("max_crowd", "few_texts"), [(1, 10_000), (8, 10_000), (20, 0), (40, 0), (10_000, 0)])
+def test_no_similar_pair_is_missed_at_any_length_in_any_tier(spark, max_crowd, few_texts):
     rng = random.Random(3)
 
     def edited(text):
@@ -140,9 +140,11 @@ def test_no_similar_pair_is_missed_at_any_length_in_either_tier(spark, max_crowd
 
     lengths = [*range(11), *range(37, 44), 80, 81, 82, 83, 125]
     bases = ["".join(rng.choices("abcdef ", k=length)) for length in lengths]
+    # These fill their first windows with one crowded form, so that a later window has to find their pairs.
+    bases += ["a" * (8 * windows) + string.ascii_uppercase[:tail] for windows in (1, 2, 3) for tail in (5, 8, 12)]
     groups = {number: {base, *(edited(base) for _ in range(25))} for number, base in enumerate(bases)}
     texts = small_frame(spark, [(n, text) for n, group in groups.items() for text in group], "n int, text string")
-    pairs = similar_pairs(texts, "n", "text", 2, max_crowd).collect()
+    pairs = similar_pairs(texts, "n", "text", 2, max_crowd, few_texts).collect()
     found = [(n, *sorted((a, b)), distance) for n, a, b, distance in pairs]
     assert_same_rows(found, [(n, *pair) for n, group in groups.items() for pair in close_pairs(group)])
 

@@ -40,7 +40,9 @@ def test_silver_parses_each_object_once_and_drops_copies_before_its_one_shuffle(
     rows = silver.read_applications(spark, folder)
     assert plan_of(rows).count("Exchange") == 1
     assert re.search("WindowGroupLimit.*Partial", before_the_first_shuffle(rows))
-    assert plan_of(rows, "formatted").count("from_json") == 2
+    parsed = re.findall(r"from_json\(.*?, (org|application_details|concat)[#(]", plan_of(rows, "formatted"))
+    # The third is the second look at the flags, which few rows need.
+    assert sorted(parsed) == ["application_details", "concat", "org"]
 
 
 def test_a_narrow_report_leaves_the_other_object_unread(spark, folder):

@@ -16,6 +16,9 @@ ORGS = {
     '{"pincode": "1", "pincode": "2", "Pincode": "3", "org_address": " \\u0939 "}': ("2", " ह ", None),
     '{"is_startup": "true", "pincode": "1"}': ("1", None, None),
     '{"is_startup": {"a": [1]}, "pincode": "1"}': ("1", None, None),
+    '{"is_startup": {"a": 1, "a": 2}, "pincode": "1"}': ("1", None, None),
+    '{"is_startup": "tru\\u0065", "pincode": "1"}': ("1", None, None),
+    '{"is_startup": false, "pincode": "false"}': ("false", None, False),
     '{"is_startup": true, "is_startup": "true"}': (None, None, None),
     '{"is_startup": 1, "is_startup": false}': (None, None, False),
     '[{"pincode": "1"}]': (None, None, None),
