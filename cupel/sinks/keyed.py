@@ -95,14 +95,17 @@ class KeyedTable:
 
     @contextmanager
     def edit(self, incoming: DataFrame) -> Iterator["Edit"]:
-        """Open a change to the keys that occur in ``incoming``, which is computed once. The table must exist."""
+        """Open a change to the keys that occur in ``incoming``, which is computed once. The table must exist.
+
+        A change to most buckets replaces the whole table, which costs little more and takes effect at once.
+        """
         with Scratch(self.warehouse.spark) as scratch:
             if self.shard is None or self.warehouse.layout_of(self.name) != self.layout:
                 yield Edit(self, scratch.store(incoming), None, scratch)
                 return
             incoming, touched = scratch.store_measured(incoming, shards=F.collect_set(self.shard))
-            touches_all = 0 < self.buckets == len(touched["shards"])
-            yield Edit(self, incoming, None if touches_all else touched["shards"], scratch)
+            touches_most = 0 < self.buckets < 2 * len(touched["shards"])
+            yield Edit(self, incoming, None if touches_most else touched["shards"], scratch)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """One task per bucket, which costs nothing if the rows are there already; else tasks of even size per shard."""
