@@ -130,6 +130,7 @@ _OPTIONS = {
     "--last": {"type": date.fromisoformat, "help": "last pull date"},
     "--cutoff": {"type": date.fromisoformat, "help": "first day that is not learned from"},
     "--buckets": {"type": int, "help": "buckets of the table that is changed by key; about one per GB suits"},
+    "--batch-bytes": {"type": int, "help": "work a backlog off in micro-batches of about this size"},
     "--dry-run": {"action": "store_true", "help": "only show between which groups applications would move"},
     "--source-table": {"required": True, "help": "name of the table of trips"},
     "--dataset": {"action": "append", "choices": list(trips.DATASETS), "help": "refresh only this dataset"},
@@ -278,17 +279,19 @@ def _model(warehouse: Warehouse, args: Namespace) -> None:
     run(warehouse.read(table), warehouse, *_optional("--cutoff", args.cutoff, args.model, _MODELS_WITH_CUTOFF))
 
 
-@_job("stream", "stream", "--source", "--raw", "--buckets")
+@_job("stream", "stream", "--source", "--raw", "--buckets", "--batch-bytes")
 def _stream(warehouse: Warehouse, args: Namespace) -> None:
     """handle all input that has landed since the stream last ran"""
     kind, run = STREAMS[args.stream]
     if args.raw and kind is not LINES:
         raise SystemExit("only the streams of JSON lines can read raw files")
-    source = (files.stream_line_files if args.raw else kind.stream_path)(warehouse.spark, args.source)
+    read = files.stream_line_files if args.raw else kind.stream_path
+    source = read(warehouse.spark, args.source, args.batch_bytes)
     run(source, warehouse, *_optional("--buckets", args.buckets, args.stream, _STREAMS_WITH_BUCKETS))
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job, with the options that say where its tables are and those of its own."""
     parser = argparse.ArgumentParser(prog="cupel", description="Jobs for the application report.")
     jobs = parser.add_subparsers(required=True, metavar="JOB")
     for name, (job, options) in _JOBS.items():
@@ -305,6 +308,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and show the first rows of its result if it has one."""
     args = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("cupel").setLevel(logging.INFO)

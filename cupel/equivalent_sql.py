@@ -11,6 +11,7 @@ _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
 def has_equivalent_sql(name: str) -> bool:
+    """Whether there is a statement of that name."""
     return name in _FILES
 
 
@@ -20,4 +21,5 @@ def equivalent_sql(name: str) -> str:
 
 
 def expand_sql(statement: str) -> str:
+    """The statement with each ``{{name}}`` in it written out."""
     return re.sub(r"\{\{(\w+)}}", lambda included: equivalent_sql(included[1]), statement)

@@ -13,7 +13,7 @@ _EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
 def parse_time(text: Column) -> Column:
     """An ISO date or date-time in UTC; no offset means UTC. Anything else, like 30 February, is null."""
     return F.when(text.rlike(_IN_UTC), text.try_cast("timestamp_ntz")).when(
-        text.rlike(_WITH_OFFSET), utc_clock(text.try_cast("timestamp"))
+        text.rlike(_WITH_OFFSET), utc_clock(text.try_cast("timestamp_ltz"))
     )
 
 

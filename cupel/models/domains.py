@@ -1,7 +1,8 @@
 """Learning the service domain from the free-text use case, to fill in missing domains and check recent ones.
 
-The model is naive Bayes over hashed words, which trains in one pass. It has one weight per domain
-and word bucket, and both numbers are bounded, so it stays small enough to send to every task.
+The model is complement naive Bayes (Rennie and others, 2003) over hashed words, which trains in one
+pass and does not slight small domains. It has one weight per domain and word bucket, and both numbers
+are bounded, so it stays small enough to send to every task.
 """
 
 import logging
@@ -39,7 +40,8 @@ def train(examples: DataFrame) -> PipelineModel | None:
     labels = StringIndexerModel.from_labels([row.given_domain for row in commonest], "given_domain", "label", "skip")
     # A word counts once per text, so that one very long use case weighs no more than its vocabulary.
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS, binary=True)
-    bayes = NaiveBayes(smoothing=0.05).fit(hashing.transform(_with_words(labels.transform(examples))))
+    features = hashing.transform(_with_words(labels.transform(examples)))
+    bayes = NaiveBayes(modelType="complement", smoothing=0.3).fit(features)
     names = IndexToString(inputCol="prediction", outputCol="predicted_domain", labels=labels.labels)
     return PipelineModel([hashing, bayes, names])
 

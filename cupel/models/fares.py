@@ -34,6 +34,8 @@ _RIDGE = 1e-6
 
 
 class Tariff(NamedTuple):
+    """The three prices that make up an expected fare."""
+
     base: float
     per_mile: float
     per_minute: float

@@ -111,6 +111,7 @@ def publish_guarded(snapshots: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def history_table(summary: Summary) -> str:
+    """The table that keeps a summary by pull date."""
     return f"{summary.table}_history"
 
 

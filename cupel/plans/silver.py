@@ -117,7 +117,8 @@ def find_faulty_values(records: DataFrame) -> DataFrame:
         F.struct(F.lit(field).alias("field_name"), fault_of(field).alias("reason"), F.col(field).alias("raw_value"))
         for field in (*NESTED_FIELDS, *TIME_FIELDS)
     ]
-    return records.select(*record_numbers(records), F.inline(F.array(*findings))).where("reason IS NOT NULL")
+    faulty = F.filter(F.array(*findings), lambda finding: finding["reason"].isNotNull())
+    return records.select(*record_numbers(records), F.inline(faulty))
 
 
 def application_table(

@@ -33,6 +33,7 @@ def checks(counts: Counts) -> Iterator[tuple[str, str, bool]]:
 
 
 def raise_first_failure(counts: Counts) -> None:
+    """Raise a :class:`ValidationError` if one of the :func:`checks` fails."""
     for checks_passed, (table, failure, passed) in enumerate(checks(counts)):
         if not passed:
             raise ValidationError(table, failure, counts[table], checks_passed)

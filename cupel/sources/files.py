@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cupel.errors import UnsupportedFileError
 from cupel.functions.times import utc_clock
-from cupel.sources.landing import MAX_BATCH_BYTES
+from cupel.sources.landing import stream_reader
 
 _TEXT_SCHEMA = "value string"
 _PATH = "_metadata.file_path"
@@ -38,10 +38,9 @@ def read_line_files(spark: SparkSession, folder: str) -> DataFrame:
     return _as_lines(spark.read.schema(_TEXT_SCHEMA).text(folder))
 
 
-def stream_line_files(spark: SparkSession, folder: str, batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+def stream_line_files(spark: SparkSession, folder: str, batch_bytes: int | None = None) -> DataFrame:
     """:func:`read_line_files` for a folder that keeps growing."""
-    reader = spark.readStream.schema(_TEXT_SCHEMA).option("maxBytesPerTrigger", batch_bytes)
-    return _as_lines(reader.text(folder))
+    return _as_lines(stream_reader(spark, _TEXT_SCHEMA, batch_bytes).text(folder))
 
 
 def read_data_file(spark: SparkSession, path: str) -> DataFrame:

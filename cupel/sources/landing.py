@@ -4,14 +4,12 @@ from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from cupel.filesystem import count_input_files, row_group_sizes
 from cupel.schemas import LOAD_TIME, REPORT_FIELDS
 
-# A backlog is worked off in micro-batches of about this size, so a failure repeats only one of them.
-MAX_BATCH_BYTES = 256 * 2**30
-
 # Less text than this is parsed by one task sooner than it is shuffled.
 _SPREAD_FROM_BYTES = 2**21
 
@@ -27,9 +25,11 @@ class LandingTable:
     row_id: str | None = None
 
     def struct(self) -> StructType:
+        """The declared schema."""
         return StructType.fromDDL(self.schema)
 
     def path_in(self, folder: str) -> str:
+        """Where the table lies in a folder of landing tables."""
         return f"{folder}/{self.name}.parquet"
 
     def scan(self, spark: SparkSession, path: str) -> DataFrame:
@@ -49,12 +49,12 @@ class LandingTable:
         """:meth:`stream_path` for the table as it lies in ``folder`` under its usual name."""
         return self.stream_path(spark, self.path_in(folder))
 
-    def stream_path(self, spark: SparkSession, path: str, batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
-        """The files of a growing folder, or a single file, as a stream."""
+    def stream_path(self, spark: SparkSession, path: str, batch_bytes: int | None = None) -> DataFrame:
+        """A growing folder, or a single file, as a stream whose micro-batches may be held to ``batch_bytes``."""
         parent, slash, leaf = path.rstrip("/").rpartition("/")
         # A stream refuses a plain file as its source but takes a pattern that matches one.
         pattern = f"{parent}{slash}{{{leaf}}}"
-        rows = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+        rows = stream_reader(spark, self.schema, batch_bytes).parquet(pattern)
         if self.row_id and _leaves_cores_idle(self.scan(spark, path)):
             return rows.repartition(spark.sparkContext.defaultParallelism, self.row_id)
         return rows
@@ -77,6 +77,16 @@ TRIPS = LandingTable(
 )
 
 
+def stream_reader(spark: SparkSession, schema: str, batch_bytes: int | None) -> DataStreamReader:
+    """A reader of files as they land.
+
+    Without ``batch_bytes`` a backlog is one micro-batch, so a table is merged once and not once per
+    slice. With it, a failure repeats only one slice.
+    """
+    reader = spark.readStream.schema(schema)
+    return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
+
+
 def spread(rows: DataFrame, row_id: str) -> DataFrame:
     """Hand the rows of a few Parquet row groups to all cores before they are parsed.
 

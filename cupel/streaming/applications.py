@@ -8,12 +8,14 @@ from cupel.plans.incremental import merge_versions, newest_versions
 from cupel.plans.silver import application_table, clean, read_applications
 from cupel.schemas import APPLICATION_KEY, GROUPED_FIELDS, SILVER, SILVER_COLUMNS, SORTING_KEY, TIME_FIELDS
 from cupel.session import shuffle_width
+from cupel.sinks.keyed import KeyedTable
 from cupel.sinks.warehouse import Warehouse
 from cupel.sources.landing import RECORDS, UPDATES
 from cupel.streaming.runner import BATCH, append_batch, catch_up
 
 CURRENT_VERSIONS = "current_versions"
 
+_SALTS_PER_TASK = 8
 _OTHER_COLUMNS = [column for column in SILVER_COLUMNS if column not in (*APPLICATION_KEY, "updated_on")]
 
 
@@ -21,9 +23,9 @@ def drop_later_copies(records: DataFrame) -> DataFrame:
     """A stream of cleaned records in which each application appears once, ever.
 
     Streaming deduplication does not combine rows before its shuffle, so one much-copied
-    application would flood one task. Copies are first thinned within salted groups, one per task.
+    application would flood one task. Copies are first thinned within salted groups, a few per task.
     """
-    salts = shuffle_width(records.sparkSession)
+    salts = _SALTS_PER_TASK * shuffle_width(records.sparkSession)
     return (
         clean(records, [*SILVER_COLUMNS, "seq"])
         .withColumn("salt", F.pmod(F.xxhash64("seq"), F.lit(salts)))
@@ -51,7 +53,7 @@ def start_silver(applications: DataFrame, warehouse: Warehouse, buckets: int | N
     application_table(warehouse, buckets=buckets, sharded=True).replace(rows)
 
 
-def upsert_batch(warehouse: Warehouse, updates: DataFrame, batch_id: int) -> None:
+def upsert_batch(silver: KeyedTable, updates: DataFrame, batch_id: int) -> None:
     """Merge one micro-batch into silver: the newest version wins, and every record is counted once.
 
     Each row remembers the last batch that touched it. A repeat of that batch finds its own number
@@ -60,14 +62,15 @@ def upsert_batch(warehouse: Warehouse, updates: DataFrame, batch_id: int) -> Non
     records = clean(updates, [*SILVER_COLUMNS, "seq"]).withColumnRenamed("seq", "update_seq")
     incoming = _newest_and_counted(records.withColumn(BATCH, F.lit(batch_id).cast("bigint")), F.count("*"))
     seen = F.when(F.min(BATCH) < batch_id, F.sum("updates_seen")).otherwise(F.max("updates_seen"))
-    merge_versions(application_table(warehouse), incoming, lambda versions: _newest_and_counted(versions, seen))
+    merge_versions(silver, incoming, lambda versions: _newest_and_counted(versions, seen))
 
 
 def upsert_updates(updates: DataFrame, warehouse: Warehouse, buckets: int | None = None) -> None:
     """Merge new updates into the stored silver table, first adding the stream's columns if it lacks them."""
     if BATCH not in warehouse.read(SILVER).columns:
         start_silver(warehouse.read(SILVER), warehouse, buckets)
-    catch_up(updates, warehouse, "upsert_updates", lambda batch, batch_id: upsert_batch(warehouse, batch, batch_id))
+    silver = application_table(warehouse, buckets=buckets)
+    catch_up(updates, warehouse, "upsert_updates", lambda batch, batch_id: upsert_batch(silver, batch, batch_id))
 
 
 def summarize_current_versions(updates: DataFrame, warehouse: Warehouse, buckets: int | None = None) -> None:

@@ -13,31 +13,17 @@ def is_close(estimate, exact):
 
 
 def assert_summaries_are_close(estimated, folder):
-    statement = """
-        SELECT summary || '_summary', group_value, count(*), count(DISTINCT email), count(DISTINCT org_name)
-        FROM ({{applications}})
-        UNPIVOT INCLUDE NULLS (group_value FOR summary IN (service_domain, state, usage_channel))
-        GROUP BY ALL"""
-    for found, exact in zip(tuples(estimated), tuples(run_sql(folder, statement)), strict=True):
+    for found, exact in zip(tuples(estimated), tuples(run_sql(folder, "{{exact_gold_summaries}}")), strict=True):
         assert found[:3] == exact[:3] and is_close(found[3], exact[3]) and is_close(found[4], exact[4])
 
 
 def assert_periods_are_close(estimated, folder):
-    statement = " UNION ALL ".join(
-        f"""SELECT '{grain}', strftime(created_on, '{label}'), count(*), count(DISTINCT email)
-            FROM applications WHERE created_on IS NOT NULL GROUP BY 2"""
-        for grain, label in {"day": "%Y-%m-%d", "month": "%Y-%m", "year": "%Y", "all": "all"}.items()
-    )
-    exact_periods = run_sql(folder, "WITH applications AS ({{applications}}) " + statement)
-    for found, exact in zip(tuples(estimated), tuples(exact_periods), strict=True):
+    for found, exact in zip(tuples(estimated), tuples(run_sql(folder, "{{exact_period_users}}")), strict=True):
         assert found[:3] == exact[:3] and is_close(found[3], exact[3])
 
 
 def assert_heavy_users_are_listed(found, folder):
-    statement = """
-        SELECT trim(email, ' ') AS trimmed, count(*), (SELECT count(*) FROM report_records) AS total
-        FROM report_records WHERE trimmed != '' GROUP BY trimmed HAVING count(*) >= 0.004 * total"""
-    assert tuples(found) == tuples(run_sql(folder, statement))
+    assert tuples(found) == tuples(run_sql(folder, "{{exact_heavy_users}}"))
 
 
 def assert_ranks_are_close(estimated, fares_by_zone):

@@ -11,34 +11,17 @@ from cupel.models import domains, fares, forecast, interest, segments, suspicion
 from cupel.sources.landing import TRIPS
 from tests.support import applications, assert_matches_sql, assert_same_rows, landed, run_sql, tuples
 
-LABELLED_TEXTS = """
-    SELECT api_key_name, email, application_name, nullif(lower(trim(service_domain, ' ')), '') AS given_domain,
-        coalesce(given_domain IS NOT NULL AND created_on < '2025-04-01', false) AS trains
-    FROM ({{applications}}) WHERE use_case != ''"""
-USABLE_TRIPS = """
-    SELECT pickup_time, dropoff_time, pickup_zip, trip_distance, fare_amount FROM taxi_trips
-    WHERE isfinite(fare_amount) AND fare_amount > 0 AND isfinite(trip_distance) AND trip_distance > 0
-        AND dropoff_time > pickup_time AND dropoff_time <= pickup_time + INTERVAL 3 HOUR"""
-FORECAST_DAYS = """
-    SELECT service_domain, day::DATE::VARCHAR AS application_date, count(*) FILTER (created_on::DATE = day) AS actual,
-        count(*) FILTER (created_on >= '2025-05-04' AND created_on < '2025-06-01') / 28 AS naive
-    FROM ({{applications}}), range(DATE '2025-06-01', DATE '2025-06-29', INTERVAL 1 DAY) AS days (day)
-    GROUP BY service_domain, day HAVING min(created_on) < '2025-06-01'"""
-
 
 def assert_domains_beat_the_commonest_label(predictions, folder):
-    returned = f"SELECT * EXCLUDE trains FROM ({LABELLED_TEXTS}) WHERE NOT trains"
+    returned = "SELECT * EXCLUDE trains FROM ({{labelled_use_cases}}) WHERE NOT trains"
     assert_matches_sql(predictions.drop("predicted_domain"), folder, returned)
-    [(commonest,)] = tuples(run_sql(folder, f"SELECT mode(given_domain) FROM ({LABELLED_TEXTS}) WHERE trains"))
+    [(commonest,)] = tuples(run_sql(folder, "SELECT mode(given_domain) FROM ({{labelled_use_cases}}) WHERE trains"))
     known = predictions.toPandas().dropna(subset="given_domain")
     assert (known.given_domain == known.predicted_domain).mean() > (known.given_domain == commonest).mean() + 0.3
 
 
 def assert_interest_is_ranked_well(scores, folder):
-    returned = """
-        SELECT api_key_name, email, application_name, is_interested_in_api_integration AS interested
-        FROM ({{applications}}) WHERE interested IS NULL OR created_on IS NULL OR created_on >= '2025-04-01'"""
-    assert_matches_sql(scores.drop("probability"), folder, returned)
+    assert_matches_sql(scores.drop("probability"), folder, "{{held_out_interest}}")
     rows = scores.collect()
     assert all(0 <= row.probability <= 1 for row in rows)
     yes, no = (np.array([row.probability for row in rows if row.interested is flag]) for flag in (True, False))
@@ -48,16 +31,16 @@ def assert_interest_is_ranked_well(scores, folder):
 
 
 def assert_fares_beat_the_mean(predictions, folder):
-    assert_matches_sql(predictions.drop("predicted_fare"), folder, f"{USABLE_TRIPS} AND day(pickup_time) % 5 = 0")
-    mean = run_sql(folder, f"{USABLE_TRIPS} AND day(pickup_time) % 5 != 0").to_pandas().fare_amount.mean()
+    assert_matches_sql(predictions.drop("predicted_fare"), folder, "{{usable_trips}} AND day(pickup_time) % 5 = 0")
+    mean = run_sql(folder, "{{usable_trips}} AND day(pickup_time) % 5 != 0").to_pandas().fare_amount.mean()
     trips = predictions.select("fare_amount", "predicted_fare").toPandas()
     assert np.isfinite(trips.predicted_fare).all()
     assert (trips.fare_amount - trips.predicted_fare).abs().sum() <= 0.35 * (trips.fare_amount - mean).abs().sum()
 
 
 def assert_forecast_beats_the_naive_one(predictions, folder):
-    assert_matches_sql(predictions.drop("forecast"), folder, f"SELECT * EXCLUDE naive FROM ({FORECAST_DAYS})")
-    ours, naive = predictions.toPandas(), run_sql(folder, FORECAST_DAYS).to_pandas()
+    assert_matches_sql(predictions.drop("forecast"), folder, "SELECT * EXCLUDE naive FROM ({{naive_forecast}})")
+    ours, naive = predictions.toPandas(), run_sql(folder, "{{naive_forecast}}").to_pandas()
     assert (ours.forecast >= 0).all()
     assert (ours.forecast - ours.actual).abs().sum() <= (naive.naive - naive.actual).abs().sum()
 
@@ -88,6 +71,23 @@ def test_held_out_quality(spark, data_root, query, check):
     check(query(spark, folder), folder)
 
 
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (domains.service_domain_classifier, "SELECT * EXCLUDE trains FROM ({{labelled_use_cases}}) WHERE NOT trains"),
+        (interest.api_interest_model, "{{held_out_interest}}"),
+        (fares.fare_model, "{{usable_trips}} AND day(pickup_time) % 5 = 0"),
+        (forecast.daily_application_forecast, "SELECT * EXCLUDE naive FROM ({{naive_forecast}})"),
+        (segments.organization_segments, "SELECT * FROM ({{gold_organization_summary}}) WHERE org_name != ''"),
+    ],
+    ids=["domains", "interest", "fares", "forecast", "segments"],
+)
+def test_awkward_rows_are_all_scored(spark, awkward, query, statement):
+    scored = query(spark, awkward)
+    score = scored.columns[-1]
+    assert_matches_sql(scored.dropna(subset=score).drop(score), awkward, statement)
+
+
 def trip(day, miles, minutes, fare):
     start = datetime(2025, 1, day, 12)
     end = start + timedelta(minutes=minutes)

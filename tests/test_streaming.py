@@ -130,6 +130,14 @@ def test_a_stream_may_start_before_anything_has_landed(spark, warehouse, tmp_pat
     assert not hourly.watch_load_quality(UPDATES.stream_path(spark, str(tmp_path)), warehouse).exists()
 
 
+def test_a_backlog_can_be_worked_off_in_slices(spark, warehouse, tmp_path):
+    for email in "abc":
+        (tmp_path / f"{email}.jsonl").write_text(f'{{"email": "{email}"}}')
+    report.ingest_lines(stream_line_files(spark, str(tmp_path), batch_bytes=1), warehouse)
+    emails, batches = zip(*tuples(warehouse.read(BRONZE).select("email", BATCH)), strict=True)
+    assert (emails, sorted(batches)) == (("a", "b", "c"), [0, 1, 2])
+
+
 def test_raw_line_files_are_streamed_and_the_result_is_validated(spark, warehouse, tmp_path):
     (tmp_path / "first.jsonl").write_text('{"email": "undated"}\n')
     with pytest.raises(ValidationError, match="daily_application_trend failed: empty"):
