@@ -163,8 +163,10 @@ def _unmarked(value: Column) -> Column:
 
 
 def _last_of_each_name(entries: Column) -> Column:
-    def comes_again(entry: Column, at: Column) -> Column:
-        return F.array_contains(F.slice(entries["key"], at + 2, F.size(entries)), entry["key"])
+    def ends_of_runs(by_name: Column) -> Column:
+        last = F.filter(by_name, lambda one, at: ~one["name"].eqNullSafe(F.get(by_name, at + 1)["name"]))
+        return last["entry"]
 
+    numbered = F.transform(entries, lambda entry, at: F.struct(entry["key"].alias("name"), at, entry.alias("entry")))
     all_differ = F.size(F.array_distinct(entries["key"])) == F.size(entries)
-    return F.when(all_differ, entries).otherwise(F.filter(entries, lambda entry, at: ~comes_again(entry, at)))
+    return F.when(all_differ, entries).otherwise(let(F.sort_array(numbered), ends_of_runs))
