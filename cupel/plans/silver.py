@@ -122,7 +122,7 @@ def find_faulty_values(records: DataFrame) -> DataFrame:
 
 
 def application_table(
-    warehouse: Warehouse, name: str = SILVER, buckets: int | None = None, *, sharded: bool = False
+    warehouse: Warehouse, name: str = SILVER, buckets: int | None = None, *, sharded: bool | None = None
 ) -> KeyedTable:
     """A table bucketed by the application key, so that rows can be merged into it without shuffling it."""
     return KeyedTable.bucketed(warehouse, name, SORTING_KEY, buckets, sharded=sharded)
@@ -142,7 +142,7 @@ def run_silver(warehouse: Warehouse, *, strict_times: bool = False, quarantine:
     if quarantine:
         warehouse.replace(VALUE_QUARANTINE, find_faulty_values(records))
     if warehouse.layout_of(SILVER).buckets:
-        return application_table(warehouse).replace(applications)
+        return application_table(warehouse, sharded=False).replace(applications)
     return warehouse.replace(SILVER, applications)
 
 

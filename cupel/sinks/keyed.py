@@ -36,16 +36,23 @@ class KeyedTable:
 
     @classmethod
     def bucketed(
-        cls, warehouse: Warehouse, name: str, keys: Sequence[str], buckets: int | None = None, *, sharded: bool = False
+        cls,
+        warehouse: Warehouse,
+        name: str,
+        keys: Sequence[str],
+        buckets: int | None = None,
+        *,
+        sharded: bool | None = None,
     ) -> Self:
         """A table in ``buckets`` buckets; by default as many as it has, or one per shuffle partition.
 
-        If it is ``sharded``, or was stored so, each bucket is a shard of its own.
+        If it is ``sharded``, each bucket is a shard of its own; by default that stays as it is stored.
         """
         stored = warehouse.layout_of(name)
         buckets = buckets or stored.buckets or shuffle_width(warehouse.spark)
-        bucket = F.pmod(F.hash(*keys), F.lit(buckets))
-        return cls(warehouse, name, keys, buckets, bucket if sharded or stored.partition_by == SHARD else None)
+        if sharded is None:
+            sharded = stored.partition_by == SHARD
+        return cls(warehouse, name, keys, buckets, F.pmod(F.hash(*keys), F.lit(buckets)) if sharded else None)
 
     @classmethod
     def monthly(cls, warehouse: Warehouse, name: str, keys: Sequence[str], time: str) -> Self:
