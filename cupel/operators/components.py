@@ -1,48 +1,44 @@
 """Connected components of a graph of any size and diameter."""
 
-from collections.abc import Iterator
 from itertools import count
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.sinks.scratch import Scratch
 
-# A graph that has shrunk to this many edges is labelled by one task sooner than it is shuffled again.
-LAST_PASS_EDGES = 250_000
 
-
-def connected_components(edges: DataFrame, last_pass_edges: int = LAST_PASS_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for the ends of the undirected edges ``(a, b)``, loops aside.
 
     A component is labelled with one of its nodes, not with any particular one.
 
     The method is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node
     joins whichever of itself and its neighbours has the least hash, and the edges are rewritten
-    between the chosen nodes. Even a long chain loses a constant share of its nodes per pass, so each
-    pass is smaller than the last. The edges are counted as they are written, and once no more than
-    ``last_pass_edges`` are left a last pass finishes them all.
+    between the chosen nodes, until no edge is left. Even a long chain loses a constant share of its
+    nodes per pass, so each pass is smaller than the last.
 
     Choices are aggregates, so a hub's edges are combined before they are shuffled. Both sides of
     every join are read from stored files, which is the shape in which adaptive execution splits a
-    hub's partition, and which survives the loss of executors.
+    hub's partition, and which survives the loss of executors. A pass's files go once they are used.
     """
     scratch = Scratch(edges.sparkSession)
+    edges, left = scratch.store_measured(_simplified(edges), edges=F.count("*"))
     choices = []
     for seed in count():
-        edges, remaining = scratch.store_measured(_simplified(edges), edges=F.count("*"))
-        if remaining["edges"] <= last_pass_edges:
+        if not left["edges"]:
             break
         choices.append(scratch.store(_choose(edges, seed)))
-        for end in ("a", "b"):
-            edges = edges.join(choices[-1].toDF(end, "chosen"), end).drop(end).withColumnRenamed("chosen", end)
+        contracted, left = scratch.store_measured(_contracted(edges, choices[-1]), edges=F.count("*"))
+        scratch.release(edges)
+        edges = contracted
 
-    labels = scratch.store(_label_remainder(edges))
+    labels = choices.pop() if choices else edges.toDF("node", "component")
     for earlier in reversed(choices):
         members = label_nodes(earlier.toDF("member", "node"), labels)
-        labels = scratch.store(members.select(F.col("member").alias("node"), "component"))
+        expanded = scratch.store(members.select(F.col("member").alias("node"), "component"))
+        scratch.release(earlier, labels)
+        labels = expanded
     return labels
 
 
@@ -73,20 +69,7 @@ def _choose(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
 
 
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    """The components of a graph of checked size: trees are hooked to lower neighbours until no edge joins two."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        ends = pa.concat_arrays([batch[end] for end in "ab" for batch in batches]).dictionary_encode()
-        nodes, (a, b) = ends.dictionary, np.split(ends.indices.to_numpy(), 2)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "component": nodes.take(root)})
-
-    return edges.coalesce(1).mapInArrow(label, edges.toDF("node", "component").schema)
+def _contracted(edges: DataFrame, choices: DataFrame) -> DataFrame:
+    for end in ("a", "b"):
+        edges = edges.join(choices.toDF(end, "chosen"), end).drop(end).withColumnRenamed("chosen", end)
+    return _simplified(edges)

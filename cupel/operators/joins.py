@@ -1,4 +1,4 @@
-"""Joins on keys whose nulls match each other, as they do in a grouping."""
+"""Joins on keys whose nulls match each other, and joins on keys that may be hot."""
 
 import operator
 from collections.abc import Sequence
@@ -7,6 +7,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cupel.session import shuffle_width
+from cupel.sinks.scratch import Scratch
+
+# A key is hot once it has more rows than this fraction of an average task.
+_SLICES_PER_TASK = 4
+
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Like ``left.join(right, keys, how)``, except that null equals null."""
@@ -16,3 +22,21 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     if how in ("full", "right"):
         joined = joined.withColumns({key: F.coalesce(key, other) for key, other in renamed.items()})
     return joined.drop(*renamed.values())
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], scratch: Scratch) -> DataFrame:
+    """Add to each row the columns of its group, spreading the rows of a hot key over many tasks.
+
+    ``groups`` has one row per key, whose ``count`` says how many rows have that key; rows without a
+    group are left out. A hot key's rows are salted by their content, and its group is repeated once
+    per salt. Only the hot keys are broadcast, and by their definition there are at most four for
+    each shuffle partition.
+    """
+    groups, measured = scratch.store_measured(groups, rows=F.sum("count"))
+    slice_rows = (measured["rows"] or 0) // (_SLICES_PER_TASK * shuffle_width(rows.sparkSession)) + 1
+    salts = F.ceil(F.col("count") / slice_rows)
+    hot = groups.where(F.col("count") > slice_rows).select(*keys, salts.alias("_salt"))
+    salt = F.coalesce(F.pmod(F.xxhash64(*rows.columns), F.col("_salt")), F.lit(0))
+    salted = rows.join(F.broadcast(hot), list(keys), "left").withColumn("_salt", salt)
+    repeated = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [*keys, "_salt"]).drop("_salt")

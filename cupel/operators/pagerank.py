@@ -1,85 +1,53 @@
-"""Weighted PageRank by block Jacobi iteration.
+"""Weighted PageRank by power iteration."""
 
-Plain power iteration needs some sixty shuffles even for a graph of a few hundred nodes. Here the
-nodes are hashed into blocks of bounded size. In each pass Spark adds up what flows between blocks,
-and a task settles the flows inside each block. A graph of many blocks converges as power iteration
-does; the fewer the blocks, the fewer the passes.
-
-Scores are worked out as the visits ``x = 1 + damping * inflow(x)`` and scaled to a sum of 1 at the
-end. What dead ends pass evenly to all nodes only scales that solution, so it needs no handling.
-"""
-
-import math
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.sinks.scratch import Scratch
 
-# Even if all its nodes are linked to each other, a block then holds about a million edges.
-NODES_PER_BLOCK = 1000
+# Steps between two writes of the scores; more of them make the plan slower to optimize than to run.
+_STEPS_PER_PASS = 6
 
 
-def pagerank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11, nodes_per_block: int = NODES_PER_BLOCK
-) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """``node``, ``weight_out``, ``weight_in`` and ``score`` for the distinct edges ``(source, target, weight)``.
 
     A node passes its score along its edges in proportion to their weights, or evenly to all nodes
-    if it has none. Scores add up to 1. Iteration ends when a pass moves them by less than
-    ``tolerance`` in total.
+    if it has none. Scores add up to 1. There is no limit on passes: iteration ends when one moves
+    the scores by less than ``tolerance`` in total.
+
+    A step is a join and a sum, so what flows into a hub is added up before it is shuffled. What all
+    nodes get evenly is measured when the scores are written and held until the next write. That
+    changes the way to the solution but not the solution, and a step then needs no grand total.
     """
+    if not 0 <= damping < 1:
+        raise ValueError("damping must be at least 0 and below 1")
     scratch = Scratch(edges.sparkSession)
     edges = scratch.store(edges)
     leaving = edges.selectExpr("source AS node", "weight AS leaving", "0 AS arriving")
     arriving = edges.selectExpr("target AS node", "0 AS leaving", "weight AS arriving")
     weights = F.sum("leaving").alias("weight_out"), F.sum("arriving").alias("weight_in")
-    nodes, sized = scratch.store_measured(leaving.union(arriving).groupBy("node").agg(*weights), nodes=F.count("*"))
-    blocks = max(math.ceil(sized["nodes"] / nodes_per_block), 1)
-
-    def block_of(node: str) -> Column:
-        return F.pmod(F.xxhash64(node), F.lit(blocks))
-
-    moves = edges.join(nodes.withColumnRenamed("node", "source"), "source").select(
-        "source", "target", (damping * F.col("weight") / F.col("weight_out")).alias("share")
-    )
-    inside = block_of("source") == block_of("target")
-    if blocks > 1:
-        moves = scratch.store(moves)
-    inner_moves = moves.where(inside).withColumn("block", block_of("target"))
-
-    state = nodes.select("node", F.lit(1.0).alias("inflow"), F.lit(0.0).alias("previous"))
+    totals = {"total": F.sum("score"), "stuck": F.sum(F.when(F.col("weight_out") == 0, F.col("score")).otherwise(0))}
+    nodes = leaving.union(arriving).groupBy("node").agg(*weights).withColumn("score", F.lit(1.0))
+    nodes, sums = scratch.store_measured(nodes, nodes=F.count("*"), **totals)
+    if not (node_count := sums["nodes"]):
+        return nodes
+
+    share = (damping * F.col("weight") / F.col("weight_out")).alias("share")
+    moves = scratch.store(edges.withColumnRenamed("source", "node").join(nodes, "node").select("node", "target", share))
+    scratch.release(edges)
     while True:
-        settled, sums = scratch.store_measured(
-            _settle_blocks(state.withColumn("block", block_of("node")), inner_moves, tolerance),
-            total=F.sum("visits"),
-            moved=F.sum(F.abs(F.col("visits") - F.col("previous"))),
-        )
-        if blocks == 1 or sums["moved"] < tolerance * sums["total"]:
-            return nodes.join(settled.select("node", (F.col("visits") / sums["total"]).alias("score")), "node")
-        received = moves.where(~inside).join(settled.withColumnRenamed("node", "source"), "source")
-        state = (
-            settled.select("node", F.lit(1.0).alias("inflow"), F.col("visits").alias("previous"))
-            .union(received.select("target", F.col("share") * F.col("visits"), F.lit(0.0)))
-            .groupBy("node")
-            .agg(F.sum("inflow").alias("inflow"), F.sum("previous").alias("previous"))
-        )
-
-
-def _settle_blocks(state: DataFrame, inner_moves: DataFrame, tolerance: float) -> DataFrame:
-    """Each node's ``visits`` if the ``inflow`` from outside its block stays as it is."""
-
-    def settle(nodes: pa.Table, moves: pa.Table) -> pa.Table:
-        nodes = nodes.sort_by("node")
-        source, target = (np.searchsorted(nodes["node"], moves[end]) for end in ("source", "target"))
-        inflow, share = nodes["inflow"].to_numpy(), moves["share"].to_numpy()
-        visits = arriving = inflow
-        while arriving.sum() > tolerance / 100 * visits.sum():
-            arriving = np.bincount(target, arriving[source] * share, len(inflow))
-            visits = visits + arriving
-        return pa.table({"node": nodes["node"], "previous": nodes["previous"], "visits": visits})
-
-    schema = state.select("node", "previous").schema.toNullable().add("visits", "double")
-    return state.groupBy("block").cogroup(inner_moves.groupBy("block")).applyInArrow(settle, schema)
+        ranked = nodes.select("node", "weight_out", "weight_in", (F.col("score") / sums["total"]).alias("score"))
+        if sums.get("moved", 1) < tolerance:
+            scratch.release(moves)
+            return ranked
+        evenly = (1 - damping + damping * sums["stuck"] / sums["total"]) / node_count
+        scores = ranked
+        for _ in range(_STEPS_PER_PASS):
+            received = moves.join(scores, "node").selectExpr("target AS node", "share * score AS score")
+            parts = received.union(nodes.select("node", F.lit(evenly)))
+            scores = parts.groupBy("node").agg(F.sum("score").alias("score"))
+        stepped = ranked.withColumnRenamed("score", "previous").join(scores, "node")
+        stepped, sums = scratch.store_measured(stepped, moved=F.expr("sum(abs(score - previous))"), **totals)
+        scratch.release(nodes)
+        nodes = stepped

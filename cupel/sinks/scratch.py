@@ -1,24 +1,28 @@
 """Intermediate results, written where every executor can read them and none can lose them."""
 
+import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from cupel.filesystem import hadoop_path
 
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``. Only a single-process session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*])?", context.master):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cupel-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 class Scratch:
@@ -34,6 +38,7 @@ class Scratch:
         self._filesystem, self._path = hadoop_path(spark, self.folder)
         self._filesystem.mkdirs(self._path)
         self._filesystem.deleteOnExit(self._path)
+        self._stored: dict[DataFrame, str] = {}
 
     def __enter__(self) -> Self:
         return self
@@ -49,11 +54,32 @@ class Scratch:
         broadcasts them only while they are under the session's threshold.
         """
         path = f"{self.folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        with _dropping_shuffle_files(self.spark):
+            rows.write.parquet(path)
+        stored = self.spark.read.schema(rows.schema).parquet(path)
+        self._stored[stored] = path
+        return stored
 
-    def store_measured(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    def store_measured(self, rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
         """:meth:`store`, also returning aggregates of the rows that are taken during the write."""
         observation = Observation()
         stored = self.store(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
         return stored, observation.get
+
+    def release(self, *stored: DataFrame) -> None:
+        """Remove the files of results of :meth:`store` that nothing will read again."""
+        for rows in stored:
+            self._filesystem.delete(hadoop_path(self.spark, self._stored.pop(rows))[1], True)
+
+
+@contextmanager
+def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have Spark remove an action's shuffle files when it ends, and not at some later garbage collection."""
+    if spark.conf.get(_DROP_SHUFFLE_FILES, None) is not None:
+        yield
+        return
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_DROP_SHUFFLE_FILES)

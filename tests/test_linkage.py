@@ -11,10 +11,12 @@ import pytest
 
 from cupel.operators.components import connected_components
 from cupel.operators.cooccurrence import count_pairs
+from cupel.operators.joins import join_groups
 from cupel.operators.pagerank import pagerank
 from cupel.operators.similarity import similar_pairs
 from cupel.reports import linkage, zones
 from cupel.session import small_frame
+from cupel.sinks.scratch import Scratch
 from tests.support import assert_same_rows, run_sql, tuples
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -149,15 +151,14 @@ def test_no_similar_pair_is_missed_at_any_length_in_any_tier(spark, max_crowd, f
     assert_same_rows(found, [(n, *pair) for n, group in groups.items() for pair in close_pairs(group)])
 
 
-@pytest.mark.parametrize("last_pass_edges", [0, 200, 10_000])
-def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark, last_pass_edges):
+def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark):
     rng = random.Random(4)
     chain = pairwise(rng.sample(range(300), 300))
     hub = [(1000, 1000 + spoke) for spoke in range(1, 200)] * 2
     scattered = [rng.sample(range(2000, 2300), 2) for _ in range(150)]
     edges = [*chain, *hub, *scattered]
     found = defaultdict(set)
-    for node, component in connected_components(small_frame(spark, edges, "a int, b int"), last_pass_edges).collect():
+    for node, component in connected_components(small_frame(spark, edges, "a int, b int")).collect():
         found[component].add(node)
     assert set(map(frozenset, found.values())) == set(map(frozenset, components(edges).values()))
 
@@ -170,7 +171,24 @@ def test_pairs_are_counted_once_also_in_groups_that_are_split(spark):
     assert_same_rows(count_pairs(memberships, "n", "item", 4), [(*pair, count) for pair, count in expected.items()])
 
 
-def test_pagerank_converges_across_blocks(spark):
+def test_pagerank_converges_with_dead_ends_and_loops(spark):
     edges = [(1, 2, 3), (1, 3, 1), (2, 1, 1), (2, 4, 9), (3, 3, 1), (3, 5, 4), (6, 1, 2), (7, 6, 1), (7, 8, 1)]
-    ranked = pagerank(small_frame(spark, edges, "source bigint, target bigint, weight bigint"), nodes_per_block=3)
+    ranked = pagerank(small_frame(spark, edges, "source bigint, target bigint, weight bigint"))
     assert_same_rows(ranked, solved_pagerank(edges))
+
+
+def test_graph_operators_take_a_graph_without_edges(spark):
+    assert pagerank(small_frame(spark, [], "source bigint, target bigint, weight bigint")).isEmpty()
+    assert connected_components(small_frame(spark, [(1, 1)], "a int, b int")).isEmpty()
+
+
+def test_a_hot_key_is_joined_by_many_tasks_and_loses_no_row(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = session.range(3000).selectExpr("id", "IF(id < 1500, 0, id) AS key")
+    groups = rows.groupBy("key").count().where("key < 2900")
+    joined = join_groups(rows, groups, ["key"], Scratch(session)).selectExpr("*", "spark_partition_id() AS task")
+    found = joined.collect()
+    assert sorted((row.id, row["count"]) for row in found) == [(n, 1500 if n < 1500 else 1) for n in range(2900)]
+    assert max(Counter(row.task for row in found).values()) < 900
