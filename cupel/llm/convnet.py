@@ -20,7 +20,7 @@ DIMENSIONS = 8
 BUCKETS = 2**19
 
 # The lengths in bytes of the beginnings that have embeddings; None is the whole word.
-_FORMS = (None, 4, 6)
+_FORMS = (None, 4, 5, 6, 7)
 _REACH = max(WIDTHS)
 # Bucket 0 stays the zero vector and pads the end of a text.
 _PADDING = np.zeros((_REACH, len(_FORMS)), np.int32)

@@ -15,13 +15,14 @@ from cupel.sinks.scratch import Scratch
 
 UNDETERMINED = "und"
 SAMPLE_DOCUMENTS = 500
-DICTIONARY_BYTES = 2**15
+DICTIONARY_BYTES = 2**14
 MIN_MARGIN = 0.01
 MAX_LANGUAGES = 1000
 
 # A long text would soon be its own best dictionary, so it is compressed in separate blocks.
-_BLOCK_BYTES = 2048
-_LEVEL = 3
+_BLOCK_BYTES = 1024
+# Lower levels overlook too many of the matches that a dictionary offers.
+_LEVEL = 6
 _DICTIONARY_WORD = r"[\p{L}\p{M}]{1,24}"
 _ASCII_SIGNS_TO_SPACES = bytes(code if code > 127 or chr(code).isalpha() else ord(" ") for code in range(256))
 

@@ -24,7 +24,9 @@ from cupel.llm.words import per_text
 from cupel.sinks.scratch import Scratch
 
 FEATURES = 256
-RIDGE = 0.1
+RIDGE = 0.01
+# The width of the kernel, in standard deviations of each statistic.
+BANDWIDTH = 7
 KEEP_FROM = 0.3
 
 # Kinds of characters, each by the beginning of its Unicode categories; the first that fits counts.
@@ -41,6 +43,7 @@ STATISTICS = (
     "finished_lines",
 )
 _SENTENCE_ENDS = tuple(".!?\"'”。।")
+_LEAST_SPREAD = 0.01
 _CALIBRATION_STEP = 0.005
 
 
@@ -96,7 +99,7 @@ def fit_quality_model(examples: DataFrame, features: int = FEATURES, ridge: floa
         spreads = {name: F.stddev_pop(F.col("statistics")[at]) for at, name in enumerate(STATISTICS)}
         examples = examples.select("statistics", "label")
         examples, measured = scratch.store_measured(examples, good=F.avg("label"), **spreads)
-        bandwidths = np.array([max(measured[name] or 0, 0.01) for name in STATISTICS]) * math.sqrt(len(STATISTICS))
+        bandwidths = BANDWIDTH * np.array([max(measured[name] or 0, _LEAST_SPREAD) for name in STATISTICS])
         waves = FourierFeatures.draw(bandwidths, features)
         if measured["good"] is None:
             return QualityModel(waves, np.zeros(features), ([0.0], [0.5]))
