@@ -106,7 +106,8 @@ def fit_quality_model(examples: DataFrame, features: int = FEATURES, ridge: floa
 
         examples = examples.withColumn("target", F.col("label") - measured["good"])
         equations = _normal_equations(examples, waves)
-        inverse = np.linalg.inv(equations[:, :-1] + ridge * np.eye(features))
+        # By eigenvalues, because OpenBLAS can deadlock in a threaded LU once the process has forked to start Spark.
+        inverse = np.linalg.pinv(equations[:, :-1] + ridge * np.eye(features), hermitian=True)
         weights = inverse @ equations[:, -1]
         return QualityModel(waves, weights, isotonic_curve(_score_histogram(examples, waves, weights, inverse)))
 
