@@ -30,6 +30,7 @@ _EPOCHS = 4
 _MIN_STEPS = 400
 _LEARNING_RATE = 0.02
 _EMBEDDING_RATE = 0.05
+_COMMON_FROM = 100
 
 
 @dataclass
@@ -116,25 +117,29 @@ def backpropagate(
 def _untrained(
     texts: Sequence[np.ndarray], labels: np.ndarray, within_width: np.ndarray, random: np.random.Generator
 ) -> ConvNet:
-    """Starting weights whose filters already respond to the words that go with label 1.
+    """Starting weights in which every other filter already responds to the words that go with label 1.
 
     Only pooled words get a gradient. From a random start the one telling word of a long text is seldom
-    among them, and the net learns the other words of its examples by heart.
+    among them, and the net learns the rare words of its examples by heart. So the first dimension starts
+    as a word's evidence, and the others are random only as far as the word is common.
     """
     share = (labels.sum() + 0.5) / (len(labels) + 2)
     holders = np.zeros((2, BUCKETS))
     for text, label in zip(texts, labels, strict=True):
         holders[label, text] += 1
-    evidence = np.maximum(_least_share(holders[1], holders.sum(axis=0)) - share, 0) / (1 - share)
+    seen = holders.sum(axis=0)
+    evidence = np.maximum(_least_share(holders[1], seen) - share, 0) / (1 - share)
 
-    embeddings = 0.01 * random.standard_normal((BUCKETS, DIMENSIONS), np.float32)
+    embeddings = random.standard_normal((BUCKETS, DIMENSIONS), np.float32)
+    embeddings *= 0.1 * (seen / (seen + _COMMON_FROM))[:, None]
     embeddings[:, 0] = evidence / max(evidence.max(), 0.1)
     embeddings[0] = 0
-    filters = 0.1 * random.standard_normal(within_width.shape, np.float32)
-    filters[:, ::DIMENSIONS] += 1
-    filter_bias = -random.random(len(filters), np.float32) / 2
-    bias = np.array([np.log(share / (1 - share))], np.float32)
-    return ConvNet(embeddings, filters * within_width, filter_bias, np.full(len(filters), 0.2, np.float32), bias)
+    primed = np.arange(len(within_width)) % 2 == 0
+    filters = random.standard_normal(within_width.shape, np.float32) * np.where(primed, 0.02, 0.2)[:, None]
+    filters[primed, ::DIMENSIONS] += 1
+    filter_bias = -random.random(len(filters), np.float32) / 2 * primed
+    layers = filters * within_width, filter_bias, np.where(primed, 0.2, 0.02), np.log([share / (1 - share)])
+    return ConvNet(embeddings, *(layer.astype(np.float32) for layer in layers))
 
 
 def _least_share(hits: np.ndarray, trials: np.ndarray, z: float = 4) -> np.ndarray:
