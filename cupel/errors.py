@@ -25,8 +25,12 @@ class UnsupportedFileError(CupelError, ValueError):
     """A file's suffix names no format that can be loaded."""
 
 
+class UnsupportedStorageError(CupelError, ValueError):
+    """Tables cannot be kept in the format or catalog that was asked for."""
+
+
 class ReconciliationError(CupelError):
-    """A stored summary does not account for every silver row."""
+    """A table does not account for the rows that it was made from."""
 
 
 class ValidationError(CupelError):

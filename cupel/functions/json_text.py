@@ -21,29 +21,34 @@ _STRICT = {
     "maxStringLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": "damaged",
 }
-_OPENING, _CLOSING = "~value~", "~end of value~"
+_OPENING = "~value~"
 
 
 def _fenced(text: Column, value_type: str) -> Column:
     """A one-element array of the text's value, or null if the text is not one value of that type.
 
     The text is parsed between two marker members. Anything after its first value either breaks
-    the parse or comes between the markers.
+    the parse or comes between the markers. The second is named by a hash of the text, so that no
+    text can bring its own.
     """
-    document = F.concat(F.lit(f'{{"fence":{{"{_OPENING}":'), text, F.lit(f',"{_CLOSING}":null}}}}'))
-    parsed = F.from_json(document, f"fence map<string, {value_type}>, damaged string", _STRICT)
 
-    def unwrap(result: Column) -> Column:
+    def unwrap(result: Column, closing: Column) -> Column:
         fence = result["fence"]
-        intact = result["damaged"].isNull() & (F.map_keys(fence) == F.lit([_OPENING, _CLOSING]))
+        intact = result["damaged"].isNull() & (F.map_keys(fence) == F.array(F.lit(_OPENING), closing))
         return F.when(intact, F.array(fence[_OPENING]))
 
-    return let(parsed, unwrap)
+    def parse(value: Column) -> Column:
+        closing = F.xxhash64(value).cast("string")
+        document = F.concat(F.lit(f'{{"fence":{{"{_OPENING}":'), value, F.lit(',"'), closing, F.lit('":null}}'))
+        parsed = F.from_json(document, f"fence map<string, {value_type}>, damaged string", _STRICT)
+        return let(parsed, lambda result: unwrap(result, closing))
+
+    return let(text, parse)
 
 
 def record_type(fields: Sequence[str]) -> str:
     """A struct type that takes any JSON object. Fields are text: strings decoded, other values as compact JSON."""
-    return f"struct<{', '.join(f'`{name}`: string' for name in fields)}>"
+    return f"struct<{', '.join(f'`{name.replace('`', '``')}`: string' for name in fields)}>"
 
 
 def parse_object(text: Column, fields: Sequence[str]) -> Column:
@@ -82,6 +87,12 @@ def parse_records(text: Column, fields: Sequence[str]) -> Column:
     return let(elements, lambda records: F.when(F.forall(records, F.isnotnull), records))
 
 
+def record_names(text: Column) -> Column:
+    """The distinct names of each element of a JSON array; null unless every element is an object."""
+    names = F.transform(parse_value(text, "array<map<string, string>>"), lambda one: F.array_distinct(F.map_keys(one)))
+    return let(names, lambda records: F.when(F.forall(records, F.isnotnull), records))
+
+
 def parse_typed(text: Column, fields: Sequence[str]) -> Column:
     """The ``fields`` of a JSON object, to be read with :func:`only_boolean` and :func:`only_string`."""
     return parse_value(_marked(text), record_type([f" {name}" for name in fields])).cast(record_type(fields))

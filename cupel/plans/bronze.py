@@ -4,36 +4,88 @@ The report arrives either as answers of the report service, each a JSON array, o
 JSON lines. Input that cannot be used goes to a quarantine table, or fails the load if that is off.
 A load that fails leaves the stored bronze table as it was.
 
-Records and refusals are two scans without a shuffle, of which the second only checks the syntax.
+Loading takes two scans without a shuffle: one for the records, and one that only checks syntax and names.
 That costs less than holding the whole parsed report on the executors between the two writes.
 """
 
+import logging
+import re
 from collections.abc import Sequence
+from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.errors import EmptySourceError, RefusedInputError
+from cupel.errors import EmptySourceError, RefusedInputError, SchemaChangeError
 from cupel.functions.binding import once
-from cupel.functions.json_text import is_blank, is_json, is_object, parse_records, parse_value, record_type
+from cupel.functions.json_text import (
+    is_blank,
+    is_json,
+    is_object,
+    parse_records,
+    parse_value,
+    record_names,
+    record_type,
+)
 from cupel.functions.times import utc_now
-from cupel.schemas import BRONZE, LOAD_TIME, REPORT_FIELDS
+from cupel.schemas import BRONZE, LOAD_TIME, RECORD_NUMBERS, REPORT_FIELDS
 from cupel.session import side_by_side
+from cupel.sinks.scratch import Scratch
 from cupel.sinks.warehouse import Warehouse, Written
 from cupel.sources.landing import LINES, RESPONSES
 
+log = logging.getLogger(__name__)
+
 RESPONSE_QUARANTINE = "response_quarantine"
 LINE_QUARANTINE = "line_quarantine"
+NEW_FIELDS = "new_report_fields"
+
+# More new names than this are data used as keys, and no table should get a column for each.
+MAX_NEW_FIELDS = 1000
 
 # Where a record that came as a line is from.
 LINE_ORIGIN = ("line_id", "landed_at")
 
+_LOADER_COLUMNS = {*RECORD_NUMBERS, *LINE_ORIGIN, LOAD_TIME}
+_ESCAPED = "field_"
+
 # Valid JSON that says nothing: an empty array, object or string, null, false or zero.
 _EMPTY_VALUE = r'\A\s*+(?:\[\s*+]|\{\s*+}|""|null|false|-?0(?:\.0++)?(?:[eE][+-]?\d++)?)\s*+\z'
 
 
+class NewFields(StrEnum):
+    """What a load does about fields that bronze lacks, beside listing them in the ``NEW_FIELDS`` table."""
+
+    REPORT = "report"
+    REFUSE = "refuse"
+    ALLOW = "allow"
+
+
+def column_of(field: str) -> str:
+    """The bronze column that holds a field.
+
+    Column names ignore case and some are the loader's own, so any but a plain lower-case name is escaped:
+    ``Email`` is held in ``field__45_mail``.
+    """
+    if re.fullmatch("[a-z][a-z0-9_]*", field) and field not in _LOADER_COLUMNS and not field.startswith(_ESCAPED):
+        return field
+    return _ESCAPED + re.sub("[^a-z0-9]", lambda other: f"_{ord(other[0]):x}_", field)
+
+
+def stored_fields(warehouse: Warehouse) -> list[str]:
+    """The fields that the stored bronze table holds; none if there is no table."""
+
+    def field_of(column: str) -> str:
+        if not column.startswith(_ESCAPED):
+            return column
+        return re.sub("_([0-9a-f]+)_", lambda code: chr(int(code[1], 16)), column.removeprefix(_ESCAPED))
+
+    columns = warehouse.read(BRONZE).columns if warehouse.exists(BRONZE) else []
+    return [field_of(column) for column in columns if column not in _LOADER_COLUMNS]
+
+
 def judge_responses(responses: DataFrame) -> DataFrame:
-    """Add each response's ``verdict`` and, if it is ``accepted``, its ``record_count``.
+    """Add each response's ``verdict`` and, if it is ``accepted``, its ``record_count`` and each record's ``names``.
 
     The verdict is the first that applies of ``no_response``, ``http_error``, ``invalid_json``,
     ``empty`` and ``not_records``. An accepted body is parsed once; only a refused one is read again
@@ -48,19 +100,28 @@ def judge_responses(responses: DataFrame) -> DataFrame:
         .when(body.rlike(_EMPTY_VALUE), "empty")
         .otherwise("not_records")
     )
-    counted = responses.withColumn("record_count", once(F.array_size(_delivered([])).cast("bigint")))
+    named = responses.withColumn("names", once(F.when(~_is_http_error(), record_names(body))))
+    counted = named.withColumn("record_count", F.array_size("names").cast("bigint"))
     return counted.withColumns({"verdict": verdict, "record_count": F.nullifzero("record_count")})
 
 
+def count_fields(judged: DataFrame) -> DataFrame:
+    """Each ``field_name`` in :func:`judge_responses`, with the number of ``records`` that have it, be it null."""
+    names = judged.select(F.explode(F.flatten("names")).alias("field_name"))
+    return names.groupBy("field_name").agg(F.count("*").alias("records"))
+
+
 def response_records(responses: DataFrame, fields: Sequence[str] = REPORT_FIELDS) -> DataFrame:
     """One row per record of the accepted responses. A refused one gives none, not even its readable ones."""
-    elements = responses.select("response_id", F.posexplode(_delivered(fields)))
+    records = F.when(~_is_http_error(), parse_records(F.col("body"), fields)).cast(f"array<{_stored_type(fields)}>")
+    elements = responses.select("response_id", F.posexplode(records))
     return elements.select("response_id", F.col("pos").alias("record_position"), "col.*")
 
 
 def line_records(lines: DataFrame, fields: Sequence[str] = REPORT_FIELDS) -> DataFrame:
     """The ``fields`` of the lines that are one JSON object each."""
-    parsed = lines.select(*LINE_ORIGIN, once(parse_value(F.col("line_text"), record_type(fields))).alias("record"))
+    record = parse_value(F.col("line_text"), record_type(fields)).cast(_stored_type(fields))
+    parsed = lines.select(*LINE_ORIGIN, once(record).alias("record"))
     return parsed.where("record IS NOT NULL").select(*LINE_ORIGIN, "record.*")
 
 
@@ -71,18 +132,47 @@ def broken_lines(lines: DataFrame) -> DataFrame:
 
 
 def load_responses(
-    responses: DataFrame, warehouse: Warehouse, fields: Sequence[str] = REPORT_FIELDS, *, quarantine: bool = True
+    responses: DataFrame,
+    warehouse: Warehouse,
+    fields: Sequence[str] = REPORT_FIELDS,
+    *,
+    quarantine: bool = True,
+    new_fields: NewFields = NewFields.REPORT,
 ) -> Written:
-    """Replace the bronze table with the ``fields`` of the records of all accepted responses."""
-    records, refused = response_records(responses, fields), _refused(judge_responses(responses))
-    return _load(warehouse, records, refused, RESPONSE_QUARANTINE if quarantine else None)
+    """Replace the bronze table with the records of all accepted responses.
+
+    It keeps ``fields`` and those that it already has. Any other is left out, stops the load or gets a
+    column, as ``new_fields`` says.
+    """
+    known = list(dict.fromkeys([*fields, *stored_fields(warehouse)]))
+
+    def inspect() -> list[str]:
+        return _inspect(responses, warehouse, known, quarantine)
+
+    def store(added: Sequence[str] = ()) -> Written:
+        return store_bronze(warehouse, response_records(responses, [*known, *added]), keep_schema=not added)
+
+    if quarantine and new_fields == NewFields.REPORT:
+        # Nothing that the inspection finds can stop this load.
+        return side_by_side(warehouse.spark, lambda step: step(), [store, inspect])[0]
+    found = inspect()
+    if not found or new_fields == NewFields.REPORT:
+        return store()
+    if new_fields == NewFields.REFUSE or len(found) > MAX_NEW_FIELDS:
+        raise SchemaChangeError(f"the report has new fields, listed in {NEW_FIELDS}: {', '.join(found)}")
+    return store(found)
 
 
 def load_lines(
     lines: DataFrame, warehouse: Warehouse, fields: Sequence[str] = REPORT_FIELDS, *, quarantine: bool = True
 ) -> Written:
     """Replace the bronze table with the ``fields`` of the lines that are one JSON object each."""
-    return _load(warehouse, line_records(lines, fields), broken_lines(lines), LINE_QUARANTINE if quarantine else None)
+    steps = [lambda: store_bronze(warehouse, line_records(lines, fields))]
+    if quarantine:
+        steps.append(lambda: warehouse.replace(LINE_QUARANTINE, broken_lines(lines)))
+    else:
+        _fail_on_any(broken_lines(lines))
+    return side_by_side(warehouse.spark, lambda step: step(), steps)[0]
 
 
 def stamped(records: DataFrame) -> DataFrame:
@@ -90,9 +180,9 @@ def stamped(records: DataFrame) -> DataFrame:
     return records.withColumn(LOAD_TIME, utc_now())
 
 
-def store_bronze(warehouse: Warehouse, records: DataFrame) -> Written:
-    """Replace the bronze table's rows. Refuses to empty the table or to change its schema."""
-    staged = warehouse.stage(BRONZE, stamped(records), keep_schema=True)
+def store_bronze(warehouse: Warehouse, records: DataFrame, *, keep_schema: bool = True) -> Written:
+    """Replace the bronze table's rows. Refuses to empty the table and, under ``keep_schema``, to change its schema."""
+    staged = warehouse.stage(BRONZE, stamped(records), keep_schema=keep_schema)
     if not staged.row_count:
         raise EmptySourceError("the source holds no usable record")
     return warehouse.publish(staged)
@@ -100,43 +190,62 @@ def store_bronze(warehouse: Warehouse, records: DataFrame) -> Written:
 
 def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Load the landed responses and return the stored bronze table."""
-    warehouse = Warehouse.scratch(spark)
-    load_responses(RESPONSES.read(spark, folder), warehouse)
-    return warehouse.read(BRONZE)
+    with Warehouse.scratch(spark) as warehouse:
+        load_responses(RESPONSES.read(spark, folder), warehouse)
+        return warehouse.read(BRONZE)
 
 
 def response_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the landed responses that may not be loaded, and return every response's verdict."""
     judged = judge_responses(RESPONSES.read(spark, folder))
-    Warehouse.scratch(spark).replace(RESPONSE_QUARANTINE, _refused(judged))
-    return judged.select("response_id", "verdict", "record_count")
+    with Warehouse.scratch(spark) as warehouse:
+        warehouse.replace(RESPONSE_QUARANTINE, _refused(judged))
+        return judged.select("response_id", "verdict", "record_count")
 
 
 def json_lines_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Load the landed lines and return the stored records together with the quarantined lines."""
-    warehouse = Warehouse.scratch(spark)
-    load_lines(LINES.read(spark, folder), warehouse)
-    both = warehouse.read(BRONZE).unionByName(warehouse.read(LINE_QUARANTINE), allowMissingColumns=True)
-    return both.select("line_id", *REPORT_FIELDS, "corrupt_text")
+    with Warehouse.scratch(spark) as warehouse:
+        load_lines(LINES.read(spark, folder), warehouse)
+        both = warehouse.read(BRONZE).unionByName(warehouse.read(LINE_QUARANTINE), allowMissingColumns=True)
+        return both.select("line_id", *REPORT_FIELDS, "corrupt_text")
 
 
 def _is_http_error() -> Column:
     return F.col("status_code").between(400, 599)
 
 
-def _delivered(fields: Sequence[str]) -> Column:
-    return F.when(~_is_http_error(), parse_records(F.col("body"), fields))
+def _stored_type(fields: Sequence[str]) -> str:
+    return record_type([column_of(field) for field in fields])
 
 
 def _refused(judged: DataFrame) -> DataFrame:
-    return judged.where("verdict != 'accepted'").drop("record_count")
+    return judged.where("verdict != 'accepted'").drop("record_count", "names")
 
 
-def _load(warehouse: Warehouse, records: DataFrame, refused: DataFrame, quarantine: str | None) -> Written:
-    if quarantine:
-        writes = [lambda: store_bronze(warehouse, records), lambda: warehouse.replace(quarantine, refused)]
-        return side_by_side(warehouse.spark, lambda write: write(), writes)[0]
-    example = refused.drop("body", "corrupt_text").first()
-    if example:
+def _inspect(responses: DataFrame, warehouse: Warehouse, known: list[str], quarantine: bool) -> list[str]:
+    """Set the refused responses aside and list the new fields; returns as many of them as may be added, and one."""
+    unknown = F.transform("names", lambda names: F.array_except(names, F.lit(known)))
+    findings = judge_responses(responses).withColumns(
+        {
+            "body": F.when(F.col("verdict") != "accepted", F.col("body")),
+            "names": F.filter(unknown, lambda names: F.size(names) > 0),
+        }
+    )
+    with Scratch(warehouse.spark) as scratch:
+        findings = scratch.store(findings)
+        tables = {NEW_FIELDS: count_fields(findings)}
+        if quarantine:
+            tables[RESPONSE_QUARANTINE] = _refused(findings)
+        else:
+            _fail_on_any(_refused(findings))
+        side_by_side(warehouse.spark, lambda table: warehouse.replace(table, tables[table]), tables)
+    found = [row.field_name for row in warehouse.read(NEW_FIELDS).orderBy("field_name").take(MAX_NEW_FIELDS + 1)]
+    if found:
+        log.warning("the report has new fields: %s", ", ".join(found))
+    return found
+
+
+def _fail_on_any(refused: DataFrame) -> None:
+    if example := refused.drop("body", "corrupt_text").first():
         raise RefusedInputError(f"the source holds unusable input, such as {example.asDict()}")
-    return store_bronze(warehouse, records)

@@ -12,13 +12,15 @@ from time import sleep
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.errors import StepFailedError
+from cupel.errors import SchemaChangeError, StepFailedError
 from cupel.functions.times import utc_now
-from cupel.plans.bronze import load_responses
+from cupel.plans.bronze import NewFields, column_of, count_fields, judge_responses, load_responses, stored_fields
 from cupel.plans.gold import read_gold, run_gold
 from cupel.plans.silver import run_silver
-from cupel.plans.validation import validate
+from cupel.plans.validation import count_layers, validate
+from cupel.schemas import BRONZE, REPORT_FIELDS
 from cupel.session import small_frame
+from cupel.sinks.scratch import Scratch
 from cupel.sinks.warehouse import Warehouse
 from cupel.sources.landing import RESPONSES
 
@@ -52,14 +54,16 @@ class Step:
             attempt += 1
 
 
-def daily_steps(read_responses: Callable[[], DataFrame], warehouse: Warehouse, strict_times: bool) -> list[Step]:
+def daily_steps(
+    read_responses: Callable[[], DataFrame], warehouse: Warehouse, strict_times: bool, new_fields: NewFields
+) -> list[Step]:
     """The steps in order. Every attempt at bronze looks anew for the report, which may have landed late."""
 
     def check() -> None:
         validate(warehouse)
 
     return [
-        Step("bronze", 3, lambda: load_responses(read_responses(), warehouse).row_count),
+        Step("bronze", 3, lambda: load_responses(read_responses(), warehouse, new_fields=new_fields).row_count),
         Step("silver", 3, lambda: run_silver(warehouse, strict_times=strict_times).row_count),
         Step("gold", 3, lambda: sum(written.row_count for written in run_gold(warehouse))),
         Step("validation", 2, check),
@@ -73,13 +77,15 @@ def run_daily_job(
     label: str | None = None,
     pause_seconds: float = RETRY_PAUSE_SECONDS,
     strict_times: bool = False,
+    new_fields: NewFields = NewFields.REPORT,
 ) -> None:
     """Run the four steps. When one has used up its attempts, the rest are skipped and the job fails.
 
     ``label`` names the report, usually by its day. If the run before had the same label, this one
     is its restart: it reuses the steps that were finished and begins at the first that was not.
+    ``new_fields`` says whether fields that bronze lacks are only reported, stop the job or are kept.
     """
-    steps = daily_steps(read_responses, warehouse, strict_times)
+    steps = daily_steps(read_responses, warehouse, strict_times, new_fields)
     run_no, finished = _next_run(warehouse, label, len(steps))
 
     def record(*outcomes: tuple[str, str, int, int | None]) -> None:
@@ -100,9 +106,44 @@ def run_daily_job(
 
 def daily_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the daily job on the landed responses and return its five stored summaries as one list."""
-    warehouse = Warehouse.scratch(spark)
-    run_daily_job(lambda: RESPONSES.read(spark, folder), warehouse, pause_seconds=0)
-    return read_gold(warehouse)
+    with Warehouse.scratch(spark) as warehouse:
+        run_daily_job(lambda: RESPONSES.read(spark, folder), warehouse, pause_seconds=0)
+        return read_gold(warehouse)
+
+
+def daily_job_new_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """After the daily job, run it refusing new fields and then allowing them; return what became of each field."""
+    responses, runs = RESPONSES.read(spark, folder), []
+    occurring = Scratch(spark).store(count_fields(judge_responses(responses)))
+    with Warehouse.scratch(spark) as warehouse:
+        run_daily_job(lambda: responses, warehouse, pause_seconds=0)
+        for run_no, new_fields in enumerate((NewFields.REFUSE, NewFields.ALLOW), start=1):
+            try:
+                run_daily_job(lambda: responses, warehouse, pause_seconds=0, new_fields=new_fields)
+                outcome = "loaded"
+            except StepFailedError as error:
+                if not isinstance(error.__cause__, SchemaChangeError):
+                    raise
+                outcome = "refused"
+            runs.append(_describe_fields(warehouse, occurring, run_no, outcome))
+    return DataFrame.union(*runs)
+
+
+def _describe_fields(warehouse: Warehouse, occurring: DataFrame, run_no: int, outcome: str) -> DataFrame:
+    fields = stored_fields(warehouse)
+    values = warehouse.read(BRONZE).agg(*(F.count(column_of(field)) for field in fields)).first()
+    stored = small_frame(warehouse.spark, zip(fields, values, strict=True), "field_name string, stored_values bigint")
+    _, silver_count, *gold_counts = count_layers(warehouse).values()
+    return occurring.join(stored, "field_name", "full").select(
+        F.lit(run_no).alias("run_no"),
+        "field_name",
+        (~F.col("field_name").isin(*REPORT_FIELDS)).alias("is_new"),
+        F.zeroifnull("records").alias("records"),
+        F.lit(outcome).alias("outcome"),
+        "stored_values",
+        F.lit(silver_count).cast("bigint").alias("silver_count"),
+        F.lit(sum(gold_counts)).cast("bigint").alias("gold_count"),
+    )
 
 
 def _next_run(warehouse: Warehouse, label: str | None, step_count: int) -> tuple[int, dict[str, int | None]]:

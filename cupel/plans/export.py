@@ -36,6 +36,6 @@ def read_export(warehouse: Warehouse) -> DataFrame:
 
 def nested_report_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export the applications of the landed records and return the export as it reads back."""
-    warehouse = Warehouse.scratch(spark)
-    export_report(read_applications(spark, folder), warehouse)
-    return read_export(warehouse)
+    with Warehouse.scratch(spark) as warehouse:
+        export_report(read_applications(spark, folder), warehouse)
+        return read_export(warehouse)

@@ -95,7 +95,8 @@ def csv_files_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def files_load_by_suffix(spark: SparkSession, folder: str) -> DataFrame:
     """Load the landed files and return each one's format, outcome and counts."""
-    return load_files(FILES.read(spark, folder), Warehouse.scratch(spark)).drop("file_name")
+    with Warehouse.scratch(spark) as warehouse:
+        return load_files(FILES.read(spark, folder), warehouse).drop("file_name")
 
 
 def _file_format() -> Column:

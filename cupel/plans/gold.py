@@ -133,29 +133,35 @@ def gold_warehouse(spark: SparkSession, folder: str, summaries: Sequence[Summary
 
 def gold_summaries_job(spark: SparkSession, folder: str) -> DataFrame:
     """Store all five summaries of the landed records and return them as one list."""
-    return read_gold(gold_warehouse(spark, folder))
+    with gold_warehouse(spark, folder) as warehouse:
+        return read_gold(warehouse)
 
 
 def gold_service_domain_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return applications, users and organizations per service domain, largest first."""
-    return BY_DOMAIN.read(gold_warehouse(spark, folder, [BY_DOMAIN]))
+    with gold_warehouse(spark, folder, [BY_DOMAIN]) as warehouse:
+        return BY_DOMAIN.read(warehouse)
 
 
 def gold_state_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return applications, users and organizations per state, largest first."""
-    return BY_STATE.read(gold_warehouse(spark, folder, [BY_STATE]))
+    with gold_warehouse(spark, folder, [BY_STATE]) as warehouse:
+        return BY_STATE.read(warehouse)
 
 
 def gold_organization_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return applications, users and service domains per organization, largest first."""
-    return BY_ORGANIZATION.read(gold_warehouse(spark, folder, [BY_ORGANIZATION]))
+    with gold_warehouse(spark, folder, [BY_ORGANIZATION]) as warehouse:
+        return BY_ORGANIZATION.read(warehouse)
 
 
 def gold_usage_channel_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return applications and users per usage channel, largest first."""
-    return BY_CHANNEL.read(gold_warehouse(spark, folder, [BY_CHANNEL]))
+    with gold_warehouse(spark, folder, [BY_CHANNEL]) as warehouse:
+        return BY_CHANNEL.read(warehouse)
 
 
 def gold_daily_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return applications and users per day of registration, in date order."""
-    return BY_DAY.read(gold_warehouse(spark, folder, [BY_DAY]))
+    with gold_warehouse(spark, folder, [BY_DAY]) as warehouse:
+        return BY_DAY.read(warehouse)

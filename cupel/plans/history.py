@@ -98,16 +98,18 @@ def find_restatements(snapshots: DataFrame) -> DataFrame:
 
 def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return the change feed of the landed pulls."""
-    return Warehouse.scratch(spark).store(CHANGES, find_changes(SNAPSHOTS.read(spark, folder)))
+    with Warehouse.scratch(spark) as warehouse:
+        return warehouse.store(CHANGES, find_changes(SNAPSHOTS.read(spark, folder)))
 
 
 def application_history(spark: SparkSession, folder: str) -> DataFrame:
     """Build the history from the earlier landed pulls, apply the latest as a daily run would, and return it."""
-    warehouse, snapshots = Warehouse.scratch(spark), SNAPSHOTS.read(spark, folder)
-    latest = F.lit(max(pull_dates(snapshots), default=None))
-    extend_history(snapshots.where(F.col("pull_date") < latest), warehouse)
-    extend_history(snapshots, warehouse)
-    return warehouse.read(HISTORY)
+    with Warehouse.scratch(spark) as warehouse:
+        snapshots = SNAPSHOTS.read(spark, folder)
+        latest = F.lit(max(pull_dates(snapshots), default=None))
+        extend_history(snapshots.where(F.col("pull_date") < latest), warehouse)
+        extend_history(snapshots, warehouse)
+        return warehouse.read(HISTORY)
 
 
 def daily_trend_restatements(spark: SparkSession, folder: str) -> DataFrame:

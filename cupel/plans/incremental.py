@@ -1,7 +1,7 @@
 """Between two whole reports: merging updates into silver and refreshing only the gold groups they touch."""
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from cupel.operators.joins import join_on_keys
 from cupel.plans.gold import BY_ORGANIZATION, TOTAL, Summary, groups_of, run_gold
 from cupel.plans.silver import application_table, clean, first_per_application, read_applications
-from cupel.schemas import APPLICATION_KEY, GROUPED_FIELDS, LOAD_TIME, SILVER, SILVER_COLUMNS, TIME_FIELDS
+from cupel.schemas import APPLICATION_KEY, GROUPED_FIELDS, LOAD_TIME, SILVER, SILVER_COLUMNS, SORTING_KEY, TIME_FIELDS
 from cupel.session import side_by_side
-from cupel.sinks.keyed import Edit, KeyedTable
 from cupel.sinks.scratch import Scratch
 from cupel.sinks.warehouse import Warehouse
 from cupel.sources.landing import UPDATES
@@ -20,6 +19,7 @@ from cupel.sources.landing import UPDATES
 log = logging.getLogger(__name__)
 
 MERGE_CHANGES = "silver_merge_changes"
+STALE_GROUPS = "silver_stale_groups"
 
 
 def newest_versions(versions: DataFrame) -> DataFrame:
@@ -38,63 +38,46 @@ def merge_updates(
     Silver is left bucketed by its key, so that at most the first merge shuffles it.
     """
     silver = application_table(warehouse, buckets=buckets)
-    incoming = newest_versions(clean(updates, [*SILVER_COLUMNS, "seq"]))
-    with silver.edit(incoming) as edit, summaries_following(edit, summaries):
-        changes = warehouse.stage(MERGE_CHANGES, _won_by_incoming(edit))
-        edit.commit(newest_versions(_with_numbered_incoming(edit)).select(*SILVER_COLUMNS))
-        warehouse.publish(changes)
-
-    outcomes = warehouse.read(MERGE_CHANGES).select("outcome").union(silver.read().select(F.lit("stored")))
-    counts = {"inserted": 0, "updated": 0, "stored": 0} | dict(outcomes.groupBy("outcome").count().collect())
-    counts["kept"] = counts.pop("stored") - changes.row_count
+    with Scratch(warehouse.spark) as scratch:
+        incoming = scratch.store(newest_versions(clean(updates, [*SILVER_COLUMNS, "seq"])))
+        versions = silver.union(incoming, silver.read().select(*SILVER_COLUMNS))
+        outcomes = {outcome: F.count_if(F.col("outcome") == outcome) for outcome in ("inserted", "updated")}
+        won, counts = scratch.store_measured(_won_by_incoming(versions, summaries), **outcomes)
+        with summaries_following(warehouse, won.select(F.inline("versions")), summaries):
+            written = silver.replace(newest_versions(versions).select(*SILVER_COLUMNS))
+            warehouse.replace(MERGE_CHANGES, won.drop("versions"))
+
+    counts["kept"] = written.row_count - sum(counts.values())
     log.info("merged into %s: %s", warehouse.qualified(SILVER), counts)
     return counts
 
 
-def merge_versions(
-    table: KeyedTable, incoming: DataFrame, resolve: Callable[[DataFrame], DataFrame], summaries: Sequence[Summary] = ()
-) -> None:
-    """Merge at most one incoming row per key into the table, creating it if need be, and keep its summaries current.
-
-    ``resolve`` makes one row of each key's stored and incoming rows, and leaves a lone row as it is.
-    """
-    if table.exists():
-        with table.edit(incoming) as edit, summaries_following(edit, summaries):
-            edit.commit(resolve(edit.versions()))
-        return
-    table.replace(incoming)
-    for summary in summaries:
-        table.warehouse.replace(summary.table, summary.build(table.read()))
-
-
 @contextmanager
-def summaries_following(edit: Edit, summaries: Sequence[Summary]) -> Iterator[None]:
-    """Bring stored summaries of a table up to date with the edit that the block makes to it.
+def summaries_following(warehouse: Warehouse, touched: DataFrame, summaries: Sequence[Summary]) -> Iterator[None]:
+    """Bring stored summaries up to date with a block that puts the ``touched`` rows into silver or takes them out.
 
-    Exact distinct counts cannot be adjusted by differences, so the groups that the edit touches
-    are counted again and all others are left alone. The touched groups are stored before the block
-    runs, because afterwards nothing tells which group an application has left; a job that dies
-    halfway finds them again on its next attempt.
+    The groups of those rows are counted again and all others are left alone. They are stored before
+    the block runs, because afterwards nothing tells which group an application has left; a job that
+    dies halfway finds them again on its next attempt.
     """
     if not summaries:
         yield
         return
-    warehouse, pending = edit.table.warehouse, f"{edit.table.name}_stale_groups"
-    warehouse.append(pending, edit.edited_versions().select(groups_of(summaries)).distinct())
+    warehouse.append(STALE_GROUPS, touched.select(groups_of(summaries)).distinct())
     yield
-    stale = warehouse.read(pending)
-    side_by_side(warehouse.spark, lambda summary: refresh_stale_groups(summary, edit.table, stale), summaries)
-    warehouse.replace(pending, stale.where(~F.col("summary").isin([summary.table for summary in summaries])))
+    stale = warehouse.read(STALE_GROUPS)
+    side_by_side(warehouse.spark, lambda summary: refresh_stale_groups(summary, warehouse, stale), summaries)
+    warehouse.replace(STALE_GROUPS, stale.where(~F.col("summary").isin([summary.table for summary in summaries])))
 
 
-def refresh_stale_groups(summary: Summary, applications: KeyedTable, stale: DataFrame) -> None:
+def refresh_stale_groups(summary: Summary, warehouse: Warehouse, stale: DataFrame) -> None:
     """Count the ``stale`` groups again, deleting those left empty; build the whole summary if none is stored."""
-    warehouse = applications.warehouse
+    applications = warehouse.read(SILVER)
     if not warehouse.exists(summary.table):
-        warehouse.replace(summary.table, summary.build(applications.read()))
+        warehouse.replace(summary.table, summary.build(applications))
         return
     groups = stale.where(F.col("summary") == summary.table).select(F.col("group_value").alias(summary.key))
-    members = join_on_keys(summary.keyed(applications.read()), groups, [summary.key], "left_semi")
+    members = join_on_keys(summary.keyed(applications), groups, [summary.key], "left_semi")
     untouched = join_on_keys(warehouse.read(summary.table), groups, [summary.key], "left_anti")
     warehouse.replace(summary.table, untouched.unionByName(summary.build(members)))
 
@@ -121,19 +104,19 @@ def compare_summaries(summary: Summary, before: DataFrame, after: DataFrame) ->
 
 def silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the landed updates into the landed records' silver table; return it with each row's outcome."""
-    warehouse = _bucketed_silver_warehouse(spark, folder)
-    merge_updates(UPDATES.read(spark, folder), warehouse)
-    merged = warehouse.read(SILVER).select(*APPLICATION_KEY, *GROUPED_FIELDS, *TIME_FIELDS, LOAD_TIME)
-    return join_on_keys(merged, warehouse.read(MERGE_CHANGES), APPLICATION_KEY, "left").fillna({"outcome": "kept"})
+    with _bucketed_silver_warehouse(spark, folder) as warehouse:
+        merge_updates(UPDATES.read(spark, folder), warehouse)
+        merged = warehouse.read(SILVER).select(*APPLICATION_KEY, *GROUPED_FIELDS, *TIME_FIELDS, LOAD_TIME)
+        return join_on_keys(merged, warehouse.read(MERGE_CHANGES), APPLICATION_KEY, "left").fillna({"outcome": "kept"})
 
 
 def gold_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Carry the landed updates through to the stored organization summary and return what they changed."""
-    warehouse = _bucketed_silver_warehouse(spark, folder)
-    run_gold(warehouse, [BY_ORGANIZATION])
-    before = Scratch(spark).store(warehouse.read(BY_ORGANIZATION.table))
-    merge_updates(UPDATES.read(spark, folder), warehouse, [BY_ORGANIZATION])
-    return compare_summaries(BY_ORGANIZATION, before, warehouse.read(BY_ORGANIZATION.table))
+    with _bucketed_silver_warehouse(spark, folder) as warehouse:
+        run_gold(warehouse, [BY_ORGANIZATION])
+        before = Scratch(spark).store(warehouse.read(BY_ORGANIZATION.table))
+        merge_updates(UPDATES.read(spark, folder), warehouse, [BY_ORGANIZATION])
+        return compare_summaries(BY_ORGANIZATION, before, warehouse.read(BY_ORGANIZATION.table))
 
 
 def _bucketed_silver_warehouse(spark: SparkSession, folder: str) -> Warehouse:
@@ -142,22 +125,21 @@ def _bucketed_silver_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     return warehouse
 
 
-def _with_numbered_incoming(edit: Edit) -> DataFrame:
-    """The edit's versions, of which only the incoming ones have a ``seq``."""
-    return edit.table.union(edit.incoming, edit.stored().select(*SILVER_COLUMNS))
-
+def _won_by_incoming(versions: DataFrame, summaries: Sequence[Summary]) -> DataFrame:
+    """The keys whose incoming row, the one with a ``seq``, is not older than a stored one.
 
-def _won_by_incoming(edit: Edit) -> DataFrame:
-    """The keys whose incoming row is not older than a stored one, as ``inserted`` or ``updated``."""
+    Each has its ``outcome`` and what the summaries read of its one or two ``versions``.
+    """
     incoming = F.col("seq").isNotNull()
     incoming_on = F.max(F.when(incoming, F.col("updated_on")))
+    summarized = dict.fromkeys(["seq", *(column for summary in summaries for column in summary.inputs())])
     return (
-        _with_numbered_incoming(edit)
-        .groupBy(*APPLICATION_KEY)
+        versions.groupBy(*SORTING_KEY)
         .agg(
             (F.bool_or(incoming) & incoming_on.eqNullSafe(F.max("updated_on"))).alias("won"),
             F.when(F.bool_and(incoming), "inserted").otherwise("updated").alias("outcome"),
+            F.collect_list(F.struct(*summarized)).alias("versions"),
         )
         .where("won")
-        .drop("won")
+        .select(*APPLICATION_KEY, "outcome", "versions")
     )

@@ -3,7 +3,7 @@
 There is one pull a day at most, so the list of dates is small however large the report is.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
 from fractions import Fraction
 
@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from cupel.plans.bronze import stamped, store_bronze
 from cupel.plans.gold import BY_DOMAIN, TOTAL, Summary, run_gold, stage_summaries
-from cupel.plans.silver import clean, run_silver, to_applications
-from cupel.plans.validation import checks, count_layers, raise_first_failure
-from cupel.schemas import APPLICATION_KEY, BRONZE, SILVER
+from cupel.plans.silver import run_silver, to_applications
+from cupel.plans.validation import Counts, checks
+from cupel.schemas import BRONZE, SILVER
 from cupel.session import side_by_side, small_frame
+from cupel.sinks.scratch import Scratch
 from cupel.sinks.warehouse import Warehouse
 from cupel.sources.landing import SNAPSHOTS
 
@@ -25,11 +26,13 @@ PUBLISH_LOG = "pull_publications"
 # A pull with fewer applications than this share of the published one is taken to be cut short.
 MIN_SHARE_OF_PUBLISHED = Fraction(80, 100)
 
-_RUN_SCHEMA = (
-    "pull_date date, bronze_count bigint, silver_count bigint, removed bigint, domain_rows bigint, "
-    "state_rows bigint, organization_rows bigint, channel_rows bigint, trend_rows bigint, passed boolean"
-)
-_PUBLISH_SCHEMA = "pull_date date, bronze_count bigint, silver_count bigint, outcome string, serving_pull date"
+_LOG_SCHEMAS = {
+    RUN_LOG: (
+        "pull_date date, bronze_count bigint, silver_count bigint, removed bigint, domain_rows bigint, "
+        "state_rows bigint, organization_rows bigint, channel_rows bigint, trend_rows bigint, passed boolean"
+    ),
+    PUBLISH_LOG: "pull_date date, bronze_count bigint, silver_count bigint, outcome string, serving_pull date",
+}
 
 
 def pull_dates(snapshots: DataFrame) -> list[date]:
@@ -69,45 +72,45 @@ def beside_previous_pull(totals: DataFrame, dates: Sequence[date], keys: Sequenc
 def run_pulls(snapshots: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Let each pull in turn replace all seven tables, and return the log of every run's counts.
 
-    A run that fails validation is logged as such and does not hold up the next.
+    A run that fails validation is logged as such and does not hold up the next. A pull that is run
+    again replaces its row in the log.
     """
-    for day in pull_dates(snapshots):
-        store_bronze(warehouse, _one_pull(snapshots, day))
-        run_silver(warehouse)
-        run_gold(warehouse)
-        counts = count_layers(warehouse)
+    runs = _read_log(warehouse, RUN_LOG)
+    for day, records in _each_pull(snapshots):
+        written = [store_bronze(warehouse, records), run_silver(warehouse), *run_gold(warehouse)]
+        counts = {table.table: table.row_count for table in written}
         bronze, silver, *gold = counts.values()
-        run = (day, bronze, silver, bronze - silver, *gold, all(passed for *_, passed in checks(counts)))
-        warehouse.append(RUN_LOG, small_frame(warehouse.spark, [run], _RUN_SCHEMA))
-    return _log(warehouse, RUN_LOG, _RUN_SCHEMA)
+        runs[day] = (day, bronze, silver, bronze - silver, *gold, _passes(counts))
+        _write_log(warehouse, RUN_LOG, runs)
+    return _log(warehouse, RUN_LOG)
 
 
 def publish_guarded(snapshots: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Judge the pulls that have not been judged, publish the newest good one, and return the log.
+    """Build, judge, publish and log in turn each pull that has not been judged, and return the log.
 
-    A pull is refused if it has no dated application, which would empty the daily trend, or if it
-    has shrunk against the last one published. One narrow pass counts all waiting pulls, and a good
-    pull that a later one would replace at once is logged as published without being written.
+    Silver and gold are written out of sight and shown only if they pass validation and have not shrunk
+    against the last pull that was published. If the job dies, the pull before stays served and logged.
     """
-    earlier = _log(warehouse, PUBLISH_LOG, _PUBLISH_SCHEMA).collect()
-    if earlier:
-        snapshots = snapshots.where(F.col("pull_date") > max(row.pull_date for row in earlier))
-    published = [(row.pull_date, row.silver_count) for row in earlier if row.outcome == "published"]
+    judged = _read_log(warehouse, PUBLISH_LOG)
+    if judged:
+        snapshots = snapshots.where(F.col("pull_date") > max(judged))
+    published = [(row.pull_date, row.silver_count) for row in judged.values() if row.outcome == "published"]
     serving, baseline = max(published, default=(None, 0))
 
-    outcomes, newest = [], None
-    for pull in sorted(_count_pulls(snapshots).collect()):
-        if not pull.dated:
+    for day, records in _each_pull(snapshots):
+        silver = warehouse.stage(SILVER, to_applications(stamped(records)))
+        staged = [silver, *stage_summaries(warehouse, warehouse.read_staged(silver))]
+        counts = {BRONZE: records.count()} | {written.table: written.row_count for written in staged}
+        if not _passes(counts):
             outcome = "failed_validation"
-        elif pull.silver_count < MIN_SHARE_OF_PUBLISHED * baseline:
+        elif silver.row_count < MIN_SHARE_OF_PUBLISHED * baseline:
             outcome = "shrunk"
         else:
-            outcome, newest, serving, baseline = "published", pull, pull.pull_date, pull.silver_count
-        outcomes.append((pull.pull_date, pull.bronze_count, pull.silver_count, outcome, serving))
-    if newest:
-        _publish(warehouse, _one_pull(snapshots, newest.pull_date), newest.bronze_count)
-    warehouse.append(PUBLISH_LOG, small_frame(warehouse.spark, outcomes, _PUBLISH_SCHEMA).coalesce(1))
-    return warehouse.read(PUBLISH_LOG)
+            side_by_side(warehouse.spark, warehouse.publish, staged)
+            outcome, serving, baseline = "published", day, silver.row_count
+        judged[day] = (day, counts[BRONZE], silver.row_count, outcome, serving)
+        _write_log(warehouse, PUBLISH_LOG, judged)
+    return _log(warehouse, PUBLISH_LOG)
 
 
 def history_table(summary: Summary) -> str:
@@ -138,46 +141,45 @@ def backfill_summary(
 
 def daily_job_consecutive_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Run the daily steps on each landed pull and return every run's counts."""
-    return run_pulls(SNAPSHOTS.scan(spark, SNAPSHOTS.path_in(folder)), Warehouse.scratch(spark))
+    with Warehouse.scratch(spark) as warehouse:
+        return run_pulls(SNAPSHOTS.scan(spark, SNAPSHOTS.path_in(folder)), warehouse)
 
 
 def guarded_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """Judge the landed pulls, publish the last good one and return every pull's outcome."""
-    return publish_guarded(SNAPSHOTS.read(spark, folder), Warehouse.scratch(spark))
+    """Publish each good landed pull in turn and return every pull's outcome."""
+    with Warehouse.scratch(spark) as warehouse:
+        return publish_guarded(SNAPSHOTS.scan(spark, SNAPSHOTS.path_in(folder)), warehouse)
 
 
 def gold_history_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill the service domain summary for all landed pulls, rerun the latest, and return the table."""
-    warehouse, snapshots = Warehouse.scratch(spark), SNAPSHOTS.read(spark, folder)
-    latest = max(backfill_summary(snapshots, warehouse), default=None)
-    backfill_summary(snapshots, warehouse, latest, latest)
-    return warehouse.read(history_table(BY_DOMAIN)).select("pull_date", BY_DOMAIN.key, TOTAL, *BY_DOMAIN.distinct)
+    with Warehouse.scratch(spark) as warehouse:
+        snapshots = SNAPSHOTS.read(spark, folder)
+        latest = max(backfill_summary(snapshots, warehouse), default=None)
+        backfill_summary(snapshots, warehouse, latest, latest)
+        stored = warehouse.read_files(history_table(BY_DOMAIN))
+        return stored.select("pull_date", BY_DOMAIN.key, TOTAL, *BY_DOMAIN.distinct)
 
 
-def _one_pull(snapshots: DataFrame, day: date) -> DataFrame:
-    return snapshots.where(F.col("pull_date") == day).drop("pull_date")
+def _each_pull(snapshots: DataFrame) -> Iterator[tuple[date, DataFrame]]:
+    """The pulls in order. They are first laid out by date, so that each reads only its own records."""
+    with Scratch(snapshots.sparkSession) as scratch:
+        by_date = scratch.store(snapshots, partition_by="pull_date")
+        for day in pull_dates(by_date):
+            yield day, by_date.where(F.col("pull_date") == day).drop("pull_date")
 
 
-def _log(warehouse: Warehouse, table: str, schema: str) -> DataFrame:
-    return warehouse.read(table) if warehouse.exists(table) else small_frame(warehouse.spark, [], schema)
+def _passes(counts: Counts) -> bool:
+    return all(passed for *_, passed in checks(counts))
 
 
-def _count_pulls(snapshots: DataFrame) -> DataFrame:
-    applications = (
-        clean(snapshots, ["pull_date", *APPLICATION_KEY, "seq", "created_on"])
-        .groupBy("pull_date", *APPLICATION_KEY)
-        .agg(F.count("*").alias("records"), F.min_by("created_on", "seq").alias("created_on"))
-    )
-    return applications.groupBy("pull_date").agg(
-        F.sum("records").alias("bronze_count"),
-        F.count("*").alias("silver_count"),
-        F.count("created_on").alias("dated"),
-    )
+def _log(warehouse: Warehouse, table: str) -> DataFrame:
+    return warehouse.read(table) if warehouse.exists(table) else small_frame(warehouse.spark, [], _LOG_SCHEMAS[table])
+
+
+def _read_log(warehouse: Warehouse, table: str) -> dict[date, tuple]:
+    return {row.pull_date: row for row in _log(warehouse, table).collect()}
 
 
-def _publish(warehouse: Warehouse, records: DataFrame, record_count: int) -> None:
-    """Write silver and gold out of sight, validate what was written, and only then show all six."""
-    silver = warehouse.stage(SILVER, to_applications(stamped(records)))
-    staged = [silver, *stage_summaries(warehouse, warehouse.read_staged(silver))]
-    raise_first_failure({BRONZE: record_count} | {written.table: written.row_count for written in staged})
-    side_by_side(warehouse.spark, warehouse.publish, staged)
+def _write_log(warehouse: Warehouse, table: str, rows: dict[date, tuple]) -> None:
+    warehouse.replace(table, small_frame(warehouse.spark, rows.values(), _LOG_SCHEMAS[table]).coalesce(1))

@@ -1,13 +1,14 @@
 """Records whose fields are not known in advance: what they hold, and keeping new fields out of bronze."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.binding import once
 from cupel.functions.json_text import member_kind, member_name, member_names, member_text, members
 from cupel.functions.times import day_of
-from cupel.plans.bronze import LINE_ORIGIN, line_records, store_bronze
-from cupel.schemas import BRONZE, LOAD_TIME, REPORT_FIELDS
+from cupel.plans.bronze import line_records, stamped, store_bronze, stored_fields
+from cupel.schemas import BRONZE
+from cupel.session import small_frame
 from cupel.sinks.scratch import Scratch
 from cupel.sinks.warehouse import Warehouse
 from cupel.sources.landing import LINES
@@ -21,6 +22,7 @@ _KIND_COUNTS = {
     "string_count": ["string"],
     "nested_count": ["array", "object"],
 }
+_LOADS = "load_date date, records bigint, new_fields string, absent_fields string, accepted boolean, table_rows bigint"
 _SCALAR_TYPES = {"boolean_count": "boolean", "integer_count": "bigint", "fraction_count": "double"}
 
 
@@ -75,23 +77,19 @@ def infer_schema(lines: DataFrame) -> DataFrame:
 def load_days_guarded(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Treat each day's lines as a load that replaces bronze, unless it has a field that bronze lacks.
 
-    Returns one row per load. All days are judged in one pass, and of the accepted ones only the
-    last is written, since it would replace the others at once.
+    Loads are applied in date order, to an empty table if there is none yet. Returns one row per load,
+    with the rows that the table has after it.
     """
-    fields, earlier_rows = REPORT_FIELDS, 0
-    if warehouse.exists(BRONZE):
-        stored = warehouse.read(BRONZE)
-        fields, earlier_rows = stored.drop(*LINE_ORIGIN, LOAD_TIME).columns, stored.count()
-
-    accepted = F.col("accepted")
-    loads, last = Scratch(warehouse.spark).store_measured(
-        _describe_loads(lines, list(fields)), accepted=F.max(F.when(accepted, F.unix_date("load_date")))
-    )
-    if last["accepted"] is not None:
-        last_load = lines.where(day_of("landed_at") == F.date_from_unix_date(F.lit(last["accepted"])))
-        store_bronze(warehouse, line_records(last_load, fields))
-    loaded_rows = F.last(F.when(accepted, F.col("records")), ignorenulls=True).over(Window.orderBy("load_date"))
-    return loads.withColumn("table_rows", F.coalesce(loaded_rows, F.lit(earlier_rows)))
+    if not warehouse.exists(BRONZE):
+        warehouse.replace(BRONZE, stamped(line_records(lines.where(F.lit(False)))))
+    fields, outcomes = stored_fields(warehouse), []
+    with Scratch(warehouse.spark) as scratch:
+        by_day = scratch.store(lines.withColumn("load_date", day_of("landed_at")), partition_by="load_date")
+        for load in sorted(_describe_loads(by_day, fields).collect()):
+            if load.accepted:
+                store_bronze(warehouse, line_records(by_day.where(F.col("load_date") == load.load_date), fields))
+            outcomes.append((*load, warehouse.read(BRONZE).count()))
+    return small_frame(warehouse.spark, outcomes, _LOADS)
 
 
 def normalize_record_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,12 +104,13 @@ def infer_bronze_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 def bronze_schema_guard(spark: SparkSession, folder: str) -> DataFrame:
     """Load the landed lines day by day into a new bronze table and return what became of each day."""
-    return load_days_guarded(LINES.read(spark, folder), Warehouse.scratch(spark))
+    with Warehouse.scratch(spark) as warehouse:
+        return load_days_guarded(LINES.read(spark, folder), warehouse)
 
 
 def _describe_loads(lines: DataFrame, fields: list[str]) -> DataFrame:
     names = (
-        lines.select(day_of("landed_at").alias("load_date"), once(member_names(F.col("line_text"))).alias("names"))
+        lines.select("load_date", once(member_names(F.col("line_text"))).alias("names"))
         .where("names IS NOT NULL")
         .select("load_date", F.posexplode_outer("names").alias("position", "name"))
     )

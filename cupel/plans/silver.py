@@ -25,6 +25,7 @@ from cupel.schemas import (
     FLAG_FIELDS,
     NESTED_FIELDS,
     ORG_FIELDS,
+    RECORD_NUMBERS,
     SILVER,
     SILVER_COLUMNS,
     SORTING_KEY,
@@ -39,9 +40,6 @@ log = logging.getLogger(__name__)
 
 VALUE_QUARANTINE = "value_quarantine"
 
-# How the loaders number their records. Of an application's records the lowest-numbered survives.
-RECORD_NUMBERS = ("seq", "response_id", "record_position", "line_id")
-
 _SOURCE_OF = {field: source for source, fields in NESTED_FIELDS.items() for field in fields}
 
 
@@ -121,15 +119,13 @@ def find_faulty_values(records: DataFrame) -> DataFrame:
     return records.select(*record_numbers(records), F.inline(faulty))
 
 
-def application_table(
-    warehouse: Warehouse, name: str = SILVER, buckets: int | None = None, *, sharded: bool | None = None
-) -> KeyedTable:
+def application_table(warehouse: Warehouse, name: str = SILVER, buckets: int | None = None) -> KeyedTable:
     """A table bucketed by the application key, so that rows can be merged into it without shuffling it."""
-    return KeyedTable.bucketed(warehouse, name, SORTING_KEY, buckets, sharded=sharded)
+    return KeyedTable.bucketed(warehouse, name, SORTING_KEY, buckets)
 
 
 def run_silver(warehouse: Warehouse, *, strict_times: bool = False, quarantine: bool = False) -> Written:
-    """Replace the silver table from the stored bronze table. A table that merges have bucketed stays so.
+    """Replace the silver table from the stored bronze table.
 
     With ``quarantine`` the values that became nulls are listed in a table of their own; their
     records go on to silver either way.
@@ -137,12 +133,17 @@ def run_silver(warehouse: Warehouse, *, strict_times: bool = False, quarantine:
     bronze = warehouse.read(BRONZE)
     if log.isEnabledFor(logging.INFO):
         log.info("%s: %d rows", warehouse.qualified(BRONZE), bronze.count())
-    records = spread(bronze, bronze.columns[0])
+    records = spread(bronze, *record_numbers(bronze))
     applications = to_applications(records, strict_times=strict_times)
     if quarantine:
         warehouse.replace(VALUE_QUARANTINE, find_faulty_values(records))
+    return store_silver(warehouse, applications)
+
+
+def store_silver(warehouse: Warehouse, applications: DataFrame) -> Written:
+    """Replace the silver table. One that merges have bucketed stays so."""
     if warehouse.layout_of(SILVER).buckets:
-        return application_table(warehouse, sharded=False).replace(applications)
+        return application_table(warehouse).replace(applications)
     return warehouse.replace(SILVER, applications)
 
 
@@ -167,14 +168,15 @@ def silver_warehouse(spark: SparkSession, folder: str) -> Warehouse:
 
 def silver_applications(spark: SparkSession, folder: str) -> DataFrame:
     """Run the silver step on the landed records and return the stored table."""
-    return silver_warehouse(spark, folder).read(SILVER)
+    with silver_warehouse(spark, folder) as warehouse:
+        return warehouse.read(SILVER)
 
 
 def silver_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Run the silver step on the landed records and return the values that it could not read."""
-    warehouse = bronze_warehouse(spark, folder)
-    run_silver(warehouse, quarantine=True)
-    return warehouse.read(VALUE_QUARANTINE)
+    with bronze_warehouse(spark, folder) as warehouse:
+        run_silver(warehouse, quarantine=True)
+        return warehouse.read(VALUE_QUARANTINE)
 
 
 def flatten_report_fields(spark: SparkSession, folder: str) -> DataFrame:

@@ -71,21 +71,22 @@ def run_trips_job(warehouse: Warehouse, source: str) -> DataFrame:
 
 def trips_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the trips job on the landed trips."""
-    return run_trips_job(_trips_warehouse(spark, folder), TRIPS.name)
+    with _trips_warehouse(spark, folder) as warehouse:
+        return run_trips_job(warehouse, TRIPS.name)
 
 
 def trips_table_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh only the copy of the landed trips and return it."""
-    warehouse = _trips_warehouse(spark, folder)
-    refresh_datasets(warehouse, TRIPS.name, [STORED_TRIPS])
-    return warehouse.read(STORED_TRIPS)
+    with _trips_warehouse(spark, folder) as warehouse:
+        refresh_datasets(warehouse, TRIPS.name, [STORED_TRIPS])
+        return warehouse.read(STORED_TRIPS)
 
 
 def zone_fare_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh both datasets from the landed trips and return the fare totals."""
-    warehouse = _trips_warehouse(spark, folder)
-    refresh_datasets(warehouse, TRIPS.name)
-    return warehouse.read(ZONE_TOTALS)
+    with _trips_warehouse(spark, folder) as warehouse:
+        refresh_datasets(warehouse, TRIPS.name)
+        return warehouse.read(ZONE_TOTALS)
 
 
 def _trips_warehouse(spark: SparkSession, folder: str) -> Warehouse:

@@ -96,12 +96,14 @@ def reconcile(warehouse: Warehouse, *, fail_on_mismatch: bool = False) -> DataFr
 
 def validation_report(spark: SparkSession, folder: str) -> DataFrame:
     """Build the seven tables from the landed records and return the outcome of every check."""
-    return describe_checks(gold_warehouse(spark, folder))
+    with gold_warehouse(spark, folder) as warehouse:
+        return describe_checks(warehouse)
 
 
 def gold_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Build silver and gold from the landed records and return how each summary adds up."""
-    return reconcile(gold_warehouse(spark, folder))
+    with gold_warehouse(spark, folder) as warehouse:
+        return reconcile(warehouse)
 
 
 def _removed(counts: Counts) -> int | None:

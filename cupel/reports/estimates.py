@@ -79,7 +79,8 @@ def approx_gold_summaries(spark: SparkSession, folder: str) -> DataFrame:
 def approx_period_users(spark: SparkSession, folder: str) -> DataFrame:
     """Store daily sketches of the landed records' users and answer all periods from them."""
     sketches = sketch_days(read_applications(spark, folder, *BY_DAY.inputs()))
-    return estimate_period_users(Warehouse.scratch(spark).store(DAILY_SKETCHES, sketches))
+    with Warehouse.scratch(spark) as warehouse:
+        return estimate_period_users(warehouse.store(DAILY_SKETCHES, sketches))
 
 
 def approx_heavy_users(spark: SparkSession, folder: str) -> DataFrame:

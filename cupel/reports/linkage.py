@@ -130,7 +130,8 @@ def resolved_organization_summary(spark: SparkSession, folder: str) -> DataFrame
 def organization_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return the cluster of every organization name in the landed records."""
     applications = read_applications(spark, folder, "org_name", "email", "gst", "org_website")
-    return Warehouse.scratch(spark).store("organization_clusters", cluster_organizations(applications))
+    with Warehouse.scratch(spark) as warehouse:
+        return warehouse.store("organization_clusters", cluster_organizations(applications))
 
 
 def account_networks(spark: SparkSession, folder: str) -> DataFrame:

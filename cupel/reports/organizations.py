@@ -94,4 +94,5 @@ def startup_geography_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def organization_master(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return one best record per organization of the landed records."""
     applications = read_applications(spark, folder, "seq", "org_name", *MASTER_FIELDS, *TIME_FIELDS)
-    return Warehouse.scratch(spark).store("organization_master", build_master_records(applications))
+    with Warehouse.scratch(spark) as warehouse:
+        return warehouse.store("organization_master", build_master_records(applications))

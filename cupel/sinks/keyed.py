@@ -1,77 +1,40 @@
-"""Tables whose rows are inserted, updated and deleted by key.
+"""Tables that are bucketed by their key, so that rows can be merged into them without shuffling them.
 
-Parquet files cannot be changed, so a change writes new ones. Two things keep that cheap:
-
-* **Buckets.** A table that is bucketed by its key is read already partitioned by it. A merge shuffles
-  only the incoming rows; the stored ones go from file to file within one task.
-* **Shards.** A table that changes often is also partitioned by a function of its key, and a small
-  change reads and rewrites only the shards that its keys fall into.
+Parquet files cannot be changed, so a merge writes new ones. A bucketed table is read already partitioned
+by its key: only the incoming rows are shuffled, and the stored ones go from file to file within one task.
+That suits large merges. For many small ones see :mod:`cupel.sinks.batches`.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from cupel.operators.ranking import first_per_key
 from cupel.session import shuffle_width
-from cupel.sinks.scratch import Scratch
 from cupel.sinks.warehouse import Layout, Warehouse, Written
 
-SHARD = "shard"
-
 
 @dataclass(frozen=True, eq=False)
 class KeyedTable:
-    """A warehouse table with its key, its number of buckets and the expression that gives a row's shard."""
+    """A warehouse table with its key and its number of buckets."""
 
     warehouse: Warehouse
     name: str
     keys: Sequence[str]
-    buckets: int = 0
-    shard: Column | None = None
-
-    @classmethod
-    def bucketed(
-        cls,
-        warehouse: Warehouse,
-        name: str,
-        keys: Sequence[str],
-        buckets: int | None = None,
-        *,
-        sharded: bool | None = None,
-    ) -> Self:
-        """A table in ``buckets`` buckets; by default as many as it has, or one per shuffle partition.
-
-        If it is ``sharded``, each bucket is a shard of its own; by default that stays as it is stored.
-        """
-        stored = warehouse.layout_of(name)
-        buckets = buckets or stored.buckets or shuffle_width(warehouse.spark)
-        if sharded is None:
-            sharded = stored.partition_by == SHARD
-        return cls(warehouse, name, keys, buckets, F.pmod(F.hash(*keys), F.lit(buckets)) if sharded else None)
+    buckets: int
 
     @classmethod
-    def monthly(cls, warehouse: Warehouse, name: str, keys: Sequence[str], time: str) -> Self:
-        """A table sharded by the month of the key column ``time``, so that settled months are left alone."""
-        return cls(warehouse, name, keys, shard=F.year(time) * 100 + F.month(time))
-
-    @property
-    def layout(self) -> Layout:
-        return Layout(None if self.shard is None else SHARD, list(self.keys) if self.buckets else [], self.buckets)
+    def bucketed(cls, warehouse: Warehouse, name: str, keys: Sequence[str], buckets: int | None = None) -> Self:
+        """A table in ``buckets`` buckets; by default as many as it has, or one per shuffle partition."""
+        buckets = buckets or warehouse.layout_of(name).buckets or shuffle_width(warehouse.spark)
+        return cls(warehouse, name, keys, buckets)
 
     def exists(self) -> bool:
         return self.warehouse.exists(self.name)
 
-    def read(self, shards: Sequence[int] | None = None) -> DataFrame:
-        """The rows of these shards, or all rows."""
-        rows = self.warehouse.read(self.name)
-        if shards is not None:
-            rows = rows.where(F.col(SHARD).isin(shards))
-        return rows.drop(SHARD)
+    def read(self) -> DataFrame:
+        return self.warehouse.read(self.name)
 
     def union(self, new: DataFrame, stored: DataFrame) -> DataFrame:
         """New rows together with rows read from this table; a column that one side lacks is null there.
@@ -79,74 +42,8 @@ class KeyedTable:
         The new rows are brought into the table's buckets. Spark then sees that both sides are
         partitioned alike, and groups their union by key without another shuffle.
         """
-        if self.buckets:
-            new = new.repartition(self.buckets, *self.keys)
-        return new.unionByName(stored, allowMissingColumns=True)
+        return new.repartition(self.buckets, *self.keys).unionByName(stored, allowMissingColumns=True)
 
     def replace(self, rows: DataFrame) -> Written:
         """Replace the whole table."""
-        return self.warehouse.replace(self.name, self._laid_out(rows), layout=self.layout)
-
-    def replace_shards(self, rows: DataFrame, shards: Sequence[int]) -> None:
-        """Replace the rows of these shards."""
-        if shards:
-            self.warehouse.replace_partitions(self.name, self._laid_out(rows), SHARD, shards)
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert the rows in place of any stored ones with the same keys, creating the table if need be."""
-        if not self.exists():
-            self.replace(rows)
-            return
-        with self.edit(rows.withColumn("is_new", F.lit(True))) as edit:
-            edit.commit(first_per_key(edit.versions(), self.keys, [F.desc("is_new")]).drop("is_new"))
-
-    @contextmanager
-    def edit(self, incoming: DataFrame) -> Iterator["Edit"]:
-        """Open a change to the keys that occur in ``incoming``, which is computed once. The table must exist.
-
-        A change to most buckets replaces the whole table, which costs little more and takes effect at once.
-        """
-        with Scratch(self.warehouse.spark) as scratch:
-            if self.shard is None or self.warehouse.layout_of(self.name) != self.layout:
-                yield Edit(self, scratch.store(incoming), None, scratch)
-                return
-            incoming, touched = scratch.store_measured(incoming, shards=F.collect_set(self.shard))
-            touches_most = 0 < self.buckets < 2 * len(touched["shards"])
-            yield Edit(self, incoming, None if touches_most else touched["shards"], scratch)
-
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """One task per bucket, which costs nothing if the rows are there already; else tasks of even size per shard."""
-        if self.shard is not None:
-            rows = rows.withColumn(SHARD, self.shard)
-        return rows.repartition(self.buckets, *self.keys) if self.buckets else rows.hint("rebalance", SHARD)
-
-
-@dataclass(frozen=True, eq=False)
-class Edit:
-    """A change to some ``shards`` of a table, or to all if they are None, with scratch space while it lasts."""
-
-    table: KeyedTable
-    incoming: DataFrame
-    shards: Sequence[int] | None
-    scratch: Scratch
-
-    def stored(self) -> DataFrame:
-        """The rows that :meth:`commit` will replace: those of the edited keys and the rest of their shards."""
-        return self.table.read(self.shards)
-
-    def versions(self) -> DataFrame:
-        """The incoming and the :meth:`stored` rows together."""
-        return self.table.union(self.incoming, self.stored())
-
-    def edited_versions(self) -> DataFrame:
-        """The incoming rows, and the stored rows of their keys only."""
-        versions = self.table.union(self.incoming.withColumn("edited", F.lit(True)), self.stored())
-        edited = F.bool_or("edited").over(Window.partitionBy(*self.table.keys))
-        return versions.withColumn("edited", edited).where("edited").drop("edited")
-
-    def commit(self, rows: DataFrame) -> None:
-        """Put ``rows`` in the place of the :meth:`stored` ones."""
-        if self.shards is None:
-            self.table.replace(rows)
-        else:
-            self.table.replace_shards(rows, self.shards)
+        return self.warehouse.replace(self.name, rows, layout=Layout(None, list(self.keys), self.buckets))

@@ -47,7 +47,7 @@ class Scratch:
         self._filesystem.cancelDeleteOnExit(self._path)
         self._filesystem.delete(self._path, True)
 
-    def store(self, rows: DataFrame) -> DataFrame:
+    def store(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write the rows and read them back.
 
         This cuts their lineage, and it tells the optimizer their true size, so that a join
@@ -55,7 +55,7 @@ class Scratch:
         """
         path = f"{self.folder}/{uuid.uuid4().hex}"
         with _dropping_shuffle_files(self.spark):
-            rows.write.parquet(path)
+            rows.write.parquet(path, partitionBy=partition_by)
         stored = self.spark.read.schema(rows.schema).parquet(path)
         self._stored[stored] = path
         return stored

@@ -1,9 +1,12 @@
-"""File-based catalog tables that can be replaced without a moment of damage.
+"""File-based catalog tables whose readers never see a half-written replacement.
 
 Overwriting a Parquet table deletes its files before the new ones exist. So every table here has two
 folders, ``<table>.a`` and ``<table>.b``. New rows are written to the one not in use, and the catalog
 entry is pointed at it once the write has finished. A failed write is never seen, a table can be
 rebuilt from itself, and queries that are already running keep their files until the next replacement.
+
+A catalog switches one table at a time, and a table that is partitioned or changes its schema is missing
+from it for the moment between a drop and a rename.
 """
 
 import copy
@@ -21,12 +24,16 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cupel.errors import SchemaChangeError
+from cupel.errors import SchemaChangeError, UnsupportedStorageError
 from cupel.filesystem import list_folder, read_note, write_note
 from cupel.sinks.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
+# The formats built into Spark that hold every type of column. Formats with a log of their own manage their folders.
+FILE_FORMATS = ("parquet", "orc", "json")
+SESSION_CATALOG = "spark_catalog"
+
 _PUBLICATION_NOTE = "_PUBLISHED"
 
 
@@ -57,7 +64,8 @@ class Warehouse:
     """The tables of a job, in a catalog schema that is created at ``location`` if it does not exist.
 
     Jobs ask for tables by role, such as ``silver``. ``table_names`` gives a role another name, which
-    may be ``schema.table`` to keep each layer in a schema of its own.
+    may be ``schema.table`` to keep each layer in a schema of its own. A format or catalog that does not
+    keep plain files is refused before anything is created.
     """
 
     def __init__(
@@ -65,15 +73,18 @@ class Warehouse:
         spark: SparkSession,
         schema: str,
         *,
-        catalog: str = "spark_catalog",
+        catalog: str = SESSION_CATALOG,
         location: str | None = None,
         table_format: str = "parquet",
         table_names: Mapping[str, str] | None = None,
     ):
+        if catalog != SESSION_CATALOG:
+            raise UnsupportedStorageError(f"tables can be kept only in the catalog {SESSION_CATALOG}, not in {catalog}")
         self.spark = spark
         self.catalog = catalog
         self.schema = schema
-        self.table_format = table_format
+        self.table_format = _file_format(table_format)
+        self._is_trial = False
         self._table_names = dict(table_names or {})
         namespace = _identifier(catalog, schema)
         known = spark.catalog.databaseExists(namespace)
@@ -86,8 +97,24 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
-        """An empty warehouse for a trial run; its files last as long as the application."""
-        return cls(spark, f"trial_{uuid.uuid4().hex}", location=Scratch(spark).folder)
+        """An empty warehouse for a trial run.
+
+        Its schema leaves the catalog at the end of a ``with`` block. Its files last as long as the
+        application, so that what was read from it can still be computed.
+        """
+        warehouse = cls(spark, f"trial_{uuid.uuid4().hex}", location=Scratch(spark).folder)
+        warehouse._is_trial = True
+        return warehouse
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        if self._is_trial:
+            # Spark drops a schema together with its folder.
+            namespace = _identifier(self.catalog, self.schema)
+            self.spark.sql(f"ALTER SCHEMA {namespace} SET LOCATION {_literal(self.side_folder('schema', 'dropped'))}")
+            self.spark.sql(f"DROP SCHEMA {namespace} CASCADE")
 
     def with_table_names(self, **table_names: str) -> Self:
         """The same warehouse with other tables in some roles."""
@@ -98,7 +125,7 @@ class Warehouse:
     def with_format(self, table_format: str) -> Self:
         """The same warehouse, writing tables in another of Spark's file formats."""
         other = copy.copy(self)
-        other.table_format = table_format
+        other.table_format = _file_format(table_format)
         return other
 
     def name_of(self, table: str) -> str:
@@ -132,10 +159,19 @@ class Warehouse:
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.qualified(table))
 
+    def read_files(self, table: str) -> DataFrame:
+        """The table's present files, read without asking the catalog for their partitions later."""
+        description = self._description(table)
+        return self.spark.read.load(description["location"], description["provider"], self.read(table).schema)
+
     def layout_of(self, table: str) -> Layout:
         """The stored table's layout; plain if there is no such table."""
         return _layout_in(self._description(table)) if self.exists(table) else PLAIN
 
+    def format_of(self, table: str) -> str:
+        """The stored table's file format, as its catalog reports it."""
+        return self._description(table)["provider"].lower()
+
     def row_counts(self, tables: Sequence[str]) -> dict[str, int | None]:
         """Each table's number of rows, or None if it is missing, from one job that reads no column."""
         counts = {table: 0 if self.exists(table) else None for table in tables}
@@ -160,6 +196,9 @@ class Warehouse:
             rows = _in_stored_shape(table, rows, self.read(table))
         first_in_use = exists and self._description(table)["location"].endswith(".a")
         folder = f"{self.location}/{self.name_of(table)}.{'b' if first_in_use else 'a'}"
+        if layout.buckets:
+            # One task per bucket, which costs nothing if the rows are there already.
+            rows = rows.repartition(layout.buckets, *layout.bucket_by)
         counted = Observation()
         self._write(rows.observe(counted, F.count("*").alias("rows")), folder, layout)
         return Written(table, folder, rows.schema, layout, counted.get["rows"])
@@ -181,6 +220,10 @@ class Warehouse:
         log.info("%s: %d rows, %s", self.qualified(staged.table), staged.row_count, staged.schema.simpleString())
         return staged
 
+    def clear_earlier_copy(self, table: str) -> None:
+        """Overwrite the folder not in use, where the rows from before the last replacement still lie."""
+        self.stage(table, self.read(table).where(F.lit(False)))
+
     def register(self, table: str, path: str, schema: StructType, layout: Layout = PLAIN) -> None:
         """Make the files at ``path`` readable under the table's name, without copying them."""
         if not self.exists(table):
@@ -285,6 +328,12 @@ class Warehouse:
             )
 
 
+def _file_format(name: str) -> str:
+    if name.lower() not in FILE_FORMATS:
+        raise UnsupportedStorageError(f"the table format {name} is not available; use one of {', '.join(FILE_FORMATS)}")
+    return name.lower()
+
+
 def _layout_in(description: dict) -> Layout:
     partition_by = next(iter(description.get("partition_columns", [])), None)
     return Layout(partition_by, description.get("bucket_columns", []), description.get("num_buckets", 0))

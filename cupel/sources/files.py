@@ -1,14 +1,16 @@
 """Folders of raw files, read into the shape of the landing tables so that the same jobs load both.
 
-Ids are hashes of what identifies a row, so they are the same on every read however Spark splits the
-files. Spark does not list files of length zero.
+Responses and lines are numbered in the order in which they landed: by the time of their file, then its
+path, then their place in it. So what is delivered again later never displaces the first delivery. Spark
+reads no row from a file of length zero.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cupel.errors import UnsupportedFileError
 from cupel.functions.times import utc_clock
+from cupel.sinks.scratch import Scratch
 from cupel.sources.landing import stream_reader
 
 _TEXT_SCHEMA = "value string"
@@ -24,25 +26,43 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
     """Saved answers of the report service, one JSON array per file, as responses with status 200."""
-    return _whole_files(spark, folder).select(
-        F.xxhash64(_PATH).alias("response_id"),
+    listing = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    number = F.row_number().over(Window.orderBy("modificationTime", "path")).cast("bigint")
+    numbers = Scratch(spark).store(listing.select(F.col(_PATH).alias("source_file"), number.alias("response_id")))
+    responses = _whole_files(spark, folder).select(
         _landing_time().alias("fetched_at"),
         F.lit(200).alias("status_code"),
         _text().alias("body"),
         F.col(_PATH).alias("source_file"),
     )
+    return responses.join(numbers, "source_file").select("response_id", *responses.columns)
 
 
 def read_line_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per line of a JSON lines export. Files of any size are split between tasks."""
-    return _as_lines(spark.read.schema(_TEXT_SCHEMA).text(folder))
+    return number_lines(_as_lines(spark.read.schema(_TEXT_SCHEMA).text(folder)))
 
 
 def stream_line_files(spark: SparkSession, folder: str, batch_bytes: int | None = None) -> DataFrame:
-    """:func:`read_line_files` for a folder that keeps growing."""
+    """The lines of a folder that keeps growing; :func:`number_lines` gives those of a micro-batch their ids."""
     return _as_lines(stream_reader(spark, _TEXT_SCHEMA, batch_bytes).text(folder))
 
 
+def number_lines(lines: DataFrame, first: int = 0) -> DataFrame:
+    """Give lines that come straight from their files a ``line_id`` each, counting from ``first``.
+
+    One scan counts the lines of each block of a file, and only that list is put in order; it is no longer
+    than the list of tasks. The ids do not depend on how the files are split.
+    """
+    block = ["source_file", "block_start"]
+    read = lines.withColumn("as_read", F.monotonically_increasing_id())
+    blocks = read.groupBy("landed_at", *block).agg(F.count("*").alias("lines"), F.min("as_read").alias("as_read"))
+    lines_before = F.sum("lines").over(Window.orderBy("landed_at", *block)) - F.col("lines")
+    shifts = blocks.select(*block, (first + lines_before - F.col("as_read")).alias("shift"))
+    numbered = read.join(Scratch(lines.sparkSession).store(shifts), block)
+    return numbered.selectExpr("as_read + shift AS line_id", "landed_at", "line_text", "source_file")
+
+
 def read_data_file(spark: SparkSession, path: str) -> DataFrame:
     """One file with whatever columns it has, in the format that its suffix names.
 
@@ -62,10 +82,10 @@ def _whole_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def _as_lines(lines: DataFrame) -> DataFrame:
     return lines.select(
-        F.xxhash64(_PATH, "value").alias("line_id"),
         _landing_time().alias("landed_at"),
         F.col("value").alias("line_text"),
         F.col(_PATH).alias("source_file"),
+        F.col("_metadata.file_block_start").alias("block_start"),
     )
 
 

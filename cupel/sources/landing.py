@@ -75,6 +75,7 @@ TRIPS = LandingTable(
     "pickup_time timestamp_ntz, dropoff_time timestamp_ntz, trip_distance double, fare_amount double, "
     "pickup_zip bigint, dropoff_zip bigint",
 )
+ERASURE_REQUESTS = LandingTable("erasure_requests", "request_id bigint, email string, requested_at timestamp_ntz")
 
 
 def stream_reader(spark: SparkSession, schema: str, batch_bytes: int | None) -> DataStreamReader:
@@ -87,14 +88,14 @@ def stream_reader(spark: SparkSession, schema: str, batch_bytes: int | None) ->
     return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
 
 
-def spread(rows: DataFrame, row_id: str) -> DataFrame:
+def spread(rows: DataFrame, *row_id: str) -> DataFrame:
     """Hand the rows of a few Parquet row groups to all cores before they are parsed.
 
     A row group is read by one task, which would then do all its parsing. Input that has enough row
     groups to keep the cluster busy is returned as it is, so this shuffle never grows with the data.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, row_id) if _leaves_cores_idle(rows) else rows
+    return rows.repartition(cores, *row_id) if _leaves_cores_idle(rows) else rows
 
 
 def _leaves_cores_idle(scan: DataFrame) -> bool:

@@ -1,120 +1,125 @@
 """One row per application, and a summary of them, kept current while bronze records stream in."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cupel.operators.joins import join_on_keys
 from cupel.plans.gold import BY_DOMAIN
-from cupel.plans.incremental import merge_versions, newest_versions
-from cupel.plans.silver import application_table, clean, read_applications
+from cupel.plans.silver import application_table, clean, first_per_application, read_applications, to_applications
 from cupel.schemas import APPLICATION_KEY, GROUPED_FIELDS, SILVER, SILVER_COLUMNS, SORTING_KEY, TIME_FIELDS
-from cupel.session import shuffle_width
-from cupel.sinks.keyed import KeyedTable
+from cupel.sinks.batches import BatchTable
+from cupel.sinks.scratch import Scratch
 from cupel.sinks.warehouse import Warehouse
 from cupel.sources.landing import RECORDS, UPDATES
-from cupel.streaming.runner import BATCH, append_batch, catch_up
+from cupel.streaming.runner import catch_up
+from cupel.streaming.summaries import SummarizedVersions
 
-CURRENT_VERSIONS = "current_versions"
+SILVER_UPDATES = "silver_updates"
+DOMAIN_VERSIONS = "domain_versions"
 
-_SALTS_PER_TASK = 8
 _OTHER_COLUMNS = [column for column in SILVER_COLUMNS if column not in (*APPLICATION_KEY, "updated_on")]
 
 
-def drop_later_copies(records: DataFrame) -> DataFrame:
-    """A stream of cleaned records in which each application appears once, ever.
+def append_new_applications(records: DataFrame, warehouse: Warehouse) -> BatchTable:
+    """Append to silver the applications that it does not have yet, and return it.
 
-    Streaming deduplication does not combine rows before its shuffle, so one much-copied
-    application would flood one task. Copies are first thinned within salted groups, a few per task.
+    The table is all that the stream remembers, so a report that is sent again stores nothing.
     """
-    salts = _SALTS_PER_TASK * shuffle_width(records.sparkSession)
-    return (
-        clean(records, [*SILVER_COLUMNS, "seq"])
-        .withColumn("salt", F.pmod(F.xxhash64("seq"), F.lit(salts)))
-        .dropDuplicates([*APPLICATION_KEY, "salt"])
-        .dropDuplicates(list(APPLICATION_KEY))
-        .drop("salt")
-    )
-
-
-def append_new_applications(records: DataFrame, warehouse: Warehouse) -> None:
-    """Append to silver the applications that the stream has not seen before, in this run or an earlier one."""
-    catch_up(
-        drop_later_copies(records),
-        warehouse,
-        "new_applications",
-        lambda batch, batch_id: append_batch(warehouse, SILVER, batch, batch_id),
-    )
-
-
-def start_silver(applications: DataFrame, warehouse: Warehouse, buckets: int | None = None) -> None:
-    """Store the silver table that :func:`upsert_updates` starts from."""
-    untouched = {"update_seq": None, "updates_seen": 0, BATCH: -1}
-    counters = [F.lit(value).cast("bigint").alias(name) for name, value in untouched.items()]
-    rows = applications.select(*SILVER_COLUMNS, *counters)
-    application_table(warehouse, buckets=buckets, sharded=True).replace(rows)
-
-
-def upsert_batch(silver: KeyedTable, updates: DataFrame, batch_id: int) -> None:
-    """Merge one micro-batch into silver: the newest version wins, and every record is counted once.
-
-    Each row remembers the last batch that touched it. A repeat of that batch finds its own number
-    there and adds nothing, even if the first attempt got only some shards written.
+    silver = BatchTable(warehouse, SILVER)
+
+    def handle_batch(batch: DataFrame, batch_id: int) -> None:
+        new = to_applications(batch, [*SILVER_COLUMNS, "seq"])
+        with Scratch(warehouse.spark) as scratch:
+            if silver.exists():
+                # An anti join would shuffle all stored keys. A semi join can broadcast those of a small batch.
+                new, earlier = scratch.store(new), silver.split_at(batch_id)[0].select(*APPLICATION_KEY)
+                known = join_on_keys(earlier, new.select(*APPLICATION_KEY), APPLICATION_KEY, "left_semi")
+                new = join_on_keys(new, known, APPLICATION_KEY, "left_anti")
+            silver.append(new, batch_id)
+
+    catch_up(records, warehouse, "new_applications", handle_batch)
+    return silver
+
+
+def upsert_updates(updates: DataFrame, warehouse: Warehouse) -> None:
+    """Merge new updates into silver as :func:`read_upserted` gives it.
+
+    Each batch stores one row per application beside the table: its newest version and its number of records.
     """
-    records = clean(updates, [*SILVER_COLUMNS, "seq"]).withColumnRenamed("seq", "update_seq")
-    incoming = _newest_and_counted(records.withColumn(BATCH, F.lit(batch_id).cast("bigint")), F.count("*"))
-    seen = F.when(F.min(BATCH) < batch_id, F.sum("updates_seen")).otherwise(F.max("updates_seen"))
-    merge_versions(silver, incoming, lambda versions: _newest_and_counted(versions, seen))
+    streamed = _streamed_versions(warehouse)
 
+    def handle_batch(batch: DataFrame, batch_id: int) -> None:
+        records = clean(batch, [*SILVER_COLUMNS, "seq"]).withColumnRenamed("seq", "update_seq")
+        streamed.append(streamed.fold(records.withColumn("updates_seen", F.lit(1))), batch_id)
 
-def upsert_updates(updates: DataFrame, warehouse: Warehouse, buckets: int | None = None) -> None:
-    """Merge new updates into the stored silver table, first adding the stream's columns if it lacks them."""
-    if BATCH not in warehouse.read(SILVER).columns:
-        start_silver(warehouse.read(SILVER), warehouse, buckets)
-    silver = application_table(warehouse, buckets=buckets)
-    catch_up(updates, warehouse, "upsert_updates", lambda batch, batch_id: upsert_batch(silver, batch, batch_id))
+    catch_up(updates, warehouse, "upsert_updates", handle_batch)
 
 
-def summarize_current_versions(updates: DataFrame, warehouse: Warehouse, buckets: int | None = None) -> None:
-    """Keep the service domain summary of each streamed application's newest version.
+def read_upserted(warehouse: Warehouse) -> DataFrame:
+    """Silver with all streamed updates, the winner's ``update_seq`` and each application's ``updates_seen``.
 
-    A new version can move an application out of a group, which a streaming aggregate cannot undo.
-    So the newest versions are kept in a narrow table, and the summary follows its changes.
+    The greatest ``updated_on`` wins, then a streamed record, then the highest ``seq``. A bucketed silver
+    table is not shuffled.
     """
-    columns = list(dict.fromkeys([*APPLICATION_KEY, *BY_DOMAIN.inputs(), "updated_on", "seq"]))
-    versions = application_table(warehouse, CURRENT_VERSIONS, buckets, sharded=True)
+    silver, streamed = application_table(warehouse), _streamed_versions(warehouse)
+    counters = {"update_seq": F.lit(None).cast("bigint"), "updates_seen": F.lit(0).cast("bigint")}
+    stored = silver.read().select(*SILVER_COLUMNS).withColumns(counters)
+    if not streamed.exists():
+        return stored
+    seen = F.max("updates_seen").over(Window.partitionBy(*SORTING_KEY))
+    versions = silver.union(streamed.read(), stored).withColumn("updates_seen", seen)
+    return first_per_application(versions, [F.desc("updated_on"), F.desc("update_seq")])
 
-    def handle_batch(batch: DataFrame, _batch_id: int) -> None:
-        merge_versions(versions, newest_versions(clean(batch, columns)), newest_versions, [BY_DOMAIN])
 
-    catch_up(updates, warehouse, "current_versions", handle_batch)
+def compact_upserted(warehouse: Warehouse) -> None:
+    """Write the streamed updates into the silver table itself, for the jobs that read it directly."""
+    _streamed_versions(warehouse).compact()
+    application_table(warehouse).replace(read_upserted(warehouse).select(*SILVER_COLUMNS))
+
+
+def domain_versions(warehouse: Warehouse) -> SummarizedVersions:
+    """The few columns of each streamed application's newest version that the service domain summary needs."""
+    return SummarizedVersions(warehouse, DOMAIN_VERSIONS, [F.desc("updated_on"), F.desc("seq")], BY_DOMAIN)
+
+
+def summarize_current_versions(updates: DataFrame, warehouse: Warehouse) -> None:
+    """Keep the service domain summary of each streamed application's newest version."""
+    columns = list(dict.fromkeys([*APPLICATION_KEY, *BY_DOMAIN.inputs(), "updated_on", "seq"]))
+    versions = domain_versions(warehouse)
+    catch_up(updates, warehouse, DOMAIN_VERSIONS, lambda batch, batch_id: versions.add(clean(batch, columns), batch_id))
 
 
 def stream_silver_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the landed records and return the one that was passed on for each application."""
-    warehouse = Warehouse.scratch(spark)
-    append_new_applications(RECORDS.stream(spark, folder), warehouse)
-    return warehouse.read(SILVER).select(*APPLICATION_KEY, "seq", *GROUPED_FIELDS, *TIME_FIELDS)
+    with Warehouse.scratch(spark) as warehouse:
+        silver = append_new_applications(RECORDS.stream(spark, folder), warehouse)
+        return silver.read().select(*APPLICATION_KEY, "seq", *GROUPED_FIELDS, *TIME_FIELDS)
 
 
 def stream_silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Start silver from the landed records, stream the landed updates into it and return it."""
-    warehouse = Warehouse.scratch(spark)
-    start_silver(read_applications(spark, folder), warehouse)
-    upsert_updates(UPDATES.stream(spark, folder), warehouse)
-    return warehouse.read(SILVER).select(*APPLICATION_KEY, *GROUPED_FIELDS, *TIME_FIELDS, "update_seq", "updates_seen")
+    with Warehouse.scratch(spark) as warehouse:
+        application_table(warehouse).replace(read_applications(spark, folder))
+        upsert_updates(UPDATES.stream(spark, folder), warehouse)
+        silver = read_upserted(warehouse)
+        return silver.select(*APPLICATION_KEY, *GROUPED_FIELDS, *TIME_FIELDS, "update_seq", "updates_seen")
 
 
 def stream_service_domain_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the landed updates and return the service domain summary of their newest versions."""
-    warehouse = Warehouse.scratch(spark)
-    summarize_current_versions(UPDATES.stream(spark, folder), warehouse)
-    return BY_DOMAIN.read(warehouse)
-
-
-def _newest_and_counted(versions: DataFrame, updates_seen: Column) -> DataFrame:
-    newest = F.max(F.struct("updated_on", "update_seq", *_OTHER_COLUMNS))
-    return (
-        versions.groupBy(*SORTING_KEY)
-        .agg(newest.alias("newest"), updates_seen.alias("updates_seen"), F.max(BATCH).alias(BATCH))
-        .select("*", "newest.*")
-        .select(*SILVER_COLUMNS, "update_seq", "updates_seen", BATCH)
-    )
+    with Warehouse.scratch(spark) as warehouse:
+        summarize_current_versions(UPDATES.stream(spark, folder), warehouse)
+        return BY_DOMAIN.read(warehouse)
+
+
+def _streamed_versions(warehouse: Warehouse) -> BatchTable:
+    def newest_and_counted(versions: DataFrame) -> DataFrame:
+        newest = F.max(F.struct("updated_on", "update_seq", *_OTHER_COLUMNS))
+        return (
+            versions.groupBy(*SORTING_KEY)
+            .agg(newest.alias("newest"), F.sum("updates_seen").alias("updates_seen"))
+            .select("*", "newest.*")
+            .select(*SILVER_COLUMNS, "update_seq", "updates_seen")
+        )
+
+    return BatchTable(warehouse, SILVER_UPDATES, newest_and_counted)

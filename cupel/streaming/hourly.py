@@ -5,7 +5,7 @@ micro-batch emits the new totals of the hours that it touched, so writing them t
 """
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from datetime import timedelta
 from functools import reduce
 
@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from cupel.functions.json_text import is_object
 from cupel.functions.times import hour_start, parse_time
 from cupel.functions.values import is_filled
+from cupel.operators.ranking import first_per_key
 from cupel.plans.silver import clean, fault_of
 from cupel.schemas import APPLICATION_KEY, LOAD_TIME, NESTED_FIELDS, TIME_FIELDS
-from cupel.sinks.keyed import KeyedTable
+from cupel.sinks.batches import BATCH, BatchTable
 from cupel.sinks.warehouse import Warehouse
 from cupel.sources.landing import TRIPS, UPDATES
 from cupel.streaming.runner import catch_up
@@ -28,6 +29,8 @@ HOURLY_FARES = "zone_hourly_fares"
 # A record is late if it was loaded longer than this after it was saved.
 LATE_AFTER = timedelta(hours=24)
 
+_KEYS = {LOAD_QUALITY: ["load_hour"], HOURLY_FARES: ["hour_start", "pickup_zip"]}
+
 
 def count_faults_by_hour(records: DataFrame) -> DataFrame:
     """Per hour of loading: the records, and those with broken JSON, a bad time, an incomplete key or a delay."""
@@ -58,29 +61,35 @@ def total_fares_by_hour(trips: DataFrame) -> DataFrame:
     )
 
 
-def watch_load_quality(records: DataFrame, warehouse: Warehouse) -> KeyedTable:
+def hourly_table(warehouse: Warehouse, name: str) -> BatchTable:
+    """One of the two tables of totals. A batch appends the totals that it changed, and the latest count."""
+    return BatchTable(warehouse, name, lambda totals: first_per_key(totals, _KEYS[name], [F.desc(BATCH)]))
+
+
+def watch_load_quality(records: DataFrame, warehouse: Warehouse) -> BatchTable:
     """Bring the stored hourly fault counts up to date with the stream, and return their table."""
-    return _keep_current(count_faults_by_hour(records), warehouse, LOAD_QUALITY, ["load_hour"])
+    return _keep_current(count_faults_by_hour(records), hourly_table(warehouse, LOAD_QUALITY))
 
 
-def watch_hourly_fares(trips: DataFrame, warehouse: Warehouse) -> KeyedTable:
+def watch_hourly_fares(trips: DataFrame, warehouse: Warehouse) -> BatchTable:
     """Bring the stored hourly fare totals up to date with the stream, and return their table."""
-    return _keep_current(total_fares_by_hour(trips), warehouse, HOURLY_FARES, ["hour_start", "pickup_zip"])
+    return _keep_current(total_fares_by_hour(trips), hourly_table(warehouse, HOURLY_FARES))
 
 
 def stream_load_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the landed updates and return their hourly fault counts."""
-    return watch_load_quality(UPDATES.stream(spark, folder), Warehouse.scratch(spark)).read()
+    with Warehouse.scratch(spark) as warehouse:
+        return watch_load_quality(UPDATES.stream(spark, folder), warehouse).read()
 
 
 def stream_zone_hourly_fares(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the landed trips and return their hourly fare totals."""
-    return watch_hourly_fares(TRIPS.stream(spark, folder), Warehouse.scratch(spark)).read()
+    with Warehouse.scratch(spark) as warehouse:
+        return watch_hourly_fares(TRIPS.stream(spark, folder), warehouse).read()
 
 
-def _keep_current(totals: DataFrame, warehouse: Warehouse, name: str, keys: Sequence[str]) -> KeyedTable:
-    table = KeyedTable.monthly(warehouse, name, keys, time=keys[0])
-    catch_up(totals, warehouse, name, lambda changed, _batch_id: table.upsert(changed), output_mode="update")
+def _keep_current(totals: DataFrame, table: BatchTable) -> BatchTable:
+    catch_up(totals, table.warehouse, table.name, table.append, output_mode="update")
     return table
 
 

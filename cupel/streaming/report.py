@@ -1,18 +1,23 @@
 """The daily job's layers, kept current while JSON lines land."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cupel.plans.bronze import LINE_QUARANTINE, broken_lines, line_records, stamped
 from cupel.plans.gold import BY_DAY
-from cupel.plans.incremental import merge_versions
-from cupel.plans.silver import application_table, first_per_application, to_applications
-from cupel.plans.validation import validate
-from cupel.schemas import BRONZE, SILVER_COLUMNS
+from cupel.plans.silver import clean
+from cupel.plans.validation import count_layers, raise_first_failure
+from cupel.schemas import BRONZE, SILVER, SILVER_COLUMNS
 from cupel.session import side_by_side
+from cupel.sinks.batches import BatchTable
 from cupel.sinks.warehouse import Warehouse
+from cupel.sources.files import number_lines
 from cupel.sources.landing import LINES
-from cupel.streaming.runner import BATCH, append_batch, catch_up
+from cupel.streaming.runner import catch_up
+from cupel.streaming.summaries import SummarizedVersions
+
+SILVER_VERSIONS = "silver_versions"
+
+_LINE_IDS_PER_BATCH = 2**40
 
 
 def ingest_lines(lines: DataFrame, warehouse: Warehouse) -> None:
@@ -20,40 +25,48 @@ def ingest_lines(lines: DataFrame, warehouse: Warehouse) -> None:
     catch_up(lines, warehouse, "ingest_lines", lambda batch, batch_id: _append_lines(warehouse, batch, batch_id))
 
 
-def run_report_stream(lines: DataFrame, warehouse: Warehouse, buckets: int | None = None) -> None:
-    """Carry new lines through bronze and silver to the daily trend, then validate the three tables.
+def streamed_silver(warehouse: Warehouse) -> SummarizedVersions:
+    """The stream's silver layer: the record with the lowest ``line_id`` is the application, however late it comes."""
+    return SummarizedVersions(warehouse, SILVER_VERSIONS, ["line_id"], BY_DAY)
 
-    Silver keeps each survivor's ``line_id``, so a lower one takes its place however late it comes,
-    and the days of both are counted again.
-    """
-    silver = application_table(warehouse, buckets=buckets, sharded=True)
 
-    def keep_first(versions: DataFrame) -> DataFrame:
-        return first_per_application(versions, ["line_id"])
+def run_report_stream(lines: DataFrame, warehouse: Warehouse) -> None:
+    """Carry new lines through bronze and silver to the daily trend, then validate the three layers."""
+    silver = streamed_silver(warehouse)
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         _append_lines(warehouse, batch, batch_id)
-        records = warehouse.read(BRONZE).where(F.col(BATCH) == batch_id)
-        merge_versions(silver, to_applications(records, [*SILVER_COLUMNS, "line_id"]), keep_first, [BY_DAY])
+        _, records = BatchTable(warehouse, BRONZE).split_at(batch_id)
+        silver.add(clean(records, [*SILVER_COLUMNS, "line_id"]), batch_id)
 
     catch_up(lines, warehouse, "report", handle_batch)
-    validate(warehouse, [BY_DAY])
+    applications = silver.versions.read().count() if silver.versions.exists() else None
+    raise_first_failure({**count_layers(warehouse, [BY_DAY]), SILVER: applications})
+
+
+def compact_report(warehouse: Warehouse) -> None:
+    """Fold the stream's settled batches, and store its applications as the silver table for other jobs."""
+    silver = streamed_silver(warehouse)
+    silver.compact()
+    warehouse.replace(SILVER, silver.versions.read().select(*SILVER_COLUMNS))
 
 
 def stream_bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the landed lines into bronze and return the table."""
-    warehouse = Warehouse.scratch(spark)
-    ingest_lines(LINES.stream(spark, folder), warehouse)
-    return warehouse.read(BRONZE).drop(BATCH)
+    with Warehouse.scratch(spark) as warehouse:
+        ingest_lines(LINES.stream(spark, folder), warehouse)
+        return BatchTable(warehouse, BRONZE).read()
 
 
 def stream_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the landed lines through all layers and return the daily trend."""
-    warehouse = Warehouse.scratch(spark)
-    run_report_stream(LINES.stream(spark, folder), warehouse)
-    return BY_DAY.read(warehouse)
+    with Warehouse.scratch(spark) as warehouse:
+        run_report_stream(LINES.stream(spark, folder), warehouse)
+        return BY_DAY.read(warehouse)
 
 
 def _append_lines(warehouse: Warehouse, lines: DataFrame, batch_id: int) -> None:
+    if "line_id" not in lines.columns:
+        lines = number_lines(lines, batch_id * _LINE_IDS_PER_BATCH)
     tables = {BRONZE: stamped(line_records(lines)), LINE_QUARANTINE: broken_lines(lines)}
-    side_by_side(warehouse.spark, lambda name: append_batch(warehouse, name, tables[name], batch_id), tables)
+    side_by_side(warehouse.spark, lambda name: BatchTable(warehouse, name).append(tables[name], batch_id), tables)

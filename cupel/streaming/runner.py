@@ -9,12 +9,9 @@ No job sets a watermark, because no record may be dropped for being late.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cupel.sinks.warehouse import Warehouse
 
-BATCH = "batch_id"
-
 
 def catch_up(
     stream: DataFrame,
@@ -35,8 +32,3 @@ def catch_up(
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def append_batch(warehouse: Warehouse, table: str, rows: DataFrame, batch_id: int) -> None:
-    """Append a micro-batch as a partition of its own, which a repeat of the batch replaces."""
-    warehouse.replace_partitions(table, rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")), BATCH, [])

@@ -2,7 +2,8 @@
 
 Spark's session windows close a session for good once a watermark passes it. Here a save of any age
 can still extend a session or join two. So saves are kept in a narrow table, and each micro-batch works
-out again only those sessions that lie on a day which one of its saves can reach.
+out again only those sessions that lie on a day which one of its saves can reach. It appends the
+sessions that it made with a ``sign`` of 1, and those that they replace with a ``sign`` of -1.
 """
 
 from datetime import timedelta
@@ -14,16 +15,19 @@ from cupel.functions.values import is_filled
 from cupel.operators.sessions import sessionize
 from cupel.plans.silver import clean
 from cupel.schemas import APPLICATION_KEY
-from cupel.sinks.keyed import KeyedTable
+from cupel.sinks.batches import BatchTable, summing
+from cupel.sinks.scratch import Scratch
 from cupel.sinks.warehouse import Warehouse
 from cupel.sources.landing import UPDATES
-from cupel.streaming.runner import BATCH, append_batch, catch_up
+from cupel.streaming.runner import catch_up
 
 SAVES = "user_saves"
 SESSIONS = "user_sessions"
 
 SESSION_GAP = timedelta(minutes=30)
 
+_COLUMNS = ["email", "session_start", "session_end", "records", "applications"]
+
 
 def to_saves(records: DataFrame) -> DataFrame:
     """One row per application and time at which a known user saved it, with its ``records`` and ``day``."""
@@ -42,55 +46,66 @@ def to_sessions(saves: DataFrame) -> DataFrame:
     return sessionize(saves, "email", "updated_on", SESSION_GAP, F.sum("records").alias("records"), applications)
 
 
-def track_sessions(records: DataFrame, warehouse: Warehouse, buckets: int | None = None) -> KeyedTable:
-    """Bring the stored sessions up to date with the stream, and return their table."""
-    sessions = KeyedTable.bucketed(warehouse, SESSIONS, ["email"], buckets, sharded=True)
+def session_table(warehouse: Warehouse) -> BatchTable:
+    """The stored sessions, in which one that was replaced cancels out."""
+    return BatchTable(warehouse, SESSIONS, summing(_COLUMNS, "sign"))
+
+
+def read_sessions(warehouse: Warehouse) -> DataFrame:
+    """The current sessions."""
+    return session_table(warehouse).read().drop("sign")
+
+
+def track_sessions(records: DataFrame, warehouse: Warehouse) -> None:
+    """Bring the stored sessions up to date with the stream."""
+    saves, sessions = BatchTable(warehouse, SAVES), session_table(warehouse)
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        append_batch(warehouse, SAVES, to_saves(batch).sortWithinPartitions("day"), batch_id)
-        saves = warehouse.read(SAVES)
-        if sessions.exists():
-            _rework_sessions(sessions, saves.where(F.col(BATCH) == batch_id), saves.where(F.col(BATCH) < batch_id))
-        else:
-            sessions.replace(to_sessions(saves))
+        saves.append(to_saves(batch).sortWithinPartitions("day"), batch_id)
+        earlier, new = saves.split_at(batch_id)
+        if not sessions.exists():
+            sessions.append(_signed(to_sessions(new), 1), batch_id)
+            return
+        with Scratch(warehouse.spark) as scratch:
+            reopened = scratch.store(sessions.fold(_within_reach(sessions.split_at(batch_id)[0], new)))
+            reworked = to_sessions(new.union(_saves_of(reopened, earlier)))
+            sessions.append(sessions.fold(_signed(reworked, 1).union(_signed(reopened, -1))), batch_id)
 
     catch_up(records, warehouse, SESSIONS, handle_batch)
-    return sessions
 
 
 def stream_user_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the landed updates and return their users' sessions."""
-    return track_sessions(UPDATES.stream(spark, folder), Warehouse.scratch(spark)).read()
-
+    with Warehouse.scratch(spark) as warehouse:
+        track_sessions(UPDATES.stream(spark, folder), warehouse)
+        return read_sessions(warehouse)
 
-def _rework_sessions(sessions: KeyedTable, new: DataFrame, earlier: DataFrame) -> None:
-    """Reopen the sessions that ``new`` saves can reach, and make them anew together with their ``earlier`` saves.
 
-    All lists here are of days, so the calendar bounds them. Earlier saves are read for those days only.
-    """
+def _within_reach(sessions: DataFrame, saves: DataFrame) -> DataFrame:
+    """The sessions on a day that one of their user's saves reaches. The calendar bounds the lists of days."""
     saved, gap = F.col("updated_on"), F.lit(SESSION_GAP)
     reach = (
-        new.select("email", F.explode(F.array(_day_number(saved - gap), _day_number(saved + gap))).alias("day"))
+        saves.select("email", F.explode(F.array(_day_number(saved - gap), _day_number(saved + gap))).alias("day"))
         .groupBy("email")
         .agg(F.collect_set("day").alias("reach"))
     )
-    days = F.sequence(_day_number(F.col("session_start")), _day_number(F.col("session_end")))
-    reached = F.col("reach").isNotNull() & F.arrays_overlap(days, "reach")
-    with sessions.edit(reach) as edit:
-        # A merge join reads the sessions bucket by bucket, so each bucket is written back as one file.
-        stored = edit.stored().join(edit.incoming.hint("merge"), "email", "left")
-        reopened, covered = edit.scratch.store_measured(
-            stored.where(reached).select("email", "session_start", "session_end", F.explode(days).alias("day")),
-            days=F.collect_set("day"),
-        )
-        their_saves = (
-            earlier.where(F.col("day").isin(covered["days"]))
-            .join(reopened, ["email", "day"])
-            .where(saved.between(F.col("session_start"), F.col("session_end")))
-            .select(new.columns)
-        )
-        reworked = edit.scratch.store(to_sessions(new.union(their_saves)))
-        edit.commit(sessions.union(reworked, stored.where(~reached).drop("reach")))
+    return sessions.join(reach, "email").where(F.arrays_overlap(_days_of_session(), "reach"))
+
+
+def _saves_of(sessions: DataFrame, saves: DataFrame) -> DataFrame:
+    """The saves that make up these sessions. Only the days of the sessions are read."""
+    by_day = sessions.select("email", "session_start", "session_end", F.explode(_days_of_session()).alias("day"))
+    [days] = by_day.agg(F.collect_set("day")).first()
+    inside = F.col("updated_on").between(F.col("session_start"), F.col("session_end"))
+    return saves.where(F.col("day").isin(days)).join(by_day, ["email", "day"]).where(inside).select(saves.columns)
+
+
+def _signed(sessions: DataFrame, sign: int) -> DataFrame:
+    return sessions.withColumn("sign", F.lit(sign).cast("bigint"))
+
+
+def _days_of_session() -> Column:
+    return F.sequence(_day_number(F.col("session_start")), _day_number(F.col("session_end")))
 
 
 def _day_number(time: Column) -> Column:

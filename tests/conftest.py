@@ -30,7 +30,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def warehouse(spark):
-    return Warehouse.scratch(spark)
+    with Warehouse.scratch(spark) as trial:
+        yield trial
 
 
 @pytest.fixture(scope="session")

@@ -1,17 +1,18 @@
 """Loading responses and lines. The damaged bodies and lines are made up for the tests."""
 
 import json
+import os
 from datetime import date, datetime
 
 import pytest
 
 from cupel.equivalent_sql import equivalent_sql
 from cupel.errors import EmptySourceError, RefusedInputError, SchemaChangeError
-from cupel.plans import bronze, schema_drift
-from cupel.schemas import BRONZE, LOAD_TIME
+from cupel.plans import bronze, daily, schema_drift, silver
+from cupel.schemas import BRONZE, LOAD_TIME, REPORT_FIELDS, SILVER
 from cupel.sources.files import read_line_files, read_response_files
 from cupel.sources.landing import LINES, RESPONSES
-from tests.support import LOADED, assert_matches_sql, landed, tuples
+from tests.support import LOADED, assert_matches_sql, assert_same_rows, landed, run_sql, tuples
 
 GOOD = '[{"email": "a"}, {"email": "b"}]'
 
@@ -102,3 +103,73 @@ def test_the_guard_ends_with_the_last_day_that_brings_no_new_field(spark, wareho
     refused = schema_drift.load_days_guarded(lines(spark, ['{"line_id": 1}']), warehouse).first()
     assert (refused.accepted, refused.table_rows) == (False, 2)
     assert (emails(warehouse), warehouse.read(BRONZE).columns) == (["b", None], columns)
+
+
+def test_the_guard_writes_every_accepted_day_and_starts_from_an_empty_table(spark, warehouse, monkeypatch):
+    assert schema_drift.load_days_guarded(lines(spark, ['{"phone": 1}']), warehouse).first().table_rows == 0
+    assert bronze.stored_fields(warehouse) == list(REPORT_FIELDS)
+    written = []
+    monkeypatch.setattr(schema_drift, "store_bronze", lambda *load: written.append(bronze.store_bronze(*load)))
+    schema_drift.load_days_guarded(lines(spark, ["{}"] * 3, ['{"phone": 1}'], ["{}"], ["{}"] * 2), warehouse)
+    assert [load.row_count for load in written] == [3, 1, 2]
+
+
+def test_responses_are_numbered_as_they_landed_so_a_redelivery_displaces_nothing(spark, tmp_path):
+    for name, landed_at, state in [("z 1.json", 1, "first"), ("b.json", 2, "second"), ("c.json", 2, "second")]:
+        (tmp_path / name).write_text(json.dumps([{"email": "a", "org": {"state": state}}]))
+        os.utime(tmp_path / name, (landed_at, landed_at))
+        files = read_response_files(spark, str(tmp_path))
+        assert tuples(silver.to_applications(bronze.response_records(files), ["state"])) == [("first",)]
+    assert [(number, path[-6:]) for number, path in tuples(files.select("response_id", "source_file"))] == [
+        (1, "1.json"),
+        (2, "b.json"),
+        (3, "c.json"),
+    ]
+
+
+@pytest.mark.parametrize("split_bytes", [64, 2**27])
+def test_equal_lines_get_their_own_ids_in_order_however_files_are_split(spark, tmp_path, split_bytes):
+    texts = [f'{{"email": "{number % 7}"}}' for number in range(60)]
+    for name, landed_at, part in [("b.jsonl", 1, texts[:45]), ("a.jsonl", 2, texts[45:])]:
+        (tmp_path / name).write_text("\n".join(part))
+        os.utime(tmp_path / name, (landed_at, landed_at))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    numbered = read_line_files(session, str(tmp_path)).select("line_id", "line_text")
+    assert sorted(numbered.collect()) == list(enumerate(texts))
+
+
+def test_new_fields_are_reported_refused_or_kept_whatever_their_names(spark, warehouse):
+    new = {"Email": "b", "phone": 1, "state": "outer", "seq": -1, "response_id": None}
+    new |= {"a`.b 🙂": [1], "field_x": 2, "": 3}
+    drifted = responses(spark, (200, json.dumps([{"email": "a"}, {"email": "a", "org": {"state": "S"}} | new])))
+    bronze.load_responses(drifted, warehouse)
+    assert tuples(warehouse.read(bronze.NEW_FIELDS)) == tuples([(name, 1) for name in new])
+    before = tuples(warehouse.read(BRONZE))
+    with pytest.raises(SchemaChangeError, match="Email.*phone"):
+        bronze.load_responses(drifted, warehouse, new_fields=bronze.NewFields.REFUSE)
+    assert tuples(warehouse.read(BRONZE)) == before
+
+    bronze.load_responses(drifted, warehouse, new_fields=bronze.NewFields.ALLOW)
+    kept = warehouse.read(BRONZE).where("record_position = 1").select(*map(bronze.column_of, new))
+    assert tuples(kept) == [("b", "1", "outer", "-1", None, "[1]", "2", "3")]
+    silver.run_silver(warehouse)
+    assert tuples(warehouse.read(SILVER).select("email", "state")) == [("a", None)]
+    for report in (responses(spark, (200, GOOD)), drifted):
+        bronze.load_responses(report, warehouse, new_fields=bronze.NewFields.REFUSE)
+    assert set(bronze.stored_fields(warehouse)) == {*REPORT_FIELDS, *new}
+
+
+def test_the_daily_job_counts_each_field_as_a_plain_parse_does(spark, awkward):
+    accepted = "SELECT body FROM report_responses JOIN ({{response_verdicts}}) USING (response_id)"
+    accepted += " WHERE verdict = 'accepted'"
+    records = [one for (body,) in tuples(run_sql(awkward, accepted)) for one in json.loads(body)]
+    summaries = tuples(run_sql(awkward, "{{daily_report_job}}"))
+    layers = sum(total for summary, _, total, *_ in summaries if summary == "state_summary"), len(summaries)
+    expected = []
+    for name in set(REPORT_FIELDS).union(*records):
+        is_new, present = name not in REPORT_FIELDS, sum(name in one for one in records)
+        filled = sum(one.get(name) is not None for one in records)
+        expected.append((1, name, is_new, present, "refused", None if is_new else filled, *layers))
+        expected.append((2, name, is_new, present, "loaded", filled, *layers))
+    assert_same_rows(daily.daily_job_new_fields(spark, awkward), expected)

@@ -111,3 +111,9 @@ def test_object_texts_pass_over_strings_that_look_like_objects(spark, texts):
         value = load(text)
         expected = [element for element in (value if isinstance(value, list) else [value]) if isinstance(element, dict)]
         assert [json.loads(element) for element in found or []] == expected, text
+
+
+def test_a_text_cannot_end_the_parse_early_with_a_marker_of_its_own(spark):
+    [guess] = evaluate(spark, F.xxhash64, ['{"email":"a"}'])
+    texts = [f'{{"email":"a"}},"{marker}":null}}}} junk' for marker in ("~end of value~", guess)]
+    assert evaluate(spark, json_text.is_object, texts) == [False, False]

@@ -1,9 +1,12 @@
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from cupel.plans import gold, history, pulls
+from cupel.reports import drift
 from cupel.schemas import SILVER
+from cupel.sinks.warehouse import Warehouse
 from cupel.sources.landing import SNAPSHOTS
 from tests.support import landed, record, tuples
 
@@ -28,6 +31,31 @@ def test_a_failed_run_does_not_stop_the_next_and_leaves_nothing_behind(spark, wa
     assert tuples(gold.BY_STATE.read(warehouse)) == [(None, 1, 1, 0)]
 
 
+def test_a_pull_that_is_run_again_replaces_its_row_in_the_log(spark, warehouse):
+    pulls.run_pulls(snapshots(spark, {1: users(1), 2: users(1)}), warehouse)
+    log = pulls.run_pulls(snapshots(spark, {2: users(3)}), warehouse)
+    assert tuples(log.select("pull_date", "silver_count")) == [(june(1), 1), (june(2), 3)]
+
+
+def test_every_good_pull_is_served_and_a_failure_leaves_the_one_before(spark, warehouse, monkeypatch):
+    served, stage, publish = [], Warehouse.stage, Warehouse.publish
+
+    def failing_stage(self, table, rows, **options):
+        staged = stage(self, table, rows, **options)
+        if staged.row_count == 7:
+            raise OSError("made-up failure")
+        return staged
+
+    monkeypatch.setattr(Warehouse, "publish", lambda self, staged: served.append(staged) or publish(self, staged))
+    pulled = snapshots(spark, {1: users(5), 2: users(6), 3: users(7)})
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="made-up"):
+        patched.setattr(Warehouse, "stage", failing_stage)
+        pulls.publish_guarded(pulled, warehouse)
+    assert warehouse.row_counts([SILVER, pulls.PUBLISH_LOG]) == {SILVER: 6, pulls.PUBLISH_LOG: 2}
+    assert pulls.publish_guarded(pulled, warehouse).count() == 3
+    assert [written.row_count for written in served if written.table == SILVER] == [5, 6, 7]
+
+
 def test_only_sound_pulls_are_published(spark, warehouse):
     pulled = {1: users(9, created_on=None), 2: users(5), 3: users(3), 4: users(3), 5: users(4)}
     for last, serving_count in ((2, 5), (4, 5), (5, 4)):
@@ -67,3 +95,19 @@ def test_history_grows_pull_by_pull_and_ignores_a_repeat(spark, warehouse):
         ("user0", 2, None, june(5), june(6)),
         ("user0", 3, None, june(7), None),
     ]
+
+
+def test_changes_restatements_and_drift_between_two_pulls_with_a_day_between(spark):
+    earlier = [{"email": "moves", "state": "A"}, {"email": "leaves"}]
+    later = [{"email": "moves", "state": "B", "org_name": ""}, {"email": "comes", "created_on": "2025-06-02"}]
+    pulled = snapshots(spark, {1: earlier, 3: later})
+    assert tuples(history.find_changes(pulled).drop("api_key_name", "application_name")) == [
+        (june(3), "comes", june(1), "added", None),
+        (june(3), "leaves", june(1), "removed", None),
+        (june(3), "moves", june(1), "changed", "org_name,state"),
+    ]
+    assert tuples(history.find_restatements(pulled)) == [(june(3), "2025-01-01", june(1), 2, 1)]
+    assert tuples(drift.measure_drift(pulled).where("shift > 0").drop("pull_date", "previous_pull")) == [
+        ("org_name", 1, 0, 0.5),
+        ("state", 1, 1, 0.5),
+    ]

@@ -82,9 +82,9 @@ def test_the_step_replaces_the_schema_and_passes_quarantined_records_on(spark, w
     ]
 
 
-def test_the_step_keeps_the_buckets_of_a_streamed_table_but_not_its_shard_column(spark, warehouse):
+def test_the_step_keeps_the_buckets_of_a_merged_table(spark, warehouse):
     records = warehouse.store(BRONZE, landed(spark, RECORDS, [record(1)]))
-    silver.application_table(warehouse, buckets=3, sharded=True).replace(silver.to_applications(records))
+    silver.application_table(warehouse, buckets=3).replace(silver.to_applications(records))
     silver.run_silver(warehouse)
     assert (tuple(warehouse.read(SILVER).columns), warehouse.layout_of(SILVER).buckets) == (SILVER_COLUMNS, 3)
 

@@ -1,6 +1,8 @@
 """Streams give the batch answer whatever the arrival order, with restarts and a repeated micro-batch."""
 
+import json
 import random
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,13 +13,13 @@ from cupel.equivalent_sql import equivalent_sql
 from cupel.errors import ValidationError
 from cupel.plans.bronze import LINE_QUARANTINE
 from cupel.plans.gold import BY_DAY, BY_DOMAIN
-from cupel.plans.silver import read_applications
-from cupel.schemas import APPLICATION_KEY, BRONZE, GROUPED_FIELDS, LOAD_TIME, SILVER, TIME_FIELDS
+from cupel.plans.silver import read_applications, to_applications
+from cupel.schemas import APPLICATION_KEY, BRONZE, GROUPED_FIELDS, LOAD_TIME, SILVER, SILVER_COLUMNS, TIME_FIELDS
+from cupel.sinks.batches import BATCH
 from cupel.sources.files import stream_line_files
 from cupel.sources.landing import LINES, RECORDS, TRIPS, UPDATES
 from cupel.streaming import applications, hourly, report, sessions
-from cupel.streaming.runner import BATCH
-from tests.support import assert_matches_sql, landed, record, run_sql, tuples
+from tests.support import assert_matches_sql, assert_same_rows, landed, record, run_sql, tuples
 
 
 @pytest.fixture
@@ -25,7 +27,7 @@ def feed(spark, awkward, warehouse, tmp_path, monkeypatch):
     """Land a table shuffled, in three files, and start the job after each.
 
     The second start dies after it has written its batch but before Spark has noted that, so the
-    third repeats that batch.
+    third repeats that batch. ``between`` runs before the third.
     """
     for_each_batch = DataStreamWriter.foreachBatch
 
@@ -36,7 +38,7 @@ def feed(spark, awkward, warehouse, tmp_path, monkeypatch):
 
         return for_each_batch(writer, handle_and_die)
 
-    def run(table, job):
+    def run(table, job, between=lambda warehouse: None):
         rows = pq.read_table(table.path_in(awkward))
         order = random.Random(6).sample(range(len(rows)), len(rows))
 
@@ -48,6 +50,7 @@ def feed(spark, awkward, warehouse, tmp_path, monkeypatch):
         with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="made-up failure"):
             patched.setattr(DataStreamWriter, "foreachBatch", dying)
             land_and_start(1)
+        between(warehouse)
         return land_and_start(2)
 
     return run
@@ -73,7 +76,7 @@ def test_each_line_reaches_bronze_or_the_quarantine_once(feed, warehouse, awkwar
 
 
 def test_late_lines_correct_the_daily_trend(feed, warehouse, awkward):
-    feed(LINES, report.run_report_stream)
+    feed(LINES, report.run_report_stream, report.compact_report)
     assert_matches_sql(BY_DAY.read(warehouse), awkward, equivalent_sql("stream_report_job"))
 
 
@@ -85,13 +88,17 @@ def test_each_application_is_passed_on_once(feed, warehouse, awkward):
 
 def test_updates_are_merged_and_counted_once(spark, feed, warehouse, awkward):
     warehouse.replace(SILVER, read_applications(spark, awkward))
-    feed(UPDATES, applications.upsert_updates)
+    feed(UPDATES, applications.upsert_updates, applications.compact_upserted)
     columns = [*APPLICATION_KEY, *GROUPED_FIELDS, *TIME_FIELDS, "update_seq", "updates_seen"]
-    assert_matches_sql(warehouse.read(SILVER).select(columns), awkward, equivalent_sql("stream_silver_upsert"))
+    upserted = applications.read_upserted(warehouse)
+    assert_matches_sql(upserted.select(columns), awkward, equivalent_sql("stream_silver_upsert"))
+    current = tuples(upserted.select(*SILVER_COLUMNS))
+    applications.compact_upserted(warehouse)
+    assert_same_rows(warehouse.read(SILVER), current)
 
 
 def test_applications_move_between_domains(feed, warehouse, awkward):
-    feed(UPDATES, applications.summarize_current_versions)
+    feed(UPDATES, applications.summarize_current_versions, lambda _: applications.domain_versions(warehouse).compact())
     assert_matches_sql(BY_DOMAIN.read(warehouse), awkward, equivalent_sql("stream_service_domain_summary"))
 
 
@@ -100,17 +107,17 @@ def test_load_quality(feed, awkward):
     assert_matches_sql(table.read(), awkward, equivalent_sql("stream_load_quality"))
 
 
-def test_late_saves_join_sessions(feed, awkward):
-    table = feed(UPDATES, sessions.track_sessions)
-    assert_matches_sql(table.read(), awkward, equivalent_sql("stream_user_sessions"))
-    assert len(table.read().inputFiles()) == table.buckets
+def test_late_saves_join_sessions(feed, warehouse, awkward):
+    feed(UPDATES, sessions.track_sessions, lambda _: sessions.session_table(warehouse).compact())
+    assert_matches_sql(sessions.read_sessions(warehouse), awkward, equivalent_sql("stream_user_sessions"))
 
 
 def test_a_save_that_comes_days_late_joins_two_sessions_across_midnight(spark, warehouse, tmp_path):
     def land_and_track(*times):
         rows = [record(seq, application_name=at[-2:], updated_on=f"2025-01-{at}:00") for seq, at in enumerate(times)]
         landed(spark, UPDATES, rows).write.parquet(str(tmp_path), "append")
-        found = sessions.track_sessions(UPDATES.stream_path(spark, str(tmp_path)), warehouse).read().drop("email")
+        sessions.track_sessions(UPDATES.stream_path(spark, str(tmp_path)), warehouse)
+        found = sessions.read_sessions(warehouse).drop("email")
         return [(f"{start:%d %H:%M}", f"{end:%d %H:%M}", *counts) for start, end, *counts in tuples(found)]
 
     assert len(land_and_track("01 23:10", "01 23:40", "02 00:40", "02 01:11", "09 12:00")) == 4
@@ -121,8 +128,9 @@ def test_a_save_that_comes_days_late_joins_two_sessions_across_midnight(spark, w
     ]
 
 
-def test_late_trips_reach_their_hour(feed, awkward):
-    table = feed(TRIPS, hourly.watch_hourly_fares)
+def test_late_trips_reach_their_hour(feed, warehouse, awkward):
+    table = hourly.hourly_table(warehouse, hourly.HOURLY_FARES)
+    feed(TRIPS, hourly.watch_hourly_fares, lambda _: table.compact())
     assert_matches_sql(table.read(), awkward, equivalent_sql("stream_zone_hourly_fares"))
 
 
@@ -144,5 +152,42 @@ def test_raw_line_files_are_streamed_and_the_result_is_validated(spark, warehous
         report.run_report_stream(stream_line_files(spark, str(tmp_path)), warehouse)
     (tmp_path / "second.jsonl").write_text('{"email": "a", "created_on": "2025-01-01"}\n' * 2)
     report.run_report_stream(stream_line_files(spark, str(tmp_path)), warehouse)
+    report.compact_report(warehouse)
     assert warehouse.row_counts([BRONZE, SILVER]) == {BRONZE: 3, SILVER: 2}
+    by_id = dict(sorted(warehouse.read(BRONZE).select("line_id", "email").collect()))
+    assert list(by_id.values()) == ["undated", "a", "a"]
     assert tuples(BY_DAY.read(warehouse)) == [("2025-01-01", 1, 1)]
+
+
+def rows_by_file(warehouse):
+    files = Path(warehouse.location.removeprefix("file:")).rglob("*.parquet")
+    return {file: pq.read_metadata(file).num_rows for file in files}
+
+
+@pytest.mark.parametrize(
+    ("table", "job", "rows_written"),
+    [
+        (UPDATES, applications.upsert_updates, 40),
+        # The versions, their 40 moves between groups and those of the groups' totals, and the two groups twice.
+        (UPDATES, applications.summarize_current_versions, 40 + 82 + 4),
+        (LINES, report.run_report_stream, 40 + 40 + 82 + 4),
+        (UPDATES, sessions.track_sessions, 40 + 80),
+        (RECORDS, applications.append_new_applications, 0),
+    ],
+)
+def test_forty_updates_write_only_their_own_rows(spark, warehouse, tmp_path, table, job, rows_written):
+    def land_and_start(numbers, **fields):
+        rows = [record(seq, email=f"user{abs(seq)}", **fields) for seq in numbers]
+        if table is LINES:
+            rows = [{"line_id": row["seq"], "line_text": json.dumps(row, default=str)} for row in rows]
+        landed(spark, table, rows).write.parquet(str(tmp_path), "append")
+        job(table.stream_path(spark, str(tmp_path)), warehouse)
+        return rows_by_file(warehouse)
+
+    if job is applications.upsert_updates:
+        stored = [record(seq, email=f"user{seq}") for seq in range(900)]
+        warehouse.replace(SILVER, to_applications(landed(spark, RECORDS, stored)))
+    before = land_and_start(range(2000), service_domain="A", updated_on="2025-02-01 10:00:00")
+    after = land_and_start(range(-40, 0), service_domain="B", updated_on="2025-02-01 10:10:00", created_on="2025-01-02")
+    assert before.keys() <= after.keys() and sum(after.values()) - sum(before.values()) == rows_written
+    assert not list(Path(warehouse.location.removeprefix("file:")).glob("streams.d/*/state/*"))

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from cupel.errors import SchemaChangeError
 from cupel.filesystem import list_folder
 from cupel.session import small_frame
+from cupel.sinks.batches import BatchTable, summing
 from cupel.sinks.keyed import KeyedTable
 from cupel.sinks.scratch import Scratch, shared_folder
 from cupel.sinks.warehouse import Layout, Warehouse
@@ -113,26 +114,15 @@ def old_words(spark, count):
     return spark.range(count).withColumn("word", F.lit("old"))
 
 
-def test_an_upsert_rewrites_only_the_shards_of_its_keys(spark, warehouse):
-    table = KeyedTable.bucketed(warehouse, "t", ["id"], 5, sharded=True)
-    table.upsert(old_words(spark, 50))
-    before = set(warehouse.read("t").inputFiles())
-
-    KeyedTable.bucketed(warehouse, "t", ["id"]).upsert(spark.sql("SELECT 7L AS id, 'new' AS word"))
-    after = set(warehouse.read("t").inputFiles())
-    assert (len(before), len(after), len(before & after)) == (5, 5, 4)
-    assert sorted(tuples(table.read())) == [(key, "new" if key == 7 else "old") for key in range(50)]
-
-
-@pytest.mark.parametrize(("sharded", "changed"), [(False, 2), (True, 2), (True, 50)])
-def test_a_merge_into_buckets_shuffles_only_the_incoming_rows(spark, warehouse, sharded, changed):
-    table = KeyedTable.bucketed(warehouse, "t", ["id"], 5, sharded=sharded)
+@pytest.mark.parametrize("changed", [2, 50])
+def test_a_merge_into_buckets_shuffles_only_the_incoming_rows(spark, warehouse, changed):
+    table = KeyedTable.bucketed(warehouse, "t", ["id"], 5)
     table.replace(old_words(spark, 50))
     for word in ("newer", "new"):
-        with table.edit(spark.range(changed).withColumn("word", F.lit(word))) as edit:
-            merged = edit.versions().groupBy("id").agg(F.min("word").alias("word"))
-            assert plan_of(merged).count("Exchange") == 1
-            edit.commit(merged)
+        versions = table.union(spark.range(changed).withColumn("word", F.lit(word)), table.read())
+        merged = versions.groupBy("id").agg(F.min("word").alias("word"))
+        assert plan_of(merged).count("Exchange") == 1
+        table.replace(merged)
     assert sorted(tuples(table.read())) == [(key, "new" if key < changed else "old") for key in range(50)]
     assert [listed.name for listed in spark.catalog.listTables(warehouse.schema)] == ["t"]
 
@@ -146,29 +136,38 @@ def test_a_key_meets_its_stored_row_even_if_its_shuffle_is_small_enough_to_coale
     assert sorted(tuples(counted)) == [(key, (key < stored) + (key < new)) for key in range(max(stored, new))]
 
 
-def test_an_edit_can_change_the_number_of_buckets(spark, warehouse):
-    KeyedTable.bucketed(warehouse, "t", ["id"], 5, sharded=True).replace(old_words(spark, 50))
+def test_a_replacement_can_change_the_number_of_buckets(spark, warehouse):
+    KeyedTable.bucketed(warehouse, "t", ["id"], 5).replace(old_words(spark, 50))
     table = KeyedTable.bucketed(warehouse, "t", ["id"], 3)
-    table.upsert(spark.sql("SELECT 7L AS id, 'new' AS word"))
-    assert warehouse.layout_of("t") == Layout("shard", ["id"], 3)
-    assert sorted(tuples(table.read())) == [(key, "new" if key == 7 else "old") for key in range(50)]
-
-
-def test_an_edit_deletes_keys_without_rows_and_matches_null_keys(spark, warehouse):
-    warehouse.replace("t", small_frame(spark, [(None,), (1,), (2,), (3,)], "id bigint"))
-    table = KeyedTable.bucketed(warehouse, "t", ["id"], 16, sharded=True)
-    for key in (1, None):
-        with table.edit(small_frame(spark, [(key,)], "id bigint")) as edit:
-            assert tuples(edit.edited_versions()) == [(key,), (key,)]
-            edit.commit(edit.stored().exceptAll(edit.incoming))
-    table.upsert(spark.range(0))
-    assert tuples(table.read()) == [(2,), (3,)]
-
-
-@pytest.mark.parametrize("keys", [range(3, 4), range(50)])
-def test_a_failed_edit_leaves_every_shard(spark, warehouse, keys):
-    table = KeyedTable.bucketed(warehouse, "t", ["id"], 4, sharded=True)
-    table.replace(old_words(spark, 8))
-    with pytest.raises(Exception, match="made-up failure"), table.edit(spark.range(keys.start, keys.stop)) as edit:
-        edit.commit(failing(edit.incoming).withColumn("word", F.lit("new")))
-    assert tuples(table.read()) == [(key, "old") for key in range(8)]
+    assert table.replace(table.read()).row_count == 50
+    assert warehouse.layout_of("t") == Layout(None, ["id"], 3) and len(table.read().inputFiles()) == 3
+
+
+def test_a_batch_can_fail_or_be_repeated_also_after_a_compaction(spark, warehouse):
+    table = BatchTable(warehouse, "t", summing(["id"], "change"))
+    batches = [[(None, 1), (1, 1), (2, 1)], [], [(None, 1), (1, -1)], [(2, -1), (3, 1)]]
+    batches = [small_frame(spark, rows, "id bigint, change bigint") for rows in batches]
+    table.compact()
+    for batch_id, rows in enumerate(batches):
+        table.append(rows, batch_id)
+    with pytest.raises(Exception, match="made-up failure"):
+        table.append(failing(batches[3]), 3)
+    assert tuples(table.read()) == [(3, 1), (None, 2)]
+    table.compact()
+    table.append(batches[3], 3)
+    assert (tuples(table.read()), table.stored().count()) == ([(3, 1), (None, 2)], 4)
+
+
+def test_a_trial_leaves_no_schema_but_its_result_can_still_be_read(spark):
+    with Warehouse.scratch(spark) as trial:
+        trial.replace("parts", spark.sql("SELECT 'x' AS word, 7L AS part"), layout=Layout("part"))
+        results = trial.store("t", spark.range(1)), trial.read_files("parts")
+    assert not spark.catalog.databaseExists(trial.schema)
+    assert list(map(tuples, results)) == [[(0,)], [("x", 7)]]
+
+
+def test_released_results_leave_no_files(spark):
+    with Scratch(spark) as scratch:
+        first, second = scratch.store(spark.range(1)), scratch.store(spark.range(2))
+        scratch.release(first)
+        assert (len(list_folder(spark, scratch.folder)), second.count()) == (1, 2)
