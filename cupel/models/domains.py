@@ -1,21 +1,20 @@
 """Learning the service domain from the free-text use case, to fill in missing domains and check recent ones.
 
-The model is complement naive Bayes (Rennie and others, 2003) over hashed words, which trains in one
-pass and does not slight small domains. It has one weight per domain and word bucket, and both numbers
-are bounded, so it stays small enough to send to every task.
+The model is complement naive Bayes (Rennie and others, 2003), which trains by counting and does not slight
+small domains. It is a table with a weight for each word and domain that were seen together, so neither
+the words nor the domains are limited in number.
 """
 
 import logging
 from datetime import date
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.values import ascii_lower, is_filled, words
-from cupel.models.training import TRAIN_BEFORE, is_training_row, load_model, save_model
+from cupel.models.training import TRAIN_BEFORE, is_training_row
+from cupel.operators.joins import join_groups
+from cupel.operators.ranking import first_per_key
 from cupel.plans.silver import read_applications
 from cupel.schemas import APPLICATION_KEY
 from cupel.sinks.scratch import Scratch
@@ -23,35 +22,63 @@ from cupel.sinks.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-MODEL = "service_domain"
+WEIGHTS = "domain_weights"
 PREDICTIONS = "domain_predictions"
 
-_WORD_BUCKETS = 2**14
+_SMOOTHING = 0.3
 
-# The domain is free text. The model chooses among this many of the commonest, not among every slip of the pen.
-_MAX_DOMAINS = 256
+# Weights are whole numbers of this unit, so that their sums do not depend on the order of adding.
+_UNIT = 1e-9
 
+# Every text has this word. The model gives it to the commonest domain, which is so predicted if no other is known.
+_ANY_TEXT = ""
 
-def train(examples: DataFrame) -> PipelineModel | None:
-    """A model from ``use_case`` to ``given_domain``; None if there is no example."""
-    commonest = examples.groupBy("given_domain").count().orderBy(F.desc("count"), "given_domain").take(_MAX_DOMAINS)
+
+def train(examples: DataFrame, scratch: Scratch) -> DataFrame | None:
+    """Each ``word`` of the ``use_case`` texts with its ``weights``; None if there is no example.
+
+    A domain's ``evidence`` is how much rarer the word is without that domain's texts. Its ``handicap`` is
+    what each word of a text costs a domain for being large.
+    """
+    commonest = examples.groupBy("given_domain").count().orderBy(F.desc("count"), "given_domain").first()
     if not commonest:
         return None
-    labels = StringIndexerModel.from_labels([row.given_domain for row in commonest], "given_domain", "label", "skip")
-    # A word counts once per text, so that one very long use case weighs no more than its vocabulary.
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS, binary=True)
-    features = hashing.transform(_with_words(labels.transform(examples)))
-    bayes = NaiveBayes(modelType="complement", smoothing=0.3).fit(features)
-    names = IndexToString(inputCol="prediction", outputCol="predicted_domain", labels=labels.labels)
-    return PipelineModel([hashing, bayes, names])
-
-
-def predict(applications: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Add the stored model's ``predicted_domain``; null if there is no model."""
-    model = load_model(warehouse, MODEL, PipelineModel)
-    if model is None:
+    uses = examples.select(F.col("given_domain").alias("domain"), F.explode(_words()).alias("word"))
+    counts, measured = scratch.store_measured(uses.groupBy("word", "domain").count(), uses=F.sum("count"))
+
+    def rarer_without(total: Column, own: str) -> Column:
+        return F.round(F.log((total + _SMOOTHING) / (total - F.col(own) + _SMOOTHING)) / _UNIT).cast("bigint")
+
+    of_word, of_domain = (counts.groupBy(key).agg(F.sum("count").alias(f"{key}_uses")) for key in ("word", "domain"))
+    smoothed_uses = F.lit((measured["uses"] or 0) + _SMOOTHING * of_word.count())
+    weights = counts.join(of_word, "word").join(of_domain, "domain").select(
+        "word",
+        "domain",
+        rarer_without(F.col("word_uses"), "count").alias("evidence"),
+        rarer_without(smoothed_uses, "domain_uses").alias("handicap"),
+    )
+    fallback = scratch.spark.range(1).select(F.lit(_ANY_TEXT), F.lit(commonest.given_domain), F.lit(0), F.lit(None))
+    weight = F.struct("domain", "evidence", "handicap")
+    return weights.union(fallback).groupBy("word").agg(F.collect_list(weight).alias("weights"))
+
+
+def predict(applications: DataFrame, warehouse: Warehouse, scratch: Scratch) -> DataFrame:
+    """Add the stored model's ``predicted_domain``; null if there is no model. Each different text is scored once."""
+    if not warehouse.exists(WEIGHTS):
         return applications.withColumn("predicted_domain", F.lit(None).cast("string"))
-    return model.transform(_with_words(applications)).select(*applications.columns, "predicted_domain")
+    applications = applications.withColumn("wording", F.xxhash64("use_case"))
+    wordings = applications.groupBy("wording", "use_case").agg(F.count("*").alias("copies"))
+    word = F.explode(F.array_append(_words(), _ANY_TEXT)).alias("word")
+    uses = scratch.store(wordings.select("wording", "copies", word))
+    known = join_groups(uses, uses.groupBy("word").count().join(warehouse.read(WEIGHTS), "word"), ["word"], scratch)
+
+    # All that follows is per text, so one shuffle of its words serves it all.
+    known = known.withColumn("known_words", F.count("*").over(Window.partitionBy("wording")) - 1)
+    score = F.sum("evidence") - F.max("handicap") * F.max("known_words")
+    scores = known.select("*", F.inline("weights")).groupBy("wording", "copies", "domain").agg(score.alias("score"))
+    best = first_per_key(scores, ["wording"], [F.desc("score"), "domain"])
+    best = best.selectExpr("wording", "copies AS count", "domain AS predicted_domain")
+    return join_groups(applications, best, ["wording"], scratch).drop("wording", "count")
 
 
 def run_domain_classifier(applications: DataFrame, warehouse: Warehouse, before: date = TRAIN_BEFORE) -> float | None:
@@ -65,9 +92,10 @@ def run_domain_classifier(applications: DataFrame, warehouse: Warehouse, before:
         texts = scratch.store(
             applications.where(is_filled("use_case")).select(*APPLICATION_KEY, "use_case", "created_on", given)
         )
-        if model := train(texts.where(training)):
-            save_model(warehouse, MODEL, model)
-        scored = predict(texts.where(~training), warehouse).select(*APPLICATION_KEY, "given_domain", "predicted_domain")
+        if (weights := train(texts.where(training), scratch)) is not None:
+            warehouse.replace(WEIGHTS, weights)
+        scored = predict(texts.where(~training), warehouse, scratch)
+        scored = scored.select(*APPLICATION_KEY, "given_domain", "predicted_domain")
         held_out = Observation()
         correct = (F.col("given_domain") == F.col("predicted_domain")).cast("int")
         warehouse.replace(PREDICTIONS, scored.observe(held_out, F.avg(correct).alias("accuracy")))
@@ -77,11 +105,12 @@ def run_domain_classifier(applications: DataFrame, warehouse: Warehouse, before:
 
 def service_domain_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """The given and the predicted domain of the landed applications that were not trained on."""
-    warehouse = Warehouse.scratch(spark)
-    columns = (*APPLICATION_KEY, "use_case", "service_domain", "created_on")
-    run_domain_classifier(read_applications(spark, folder, *columns), warehouse)
-    return warehouse.read(PREDICTIONS)
+    with Warehouse.scratch(spark) as warehouse:
+        columns = (*APPLICATION_KEY, "use_case", "service_domain", "created_on")
+        run_domain_classifier(read_applications(spark, folder, *columns), warehouse)
+        return warehouse.read(PREDICTIONS)
 
 
-def _with_words(applications: DataFrame) -> DataFrame:
-    return applications.withColumn("words", words(F.coalesce("use_case", F.lit(""))))
+def _words() -> Column:
+    """A word counts once per text, so that one very long use case weighs no more than its vocabulary."""
+    return F.array_distinct(words(F.coalesce("use_case", F.lit(""))))

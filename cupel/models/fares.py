@@ -5,6 +5,7 @@ dozen sums for that, so each fit is one aggregation, and the stored model is a t
 """
 
 import logging
+import sys
 from typing import NamedTuple
 
 import numpy as np
@@ -25,9 +26,9 @@ PREDICTIONS = "fare_predictions"
 # Every fifth day of the month is held out to test the model.
 _HELD_OUT_DAYS = (5, 10, 15, 20, 25, 30)
 
-# Values beyond these are typing errors, and are learned from as if they were no greater.
-_MAX_MILES = 300.0
-_MAX_FARE = 2000.0
+# No fare is expected to be nearer than this to the tariff: a fixed amount, or so much per mile.
+_LEAST_ERROR, _LEAST_ERROR_PER_MILE = 1.0, 0.1
+_REFITS = 3
 
 # Holds a price at zero where the trips are too alike to show it.
 _RIDGE = 1e-6
@@ -41,8 +42,9 @@ class Tariff(NamedTuple):
     per_minute: float
 
     def fare(self) -> Column:
-        """The expected fare of a trip with ``miles`` and ``minutes``."""
-        return self.base + self.per_mile * F.col("miles") + self.per_minute * F.col("minutes")
+        """The expected fare of a trip with ``miles`` and ``minutes``; the greatest double where that overflows."""
+        fare = self.base + self.per_mile * F.col("miles") + self.per_minute * F.col("minutes")
+        return F.signum(fare) * F.least(F.abs(fare), F.lit(sys.float_info.max))
 
 
 def usable_trips(trips: DataFrame) -> DataFrame:
@@ -51,7 +53,7 @@ def usable_trips(trips: DataFrame) -> DataFrame:
     timed = (dropoff > pickup) & (dropoff <= pickup + F.lit(LONGEST_TRIP))
     return trips.where(is_positive("fare_amount") & is_positive("trip_distance") & timed).withColumns(
         {
-            "miles": F.least("trip_distance", F.lit(_MAX_MILES)),
+            "miles": F.col("trip_distance"),
             "minutes": F.timestamp_diff("MICROSECOND", pickup, dropoff) / 60e6,
         }
     )
@@ -60,14 +62,15 @@ def usable_trips(trips: DataFrame) -> DataFrame:
 def train(trips: DataFrame) -> Tariff | None:
     """The tariff of :func:`usable_trips`; None if there is no trip.
 
-    A second fit weighs each trip by the inverse of its error in the first, so that flat and wrong
-    fares, which the model is meant to expose, barely bend it.
+    The first fit measures each trip's error against the trip's own size, so that no single one can decide
+    it. Later fits measure it against the trip's error in the fit before. So wrong distances and the flat
+    and wrong fares that the model is meant to expose barely bend it, however large they are.
     """
-    examples = trips.withColumn("fare", F.least("fare_amount", F.lit(_MAX_FARE)))
-    rough = _fit(examples.withColumn("weight", F.lit(1.0)))
-    if rough is None:
-        return None
-    return _fit(examples.withColumn("weight", 1 / F.greatest(F.abs(F.col("fare") - rough.fare()), F.lit(1.0))))
+    tariff = _fit(trips, F.greatest("miles", "minutes", "fare_amount", F.lit(_LEAST_ERROR)))
+    for _ in range(_REFITS if tariff else 0):
+        error = F.abs(F.col("fare_amount") - tariff.fare())
+        tariff = _fit(trips, F.greatest(error, _LEAST_ERROR_PER_MILE * F.col("miles"), F.lit(_LEAST_ERROR)))
+    return tariff
 
 
 def predict(trips: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -95,16 +98,18 @@ def run_fare_model(trips: DataFrame, warehouse: Warehouse) -> float | None:
 
 def fare_model(spark: SparkSession, folder: str) -> DataFrame:
     """The paid and the expected fare of the landed trips that were not trained on."""
-    warehouse = Warehouse.scratch(spark)
-    run_fare_model(TRIPS.read(spark, folder), warehouse)
-    return warehouse.read(PREDICTIONS)
+    with Warehouse.scratch(spark) as warehouse:
+        run_fare_model(TRIPS.read(spark, folder), warehouse)
+        return warehouse.read(PREDICTIONS)
 
 
-def _fit(examples: DataFrame) -> Tariff | None:
-    """Weighted least squares, solved from the means of the products of its terms."""
+def _fit(trips: DataFrame, scale: Column) -> Tariff | None:
+    """Least squares on the errors divided by ``scale``, solved from the means of the products of its terms."""
     terms = ("1", "miles", "minutes")
-    means = examples.selectExpr(*(f"avg(weight * {a} * {b})" for a in terms for b in (*terms, "fare"))).first()
+    products = [f"avg(({a} / scale) * ({b} / scale))" for a in terms for b in (*terms, "fare_amount")]
+    means = trips.withColumn("scale", scale).selectExpr(*products).first()
     if means[0] is None:
         return None
     equations = np.reshape(list(means), (len(terms), -1))
-    return Tariff(*np.linalg.solve(equations[:, :-1] + np.diag([0, _RIDGE, _RIDGE]), equations[:, -1]).tolist())
+    ridge = means[0] * np.diag([0, _RIDGE, _RIDGE])
+    return Tariff(*np.linalg.lstsq(equations[:, :-1] + ridge, equations[:, -1])[0].round(5).tolist())

@@ -80,6 +80,7 @@ def run_interest_model(applications: DataFrame, warehouse: Warehouse, before: da
 
 def api_interest_model(spark: SparkSession, folder: str) -> DataFrame:
     """The answer and the estimated probability of a yes, for the landed applications that were not trained on."""
-    warehouse = Warehouse.scratch(spark)
-    run_interest_model(read_applications(spark, folder, *APPLICATION_KEY, *FEATURES, _FLAG, "created_on"), warehouse)
-    return warehouse.read(SCORES)
+    with Warehouse.scratch(spark) as warehouse:
+        columns = (*APPLICATION_KEY, *FEATURES, _FLAG, "created_on")
+        run_interest_model(read_applications(spark, folder, *columns), warehouse)
+        return warehouse.read(SCORES)

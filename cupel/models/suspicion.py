@@ -7,7 +7,7 @@ chances: one strong signal is enough, and several weak ones add up.
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.times import epoch_micros
@@ -15,10 +15,12 @@ from cupel.functions.values import is_filled, names_where
 from cupel.plans.gold import TOTAL
 from cupel.plans.silver import read_applications
 from cupel.schemas import APPLICATION_KEY
+from cupel.sinks.scratch import Scratch
 
 # The score of a large account in which every application shows that signal and no other.
 SIGNAL_WEIGHTS = {
     "bursts": 0.8,
+    "regular_gaps": 0.8,
     "numbered_names": 0.6,
     "generated_key_names": 0.6,
     "copied_use_cases": 0.4,
@@ -27,11 +29,15 @@ SIGNAL_WEIGHTS = {
 }
 SUSPICIOUS_FROM = 0.5
 
-_BURST_MICROS = 5 * 60 * 10**6
+_BURST_SECONDS = 5 * 60
+# A gap is regular if it differs from the one before by no more than this share of it, or these seconds.
+_JITTER_SHARE, _JITTER_SECONDS = 0.02, 2
 _NOTABLE_SHARE = 0.25
 
 # What people type to get past a form.
 _PLACEHOLDER = r"(?iU)\A\W*(?:(?:test(?:ing)?|demo|sample|dummy|temp|asdf|n/?a|none|null|nil)[\W\d]*)?\z"
+# The stages for which one application gets a key each.
+_STAGE = r"(?i)(?<![a-z])(?:dev(?:elopment)?|local|qa|uat|test(?:ing)?|stag(?:e|ing)|prod(?:uction)?|live)(?![a-z])"
 # A run of eight or more hexadecimal characters with a digit in it.
 _GENERATED = r"(?i)(?<![a-z0-9])(?=[a-f]*+\d)[a-f0-9]{8,}+(?![a-z0-9])"
 
@@ -39,28 +45,33 @@ _GENERATED = r"(?i)(?<![a-z0-9])(?=[a-f]*+\d)[a-f0-9]{8,}+(?![a-z0-9])"
 def score_accounts(applications: DataFrame) -> DataFrame:
     """Per email: its applications, each signal's share, a ``score`` from 0 to 1, and the ``reasons`` for it.
 
-    Shares are taken of one more than the account's applications, so a single one proves little.
+    Shares are taken of one more than the account's applications, so a single one proves little. An
+    application that is registered once per stage, such as dev and prod, shows each signal at most once.
     """
-    traits = applications.where(is_filled("email")).select(
-        "email",
-        F.floor(epoch_micros("created_on") / _BURST_MICROS).alias("moment"),
-        _fingerprint(F.regexp_replace("application_name", r"[\d\s_-]+", "")).alias("name_stem"),
-        _fingerprint(F.when(~_is_placeholder("use_case"), F.col("use_case"))).alias("wording"),
-        F.col("api_key_name").rlike(_GENERATED).alias("generated_key"),
-        _is_placeholder("application_name").alias("throwaway_name"),
-        ((_is_placeholder("org_name").cast("int") + _is_placeholder("use_case").cast("int")) / 2).alias("emptiness"),
+    registrations = (
+        applications.where(is_filled("email"))
+        .groupBy("email", "application_name", F.regexp_replace("api_key_name", _STAGE, "").alias("key_name"))
+        .agg(
+            F.count("*").alias("stages"),
+            F.min(F.floor(epoch_micros("created_on") / 10**6)).alias("second"),
+            F.min(_fingerprint(F.when(~_is_placeholder("use_case"), F.col("use_case")))).alias("wording"),
+            F.min(_is_placeholder("org_name").cast("int") + _is_placeholder("use_case").cast("int")).alias("blanks"),
+        )
     )
-    showing = {
-        "bursts": _repeats("moment"),
-        "numbered_names": _repeats("name_stem"),
-        "generated_key_names": F.count_if("generated_key"),
-        "copied_use_cases": _repeats("wording"),
-        "throwaway_names": F.count_if("throwaway_name"),
-        "empty_forms": F.sum("emptiness"),
-    }
-    accounts = traits.groupBy("email").agg(
-        F.count("*").alias(TOTAL), *((count / (F.count("*") + 1)).alias(name) for name, count in showing.items())
+    registrations = Scratch(applications.sparkSession).store(registrations)
+    name = F.col("application_name")
+    stem = _fingerprint(F.when(name.rlike(r"\d"), F.regexp_replace(name, r"[\d\s_-]+", "")))
+    numbered = F.when(stem.isNotNull(), _fingerprint(name))
+    forms = registrations.groupBy("email").agg(
+        F.sum("stages").alias(TOTAL),
+        (F.count_distinct(numbered) - F.count_distinct(stem)).alias("numbered_names"),
+        F.count_if(F.col("key_name").rlike(_GENERATED)).alias("generated_key_names"),
+        (F.count("wording") - F.count_distinct("wording")).alias("copied_use_cases"),
+        F.count_if(_is_placeholder("application_name")).alias("throwaway_names"),
+        (F.sum("blanks") / 2).alias("empty_forms"),
     )
+    shares = [(F.zeroifnull(signal) / (F.col(TOTAL) + 1)).alias(signal) for signal in SIGNAL_WEIGHTS]
+    accounts = forms.join(_timing(registrations), "email", "left").select("email", TOTAL, *shares)
     score = 1 - math.prod(1 - weight * F.col(name) for name, weight in SIGNAL_WEIGHTS.items())
     reasons = names_where({name: F.col(name) >= _NOTABLE_SHARE for name in SIGNAL_WEIGHTS})
     return accounts.withColumns({"score": score, "suspicious": score >= SUSPICIOUS_FROM, "reasons": reasons})
@@ -71,14 +82,27 @@ def suspicious_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return score_accounts(read_applications(spark, folder, *APPLICATION_KEY, "org_name", "use_case", "created_on"))
 
 
+def _timing(registrations: DataFrame) -> DataFrame:
+    """Per email, the registrations that follow the one before within a burst, and those that keep its rhythm.
+
+    A window holds one day of an account, as at most one row per second, however many applications it has.
+    """
+    seconds = registrations.where("second IS NOT NULL").groupBy("email", "second").count()
+    in_time = Window.partitionBy("email", "day").orderBy("second")
+    gap, earlier_gap = F.col("gap"), F.col("earlier_gap")
+    gaps = (
+        seconds.withColumn("day", F.floor(F.col("second") / 86_400))
+        .withColumn("gap", F.col("second") - F.lag("second").over(in_time))
+        .withColumn("earlier_gap", F.lag(gap).over(in_time))
+    )
+    regular = F.abs(gap - earlier_gap) <= F.greatest(_JITTER_SHARE * earlier_gap, F.lit(_JITTER_SECONDS))
+    bursts = F.sum(F.col("count") - 1) + F.count_if(gap < _BURST_SECONDS)
+    return gaps.groupBy("email").agg(bursts.alias("bursts"), F.count_if(regular).alias("regular_gaps"))
+
+
 def _is_placeholder(column: str) -> Column:
     return F.col(column).isNull() | F.col(column).rlike(_PLACEHOLDER)
 
 
 def _fingerprint(text: Column) -> Column:
     return F.when(text != "", F.xxhash64(F.lower(text)))
-
-
-def _repeats(column: str) -> Column:
-    """Aggregate: how many rows have a value that an earlier row had."""
-    return F.count(column) - F.count_distinct(column)

@@ -1,34 +1,33 @@
 """Finding the recurring themes of the free-text use cases and tagging each application with them.
 
-A theme is a set of terms that turn up in the same texts: a phrase like "low-cost phones", or a field's
-vocabulary like "seeds, soil, harvest". Spark works out how the commonest terms correlate over all
-texts. That matrix has a fixed size, and its terms are grouped by average linkage. Each different text
+A theme is a set of terms that turn up together: a phrase like "low-cost phones", or a field's vocabulary
+like "seeds, soil, harvest". Terms are grouped by average linkage on their correlation. Groups that are
+each other's best match can all be joined at once (Sumengen and others, 2021), so that takes a few passes
+over a table of the pairs that recur, however many terms and themes there are.
+
+Texts are cut into short passages, so a long one costs in proportion to its length. Each different passage
 is learned from once, so that a template pasted into a million forms does not become a theme.
 """
 
-import numpy as np
-from pyspark.ml.feature import CountVectorizerModel, Normalizer, StopWordsRemover
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.values import is_filled, words
+from cupel.operators.joins import join_groups
+from cupel.operators.ranking import top_per_key
 from cupel.plans.silver import read_applications
 from cupel.schemas import APPLICATION_KEY
-from cupel.session import small_frame
 from cupel.sinks.scratch import Scratch
 from cupel.sinks.warehouse import Warehouse
 
 THEMES = "use_case_themes"
 TAGS = "use_case_topics"
 
-_VOCABULARY_SIZE = 1024
+_PASSAGE_TERMS = 24
 
-# A term can be part of a theme if it recurs, but is not in nearly every text.
-_FEWEST_TEXTS = 3
-_LEAST_SHARE = 0.001
-_GREATEST_SHARE = 0.9
+# Two terms recur together if this many different passages have both.
+_FEWEST_PASSAGES = 3
 
 # Terms belong together if their correlation is at least this high, and this many standard errors above chance.
 _LEAST_CORRELATION = 0.02
@@ -40,86 +39,99 @@ _TERMS_IN_LABEL = 5
 def with_terms(applications: DataFrame) -> DataFrame:
     """The key of each application that has a use case, and its different words, stop words aside, as ``terms``."""
     stop_words = ", ".join(f"'{word}'" for word in StopWordsRemover.loadDefaultStopWords("english") if word.isalpha())
-    terms = F.sort_array(F.array_distinct(F.expr(f"filter(words, word -> word NOT IN ({stop_words}))")))
+    terms = F.array_distinct(F.expr(f"filter(words, word -> word NOT IN ({stop_words}))"))
     described = applications.where(is_filled("use_case")).withColumn("words", words("use_case"))
     return described.select(*APPLICATION_KEY, terms.alias("terms"))
 
 
-def find_themes(texts: DataFrame, text_count: int) -> list[list[str]]:
-    """The themes in the ``terms`` of stored texts. Both the themes and their terms come commonest first."""
-    fewest, most = max(_FEWEST_TEXTS, _LEAST_SHARE * text_count), _GREATEST_SHARE * text_count
-    counted = texts.select(F.explode("terms").alias("term")).groupBy("term").count()
-    recurring = counted.where(F.col("count").between(fewest, most))
-    uses = dict(recurring.orderBy(F.desc("count"), "term").take(_VOCABULARY_SIZE))
-    if not uses:
-        return []
-    vocabulary = list(uses)
-    least = max(_LEAST_CORRELATION, _STANDARD_ERRORS / text_count**0.5)
-    themes = [[vocabulary[term] for term in group] for group in link_terms(_correlations(texts, vocabulary), least)]
-    return sorted(themes, key=lambda terms: -sum(uses[term] for term in terms))
-
-
-def link_terms(correlations: np.ndarray, least: float) -> list[list[int]]:
-    """Groups of term numbers, from joining the two with the highest mean correlation while it reaches ``least``."""
-    means = correlations.copy()
-    np.fill_diagonal(means, -np.inf)
-    groups = {term: [term] for term in range(len(means))}
-    while means.max() >= least:
-        kept, joined = np.unravel_index(means.argmax(), means.shape)
-        means[kept] = means[:, kept] = np.average(means[[kept, joined]], 0, [len(groups[kept]), len(groups[joined])])
-        means[joined] = means[:, joined] = -np.inf
-        groups[kept] += groups.pop(joined)
-    return [sorted(group) for group in groups.values()]
-
-
-def tag(texts: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """One row per text and stored theme of which it has a term; a text without any gets one row of nulls."""
-    themes = warehouse.read(THEMES)
-    topic_of = {term: theme.topic for theme in themes.collect() for term in theme.terms}
-    if topic_of:
-        found = _vectorized(texts, list(topic_of)).withColumn("found", F.unwrap_udt(F.col("counts"))["indices"])
-        topics = F.expr(f"array({', '.join(map(str, topic_of.values()))})")
-        hits = found.withColumn("hits", F.transform("found", lambda term: topics[term]))
-    else:
-        hits = texts.withColumn("hits", F.lit(None).cast("array<int>"))
-    labels = themes.select("topic", F.array_join(F.slice("terms", 1, _TERMS_IN_LABEL), ", ").alias("topic_terms"))
-    matched = F.nullifzero(F.array_size(F.filter("hits", lambda topic: topic == F.col("topic"))))
-    return (
-        hits.withColumn("topic", F.explode_outer(F.array_distinct("hits")))
-        .join(labels, "topic", "left")
-        .select(*APPLICATION_KEY, "topic", "topic_terms", matched.alias("matched_terms"))
-    )
+def find_themes(texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``term`` of a theme of two or more, with the theme's commonest as ``topic`` and its ``topic_terms``."""
+    starts = F.sequence(F.lit(1), F.size("terms"), F.lit(_PASSAGE_TERMS))
+    passages = F.transform(starts, lambda start: F.sort_array(F.slice("terms", start, _PASSAGE_TERMS)))
+    passages = texts.where(F.size("terms") > 0).select(F.explode(passages).alias("terms")).distinct()
+    passages, sized = scratch.store_measured(passages, count=F.count("*"))
+    total = max(sized["count"], 1)
+    terms, pairs = _correlate(passages, total, scratch)
+    members = _link(terms, pairs, max(_LEAST_CORRELATION, _STANDARD_ERRORS / total**0.5), scratch)
+
+    leading = top_per_key(members, ["group"], [F.desc("uses"), "term"], _TERMS_IN_LABEL)
+    label = F.sort_array(F.collect_list(F.struct("place", "term")))["term"].alias("label")
+    labels = leading.groupBy("group").agg(label)
+    themed = members.join(labels.where(F.size("label") > 1), "group")
+    return themed.select("term", F.col("label")[0].alias("topic"), F.array_join("label", ", ").alias("topic_terms"))
+
 
+def tag(texts: DataFrame, themes: DataFrame, scratch: Scratch) -> DataFrame:
+    """One row per text and theme of which it has a term; a text without any gets one row of nulls."""
+    mentions = texts.select(F.struct(*APPLICATION_KEY).alias("key"), F.explode("terms").alias("term"))
+    themed = join_groups(mentions, mentions.groupBy("term").count().join(themes, "term"), ["term"], scratch)
+    tags = themed.groupBy("key", "topic", "topic_terms").agg(F.count("*").cast("int").alias("matched_terms"))
+    tagged = texts.select(F.struct(*APPLICATION_KEY).alias("key")).join(tags, "key", "left")
+    return tagged.select("key.*", "topic", "topic_terms", "matched_terms")
 
-def run_topic_model(applications: DataFrame, warehouse: Warehouse, topics: int = 40) -> None:
-    """Store the ``topics`` commonest themes with all their terms, and the themes of every use case."""
+
+def run_topic_model(applications: DataFrame, warehouse: Warehouse) -> None:
+    """Store the terms of all themes, and the themes of every use case."""
     with Scratch(warehouse.spark) as scratch:
         texts = scratch.store(with_terms(applications))
-        wordings, sized = scratch.store_measured(texts.select("terms").distinct(), count=F.count("*"))
-        themes = enumerate(find_themes(wordings, sized["count"])[:topics])
-        warehouse.replace(THEMES, small_frame(warehouse.spark, themes, "topic int, terms array<string>").coalesce(1))
-        warehouse.replace(TAGS, tag(texts, warehouse))
+        warehouse.replace(TAGS, tag(texts, warehouse.store(THEMES, find_themes(texts, scratch)), scratch))
 
 
 def use_case_topics(spark: SparkSession, folder: str) -> DataFrame:
-    """The themes of each landed application's use case: their numbers, their leading terms and how many it has."""
-    warehouse = Warehouse.scratch(spark)
-    run_topic_model(read_applications(spark, folder, *APPLICATION_KEY, "use_case"), warehouse)
-    return warehouse.read(TAGS)
-
+    """The themes of each landed application's use case: their names, their leading terms and how many it has."""
+    with Warehouse.scratch(spark) as warehouse:
+        run_topic_model(read_applications(spark, folder, *APPLICATION_KEY, "use_case"), warehouse)
+        return warehouse.read(TAGS)
 
-def _vectorized(texts: DataFrame, vocabulary: list[str]) -> DataFrame:
-    return CountVectorizerModel.from_vocabulary(vocabulary, "terms", "counts").transform(texts)
 
+def _correlate(passages: DataFrame, total: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The recurring terms, and their recurring pairs as groups ``a`` and ``b`` of one term each.
 
-def _correlations(texts: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    """Texts are scaled to one length, or a few long ones would tie all rare terms together.
-
-    ``Correlation.corr`` treats all rows as dense once a single one is; the Gram matrix keeps them sparse.
+    A pair's correlation is ``together`` less the product of the groups' ``chance``. Both parts add up when
+    groups are joined. Passages are scaled to one length, or the long ones would tie all rare terms together.
     """
-    scaled = Normalizer(inputCol="counts", outputCol="features").transform(_vectorized(texts, vocabulary))
-    matrix = RowMatrix(MLUtils.convertVectorColumnsFromML(scaled.select("features")), numCols=len(vocabulary))
-    summary = matrix.computeColumnSummaryStatistics()
-    covariances = matrix.computeGramianMatrix().toArray() / summary.count() - np.outer(summary.mean(), summary.mean())
-    deviations = np.sqrt(covariances.diagonal())
-    return covariances / np.outer(deviations, deviations)
+    mentions = passages.selectExpr("posexplode(terms) AS (at, term)", "terms", "1 / size(terms) AS weight")
+    mean = F.sum(F.sqrt("weight")) / total
+    variance = (F.sum("weight") / total - mean * mean).alias("variance")
+    terms = mentions.groupBy("term").agg(F.count("*").alias("uses"), mean.alias("mean"), variance)
+    terms = scratch.store(terms.where(F.col("uses").between(_FEWEST_PASSAGES, total - 1) & (F.col("variance") > 0)))
+
+    later = F.explode(F.slice("terms", F.col("at") + 2, _PASSAGE_TERMS))
+    pairs = (
+        mentions.select(F.col("term").alias("a"), later.alias("b"), "weight")
+        .groupBy("a", "b")
+        .agg((F.sum("weight") / total).alias("together"), F.count("*").alias("passages"))
+        .where(F.col("passages") >= _FEWEST_PASSAGES)
+    )
+    deviation = F.sqrt("variance")
+    alone = F.struct("term", F.lit(1).cast("bigint").alias("size"), (F.col("mean") / deviation).alias("chance"))
+    for end in "ab":
+        pairs = pairs.join(terms, F.col(end) == F.col("term"))
+        pairs = pairs.withColumns({end: alone, "together": F.col("together") / deviation}).select("a", "b", "together")
+    return terms, pairs
+
+
+def _link(terms: DataFrame, pairs: DataFrame, least: float, scratch: Scratch) -> DataFrame:
+    """Each ``term`` with its ``uses`` and ``group``, once no two groups have a mean correlation of ``least``."""
+    members = terms.select("term", "uses", F.col("term").alias("group"))
+    # Rounding lets the hash settle what are ties but for the order of adding.
+    mean = F.round(F.expr("(together - a.chance * b.chance) / (a.size * b.size)"), 9)
+    while True:
+        pairs, found = scratch.store_measured(pairs, close=F.count_if(mean >= least))
+        if not found["close"]:
+            return scratch.store(members)
+        joined = F.expr("struct(a.term, a.size + b.size AS size, a.chance + b.chance AS chance)")
+        offer = F.struct(mean, F.xxhash64("a.term", "b.term"), "joined", "b.term").alias("offer")
+        close = pairs.where(mean >= least).withColumn("joined", joined)
+        offers = close.select(F.explode(F.array("a.term", "b.term")).alias("old"), offer)
+        best = offers.groupBy("old").agg(F.max("offer").alias("offer"))
+        mutual = best.groupBy("offer").agg(F.collect_list("old").alias("olds")).where(F.size("olds") == 2)
+        moves = scratch.store(mutual.select(F.explode("olds").alias("old"), "offer.joined"))
+
+        members = members.join(moves, F.col("group") == F.col("old"), "left")
+        members = members.select("term", "uses", F.coalesce("joined.term", "group").alias("group"))
+        for end in "ab":
+            pairs = pairs.join(moves, F.col(f"{end}.term") == F.col("old"), "left")
+            pairs = pairs.withColumn(end, F.coalesce("joined", end)).drop("old", "joined")
+        between = pairs.where("a.term != b.term").groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        pairs = between.agg(F.sum("together").alias("together"))

@@ -38,11 +38,11 @@ def assert_fares_beat_the_mean(predictions, folder):
     assert (trips.fare_amount - trips.predicted_fare).abs().sum() <= 0.35 * (trips.fare_amount - mean).abs().sum()
 
 
-def assert_forecast_beats_the_naive_one(predictions, folder):
+def assert_forecast_beats_the_naive_one(predictions, folder, ratio=1.0):
     assert_matches_sql(predictions.drop("forecast"), folder, "SELECT * EXCLUDE naive FROM ({{naive_forecast}})")
     ours, naive = predictions.toPandas(), run_sql(folder, "{{naive_forecast}}").to_pandas()
     assert (ours.forecast >= 0).all()
-    assert (ours.forecast - ours.actual).abs().sum() <= (naive.naive - naive.actual).abs().sum()
+    assert (ours.forecast - ours.actual).abs().sum() <= ratio * (naive.naive - naive.actual).abs().sum()
 
 
 def assert_segments_are_tight_and_ordered(assigned, folder):
@@ -127,6 +127,29 @@ def test_wrong_fares_barely_bend_the_tariff(spark, warehouse):
     assert fares.run_fare_model(landed(spark, TRIPS, honest + [trip(2, 1.0, 2, 150.0)] * 3), warehouse) < 0.2
 
 
+def test_absurd_trips_barely_bend_the_tariff_and_long_ones_are_priced_by_their_distance(spark, warehouse):
+    honest = [trip(day, float(miles), day, 3 + 2 * miles + 0.3 * day) for day in range(1, 5) for miles in range(1, 60)]
+    absurd = [trip(1, 1e300, 5, 9.0), trip(1, 90_000.0, 5, 9.0), trip(1, 2.0, 5, 1e300)]
+    long = [trip(5, miles, 10, 1.0) for miles in (300.0, 900.0, 1.7e308)]
+    fares.run_fare_model(landed(spark, TRIPS, honest + absurd + long), warehouse)
+    *priced, greatest = sorted(row.predicted_fare for row in warehouse.read(fares.PREDICTIONS).collect())
+    assert priced == pytest.approx([606, 1806], rel=0.05) and np.isfinite(greatest)
+
+
+def test_three_hundred_domains_are_all_predicted(spark, warehouse):
+    rows = [
+        {"service_domain": f"d{n}", "use_case": f"an app about topic{n}", "created_on": day}
+        for n in range(300)
+        for day in [*["2025-01-01"] * (1 + n % 3), "2025-05-01"]
+    ]
+    assert domains.run_domain_classifier(applications(spark, rows), warehouse) == 1
+
+
+def test_a_long_history_makes_the_forecast_a_tenth_better_than_the_naive_one(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    assert_forecast_beats_the_naive_one(forecast.daily_application_forecast(spark, folder), folder, 0.9)
+
+
 def test_the_forecast_keeps_the_weekly_rhythm_and_ignores_a_peak():
     week = [10, 100, 100, 100, 100, 100, 20]
     totals = {day: week[day % 7] for day in range(-200, 0)} | {-3: 5000}
@@ -148,6 +171,16 @@ def test_planted_themes_are_found_also_where_they_share_texts(spark, warehouse):
     assert_same_rows([(email, terms and sorted(terms.split(", ")), count) for email, terms, count in tags], expected)
 
 
+def test_hundreds_of_themes_with_thousands_of_terms_are_all_found(spark, warehouse):
+    rng = random.Random(9)
+    themes = {frozenset(f"t{theme}x{term}" for term in range(5)) for theme in range(300)}
+    chosen = [rng.sample(theme, 4) for theme in sorted(map(sorted, themes)) * 20]
+    texts = [" ".join(["app", *terms, f"n{number}"]) for number, terms in enumerate(chosen)]
+    topics.run_topic_model(applications(spark, [{"use_case": text} for text in texts]), warehouse)
+    found = warehouse.read(topics.THEMES).toPandas().groupby("topic").term.agg(frozenset)
+    assert set(found) == themes
+
+
 def test_no_theme_swallows_the_others(spark, data_root):
     tags = tuples(topics.use_case_topics(spark, str(data_root / "sf0.01")))
     described, sizes = {tag[:3] for tag in tags}, Counter(tag[3] for tag in tags)
@@ -172,6 +205,26 @@ def test_scripts_and_throwaways_score_above_people(spark):
     scored = suspicion.score_accounts(applications(spark, [*script, *throwaway, *person, {"email": None}]))
     assert tuples(scored.select("email", "suspicious", "reasons")) == [
         ("person", False, ""),
-        ("script", True, "bursts,numbered_names,empty_forms"),
+        ("script", True, "bursts,regular_gaps,numbered_names,empty_forms"),
         ("throwaway", True, "throwaway_names,empty_forms"),
     ]
+
+
+def test_a_slow_steady_script_is_flagged_but_not_a_developer_with_a_key_per_stage(spark):
+    rng = random.Random(10)
+
+    def form(email, name, minutes, key="key"):
+        created_on = str(datetime(2025, 1, 1) + timedelta(minutes=minutes))
+        filled = {"application_name": name, "use_case": name, "org_name": "Hill School"}
+        return {"email": email, "api_key_name": key, "created_on": created_on, **filled}
+
+    names = ["".join(rng.choices("ghijklmnop", k=12)) for _ in range(500)]
+    script = [form("script", name, 5 * number) for number, name in enumerate(names)]
+    agency = [form("agency", name, rng.uniform(0, 100_000)) for name in names]
+    developer = [form("developer", "Reader", at, key) for at, key in enumerate(["dev", "qa", "staging", "prod"])]
+    scored = suspicion.score_accounts(applications(spark, [*script, *agency, *developer]))
+    assert tuples(scored.select("email", "total_applications", "suspicious", "reasons")) == [
+        ("agency", 500, False, ""),
+        ("developer", 4, False, ""),
+        ("script", 500, True, "regular_gaps"),
+    ]
