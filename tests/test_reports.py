@@ -1,10 +1,10 @@
 """Reports on a few made-up applications whose answers can be worked out by hand."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from cupel.plans.silver import to_applications
-from cupel.reports import drift, linkage, organizations, profile, trends, usage
-from cupel.sources.landing import RECORDS
+from cupel.reports import audits, drift, duplicates, linkage, organizations, profile, trends, usage, users, zones
+from cupel.sources.landing import RECORDS, RESPONSES, TRIPS
 from tests.support import applications, assert_same_rows, landed, record, tuples
 
 
@@ -67,3 +67,85 @@ def test_only_winning_updates_move_applications(spark):
     ]
     moves = drift.trace_migrations(to_applications(landed(spark, RECORDS, stored)), landed(spark, RECORDS, updates))
     assert_same_rows(moves, [("state", "S", None, 1)])
+
+
+def test_copies_are_told_apart_by_their_latest_save_and_by_where_they_disagree(spark):
+    versions = [
+        record(1, state="A", updated_on="2025-02-01T05:30:00+05:30"),
+        record(2, state="", updated_on="2025-02-01"),
+        record(3, org_name="O", created_on="2025-01-01T00:00:00Z"),
+        record(4, email="alone"),
+    ]
+    records = landed(spark, RECORDS, versions)
+    latest = duplicates.pick_latest_versions(records)
+    assert tuples(latest.select("seq", "state", "copies")) == [(2, "", 3), (4, None, 1)]
+    assert [row[3:] for row in tuples(duplicates.find_conflicts(records))] == [(3, 1, "org_name,state")]
+
+
+def test_each_field_of_a_master_record_is_its_latest_filled_value(spark):
+    rows = [
+        {"org_name": "O", "state": "Old", "city": "C", "updated_on": "2025-01-01", "created_on": "2024-05-01"},
+        {"org_name": "O", "state": "New", "city": "", "updated_on": "2025-01-02", "is_startup": False},
+        {"org_name": "O", "state": "Undated", "gst": "NA", "is_startup": True, "created_on": None},
+        {"org_name": ""},
+    ]
+    assert tuples(organizations.build_master_records(applications(spark, rows))) == [
+        ("O", None, None, "New", "C", None, "NA", False, datetime(2024, 5, 1), 3)
+    ]
+
+
+def test_only_a_later_ordinary_application_converts_and_retention_counts_users(spark):
+    visits = [("a", "01-31", True), ("a", "03-01", False), ("a", "03-02", False), ("b", "01-01", False)]
+    visits += [("b", "01-01", True), ("c", "02-01", False)]
+    rows = [
+        {"email": email, "application_name": str(number), "created_on": f"2025-{day}"}
+        | {"hackathon_details": '{"name": "H"}' if entered else None}
+        for number, (email, day, entered) in enumerate(visits)
+    ]
+    assert tuples(users.measure_hackathon_conversion(applications(spark, rows))) == [("H", 2, 2, 1, 0.5)]
+    assert tuples(users.measure_retention(applications(spark, rows))) == [
+        ("2025-01", 0, 2, 2, 1.0),
+        ("2025-01", 2, 1, 2, 0.5),
+        ("2025-02", 0, 1, 1, 1.0),
+    ]
+
+
+def test_a_spike_is_measured_against_exactly_twenty_eight_days(spark):
+    days = ["2025-01-01"] * 28 + ["2025-01-29"] * 3 + ["2025-01-30"] * 2 + ["2025-06-01"]
+    assert tuples(trends.find_volume_spikes(applications(spark, [{"created_on": day} for day in days]))) == [
+        (None, "2025-01-01", 28, 28, 0.0),
+        (None, "2025-01-30", 2, 2, 3 / 28),
+    ]
+
+
+def test_a_body_counts_as_a_repeat_in_the_hour_of_its_later_delivery(spark):
+    answers = [(1, 200, "[{}, {}]"), (1, 500, "[{}]"), (2, 200, "[{}, {}]"), (2, 200, "[{}]"), (2, 200, "[")]
+    rows = [
+        {"response_id": number, "fetched_at": datetime(2025, 7, 1, hour, 30), "status_code": status, "body": body}
+        for number, (hour, status, body) in enumerate(answers)
+    ]
+    assert tuples(audits.audit_deliveries(landed(spark, RESPONSES, rows))) == [
+        (datetime(2025, 7, 1, 1), 2, 1, 0, 1, 2, 0, 0),
+        (datetime(2025, 7, 1, 2), 3, 0, 1, 2, 3, 1, 2),
+    ]
+
+
+def test_audits_name_the_values_that_silver_loses_and_the_spellings_that_it_splits(spark):
+    org = '{"pincode": 1, "is_startup": "true", "City": "X", "fax": null, "state": "S"}'
+    audited = audits.audit_nested_fields(landed(spark, RECORDS, [record(1, org=org, application_details=None)]))
+    treatments = {"pincode": "as_text", "is_startup": "nulled", "City": "miscased", "fax": "ignored", "state": "kept"}
+    assert dict(tuples(audited.select("field_name", "treatment"))) == treatments
+    spelled = applications(spark, [{"state": state} for state in ("Goa", "Goa", "GOA ", "Kerala", " ", "")])
+    assert tuples(audits.find_category_spellings(spelled)) == [("state", "GOA ", "Goa", 1)]
+
+
+def test_a_trip_has_one_finding_and_its_copies_are_repeats(spark):
+    start = datetime(2025, 1, 1)
+    sound = {"pickup_time": start, "dropoff_time": start + timedelta(hours=3), "trip_distance": 1.0, "fare_amount": 5.0}
+    changes = [{}, {}, {"fare_amount": -1.0, "trip_distance": 0.0}, {"dropoff_time": start + timedelta(hours=4)}]
+    assert tuples(zones.audit_fares(landed(spark, TRIPS, [sound | change for change in changes]))) == [
+        (None, "meter_left_running", 1, 5.0),
+        (None, "repeated", 1, 5.0),
+        (None, "sound", 1, 5.0),
+        (None, "unpaid", 1, -1.0),
+    ]
