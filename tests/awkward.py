@@ -68,6 +68,9 @@ def write_awkward_tables(source, target):
             for name in ("a.csv", "b.Json", "csv", "c.json.gz")
             for body in ("", "email", 'email,x\r\n\r\n"a\n,""b",1,2\n""\n,\n \n', "[]", "[1]", '[{"email": ""}, {}]')
         ],
+        "erasure_requests": [
+            {"email": email, "requested_at": loaded} for email in (None, "\t", "A@X.test", "É@x.test", "%")
+        ],
         "taxi_trips": [
             *(_trip(choice, [None, *moments]) for _ in range(200)),
             *({"pickup_zip": 9, "fare_amount": float(fare), "trip_distance": 1.0} for fare in ("nan", "inf", "1")),

@@ -23,6 +23,7 @@ LANDING_TABLES = (
     landing.LINES,
     landing.FILES,
     landing.TRIPS,
+    landing.ERASURE_REQUESTS,
 )
 LOADED = datetime(2025, 7, 1, 6)
 

@@ -5,13 +5,25 @@ from inspect import signature
 import pytest
 
 from cupel.equivalent_sql import equivalent_sql, has_equivalent_sql
-from cupel.plans import bronze, daily, gold, history, incremental, pulls, schema_drift, silver, trips, validation
+from cupel.plans import (
+    bronze,
+    daily,
+    erasure,
+    gold,
+    history,
+    incremental,
+    pulls,
+    schema_drift,
+    silver,
+    trips,
+    validation,
+)
 from cupel.reports import audits, drift, duplicates, organizations, profile, trends, usage, users, zones
 from cupel.streaming import applications, hourly, report, sessions
 from tests.support import assert_matches_sql
 
 MODULES = (
-    *(bronze, daily, gold, history, incremental, pulls, schema_drift, silver, trips, validation),
+    *(bronze, daily, erasure, gold, history, incremental, pulls, schema_drift, silver, trips, validation),
     *(audits, drift, duplicates, organizations, profile, trends, usage, users, zones),
     *(applications, hourly, report, sessions),
 )
