@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import os
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -11,15 +12,21 @@ from pyspark.sql import DataFrame
 from cupel.models import domains, fares, forecast, interest, segments, suspicion, topics
 from cupel.plans import (
     bronze,
+    compaction,
     daily,
+    erasure,
     export,
     file_loads,
     gold,
     history,
     incremental,
+    masking,
+    migration,
     pulls,
+    repair,
     schema_drift,
     silver,
+    star,
     trips,
     validation,
 )
@@ -38,9 +45,9 @@ from cupel.reports import (
 )
 from cupel.schemas import BRONZE, REPORT_FIELDS, SILVER
 from cupel.session import build_session
-from cupel.sinks.warehouse import Warehouse
+from cupel.sinks.warehouse import FILE_FORMATS, SESSION_CATALOG, Warehouse
 from cupel.sources import files
-from cupel.sources.landing import LINES, RECORDS, RESPONSES, SNAPSHOTS, TRIPS, UPDATES, LandingTable
+from cupel.sources.landing import ERASURE_REQUESTS, LINES, RECORDS, RESPONSES, SNAPSHOTS, TRIPS, UPDATES, LandingTable
 from cupel.streaming import applications, hourly, report, sessions
 
 type Job = Callable[[Warehouse, Namespace], object]
@@ -112,7 +119,16 @@ STREAMS = {
     "sessions": (UPDATES, sessions.track_sessions),
     "fares": (TRIPS, hourly.watch_hourly_fares),
 }
-_STREAMS_WITH_BUCKETS = ("report", "upsert", "domains", "sessions")
+
+# How the streams whose rows change fold their batches.
+STREAM_COMPACTIONS = {
+    "report": report.compact_report,
+    "upsert": applications.compact_upserted,
+    "domains": lambda warehouse: applications.domain_versions(warehouse).compact(),
+    "quality": lambda warehouse: hourly.hourly_table(warehouse, hourly.LOAD_QUALITY).compact(),
+    "sessions": lambda warehouse: sessions.session_table(warehouse).compact(),
+    "fares": lambda warehouse: hourly.hourly_table(warehouse, hourly.HOURLY_FARES).compact(),
+}
 
 _RAW_READERS = {RESPONSES: files.read_response_files, LINES: files.read_line_files}
 
@@ -120,6 +136,12 @@ _OPTIONS = {
     "--source": {"required": True, "help": "path of the landed input"},
     "--raw": {"action": "store_true", "help": "the source is a folder of JSON files, not a Parquet landing table"},
     "--field": {"action": "append", "default": list(REPORT_FIELDS), "help": "also keep this field of the records"},
+    "--new-fields": {
+        "type": bronze.NewFields,
+        "choices": list(bronze.NewFields),
+        "default": bronze.NewFields.REPORT,
+        "help": "whether fields that bronze lacks are only listed, stop the load or are kept",
+    },
     "--no-quarantine": {"action": "store_true", "help": "fail on unusable input instead of setting it aside"},
     "--quarantine": {"action": "store_true", "help": "also list the values that became null"},
     "--strict-times": {"action": "store_true", "help": "fail on an unreadable time"},
@@ -131,6 +153,13 @@ _OPTIONS = {
     "--cutoff": {"type": date.fromisoformat, "help": "first day that is not learned from"},
     "--buckets": {"type": int, "help": "buckets of the table that is changed by key; about one per GB suits"},
     "--batch-bytes": {"type": int, "help": "work a backlog off in micro-batches of about this size"},
+    "--compact": {"action": "store_true", "help": "afterwards fold the stream's batches, and store its silver table"},
+    "--target-bytes": {"type": int, "default": compaction.TARGET_FILE_BYTES, "help": "size of the files to make"},
+    "--to-catalog": {"default": SESSION_CATALOG, "help": "catalog of the copy"},
+    "--to-schema": {"required": True, "help": "schema of the copy"},
+    "--to-location": {"help": "folder of the copy's schema, if the catalog does not know it yet"},
+    "--secret-from": {"required": True, "metavar": "VARIABLE", "help": "environment variable that holds the secret"},
+    "--name": {"required": True, "help": "name of the table to make"},
     "--dry-run": {"action": "store_true", "help": "only show between which groups applications would move"},
     "--source-table": {"required": True, "help": "name of the table of trips"},
     "--dataset": {"action": "append", "choices": list(trips.DATASETS), "help": "refresh only this dataset"},
@@ -150,7 +179,7 @@ def _job(name: str, *options: str) -> Callable[[Job], Job]:
     return register
 
 
-@_job("daily", "--source", "--raw", "--label", "--pause", "--strict-times")
+@_job("daily", "--source", "--raw", "--label", "--pause", "--strict-times", "--new-fields")
 def _daily(warehouse: Warehouse, args: Namespace) -> None:
     """run bronze, silver, gold and validation, with retries"""
     daily.run_daily_job(
@@ -159,14 +188,15 @@ def _daily(warehouse: Warehouse, args: Namespace) -> None:
         label=args.label,
         pause_seconds=args.pause,
         strict_times=args.strict_times,
+        new_fields=args.new_fields,
     )
 
 
-@_job("bronze", "--source", "--raw", "--field", "--no-quarantine")
+@_job("bronze", "--source", "--raw", "--field", "--new-fields", "--no-quarantine")
 def _bronze(warehouse: Warehouse, args: Namespace) -> None:
     """replace bronze from answers of the report service"""
-    responses = _landed(RESPONSES, warehouse, args)
-    bronze.load_responses(responses, warehouse, args.field, quarantine=not args.no_quarantine)
+    responses, quarantine = _landed(RESPONSES, warehouse, args), not args.no_quarantine
+    bronze.load_responses(responses, warehouse, args.field, quarantine=quarantine, new_fields=args.new_fields)
 
 
 @_job("bronze-lines", "--source", "--raw", "--field", "--no-quarantine")
@@ -177,7 +207,7 @@ def _bronze_lines(warehouse: Warehouse, args: Namespace) -> None:
 
 @_job("bronze-guarded", "--source", "--raw")
 def _bronze_guarded(warehouse: Warehouse, args: Namespace) -> DataFrame:
-    """replace bronze with the last day of JSON lines that brings no new field"""
+    """replace bronze with each day of JSON lines that brings no new field"""
     return schema_drift.load_days_guarded(_landed(LINES, warehouse, args), warehouse)
 
 
@@ -187,6 +217,12 @@ def _files(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return file_loads.load_folder(warehouse, args.source)
 
 
+@_job("file", "--source", "--name")
+def _file(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """store one CSV or JSON file, with whatever columns it has, as a table"""
+    return warehouse.store(args.name, files.read_data_file(warehouse.spark, args.source))
+
+
 @_job("silver", "--strict-times", "--quarantine")
 def _silver(warehouse: Warehouse, args: Namespace) -> None:
     """replace silver from bronze"""
@@ -226,6 +262,48 @@ def _export(warehouse: Warehouse, _args: Namespace) -> None:
     print(export.export_report(warehouse.read(SILVER), warehouse).folder)
 
 
+@_job("repair")
+def _repair(warehouse: Warehouse, _args: Namespace) -> None:
+    """recover the quarantined values that have one clear reading, and rebuild silver and gold"""
+    repair.repair_quarantine(warehouse)
+
+
+@_job("star")
+def _star(warehouse: Warehouse, _args: Namespace) -> None:
+    """publish silver as a fact table and four dimensions"""
+    star.load_star(warehouse)
+
+
+@_job("erase", "--source")
+def _erase(warehouse: Warehouse, args: Namespace) -> None:
+    """remove the users who asked for it from bronze, silver and the history"""
+    erasure.erase_users(_landed(ERASURE_REQUESTS, warehouse, args), warehouse)
+
+
+@_job("bronze-by-day", "--source")
+def _bronze_by_day(warehouse: Warehouse, args: Namespace) -> None:
+    """replace bronze with hourly loads of records, kept by the day of their load"""
+    compaction.store_hourly_loads(UPDATES.scan(warehouse.spark, args.source), warehouse)
+
+
+@_job("compact", "--target-bytes")
+def _compact(warehouse: Warehouse, args: Namespace) -> None:
+    """merge the small files of the finished days of a bronze table that is kept by day"""
+    compaction.compact_days(warehouse, BRONZE, args.target_bytes)
+
+
+@_job("mask", "--to-catalog", "--to-schema", "--to-location", "--secret-from")
+def _mask(warehouse: Warehouse, args: Namespace) -> None:
+    """fill a development schema from silver, with pseudonyms in place of identifying values"""
+    masking.copy_masked(warehouse, _target(warehouse, args), os.environ[args.secret_from].encode())
+
+
+@_job("migrate", "--to-catalog", "--to-schema", "--to-location")
+def _migrate(warehouse: Warehouse, args: Namespace) -> None:
+    """copy the seven tables to another schema in the given --format, and prove the copies equal"""
+    migration.migrate(warehouse, _target(warehouse, args))
+
+
 @_job("pulls", "--source")
 def _pulls(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """run the daily steps on each pull in turn"""
@@ -234,7 +312,7 @@ def _pulls(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 @_job("publish", "--source")
 def _publish(warehouse: Warehouse, args: Namespace) -> DataFrame:
-    """publish silver and gold of the newest pull that is neither broken nor short"""
+    """publish silver and gold of each new pull that is neither broken nor short"""
     return pulls.publish_guarded(_landed(SNAPSHOTS, warehouse, args), warehouse)
 
 
@@ -279,15 +357,16 @@ def _model(warehouse: Warehouse, args: Namespace) -> None:
     run(warehouse.read(table), warehouse, *_optional("--cutoff", args.cutoff, args.model, _MODELS_WITH_CUTOFF))
 
 
-@_job("stream", "stream", "--source", "--raw", "--buckets", "--batch-bytes")
+@_job("stream", "stream", "--source", "--raw", "--batch-bytes", "--compact")
 def _stream(warehouse: Warehouse, args: Namespace) -> None:
     """handle all input that has landed since the stream last ran"""
     kind, run = STREAMS[args.stream]
     if args.raw and kind is not LINES:
         raise SystemExit("only the streams of JSON lines can read raw files")
     read = files.stream_line_files if args.raw else kind.stream_path
-    source = read(warehouse.spark, args.source, args.batch_bytes)
-    run(source, warehouse, *_optional("--buckets", args.buckets, args.stream, _STREAMS_WITH_BUCKETS))
+    run(read(warehouse.spark, args.source, args.batch_bytes), warehouse)
+    if args.compact and args.stream in STREAM_COMPACTIONS:
+        STREAM_COMPACTIONS[args.stream](warehouse)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -297,11 +376,11 @@ def build_parser() -> argparse.ArgumentParser:
     for name, (job, options) in _JOBS.items():
         command = jobs.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
-        command.add_argument("--catalog", default="spark_catalog", required=job is _trips, help="the schema's catalog")
+        command.add_argument("--catalog", default=SESSION_CATALOG, required=job is _trips, help="the schema's catalog")
         command.add_argument("--schema", required=True, help="schema that holds the tables")
         command.add_argument("--location", help="folder of the schema, if the catalog does not know it yet")
         command.add_argument("--table", action="append", default=[], metavar="ROLE=NAME", help="name a role's table")
-        command.add_argument("--format", default="parquet", help="file format of the tables that are written")
+        command.add_argument("--format", default="parquet", help=f"format to write: {', '.join(FILE_FORMATS)}")
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
     return parser
@@ -333,6 +412,12 @@ def _landed(kind: LandingTable, warehouse: Warehouse, args: Namespace) -> DataFr
     return _RAW_READERS[kind](warehouse.spark, args.source)
 
 
+def _target(source: Warehouse, args: Namespace) -> Warehouse:
+    return Warehouse(
+        source.spark, args.to_schema, catalog=args.to_catalog, location=args.to_location, table_format=args.format
+    )
+
+
 def _optional(option: str, value: object, choice: str, taken_by: Sequence[str]) -> list:
     """The option's value as a further argument, if it was given."""
     if value is not None and choice not in taken_by:
