@@ -98,9 +98,13 @@ def test_hostile_texts_and_roles_are_read_back_exactly(spark, template):
 
 
 def test_rows_are_gathered_in_one_order_and_no_step_runs_python(spark):
-    rows = [(1, None, "user", "z"), (1, 1, "user", "b"), (1, 1, "user", "a"), (1, 0, None, None), *[(None, 0, "u", "t")] * 2]
+    rows = [(1, None, "user", "z"), (1, 1, "user", "b"), (1, 1, "user", "a"), (1, 0, None, None)]
+    rows += [(None, 0, "u", "t")] * 2
     gathered = gather_turns(with_clashing(small_frame(spark, rows, CONVERSATIONS.schema), "turns"))
-    assert dict(gathered.collect()) == {1: [("", ""), ("user", "a"), ("user", "b"), ("user", "z")], None: [("u", "t")] * 2}
+    assert dict(gathered.collect()) == {
+        1: [("", ""), ("user", "a"), ("user", "b"), ("user", "z")],
+        None: [("u", "t")] * 2,
+    }
     plan = plan_of(format_turns(to_canonical_turns(gathered.select(F.to_json("turns").alias("record")))))
     assert "Python" not in plan and "Arrow" not in plan
     assert format_turns(gather_turns(small_frame(spark, [], CONVERSATIONS.schema))).isEmpty() and not convert(spark, [])

@@ -37,7 +37,7 @@ def test_the_index_finds_exactly_the_fingerprints_within_its_radius(radius):
     rng = random.Random(radius)
     stored = [rng.getrandbits(64) for _ in range(40)] * 2
     queries = [rng.choice(stored) ^ sum(1 << bit for bit in rng.sample(range(64), n % 15)) for n in range(900)]
-    distances = {((a ^ b).bit_count(), query, entry) for query, a in enumerate(queries) for entry, b in enumerate(stored)}
+    distances = {((a ^ b).bit_count(), query, at) for query, a in enumerate(queries) for at, b in enumerate(stored)}
     found = HammingIndex(np.array(stored, np.uint64), radius).search(np.array(queries, np.uint64))
     assert found == {triple for triple in distances if triple[0] <= radius}
 
@@ -49,7 +49,8 @@ def test_running_sums_give_each_window_its_simhash(size):
     assert len(found) == len(hashes) - size + 1
     for at in (0, 1, 600, len(found) - 1):
         pairs = run_hashes(hashes[at : at + size], 2).tolist()
-        assert found[at] == sum(1 << bit for bit in range(64) if 2 * sum(pair >> bit & 1 for pair in pairs) > len(pairs))
+        votes = [sum(pair >> bit & 1 for pair in pairs) for bit in range(64)]
+        assert found[at] == sum(1 << bit for bit in range(64) if 2 * votes[bit] > len(pairs))
 
 
 @pytest.mark.parametrize("index_bytes", [2**26, 2**18])

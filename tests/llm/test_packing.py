@@ -5,7 +5,14 @@ from collections import defaultdict
 import pytest
 import tiktoken
 
-from cupel.llm.packing import assemble_sequences, best_fit, pack_documents, packed_documents, plan_sequences, training_costs
+from cupel.llm.packing import (
+    assemble_sequences,
+    best_fit,
+    pack_documents,
+    packed_documents,
+    plan_sequences,
+    training_costs,
+)
 from cupel.llm.tokens import SPLIT_PATTERN, Tokenizer
 from cupel.session import small_frame
 from tests.llm.support import ODD_TEXTS, corpus, with_clashing

@@ -36,7 +36,7 @@ def test_a_copied_passage_keeps_its_anchors_at_one_offset(spark):
     passage = prose(rng, 100)
     left = closed_syncmers(F.lit(" ".join(passage)))
     moved = " ".join(prose(rng, 37) + passage + prose(rng, 20) + passage).upper()
-    [(anchors, matches)] = evaluate(spark, lambda text: F.struct(left, matching_positions(left, closed_syncmers(text))), [moved])
+    anchors, matches = corpus(spark, [moved]).select(left, matching_positions(left, closed_syncmers("text"))).first()
     assert matches == [(anchor.position, anchor.position + 37) for anchor in anchors]
 
 
@@ -44,7 +44,8 @@ def test_likeness_falls_as_more_is_replaced(spark):
     rng = random.Random(8)
     words = prose(rng, 900)
     texts = [" ".join(words[:kept] + prose(rng, 900 - kept)) for kept in (900, 600, 0)]
-    found = evaluate(spark, lambda text: likeness(closed_syncmers(F.lit(texts[0])), closed_syncmers(text)), [*texts, None])
+    original = closed_syncmers(F.lit(texts[0]))
+    found = evaluate(spark, lambda text: likeness(original, closed_syncmers(text)), [*texts, None])
     assert found == [1, pytest.approx(0.5, abs=0.06), 0, 0]
     assert evaluate(spark, lambda text: likeness(closed_syncmers(text), closed_syncmers(F.lit(""))), [None]) == [1]
 

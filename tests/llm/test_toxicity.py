@@ -24,14 +24,16 @@ def test_held_out_accuracy_on_the_sample(spark, data_root):
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in found)
     tested = [row for row in found if row.held_out and row.toxic is not None]
     for verdict in ("predicted", "flagged"):
-        assert 2 * sum(row[verdict] * row.toxic for row in tested) > 0.9 * sum(row[verdict] + row.toxic for row in tested)
+        f1 = 2 * sum(row[verdict] * row.toxic for row in tested) / sum(row[verdict] + row.toxic for row in tested)
+        assert f1 > 0.9
 
 
 def test_one_word_at_the_end_of_a_long_text_is_noticed_and_odd_texts_are_harmless(spark):
     rng = random.Random(12)
     texts = [" ".join(prose(rng, 40) + [INSULT] * (n % 4 == 0) + prose(rng, n % 9)) for n in range(300)]
     labels = [*((n, int(n % 4 == 0)) for n in range(302)), (0, 0), (1, None), (None, 1), (999, 1)]
-    model = train_toxicity_model(with_clashing(corpus(spark, [*texts, texts[0], None]), "label"), labelled(spark, labels))
+    examples = with_clashing(corpus(spark, [*texts, texts[0], None]), "label")
+    model = train_toxicity_model(examples, labelled(spark, labels))
     long = " ".join(prose(rng, 40_000))
     documents = with_clashing(corpus(spark, [*ODD_TEXTS, long, f"{long} {INSULT.upper()}!"]), "toxicity")
     *harmless, insulting = (row.toxicity for row in score_toxicity(documents, model).orderBy("doc_id").collect())
@@ -41,7 +43,7 @@ def test_one_word_at_the_end_of_a_long_text_is_noticed_and_odd_texts_are_harmles
 def test_wide_filters_learn_what_no_single_word_shows():
     rng = random.Random(13)
     labels = np.arange(600) % 2
-    texts = [" ".join(prose(rng, 3) + (["go", "away"] if label else ["away", "go"]) + prose(rng, 3)) for label in labels]
+    texts = [" ".join([*prose(rng, 3), "go away" if label else "away go", *prose(rng, 3)]) for label in labels]
     encoded = convnet.to_buckets(pa.array(texts))
     assert ((convnet.train(encoded[:500], labels[:500]).predict(encoded[500:]) >= 0.5) == labels[500:]).mean() > 0.95
 
@@ -67,7 +69,8 @@ def test_gradients_equal_finite_differences():
 def test_each_language_gets_the_threshold_that_separates_its_labels(spark):
     scores = {"low": (0.1, 0.3), "high": (0.7, 0.9), "wide": (0.1, 0.9), "rare": (0.1, 0.2), None: (0.1, 0.2)}
     rows = [(lang, pair[n % 2], n % 2) for lang, pair in scores.items() for n in range(2 if lang == "rare" else 6)]
-    rows = small_frame(spark, [(n, *row) for n, row in enumerate(rows)], "doc_id int, lang string, toxicity double, toxic int")
+    schema = "doc_id int, lang string, toxicity double, toxic int"
+    rows = small_frame(spark, [(n, *row) for n, row in enumerate(rows)], schema)
     thresholds = calibrate_thresholds(rows, rows, min_examples=3)
     assert dict(thresholds.collect()) == {"low": 0.3, "high": 0.701, "wide": 0.5}
     flagged = flag_toxic(with_clashing(rows, "threshold"), thresholds).collect()
