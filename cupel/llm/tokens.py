@@ -2,11 +2,12 @@
 
 import base64
 import os
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
@@ -22,6 +23,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _STRETCH_CHARS = 8192
 _LAST_WORD_END = regex.compile(r"(?r)\S(?=[ \n])")
 
+# No token reaches back across the space before a word, so words can be counted one by one.
+_SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
+_REMEMBERED_WORDS, _REMEMBERED_CHARS = 2**20, 32
+
 
 @dataclass(frozen=True)
 class Tokenizer:
@@ -38,26 +43,50 @@ class Tokenizer:
 
     def encode(self, text: Column | str) -> Column:
         """The ids of the whole text and the end mark; null is the empty text."""
-        return per_text(text, self._encoder, "array<int>")
+
+        def prepare() -> Callable[[pa.Array], pa.Array]:
+            encode = self._encoder()
+
+            def ids(whole: str) -> list[int]:
+                return [*chain.from_iterable(map(encode, _stretches(whole))), self.end_mark]
+
+            return lambda texts: pa.array(map(ids, texts.to_pylist()), pa.list_(pa.int32()))
+
+        return per_text(text, prepare, "array<int>")
 
     def count(self, text: Column | str) -> Column:
-        """How many ids :meth:`encode` gives."""
+        """How many ids :meth:`encode` gives. A task encodes each word once and remembers its count."""
 
         def prepare() -> Callable[[pa.Array], pa.Array]:
-            encode = self._encoder()
-            return lambda texts: encode(texts).value_lengths()
+            counts = _WordCounts(self._encoder())
+
+            def tokens(whole: str) -> int:
+                return sum(map(counts.total, _stretches(whole))) + 1
+
+            return lambda texts: pa.array(map(tokens, texts.to_pylist()), pa.int64())
 
-        return per_text(text, prepare, "int")
+        return per_text(text, prepare, "bigint")
 
-    def _encoder(self) -> Callable[[pa.Array], pa.ListArray]:
+    def _encoder(self) -> Callable[[str], list[int]]:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self.vocabulary.splitlines())}
-        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        return tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+
+class _WordCounts(dict):
+    """The number of tokens of each word together with the space before it."""
+
+    def __init__(self, encode: Callable[[str], list[int]]):
+        self.encode = encode
 
-        def ids(text: str) -> np.ndarray:
-            stretches = [encoding.encode_to_numpy(stretch, disallowed_special=()) for stretch in _stretches(text)]
-            return np.concatenate([*stretches, [self.end_mark]]).astype(np.int32)
+    def __missing__(self, word: str) -> int:
+        count = len(self.encode(" " + word))
+        if len(word) <= _REMEMBERED_CHARS and len(self) < _REMEMBERED_WORDS:
+            self[word] = count
+        return count
 
-        return lambda texts: pa.array([ids(text) for text in texts.to_pylist()], pa.list_(pa.int32()))
+    def total(self, text: str) -> int:
+        opening, *words = _SPACE_BEFORE_WORD.split(text)
+        return len(self.encode(opening)) + sum(map(self.__getitem__, words))
 
 
 def _stretches(text: str) -> Iterator[str]:
