@@ -140,7 +140,9 @@ def _links(fingerprints: DataFrame, max_distance: int, bucket_size: int, scratch
             join_groups(filed, filed.groupBy(bucket).count().where("count > 1"), bucket, scratch),
             crowded=F.collect_set(F.when(too_full, F.col("chain"))),
         )
-        buckets = shared.where(~too_full).groupBy(bucket).agg(F.collect_list("fingerprint").alias("members"))
+        # Sorted, so that a task which is run again after the loss of an executor emits the very same edges.
+        in_order = F.sort_array(F.collect_list("fingerprint")).alias("members")
+        buckets = shared.where(~too_full).groupBy(bucket).agg(in_order)
         links.append(_link_buckets(buckets, chains, max_distance))
         members = shared.where(too_full).selectExpr("fingerprint", "chain AS parent")
         crowded = {number: chains[number].key for number in sorted(measured["crowded"])}
