@@ -40,7 +40,7 @@ def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_line_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per line of a JSON lines export. Files of any size are split between tasks."""
-    return number_lines(_as_lines(spark.read.schema(_TEXT_SCHEMA).text(folder)))
+    return number_lines(_as_lines(spark.read.schema(_TEXT_SCHEMA).text(folder)), Scratch(spark))
 
 
 def stream_line_files(spark: SparkSession, folder: str, batch_bytes: int | None = None) -> DataFrame:
@@ -48,18 +48,18 @@ def stream_line_files(spark: SparkSession, folder: str, batch_bytes: int | None
     return _as_lines(stream_reader(spark, _TEXT_SCHEMA, batch_bytes).text(folder))
 
 
-def number_lines(lines: DataFrame, first: int = 0) -> DataFrame:
+def number_lines(lines: DataFrame, scratch: Scratch, first: int = 0) -> DataFrame:
     """Give lines that come straight from their files a ``line_id`` each, counting from ``first``.
 
-    One scan counts the lines of each block of a file, and only that list is put in order; it is no longer
-    than the list of tasks. The ids do not depend on how the files are split.
+    The lines are stored with their places as read, since a second read might split the files elsewhere.
+    Only the list of blocks is put in order, which Spark holds anyway. The ids do not depend on the blocks.
     """
     block = ["source_file", "block_start"]
-    read = lines.withColumn("as_read", F.monotonically_increasing_id())
+    read = scratch.store(lines.withColumn("as_read", F.monotonically_increasing_id()))
     blocks = read.groupBy("landed_at", *block).agg(F.count("*").alias("lines"), F.min("as_read").alias("as_read"))
     lines_before = F.sum("lines").over(Window.orderBy("landed_at", *block)) - F.col("lines")
     shifts = blocks.select(*block, (first + lines_before - F.col("as_read")).alias("shift"))
-    numbered = read.join(Scratch(lines.sparkSession).store(shifts), block)
+    numbered = read.join(scratch.store(shifts), block)
     return numbered.selectExpr("as_read + shift AS line_id", "landed_at", "line_text", "source_file")
 
 

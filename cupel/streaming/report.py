@@ -9,6 +9,7 @@ from cupel.plans.validation import count_layers, raise_first_failure
 from cupel.schemas import BRONZE, SILVER, SILVER_COLUMNS
 from cupel.session import side_by_side
 from cupel.sinks.batches import BatchTable
+from cupel.sinks.scratch import Scratch
 from cupel.sinks.warehouse import Warehouse
 from cupel.sources.files import number_lines
 from cupel.sources.landing import LINES
@@ -66,7 +67,8 @@ def stream_report_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _append_lines(warehouse: Warehouse, lines: DataFrame, batch_id: int) -> None:
-    if "line_id" not in lines.columns:
-        lines = number_lines(lines, batch_id * _LINE_IDS_PER_BATCH)
-    tables = {BRONZE: stamped(line_records(lines)), LINE_QUARANTINE: broken_lines(lines)}
-    side_by_side(warehouse.spark, lambda name: BatchTable(warehouse, name).append(tables[name], batch_id), tables)
+    with Scratch(warehouse.spark) as scratch:
+        if "line_id" not in lines.columns:
+            lines = number_lines(lines, scratch, batch_id * _LINE_IDS_PER_BATCH)
+        tables = {BRONZE: stamped(line_records(lines)), LINE_QUARANTINE: broken_lines(lines)}
+        side_by_side(warehouse.spark, lambda name: BatchTable(warehouse, name).append(tables[name], batch_id), tables)
