@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # 2**14 buckets make a sketch of at most 16 KB with a standard error of 0.8%.
@@ -44,6 +44,7 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     value; a second counts only those candidates. The long tail of values is never shuffled.
     """
     candidates = [value for value in rows.freqItems([column], share / 2).collect()[0][0] if value is not None]
-    total = rows.count()
-    counted = rows.where(F.col(column).isin(candidates)).groupBy(column).count()
-    return counted.where(F.col("count") >= share * total).withColumn("total", F.lit(total).cast("bigint"))
+    candidate = F.when(F.col(column).isin(candidates), F.col(column)).alias(column)
+    # The window holds the candidates and one row for all other values.
+    counted = rows.groupBy(candidate).count().withColumn("total", F.sum("count").over(Window.partitionBy()))
+    return counted.where(F.col(column).isNotNull() & (F.col("count") >= share * F.col("total")))
