@@ -1,20 +1,23 @@
 """Every entry point runs on its own, sharing only stored tables with the others."""
 
 import json
+from datetime import datetime
 
 import pytest
 
 from cupel import cli
-from cupel.errors import ValidationError
+from cupel.errors import StepFailedError, ValidationError
 from cupel.models.forecast import FORECAST
 from cupel.plans.gold import BY_DOMAIN, BY_STATE, SUMMARIES
 from cupel.plans.history import HISTORY
 from cupel.plans.pulls import PUBLISH_LOG, history_table
-from cupel.schemas import BRONZE, SILVER, SILVER_COLUMNS
+from cupel.plans.repair import REPAIRS
+from cupel.plans.star import FACTS
+from cupel.schemas import BRONZE, LOAD_TIME, SILVER, SILVER_COLUMNS
 from cupel.sinks.warehouse import Warehouse
-from cupel.sources.landing import RESPONSES, SNAPSHOTS, TRIPS, UPDATES
+from cupel.sources.landing import ERASURE_REQUESTS, LINES, RESPONSES, SNAPSHOTS, TRIPS, UPDATES
 from cupel.streaming.sessions import SESSIONS
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, landed, record, tuples
 
 
 def run(warehouse, *arguments):
@@ -37,8 +40,8 @@ def filled(spark, landing):
 
 
 def test_the_steps_run_one_by_one(warehouse, tmp_path, caplog):
-    record = {"email": "a", "org": {"state": "S"}, "created_on": "2025-01-01"}
-    (tmp_path / "report.json").write_text(json.dumps([record, record], indent=1))
+    sent = {"email": "a", "org": {"state": "S"}, "created_on": "2025-01-01"}
+    (tmp_path / "report.json").write_text(json.dumps([sent, sent], indent=1))
     run(warehouse, "bronze", "--source", tmp_path, "--raw")
     with pytest.raises(ValidationError, match="silver failed: missing"):
         run(warehouse, "validate")
@@ -49,6 +52,40 @@ def test_the_steps_run_one_by_one(warehouse, tmp_path, caplog):
     assert "`bronze`: 2 rows" in caplog.text and "`applications`: 1 rows, struct<api_key_name:string" in caplog.text
 
 
+def test_a_drifted_report_is_refused_or_kept_and_the_later_jobs_run_on_it(spark, warehouse, tmp_path, monkeypatch):
+    sent = [{"email": email, "phone": "1", "created_on": "2025-01-01", "updated_on": "02/01/2025"} for email in "ab"]
+    (tmp_path / "report.json").write_text(json.dumps(sent))
+    daily = ["daily", "--source", tmp_path / "report.json", "--raw", "--pause", 0, "--format", "orc", "--new-fields"]
+    with pytest.raises(StepFailedError, match="bronze"):
+        run(warehouse, *daily, "refuse")
+    run(warehouse, *daily, "allow")
+    landed(spark, ERASURE_REQUESTS, [{"email": "B"}]).write.parquet(str(tmp_path / "requests"))
+    for arguments in (["silver", "--quarantine"], ["repair"], ["erase", "--source", tmp_path / "requests"], ["star"]):
+        run(warehouse, *arguments)
+    assert tuples(warehouse.read(BRONZE).select("email", "phone")) == [("a", "1")]
+    assert warehouse.row_counts([REPAIRS, FACTS]) == {REPAIRS: 2, FACTS: 1}
+
+    monkeypatch.setenv("MASKING_SECRET", "made up for the test")
+    with Warehouse.scratch(spark) as masked, Warehouse.scratch(spark) as migrated:
+        run(warehouse, "mask", "--to-schema", masked.schema, "--secret-from", "MASKING_SECRET")
+        run(warehouse, "migrate", "--to-schema", migrated.schema, "--format", "orc")
+        assert (len(masked.read(SILVER).first().email), migrated.format_of(SILVER)) == (64, "orc")
+
+
+def test_hourly_loads_are_stored_by_day_and_compacted(spark, warehouse, tmp_path):
+    loads = [record(hour, **{LOAD_TIME: datetime(2025, 7, day, hour)}) for day in (1, 2) for hour in range(3)]
+    landed(spark, UPDATES, loads).write.parquet(str(tmp_path / "loads"))
+    run(warehouse, "bronze-by-day", "--source", tmp_path / "loads")
+    run(warehouse, "compact")
+    assert len(warehouse.read(BRONZE).inputFiles()) == 1 + 3
+
+
+def test_one_file_becomes_a_table_with_its_own_columns(warehouse, tmp_path):
+    (tmp_path / "codes.csv").write_text("code,name\n1,\n")
+    run(warehouse, "file", "--source", tmp_path / "codes.csv", "--name", "codes")
+    assert tuples(warehouse.read("codes")) == [("1", "")]
+
+
 def test_bronze_can_keep_further_fields(warehouse, tmp_path):
     (tmp_path / "export.jsonl").write_text('{"email": "a", "tags": ["x"], "unasked": 1}')
     run(warehouse, "bronze-lines", "--source", tmp_path, "--raw", "--field", "tags", "--format", "orc")
@@ -97,7 +134,8 @@ def test_a_model_takes_a_cutoff_only_if_it_has_one(filled):
         ("history", SNAPSHOTS, HISTORY),
         ("backfill --first 2025-06-29", SNAPSHOTS, history_table(BY_DOMAIN)),
         ("audit response_delivery_audit", RESPONSES, "response_delivery_audit"),
-        ("stream sessions --buckets 2", UPDATES, SESSIONS),
+        ("stream sessions --compact", UPDATES, SESSIONS),
+        ("stream report --compact", LINES, SILVER),
     ],
 )
 def test_a_job_on_landed_input_fills_its_table(warehouse, landing, command, source, table):
