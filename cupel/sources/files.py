@@ -1,8 +1,7 @@
 """Folders of raw files, read into the shape of the landing tables so that the same jobs load both.
 
 Responses and lines are numbered in the order in which they landed: by the time of their file, then its
-path, then their place in it. So what is delivered again later never displaces the first delivery. Spark
-reads no row from a file of length zero.
+path, then their place in it. So what is delivered again later never displaces the first delivery.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cupel.errors import UnsupportedFileError
 from cupel.functions.times import utc_clock
+from cupel.session import small_frame
 from cupel.sinks.scratch import Scratch
 from cupel.sources.landing import stream_reader
 
@@ -19,23 +19,20 @@ _PATH = "_metadata.file_path"
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file: ``file_id``, ``file_name`` (its whole path) and ``body``."""
-    return _whole_files(spark, folder).select(
-        F.xxhash64(_PATH).alias("file_id"), F.col(_PATH).alias("file_name"), _text().alias("body")
-    )
+    files = _whole_files(spark, folder)
+    return files.select(F.xxhash64("source_file").alias("file_id"), F.col("source_file").alias("file_name"), "body")
 
 
 def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Saved answers of the report service, one JSON array per file, as responses with status 200."""
-    listing = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    number = F.row_number().over(Window.orderBy("modificationTime", "path")).cast("bigint")
-    numbers = Scratch(spark).store(listing.select(F.col(_PATH).alias("source_file"), number.alias("response_id")))
-    responses = _whole_files(spark, folder).select(
-        _landing_time().alias("fetched_at"),
-        F.lit(200).alias("status_code"),
-        _text().alias("body"),
-        F.col(_PATH).alias("source_file"),
-    )
-    return responses.join(numbers, "source_file").select("response_id", *responses.columns)
+    """Saved answers of the report service, one JSON array per file, as responses with status 200.
+
+    Only the list of files is put in order, which Spark holds anyway. Empty files have no time and come last.
+    """
+    number = F.row_number().over(Window.orderBy(F.asc_nulls_last("fetched_at"), "source_file")).cast("bigint")
+    listed = _listing(spark, folder).unionByName(_empty_files(spark, folder), allowMissingColumns=True)
+    numbered = Scratch(spark).store(listed.withColumn("response_id", number))
+    responses = _whole_files(spark, folder).join(numbered, "source_file")
+    return responses.select("response_id", "fetched_at", F.lit(200).alias("status_code"), "body", "source_file")
 
 
 def read_line_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +74,23 @@ def read_data_file(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _whole_files(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(_TEXT_SCHEMA).text(folder, wholetext=True, recursiveFileLookup=True)
+    texts = spark.read.schema(_TEXT_SCHEMA).text(folder, wholetext=True, recursiveFileLookup=True)
+    filled = texts.select(F.col(_PATH).alias("source_file"), _text().alias("body"))
+    return filled.union(_empty_files(spark, folder).withColumn("body", F.lit("")))
+
+
+def _listing(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that are not empty, without reading them."""
+    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    return files.select(F.col(_PATH).alias("source_file"), _landing_time().alias("fetched_at"))
+
+
+def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that Spark lists but reads no row from. The two may spell a path's scheme with different slashes."""
+    filled = _listing(spark, folder)
+    listed = small_frame(spark, zip(filled.inputFiles()), "listed string")
+    same = F.regexp_replace("listed", ":/+", ":/") == F.regexp_replace("source_file", ":/+", ":/")
+    return listed.join(filled, same, "left_anti").toDF("source_file")
 
 
 def _as_lines(lines: DataFrame) -> DataFrame:

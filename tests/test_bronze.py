@@ -173,3 +173,11 @@ def test_the_daily_job_counts_each_field_as_a_plain_parse_does(spark, awkward):
         expected.append((1, name, is_new, present, "refused", None if is_new else filled, *layers))
         expected.append((2, name, is_new, present, "loaded", filled, *layers))
     assert_same_rows(daily.daily_job_new_fields(spark, awkward), expected)
+
+
+def test_a_file_of_length_zero_is_quarantined(spark, warehouse, tmp_path):
+    (tmp_path / "good 1%.json").write_text(GOOD)
+    (tmp_path / "nothing.json").touch()
+    assert bronze.load_responses(read_response_files(spark, str(tmp_path)), warehouse).row_count == 2
+    [refused] = warehouse.read(bronze.RESPONSE_QUARANTINE).collect()
+    assert (refused.response_id, refused.verdict, refused.source_file[-12:]) == (2, "invalid_json", "nothing.json")
