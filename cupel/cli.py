@@ -159,6 +159,7 @@ _OPTIONS = {
     "--to-schema": {"required": True, "help": "schema of the copy"},
     "--to-location": {"help": "folder of the copy's schema, if the catalog does not know it yet"},
     "--secret-from": {"required": True, "metavar": "VARIABLE", "help": "environment variable that holds the secret"},
+    "--also": {"action": "append", "default": list(erasure.PERSONAL_TABLES), "help": "also erase from this table"},
     "--name": {"required": True, "help": "name of the table to make"},
     "--dry-run": {"action": "store_true", "help": "only show between which groups applications would move"},
     "--source-table": {"required": True, "help": "name of the table of trips"},
@@ -274,10 +275,10 @@ def _star(warehouse: Warehouse, _args: Namespace) -> None:
     star.load_star(warehouse)
 
 
-@_job("erase", "--source")
+@_job("erase", "--source", "--also")
 def _erase(warehouse: Warehouse, args: Namespace) -> None:
     """remove the users who asked for it from bronze, silver and the history"""
-    erasure.erase_users(_landed(ERASURE_REQUESTS, warehouse, args), warehouse)
+    erasure.erase_users(_landed(ERASURE_REQUESTS, warehouse, args), warehouse, args.also)
 
 
 @_job("bronze-by-day", "--source")

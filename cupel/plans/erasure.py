@@ -1,6 +1,7 @@
 """Erasing the users who asked for it from bronze, silver and the history."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,15 +23,15 @@ log = logging.getLogger(__name__)
 PERSONAL_TABLES = (BRONZE, SILVER, HISTORY)
 
 
-def erase_users(requests: DataFrame, warehouse: Warehouse) -> dict[str, int]:
+def erase_users(requests: DataFrame, warehouse: Warehouse, tables: Sequence[str] = PERSONAL_TABLES) -> dict[str, int]:
     """Remove the rows whose email is a requested one but for padding and the case of A-Z; returns how many went.
 
-    Each of the ``PERSONAL_TABLES`` that exists is rewritten without them, and then the earlier copy in its
+    Each of the ``tables`` that exists is rewritten without them, and then the earlier copy in its
     second folder is overwritten too. Only the groups of the summaries that lose applications are counted
     again. A run that dies is finished by running it again. The requested addresses are not kept, and landed
     files, which the warehouse does not own, are not touched.
     """
-    before = {table: count for table, count in warehouse.row_counts(PERSONAL_TABLES).items() if count is not None}
+    before = {table: count for table, count in warehouse.row_counts(tables).items() if count is not None}
     with Scratch(warehouse.spark) as scratch:
         addresses = requests.select(canonical_text("email").alias("asked")).where("asked != ''")
         addresses = scratch.store(addresses.distinct())
