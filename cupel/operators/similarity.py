@@ -51,7 +51,10 @@ def similar_pairs(
     for start in _WINDOW_STARTS:
         sparse, crowded = _shared_forms(_window_forms(_spread(left), group, text, start, max_edits), max_crowd, scratch)
         tiers.append(sparse)
-        left, sized = scratch.store_measured(left.join(crowded, "id", "left_semi"), texts=F.count("*"))
+        still_left, sized = scratch.store_measured(left.join(crowded, "id", "left_semi"), texts=F.count("*"))
+        if left is not texts:
+            scratch.release(left)
+        left = still_left
         if sized["texts"] <= few_texts:
             break
     forms = reduce(DataFrame.union, tiers, _whole_forms(_spread(left), group, text, max_edits))
