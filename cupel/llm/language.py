@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cupel.llm.tables import DOCUMENTS, held_out
 from cupel.llm.words import per_text
 from cupel.operators.ranking import top_per_key
-from cupel.sinks.scratch import Scratch
+from cupel.session import small_frame
 
 UNDETERMINED = "und"
 SAMPLE_DOCUMENTS = 500
@@ -23,6 +23,8 @@ MAX_LANGUAGES = 1000
 _BLOCK_BYTES = 1024
 # Lower levels overlook too many of the matches that a dictionary offers.
 _LEVEL = 6
+# A language's words are ranked in this many random slices, each of which offers enough for its part of the dictionary.
+_WORD_SLICES = 256
 _DICTIONARY_WORD = r"[\p{L}\p{M}]{1,24}"
 _ASCII_SIGNS_TO_SPACES = bytes(code if code > 127 or chr(code).isalpha() else ord(" ") for code in range(256))
 
@@ -32,24 +34,25 @@ def learn_dictionaries(
 ) -> dict[str, bytes]:
     """Each ``lang`` with a raw-content dictionary: its commonest words, the commonest last and so nearest.
 
-    Words are counted in at most ``sample_documents`` texts of a language, chosen by a hash. Rows without
-    a language or without a letter teach nothing; if all are such, there is no dictionary. More than
-    ``MAX_LANGUAGES`` values are refused, since every task holds all dictionaries.
+    Words are counted in about ``sample_documents`` texts of a language, each drawn by its own hash, so no
+    text is shuffled. Rows without a language or without a letter teach nothing; if all are such, there is
+    no dictionary. More than ``MAX_LANGUAGES`` values are refused, since every task holds all dictionaries.
     """
-    usable = documents.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    usable = usable.select("lang", "text", F.xxhash64("doc_id", "text").alias("lot"))
+    usable = documents.select("doc_id", "lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    sizes = usable.groupBy("lang").count().take(MAX_LANGUAGES + 1)
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than the {MAX_LANGUAGES} values allowed")
+    sized = usable.join(F.broadcast(small_frame(documents.sparkSession, sizes, "lang string, size bigint")), "lang")
+    sample = sized.where(F.pmod(F.xxhash64("doc_id", "text"), F.col("size")) < sample_documents)
+
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_DICTIONARY_WORD), 0))
-    sample = top_per_key(usable, ["lang"], ["lot"], sample_documents)
     counts = sample.select("lang", F.explode(words).alias("word")).groupBy("lang", "word").count()
-    common = top_per_key(counts, ["lang"], [F.desc("count"), F.xxhash64("word")], dictionary_bytes // 2)
-    content = F.array_join(F.sort_array(F.collect_list(F.struct("place", "word")), asc=False)["word"], " ")
+    counts = counts.withColumn("lot", F.xxhash64("word")).withColumn("slice", F.pmod("lot", F.lit(_WORD_SLICES)))
+    per_slice = dictionary_bytes // 2 // _WORD_SLICES + 1
+    common = top_per_key(counts, ["lang", "slice"], [F.desc("count"), F.desc("lot")], per_slice)
+    content = F.array_join(F.sort_array(F.collect_list(F.struct("count", "lot", "word")))["word"], " ")
     content = F.substring(F.concat(content, F.lit(" ")).cast("binary"), -dictionary_bytes, dictionary_bytes)
-    with Scratch(documents.sparkSession) as scratch:
-        dictionaries = common.groupBy("lang").agg(content.alias("content"))
-        dictionaries, measured = scratch.store_measured(dictionaries, languages=F.count("*"))
-        if measured["languages"] > MAX_LANGUAGES:
-            raise ValueError(f"lang has {measured['languages']} values, more than the {MAX_LANGUAGES} allowed")
-        return {lang: bytes(content) for lang, content in dictionaries.collect()}
+    return {lang: bytes(dictionary) for lang, dictionary in common.groupBy("lang").agg(content).collect()}
 
 
 def identify_language(
