@@ -31,15 +31,16 @@ def train_toxicity_model(
     whichever comes first. Copies of a text count once, as toxic if any is. Null labels are ignored, and
     without examples of both labels the net gives all texts the same score.
     """
-    drawn = one_label_each(labels, "toxic").join(documents.select("doc_id"), "doc_id", "left_semi")
-    drawn = drawn.withColumn("lot", F.xxhash64("doc_id")).orderBy("lot").limit(sample_documents)
+    labelled = one_label_each(labels, "toxic").join(documents.select("doc_id"), "doc_id", "left_semi")
+    lots = labelled.withColumn("lot", F.pmod(F.xxhash64("doc_id"), F.lit(labelled.count() or 1)))
+    drawn = lots.where(F.col("lot") < sample_documents).orderBy("lot", "doc_id").limit(sample_documents)
     examples = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").withColumn("text", text_or_empty())
     examples = examples.where(F.octet_length("text") <= sample_bytes)
     examples = examples.groupBy("text").agg(F.max("label").alias("label"), F.min("lot").alias("lot"))
     so_far = F.sum(F.octet_length("text")).over(Window.orderBy("lot", "text"))
     sample = examples.withColumn("so_far", so_far).where(F.col("so_far") <= sample_bytes).toArrow()
-    texts = sample["text"].combine_chunks()
-    return train([text for part in text_parts(texts) for text in to_buckets(texts[part])], sample["label"].to_numpy())
+    texts = [text for chunk in sample["text"].chunks for part in text_parts(chunk) for text in to_buckets(chunk[part])]
+    return train(texts, sample["label"].to_numpy())
 
 
 def score_toxicity(documents: DataFrame, model: ConvNet) -> DataFrame:
