@@ -58,9 +58,10 @@ def plan_sequences(
     if not costs or min(costs) < 1:
         raise ValueError("there must be at least one sequence length, and all must be positive")
     longest, total = max(costs), F.col("n_tokens").cast("bigint")
+    # Spark would compute the sizes a second time for a filter on them.
+    starts = F.when(total > 0, F.sequence(F.lit(0), total - 1, F.lit(longest)))
     pieces = (
-        sizes.where(total > 0)
-        .select("doc_id", "n_tokens", F.explode(F.sequence(F.lit(0), total - 1, F.lit(longest))).alias("token_start"))
+        sizes.select("doc_id", "n_tokens", F.explode(starts).alias("token_start"))
         .withColumn("n_tokens", F.least(total - F.col("token_start"), F.lit(longest)))
         .select(F.col("doc_id").cast("bigint"), "token_start", "n_tokens")
     )

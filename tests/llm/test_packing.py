@@ -15,8 +15,9 @@ from cupel.llm.packing import (
 )
 from cupel.llm.tokens import SPLIT_PATTERN, Tokenizer
 from cupel.session import small_frame
+from cupel.sinks.scratch import Scratch
 from tests.llm.support import ODD_TEXTS, corpus, with_clashing
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -85,3 +86,10 @@ def test_repeated_rows_and_null_ids_are_packed_and_an_empty_table_is_not(spark):
     plan = pack_documents(corpus(spark, [(1, "a"), (1, "a"), (None, "a")]), Tokenizer.load())
     assert_same_rows(plan, [(1, 0, 2, 0, 0, 512), (1, 0, 2, 0, 2, 512), (None, 0, 2, 0, 4, 512)])
     assert pack_documents(corpus(spark, []), Tokenizer.load()).isEmpty()
+
+
+def test_each_text_is_tokenized_once(spark, monkeypatch):
+    plans, store = [], Scratch.store
+    monkeypatch.setattr(Scratch, "store", lambda scratch, rows: plans.append(plan_of(rows)) or store(scratch, rows))
+    pack_documents(corpus(spark, ["a b"]), Tokenizer.load())
+    assert [plan.count("ArrowEvalPython") for plan in plans] == [1]
