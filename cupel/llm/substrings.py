@@ -1,9 +1,10 @@
 """Removing passages that an earlier document already has, with sharded Aho-Corasick automata.
 
-Recurring passages are confirmed in two steps. Every window of words has an anchor, the least hash of
-the phrases inside it, which some twenty neighbouring windows share; a window whose anchor is in no
-other document cannot recur. Only the other windows are counted by their own hashes, and those that
-recur are joined into passages, whose words are taken from the first document that has them.
+Recurring passages are confirmed from coarse to fine. Every window of words has an anchor, the least hash
+of the phrases inside it, which some twenty neighbouring windows share; a window whose anchor is in no
+other document cannot recur. The other windows are cut out as excerpts, and an excerpt that recurs whole is
+a passage. Only the first copy of each has its windows counted one by one, and those that recur are joined
+into passages too. A passage's words are taken from the first document that has them.
 
 Documents are then dealt to shards by id. A shard compiles automata of the passages that its documents
 may repeat, and all of its documents stream through them. So the work grows with the corpus and not
@@ -27,6 +28,7 @@ from pyspark.sql.types import StructType
 from cupel.llm.tables import DOCUMENTS
 from cupel.llm.words import WORD, Words, parts, run_hashes, sliding, text_or_empty, text_parts
 from cupel.operators.joins import join_groups
+from cupel.operators.ranking import first_per_key
 from cupel.sinks.scratch import Scratch
 
 WINDOW_WORDS = 50
@@ -63,9 +65,10 @@ def remove_repeated_passages(
         shards = F.lit((corpus.get["bytes"] or 0) // shard_bytes + 1)
         excerpts = scratch.store(_excerpts(texts, _suspect_windows(anchors, scratch), window_words))
         scratch.release(anchors)
-        wanted = _recurring_runs(excerpts, window_words, scratch)
+        originals = scratch.store(first_per_key(excerpts, ["excerpt", "text"], ["doc_id"]))
+        wanted = _recurring_excerpts(excerpts, scratch).unionByName(_recurring_runs(originals, window_words, scratch))
         wanted = wanted.withColumn("shard", F.pmod(F.xxhash64("doc_id"), shards)).drop("doc_id").distinct()
-        passages = Scratch(spark).store(_passages(scratch.store(wanted), excerpts, window_words, scratch))
+        passages = Scratch(spark).store(_passages(scratch.store(wanted), originals, window_words, scratch))
 
     shard = F.pmod(F.xxhash64(F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text"))), shards)
     return _cut_by_shard(documents, shard, passages, shard_bytes)
@@ -124,6 +127,15 @@ def _excerpts(texts: DataFrame, suspects: DataFrame, window_words: int) -> DataF
     return texts.join(suspects, "doc_id").mapInArrow(cut, "doc_id bigint, excerpt bigint, text string")
 
 
+def _recurring_excerpts(excerpts: DataFrame, scratch: Scratch) -> DataFrame:
+    """Like :func:`_recurring_runs`, for the excerpts that a later document has whole."""
+    key = ["excerpt", "check"]
+    holders = excerpts.select("doc_id", "excerpt", F.xxhash64("text").alias("check"))
+    copied = holders.groupBy(key).agg(F.count("*").alias("count"), F.min("doc_id").alias("source")).where("count > 1")
+    later = join_groups(holders, copied, key, scratch).where("doc_id > source")
+    return later.selectExpr("doc_id", "source", "excerpt", "0 AS first", f"{_EXCERPT_WINDOWS - 1} AS last")
+
+
 def _recurring_runs(excerpts: DataFrame, window_words: int, scratch: Scratch) -> DataFrame:
     """Runs of windows of an ``excerpt`` of the document ``source`` that the later ``doc_id`` has in a row."""
 
@@ -161,7 +173,7 @@ def _recurring_runs(excerpts: DataFrame, window_words: int, scratch: Scratch) ->
 def _passages(wanted: DataFrame, excerpts: DataFrame, window_words: int, scratch: Scratch) -> DataFrame:
     """``shard``, and the ``source`` and words of each ``passage`` that it wants."""
     key = ["source", "excerpt"]
-    sources = wanted.groupBy(key).count().join(excerpts.withColumnRenamed("doc_id", "source"), key).dropDuplicates(key)
+    sources = wanted.groupBy(key).count().join(excerpts.withColumnRenamed("doc_id", "source"), key)
     words = F.slice(F.split("text", " "), F.col("first") + 1, F.col("last") - F.col("first") + window_words)
     passage = F.array_join(words, " ").cast("binary").alias("passage")
     return join_groups(wanted, sources, key, scratch).select("shard", "source", passage)
@@ -194,7 +206,8 @@ def _occurrences(
     wanted: pa.Table, doc_ids: list[int | None], streams: list[bytes], automaton_bytes: int
 ) -> list[list[tuple[int, int]]]:
     """For each document, the spaces before and after every occurrence of a passage from an earlier one."""
-    passages = wanted.to_pylist()
+    # Of equal passages an automaton keeps the last, which must be the earliest.
+    passages = wanted.sort_by([("source", "descending")]).to_pylist()
     occurrences = [[] for _ in streams]
     for part in parts([len(row["passage"]) for row in passages], automaton_bytes):
         automaton = ahocorasick.Automaton()
