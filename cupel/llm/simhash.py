@@ -9,6 +9,7 @@ Copies share one fingerprint, so they are never compared. A bucket with too many
 compared either: its other bits are dealt to a new ring, which splits it without losing a link.
 """
 
+import json
 import operator
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,7 +26,6 @@ from cupel.llm.tables import DOCUMENTS
 from cupel.llm.words import parts, per_text
 from cupel.operators.components import connected_components, label_nodes
 from cupel.operators.joins import join_groups
-from cupel.session import small_frame
 from cupel.sinks.scratch import Scratch
 
 SHINGLE_WORDS = 3
@@ -130,11 +130,14 @@ def _links(fingerprints: DataFrame, max_distance: int, bucket_size: int, scratch
     members, crowded = fingerprints.withColumn("parent", F.lit(0)), {0: 0}
     bucket, links = ["chain", "bucket"], []
     while crowded:
-        rings = [(parent, chain) for parent, agreed in crowded.items() for chain in chains_round(agreed, max_distance)]
-        chains = [chain for _, chain in rings]
-        keys = [(parent, number, _signed(chain.key)) for number, (parent, chain) in enumerate(rings)]
-        keys = small_frame(scratch.spark, keys, "parent int, chain int, key bigint")
-        filed = members.join(keys, "parent").selectExpr("chain", "fingerprint & key AS bucket", "fingerprint")
+        chains, rings = [], [[] for _ in range(max(crowded) + 1)]
+        for parent, agreed in crowded.items():
+            for chain in chains_round(agreed, max_distance):
+                rings[parent].append({"chain": len(chains), "key": _signed(chain.key)})
+                chains.append(chain)
+        ring = F.from_json(F.lit(json.dumps(rings)), "array<array<struct<chain: int, key: bigint>>>")[F.col("parent")]
+        filed = members.select("fingerprint", F.inline(ring))
+        filed = filed.selectExpr("chain", "fingerprint & key AS bucket", "fingerprint")
         too_full = F.col("count") > bucket_size
         shared, measured = scratch.store_measured(
             join_groups(filed, filed.groupBy(bucket).count().where("count > 1"), bucket, scratch),
