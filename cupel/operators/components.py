@@ -5,6 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cupel.operators.joins import find_hot_keys, hot_keys, join_groups, join_salted
 from cupel.sinks.scratch import Scratch
 
 
@@ -18,34 +19,39 @@ def connected_components(edges: DataFrame) -> DataFrame:
     between the chosen nodes, until no edge is left. Even a long chain loses a constant share of its
     nodes per pass, so each pass is smaller than the last.
 
-    Choices are aggregates, so a hub's edges are combined before they are shuffled. Both sides of
-    every join are read from stored files, which is the shape in which adaptive execution splits a
-    hub's partition, and which survives the loss of executors. A pass's files go once they are used.
+    Choices are aggregates, so a hub's edges are combined before they are shuffled. They also count
+    each node's edges, by which the joins are salted. Every pass is stored, which survives the loss
+    of executors, and its files go once they are used.
     """
     scratch = Scratch(edges.sparkSession)
     edges, left = scratch.store_measured(_simplified(edges), edges=F.count("*"))
-    choices = []
+    passes = []
     for seed in count():
         if not left["edges"]:
             break
-        choices.append(scratch.store(_choose(edges, seed)))
-        contracted, left = scratch.store_measured(_contracted(edges, choices[-1]), edges=F.count("*"))
+        choices = scratch.store(_choose(edges, seed))
+        hubs = hot_keys(choices, ["node"], 2 * left["edges"])
+        passes.append((choices, hubs))
+        contracted, left = scratch.store_measured(_contracted(edges, choices, hubs), edges=F.count("*"))
         scratch.release(edges)
         edges = contracted
 
-    labels = choices.pop() if choices else edges.toDF("node", "component")
-    for earlier in reversed(choices):
-        members = label_nodes(earlier.toDF("member", "node"), labels)
+    labels = passes.pop()[0] if passes else edges.toDF("node", "component")
+    for choices, hubs in reversed(passes):
+        # A node is chosen only by itself and its neighbours, so no node but a hub has many members.
+        members = _labelled(choices.selectExpr("node AS member", "component AS node"), labels, "node", hubs)
         expanded = scratch.store(members.select(F.col("member").alias("node"), "component"))
-        scratch.release(earlier, labels)
+        scratch.release(choices, labels)
         labels = expanded
-    return labels
+    return labels.select("node", "component")
 
 
 def label_nodes(rows: DataFrame, labels: DataFrame, node: str = "node") -> DataFrame:
-    """Add the ``component`` of each row's node; a node without a label is a component of its own."""
-    labelled = rows.join(labels.withColumnRenamed("node", node), node, "left")
-    return labelled.withColumn("component", F.coalesce("component", node))
+    """Add the ``component`` of each row's node; a node without a label is a component of its own.
+
+    The rows are read twice, first to find the nodes that have so many of them that they must be salted.
+    """
+    return _labelled(rows, labels, node, find_hot_keys(rows, [node], Scratch(rows.sparkSession)))
 
 
 def linked_through(memberships: DataFrame, node: str, shared: str) -> DataFrame:
@@ -54,9 +60,15 @@ def linked_through(memberships: DataFrame, node: str, shared: str) -> DataFrame:
     Each node is linked to the least node of the value, which connects the same nodes as linking
     every pair and takes one edge per membership.
     """
-    least = memberships.groupBy(shared).agg(F.min(node).alias("b"), F.max(node).alias("greatest"))
-    hubs = Scratch(memberships.sparkSession).store(least.where("b != greatest").drop("greatest"))
-    return memberships.join(hubs, shared).select(F.col(node).alias("a"), "b")
+    ends = F.min(node).alias("b"), F.max(node).alias("greatest")
+    hubs = memberships.groupBy(shared).agg(F.count("*").alias("count"), *ends).where("b != greatest").drop("greatest")
+    linked = join_groups(memberships.select(node, shared).distinct(), hubs, [shared], Scratch(memberships.sparkSession))
+    return linked.select(F.col(node).alias("a"), "b")
+
+
+def _labelled(rows: DataFrame, labels: DataFrame, node: str, hot: DataFrame) -> DataFrame:
+    labelled = join_salted(rows, labels.select(F.col("node").alias(node), "component"), hot, "left")
+    return labelled.withColumn("component", F.coalesce("component", node))
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -66,10 +78,11 @@ def _simplified(edges: DataFrame) -> DataFrame:
 def _choose(edges: DataFrame, seed: int) -> DataFrame:
     a, b = (F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in "ab")
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
+    return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"), F.count("*").alias("count"))
 
 
-def _contracted(edges: DataFrame, choices: DataFrame) -> DataFrame:
+def _contracted(edges: DataFrame, choices: DataFrame, hubs: DataFrame) -> DataFrame:
     for end in ("a", "b"):
-        edges = edges.join(choices.toDF(end, "chosen"), end).drop(end).withColumnRenamed("chosen", end)
+        chosen = join_salted(edges.withColumnRenamed(end, "node"), choices.drop("count"), hubs)
+        edges = chosen.drop("node").withColumnRenamed("component", end)
     return _simplified(edges)

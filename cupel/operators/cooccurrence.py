@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cupel.operators.joins import join_groups
 from cupel.session import shuffle_width
+from cupel.sinks.scratch import Scratch
 
 # A group with more items is split into lists of about this many.
 ITEMS_PER_LIST = 200
@@ -16,10 +18,9 @@ def count_pairs(memberships: DataFrame, group: str, item: str, items_per_list: i
     others, so lists are counted first and only the different ones are spelled out. A large group is
     hashed into several lists, and each two of them are a row of their own that any task can take.
     """
-    large = memberships.groupBy(group).count().where(F.col("count") > items_per_list)
-    parts = F.coalesce(F.ceil(F.col("count") / items_per_list), F.lit(1))
+    parts = F.ceil(F.col("count") / items_per_list)
     lists = (
-        memberships.join(large, group, "left")
+        join_groups(memberships, memberships.groupBy(group).count(), [group], Scratch(memberships.sparkSession))
         .groupBy(group, parts.alias("parts"), F.pmod(F.xxhash64(item), parts).alias("part"))
         .agg(F.sort_array(F.collect_list(item)).alias("items"))
         .select(group, "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("partner"), "items")

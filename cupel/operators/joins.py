@@ -4,7 +4,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.session import shuffle_width
@@ -24,19 +24,55 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return joined.drop(*renamed.values())
 
 
+def salt_count(spark: SparkSession, total_rows: int | None) -> Column:
+    """Into how many slices the ``count`` rows of a key are cut; 1 unless the key is hot."""
+    slice_rows = (total_rows or 0) // (_SLICES_PER_TASK * shuffle_width(spark)) + 1
+    return F.greatest(F.ceil(F.col("count") / slice_rows), F.lit(1))
+
+
+def hot_keys(sizes: DataFrame, keys: Sequence[str], total_rows: int | None) -> DataFrame:
+    """The hot keys, each with its number of salts, given one ``count`` per key and the sum of those counts.
+
+    By their definition there are at most four for each shuffle partition, so they may be broadcast.
+    """
+    return sizes.select(*keys, salt_count(sizes.sparkSession, total_rows).alias("_salt")).where("_salt > 1")
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], scratch: Scratch) -> DataFrame:
+    """:func:`hot_keys` for rows that have not been counted yet."""
+    sizes, measured = scratch.store_measured(rows.groupBy(*keys).count(), rows=F.sum("count"))
+    return hot_keys(sizes, keys, measured["rows"])
+
+
+def join_salted(rows: DataFrame, lookup: DataFrame, hot: DataFrame, how: str = "inner") -> DataFrame:
+    """An inner or left join on the keys of ``hot`` that spreads the ``rows`` of a hot key over many tasks.
+
+    Those rows are salted by their content, and their partners in ``lookup`` are repeated once per salt.
+    ``hot`` comes from :func:`hot_keys`; which keys it holds has no effect on the result.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("a salted join is an inner or a left one")
+    keys = hot.columns[:-1]
+    repeated = _once_per_salt(lookup.join(F.broadcast(hot), keys, "left"), F.coalesce("_salt", F.lit(1)))
+    return _salted(rows, hot).join(repeated, hot.columns, how).drop("_salt")
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], scratch: Scratch) -> DataFrame:
-    """Add to each row the columns of its group, spreading the rows of a hot key over many tasks.
+    """Add to each row the columns of its group, salted as in :func:`join_salted`.
 
-    ``groups`` has one row per key, whose ``count`` says how many rows have that key; rows without a
-    group are left out. A hot key's rows are salted by their content, and its group is repeated once
-    per salt. Only the hot keys are broadcast, and by their definition there are at most four for
-    each shuffle partition.
+    ``groups`` has one row per key, whose ``count`` says how many rows have that key, so the hot keys
+    are known without counting again. Rows without a group are left out.
     """
     groups, measured = scratch.store_measured(groups, rows=F.sum("count"))
-    slice_rows = (measured["rows"] or 0) // (_SLICES_PER_TASK * shuffle_width(rows.sparkSession)) + 1
-    salts = F.ceil(F.col("count") / slice_rows)
-    hot = groups.where(F.col("count") > slice_rows).select(*keys, salts.alias("_salt"))
+    hot = hot_keys(groups, keys, measured["rows"])
+    repeated = _once_per_salt(groups, salt_count(rows.sparkSession, measured["rows"]))
+    return _salted(rows, hot).join(repeated, hot.columns).drop("_salt")
+
+
+def _salted(rows: DataFrame, hot: DataFrame) -> DataFrame:
     salt = F.coalesce(F.pmod(F.xxhash64(*rows.columns), F.col("_salt")), F.lit(0))
-    salted = rows.join(F.broadcast(hot), list(keys), "left").withColumn("_salt", salt)
-    repeated = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [*keys, "_salt"]).drop("_salt")
+    return rows.join(F.broadcast(hot), hot.columns[:-1], "left").withColumn("_salt", salt)
+
+
+def _once_per_salt(rows: DataFrame, salts: Column) -> DataFrame:
+    return rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

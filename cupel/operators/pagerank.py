@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cupel.operators.joins import hot_keys, join_salted, salt_count
 from cupel.sinks.scratch import Scratch
 
 # Steps between two writes of the scores; more of them make the plan slower to optimize than to run.
@@ -18,36 +19,40 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
 
     A step is a join and a sum, so what flows into a hub is added up before it is shuffled. What all
     nodes get evenly is measured when the scores are written and held until the next write. That
-    changes the way to the solution but not the solution, and a step then needs no grand total.
+    changes the way to the solution but not the solution, and a step then needs no grand total. The
+    edges that leave a hub are salted once, and its score is offered to each salt.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
     scratch = Scratch(edges.sparkSession)
-    edges = scratch.store(edges)
-    leaving = edges.selectExpr("source AS node", "weight AS leaving", "0 AS arriving")
-    arriving = edges.selectExpr("target AS node", "0 AS leaving", "weight AS arriving")
-    weights = F.sum("leaving").alias("weight_out"), F.sum("arriving").alias("weight_in")
+    edges, size = scratch.store_measured(edges.select("source", "target", "weight"), edges=F.count("*"))
+    leaving = edges.selectExpr("source AS node", "weight AS weight_out", "0 AS weight_in", "1 AS count")
+    arriving = edges.selectExpr("target AS node", "0 AS weight_out", "weight AS weight_in", "0 AS count")
+    weights = [F.sum(name).alias(name) for name in ("weight_out", "weight_in", "count")]
     totals = {"total": F.sum("score"), "stuck": F.sum(F.when(F.col("weight_out") == 0, F.col("score")).otherwise(0))}
     nodes = leaving.union(arriving).groupBy("node").agg(*weights).withColumn("score", F.lit(1.0))
     nodes, sums = scratch.store_measured(nodes, nodes=F.count("*"), **totals)
     if not (node_count := sums["nodes"]):
-        return nodes
+        return nodes.drop("count")
 
     share = (damping * F.col("weight") / F.col("weight_out")).alias("share")
-    moves = scratch.store(edges.withColumnRenamed("source", "node").join(nodes, "node").select("node", "target", share))
+    salts = salt_count(edges.sparkSession, size["edges"])
+    moves = join_salted(edges.withColumnRenamed("source", "node"), nodes, hot_keys(nodes, ["node"], size["edges"]))
+    moves = scratch.store(moves.select("node", F.pmod(F.xxhash64("target"), salts).alias("salt"), "target", share))
     scratch.release(edges)
     while True:
-        ranked = nodes.select("node", "weight_out", "weight_in", (F.col("score") / sums["total"]).alias("score"))
+        ranked = nodes.drop("previous").withColumn("score", F.col("score") / sums["total"])
         if sums.get("moved", 1) < tolerance:
             scratch.release(moves)
-            return ranked
+            return ranked.drop("count")
         evenly = (1 - damping + damping * sums["stuck"] / sums["total"]) / node_count
         scores = ranked
         for _ in range(_STEPS_PER_PASS):
-            received = moves.join(scores, "node").selectExpr("target AS node", "share * score AS score")
-            parts = received.union(nodes.select("node", F.lit(evenly)))
-            scores = parts.groupBy("node").agg(F.sum("score").alias("score"))
-        stepped = ranked.withColumnRenamed("score", "previous").join(scores, "node")
+            offered = scores.select("node", "score", F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"))
+            received = moves.join(offered, ["node", "salt"]).selectExpr("target", "share * score", "0")
+            parts = nodes.select("node", F.lit(evenly).alias("score"), "count").union(received)
+            scores = parts.groupBy("node").agg(F.sum("score").alias("score"), F.sum("count").alias("count"))
+        stepped = ranked.withColumnRenamed("score", "previous").join(scores.drop("count"), "node")
         stepped, sums = scratch.store_measured(stepped, moved=F.expr("sum(abs(score - previous))"), **totals)
         scratch.release(nodes)
         nodes = stepped

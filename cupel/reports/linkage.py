@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.values import ascii_lower, is_filled
 from cupel.operators.components import connected_components, label_nodes, linked_through
+from cupel.operators.joins import join_groups
 from cupel.operators.similarity import similar_pairs
 from cupel.plans.gold import BY_ORGANIZATION, TOTAL
 from cupel.plans.silver import read_applications
@@ -84,15 +85,14 @@ def cluster_organizations(applications: DataFrame) -> DataFrame:
     labels = connected_components(linked_through(links, "org_name", "evidence"))
 
     members = scratch.store(label_nodes(facts.drop("evidence"), labels, "org_name"))
-    clusters = scratch.store(
-        members.groupBy("component").agg(
-            F.min("org_name").alias("cluster_name"),
-            F.count_distinct("org_name").alias("cluster_size"),
-            F.sum("count").alias("cluster_applications"),
-            F.count_distinct("email").alias("cluster_users"),
-        )
+    clusters = members.groupBy("component").agg(
+        F.min("org_name").alias("cluster_name"),
+        F.count_distinct("org_name").alias("count"),
+        F.sum("count").alias("cluster_applications"),
+        F.count_distinct("email").alias("cluster_users"),
     )
-    return members.select("org_name", "component").distinct().join(clusters, "component").drop("component")
+    named = join_groups(members.select("org_name", "component").distinct(), clusters, ["component"], scratch)
+    return named.withColumnRenamed("count", "cluster_size").drop("component")
 
 
 def find_account_networks(applications: DataFrame) -> DataFrame:

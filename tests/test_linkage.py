@@ -11,7 +11,7 @@ import pytest
 
 from cupel.operators.components import connected_components
 from cupel.operators.cooccurrence import count_pairs
-from cupel.operators.joins import join_groups
+from cupel.operators.joins import find_hot_keys, join_groups, join_salted
 from cupel.operators.pagerank import pagerank
 from cupel.operators.similarity import similar_pairs
 from cupel.reports import linkage, zones
@@ -177,15 +177,44 @@ def test_pagerank_converges_with_dead_ends_and_loops(spark):
     assert_same_rows(ranked, solved_pagerank(edges))
 
 
+def test_pagerank_of_a_hub_whose_edges_are_salted(spark):
+    edges = [(0, spoke, spoke % 3 + 1) for spoke in range(1, 200)] + [(1, 0, 1), (2, 3, 5)]
+    ranked = pagerank(small_frame(spark, edges, "source bigint, target bigint, weight bigint"))
+    assert_same_rows(ranked, solved_pagerank(edges))
+
+
 def test_graph_operators_take_a_graph_without_edges(spark):
     assert pagerank(small_frame(spark, [], "source bigint, target bigint, weight bigint")).isEmpty()
     assert connected_components(small_frame(spark, [(1, 1)], "a int, b int")).isEmpty()
 
 
-def test_a_hot_key_is_joined_by_many_tasks_and_loses_no_row(spark):
+@pytest.fixture
+def session(spark):
+    """A session in which Spark neither broadcasts nor splits a hot key of its own accord."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_equals_the_plain_one_and_spreads_its_hot_key(session, how):
+    rows = session.range(3000).selectExpr("id", "CASE WHEN id < 1500 THEN 0 WHEN id < 2990 THEN id END AS key")
+    lookup = session.range(2000).selectExpr("id AS key", "-id AS value")
+    hot = find_hot_keys(rows, ["key"], Scratch(session))
+    assert [row.key for row in hot.collect()] == [0]
+    found = join_salted(rows, lookup, hot, how).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert_same_rows([row[:-1] for row in found], rows.join(lookup, "key", how))
+    assert max(Counter(row.task for row in found).values()) < 900
+
+
+def test_a_hub_needs_no_help_from_adaptive_execution(session):
+    edges = session.range(1, 3000).selectExpr("IF(id < 2000, 0, -id) AS a", "id AS b")
+    sizes = Counter(row.component for row in connected_components(edges).collect())
+    assert Counter(sizes.values()) == {2000: 1, 2: 1000}
+
+
+def test_a_hot_key_is_joined_by_many_tasks_and_loses_no_row(session):
     rows = session.range(3000).selectExpr("id", "IF(id < 1500, 0, id) AS key")
     groups = rows.groupBy("key").count().where("key < 2900")
     joined = join_groups(rows, groups, ["key"], Scratch(session)).selectExpr("*", "spark_partition_id() AS task")
