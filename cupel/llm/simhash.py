@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cupel.llm.tables import DOCUMENTS
 from cupel.llm.words import parts, per_text
-from cupel.operators.components import connected_components, label_nodes
+from cupel.operators.components import connected_components
 from cupel.operators.joins import join_groups
 from cupel.sinks.scratch import Scratch
 
@@ -93,7 +93,8 @@ def group_fingerprints(
     with Scratch(fingerprints.sparkSession) as buckets:
         labels = connected_components(_links(copies.select("fingerprint"), max_distance, bucket_size, buckets))
 
-    labelled = scratch.store(label_nodes(copies, labels, "fingerprint"))
+    labelled = copies.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    labelled = scratch.store(labelled.withColumn("component", F.coalesce("component", "fingerprint")))
     components = labelled.groupBy("component").agg(F.count("*").alias("count"), F.min("first").alias("component_id"))
     named = join_groups(labelled, components, ["component"], scratch)
     named = named.select("fingerprint", F.col("copies").alias("count"), "component_id")
