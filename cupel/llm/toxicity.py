@@ -27,9 +27,19 @@ def train_toxicity_model(
 ) -> ConvNet:
     """A net that has learned ``labels.toxic`` from whole texts.
 
-    The sample is chosen by a hash of the ids and ends at ``sample_documents`` or ``sample_bytes``,
-    whichever comes first. Copies of a text count once, as toxic if any is. Null labels are ignored, and
-    without examples of both labels the net gives all texts the same score.
+    It learns from :func:`draw_examples`. Without examples of both labels it gives all texts the same score.
+    """
+    sample = draw_examples(documents, labels, sample_documents, sample_bytes)
+    texts = [text for chunk in sample["text"].chunks for part in text_parts(chunk) for text in to_buckets(chunk[part])]
+    return train(texts, sample["label"].to_numpy())
+
+
+def draw_examples(documents: DataFrame, labels: DataFrame, sample_documents: int, sample_bytes: int) -> pa.Table:
+    """Whole texts with their ``label``, chosen by a hash of their ids.
+
+    The sample ends at ``sample_documents`` or ``sample_bytes``, whichever comes first. That end is found from
+    sizes alone, so no task gathers more text than the sample holds. Copies of a text count once, as toxic if
+    any is, and null labels are ignored.
     """
     labelled = one_label_each(labels, "toxic").join(documents.select("doc_id"), "doc_id", "left_semi")
     lots = labelled.withColumn("lot", F.pmod(F.xxhash64("doc_id"), F.lit(labelled.count() or 1)))
@@ -37,10 +47,12 @@ def train_toxicity_model(
     examples = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").withColumn("text", text_or_empty())
     examples = examples.where(F.octet_length("text") <= sample_bytes)
     examples = examples.groupBy("text").agg(F.max("label").alias("label"), F.min("lot").alias("lot"))
-    so_far = F.sum(F.octet_length("text")).over(Window.orderBy("lot", "text"))
-    sample = examples.withColumn("so_far", so_far).where(F.col("so_far") <= sample_bytes).toArrow()
-    texts = [text for chunk in sample["text"].chunks for part in text_parts(chunk) for text in to_buckets(chunk[part])]
-    return train(texts, sample["label"].to_numpy())
+    with Scratch(documents.sparkSession) as scratch:
+        examples = scratch.store(examples.withColumn("size", F.octet_length("text")))
+        sizes = examples.select("lot", F.sum("size").over(Window.orderBy("lot")).alias("so_far"))
+        last_lot = sizes.where(F.col("so_far") <= sample_bytes).agg(F.max("lot")).scalar()
+        sample = examples.where(F.col("lot") <= last_lot).toArrow()
+    return sample.sort_by([("lot", "ascending"), ("text", "ascending")]).select(["text", "label"])
 
 
 def score_toxicity(documents: DataFrame, model: ConvNet) -> DataFrame:

@@ -6,7 +6,14 @@ import pytest
 
 from cupel.llm import convnet
 from cupel.llm.tables import LABELS
-from cupel.llm.toxicity import calibrate_thresholds, document_toxicity, flag_toxic, score_toxicity, train_toxicity_model
+from cupel.llm.toxicity import (
+    calibrate_thresholds,
+    document_toxicity,
+    draw_examples,
+    flag_toxic,
+    score_toxicity,
+    train_toxicity_model,
+)
 from cupel.session import small_frame
 from tests.llm.support import ODD_TEXTS, corpus, prose, with_clashing
 
@@ -40,6 +47,15 @@ def test_one_word_at_the_end_of_a_long_text_is_noticed_and_odd_texts_are_harmles
     assert max(harmless) < 0.5 < insulting and harmless[0] == harmless[1]
 
 
+def test_the_sample_holds_whole_texts_and_ends_at_either_bound(spark):
+    texts = [f"{n:0100}" for n in range(200)]
+    documents, labels = corpus(spark, texts), labelled(spark, [(n, n % 2) for n in range(200)])
+    for bounds in [(50, 10**6), (10**6, 5000)]:
+        sample = draw_examples(documents, labels, *bounds).to_pylist()
+        assert 35 < len(sample) <= 50
+        assert all(row["text"] in texts and row["label"] == int(row["text"]) % 2 for row in sample)
+
+
 def test_wide_filters_learn_what_no_single_word_shows():
     rng = random.Random(13)
     labels = np.arange(600) % 2
