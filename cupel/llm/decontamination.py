@@ -154,18 +154,17 @@ def find_benchmark_items(
     shingles that is in the document's words from ``start`` up to ``stop``. Of several places the most
     similar is given, then the nearest in bits, then the first. An item shorter than a shingle is one.
 
-    Documents are not shuffled. The benchmark is dealt to blocks of about ``index_bytes``, and the
-    documents are read once per block; the result does not depend on the blocks.
+    Documents are not shuffled. The benchmark is dealt to blocks of at most ``index_bytes`` and one item. One
+    block at a time is broadcast and searched for in all documents; the result does not depend on the blocks.
 
     Null texts and texts without words match nothing, on either side. Repeated rows repeat their matches,
     null ids are passed on, other columns are not read, and an empty table gives no rows.
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     items = benchmark.select(F.col("item_id").cast("bigint"), text_or_empty().alias("text"))
-    blocks = (items.agg(F.sum(F.octet_length("text") + _BYTES_PER_ITEM)).first()[0] or 0) // index_bytes + 1
+    scratch = Scratch(documents.sparkSession)
 
-    def search(number: int) -> DataFrame:
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number)
+    def search(block: DataFrame) -> DataFrame:
         shared = documents.sparkSession.sparkContext.broadcast(block.toArrow())
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,9 +177,11 @@ def find_benchmark_items(
                     columns = [rows["doc_id"].take(text), item_ids.take(item), *place]
                     yield pa.record_batch(columns, ["doc_id", "item_id", "start", "stop", "similarity"])
 
-        return texts.mapInArrow(scan, _MATCHES)
+        found = scratch.store(texts.mapInArrow(scan, _MATCHES))
+        shared.destroy()
+        return found
 
-    return Scratch(documents.sparkSession).store(reduce(DataFrame.union, map(search, range(blocks))))
+    return reduce(DataFrame.union, map(search, _item_blocks(items, index_bytes, scratch)))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
@@ -192,6 +193,20 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **settings) ->
     return documents.where("doc_id IS NOT NULL").join(found, "doc_id", "left_anti").to(documents.schema)
 
 
+def _item_blocks(items: DataFrame, index_bytes: int, scratch: Scratch) -> list[DataFrame]:
+    """The items in blocks whose sizes have been measured. Rows are dealt by number, so that copies spread too."""
+    size = F.octet_length("text") + _BYTES_PER_ITEM
+    numbered = items.withColumn("lot", F.xxhash64(F.monotonically_increasing_id()))
+    numbered, measured = scratch.store_measured(numbered, size=F.sum(size))
+    blocks = (measured["size"] or 0) // index_bytes + 1
+    while True:
+        block = F.pmod("lot", F.lit(blocks))
+        sizes = numbered.groupBy(block).agg((F.sum(size) - F.max(size)).alias("size"))
+        if (sizes.agg(F.max("size")).first()[0] or 0) <= index_bytes:
+            return [numbered.where(block == number).drop("lot") for number in range(blocks)]
+        blocks += blocks // 8 + 1
+
+
 def _blocks(fingerprints: np.ndarray) -> np.ndarray:
     return fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T.copy()
 

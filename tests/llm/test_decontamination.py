@@ -85,6 +85,20 @@ def test_odd_items_repeated_rows_and_clashing_columns(spark):
     assert_same_rows(drop_contaminated(documents, items), [(*row, *["mine"] * 3) for row in rows if row[0] != 9])
 
 
+def test_copies_of_one_item_do_not_swell_a_broadcast(spark, monkeypatch):
+    sizes, broadcast = [], spark.sparkContext.broadcast
+
+    def measured(block):
+        sizes.append(len(block))
+        return broadcast(block)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", measured)
+    items = benchmark(spark, [(1, "the very same item")] * 30)
+    found = find_benchmark_items(corpus(spark, ["here is the very same item"]), items, index_bytes=2**17)
+    assert_same_rows(found, [(0, 1, 2, 6, 1.0)] * 30)
+    assert sum(sizes) == 30 and max(sizes) <= 16
+
+
 @pytest.mark.parametrize(("texts", "items"), [([], ["a b"]), (["a b"], [])])
 def test_an_empty_table_gives_no_match(spark, texts, items):
     assert find_benchmark_items(corpus(spark, texts), benchmark(spark, items)).isEmpty()
