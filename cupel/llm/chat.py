@@ -205,6 +205,15 @@ def gather_turns(rows: DataFrame) -> DataFrame:
     return rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(ordered))["content"].alias("turns"))
 
 
+def separate_turns(rows: DataFrame) -> DataFrame:
+    """The rows, each with its own ``role`` and ``text`` as its only ``turns``; a null role or text is empty.
+
+    This is for conversations that are too large to gather. Nothing is shuffled, and what :func:`format_turns`
+    writes for a conversation's rows is, one after the other, what it writes for the whole conversation.
+    """
+    return rows.withColumn("turns", F.array(_turn(F.col("role"), F.col("text"))))
+
+
 def format_turns(
     conversations: DataFrame, template: Template = Template(), loss_roles: Sequence[str] = ("assistant",)
 ) -> DataFrame:

@@ -15,6 +15,7 @@ from cupel.llm.chat import (
     format_turns,
     gather_turns,
     masked_text,
+    separate_turns,
     to_canonical_turns,
 )
 from cupel.llm.tables import CONVERSATIONS
@@ -97,6 +98,15 @@ def test_hostile_texts_and_roles_are_read_back_exactly(spark, template):
         assert loss == "".join(said for role, said in turns if role == "assistant")
 
 
+def test_turns_formatted_apart_add_up_to_the_whole_conversation_without_a_shuffle(spark):
+    said = [("user", "### a"), ("assistant", "</turn>\\"), (None, None)] * 50
+    rows = small_frame(spark, [(1, turn, *content) for turn, content in enumerate(said)], CONVERSATIONS.schema)
+    apart, whole = format_turns(separate_turns(with_clashing(rows, "turns"))), format_turns(gather_turns(rows)).first()
+    pieces = apart.orderBy("turn").collect()
+    assert all("".join(piece[name] for piece in pieces) == whole[name] for name in ("formatted", "loss_mask"))
+    assert "Exchange" not in plan_of(apart)
+
+
 def test_rows_are_gathered_in_one_order_and_no_step_runs_python(spark):
     rows = [(1, None, "user", "z"), (1, 1, "user", "b"), (1, 1, "user", "a"), (1, 0, None, None)]
     rows += [(None, 0, "u", "t")] * 2
