@@ -2,9 +2,12 @@ import hashlib
 import random
 import re
 
+import duckdb
 import pytest
 
+from cupel.equivalent_sql import equivalent_sql
 from cupel.llm.substrings import remove_repeated_passages, repeated_passage_removal
+from cupel.llm.tables import DOCUMENTS
 from cupel.llm.words import WORD
 from tests.llm.support import ODD_TEXTS, corpus, prose, with_clashing
 from tests.support import assert_same_rows
@@ -27,9 +30,12 @@ def outcomes(cut):
     return [(r.doc_id, r.n_words, r.n_removed, " ".join(re.findall(WORD, r.text or ""))) for r in cut.collect()]
 
 
-def test_sample_corpus_equals_brute_force(spark, sample_folder, sample_texts):
+def test_sample_corpus_equals_brute_force_and_its_sql(spark, sample_folder, sample_texts):
     expected = [(*row, hashlib.sha256(kept.encode()).hexdigest()) for *row, kept in plain_removal(sample_texts)]
-    assert_same_rows(repeated_passage_removal(spark, sample_folder), expected)
+    found = repeated_passage_removal(spark, sample_folder).toArrow()
+    assert_same_rows(found, expected)
+    documents = duckdb.read_parquet(DOCUMENTS.path_in(sample_folder))
+    assert_same_rows(found, documents.query("documents", equivalent_sql("repeated_passage_removal")).fetchall())
 
 
 @pytest.mark.parametrize(("size", "vocabulary"), [(1, 900), (4, 6), (11, 2)])
