@@ -84,17 +84,11 @@ def group_fingerprints(
     a task compares and has no effect on the result. A repeated row comes back as often as it came, a
     null id never names a group, and no rows give no rows.
     """
-    if not 0 <= max_distance < bucket_size.bit_length():
-        raise ValueError("max_distance must not be negative, and bucket_size must be at least 2 ** max_distance")
+    _check_bounds(max_distance, bucket_size)
     scratch = Scratch(fingerprints.sparkSession)
     fingerprints = scratch.store(fingerprints.select("doc_id", "fingerprint"))
     copies = fingerprints.groupBy("fingerprint").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first"))
-    copies = scratch.store(copies)
-    with Scratch(fingerprints.sparkSession) as buckets:
-        labels = connected_components(_links(copies.select("fingerprint"), max_distance, bucket_size, buckets))
-
-    labelled = copies.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    labelled = scratch.store(labelled.withColumn("component", F.coalesce("component", "fingerprint")))
+    labelled = scratch.store(_with_components(scratch.store(copies), max_distance, bucket_size))
     components = labelled.groupBy("component").agg(F.count("*").alias("count"), F.min("first").alias("component_id"))
     named = join_groups(labelled, components, ["component"], scratch)
     named = named.select("fingerprint", F.col("copies").alias("count"), "component_id")
@@ -106,11 +100,18 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The document with the least id of each group, with all its columns.
 
-    Of rows that share an id one stays. Rows without an id cannot be told apart and are dropped.
+    Rows that share an id are judged each by its own text. If several lead one group, the text with the
+    least hash stays, once. Rows without an id link others but never lead, so they are dropped.
     """
-    groups = group_near_duplicates(documents, shingle_words, max_distance)
-    kept = documents.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
-    return kept.dropDuplicates(["doc_id"]).to(documents.schema.toNullable())
+    _check_bounds(max_distance, BUCKET_SIZE)
+    key = ["doc_id", "content"]
+    rows = documents.select("doc_id", F.xxhash64("text").alias("content"), F.struct("*").alias("row"))
+    fingerprints = rows.select(*key, simhash("row.text", shingle_words).alias("fingerprint"))
+    first = F.min(F.when(F.col("doc_id").isNotNull(), F.struct(*key))).alias("first")
+    copies = Scratch(documents.sparkSession).store(fingerprints.groupBy("fingerprint").agg(first))
+    groups = _with_components(copies, max_distance, BUCKET_SIZE).groupBy("component")
+    leaders = groups.agg(F.min("first").alias("leader")).select("leader.*")
+    return rows.join(leaders, key, "left_semi").dropDuplicates(key).select("row.*")
 
 
 def chains_round(agreed: int, max_distance: int) -> list[Chain]:
@@ -126,6 +127,19 @@ def chains_round(agreed: int, max_distance: int) -> list[Chain]:
     return chains
 
 
+def _check_bounds(max_distance: int, bucket_size: int) -> None:
+    if not 0 <= max_distance < bucket_size.bit_length():
+        raise ValueError("max_distance must not be negative, and bucket_size must be at least 2 ** max_distance")
+
+
+def _with_components(distinct: DataFrame, max_distance: int, bucket_size: int) -> DataFrame:
+    """Add to one row per ``fingerprint`` its ``component``, which is named after any one of its fingerprints."""
+    with Scratch(distinct.sparkSession) as buckets:
+        labels = connected_components(_links(distinct.select("fingerprint"), max_distance, bucket_size, buckets))
+    labelled = distinct.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    return labelled.withColumn("component", F.coalesce("component", "fingerprint"))
+
+
 def _links(fingerprints: DataFrame, max_distance: int, bucket_size: int, scratch: Scratch) -> DataFrame:
     """Edges ``(a, b)`` that connect the same distinct fingerprints as all their links do."""
     members, crowded = fingerprints.withColumn("parent", F.lit(0)), {0: 0}
