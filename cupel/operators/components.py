@@ -2,7 +2,7 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.operators.joins import find_hot_keys, hot_keys, join_groups, join_salted
@@ -17,7 +17,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The method is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node
     joins whichever of itself and its neighbours has the least hash, and the edges are rewritten
     between the chosen nodes, until no edge is left. Even a long chain loses a constant share of its
-    nodes per pass, so each pass is smaller than the last.
+    nodes per pass, so each pass is smaller than the last. The first pass goes by the nodes' own order,
+    which at once closes the stars round a least node that :func:`linked_through` and its like make.
 
     Choices are aggregates, so a hub's edges are combined before they are shuffled. They also count
     each node's edges, by which the joins are salted. Every pass is stored, which survives the loss
@@ -76,8 +77,11 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _choose(edges: DataFrame, seed: int) -> DataFrame:
-    a, b = (F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in "ab")
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("offer"))
+    def ranked(end: str) -> Column:
+        lot = F.xxhash64(F.lit(seed), end) if seed else F.lit(0)
+        return F.struct(lot.alias("lot"), F.col(end).alias("node"))
+
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"), F.count("*").alias("count"))
 
 

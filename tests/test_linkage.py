@@ -163,6 +163,11 @@ def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark):
     assert set(map(frozenset, found.values())) == set(map(frozenset, components(edges).values()))
 
 
+def test_stars_round_their_least_nodes_close_on_those_nodes(spark):
+    edges = spark.range(400).selectExpr("id AS a", "id % 20 AS b")
+    assert_same_rows(connected_components(edges), [(node, node % 20) for node in range(400)])
+
+
 def test_pairs_are_counted_once_also_in_groups_that_are_split(spark):
     rng = random.Random(8)
     groups = [set(range(40)), *(set(rng.sample(range(9), rng.randint(1, 6))) for _ in range(100))]
