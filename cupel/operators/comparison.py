@@ -1,17 +1,53 @@
 """Comparing two tables row for row."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
+
+_BUCKETS = 4096
+_HASHES = ("first_hash", "second_hash")
 
 
 def differing_rows(left: DataFrame, right: DataFrame) -> int:
     """How many rows of both sides have no equal partner on the other, pairing one to one. Null equals null.
 
-    Equal rows are counted before they are shuffled, and both sides share that one shuffle.
+    Two hashes of every whole row are added up per bucket, one side's against the other's. Equal rows cancel,
+    while unequal ones would have to cancel in 126 bits by chance. Only the buckets with a remainder are read
+    again and paired by their values. So for equal tables a task shuffles no more than one sum per bucket.
     """
     sides = [
         rows.select(F.struct(*left.columns).alias("row"), F.lit(side).alias("side"))
         for rows, side in ((left, 1), (right, -1))
     ]
-    surplus = DataFrame.union(*sides).groupBy("row").agg(F.abs(F.sum("side")).alias("surplus"))
+    both = _in_buckets(DataFrame.union(*sides))
+    if not (buckets := _uneven_buckets(both)):
+        return 0
+    surplus = both.where(F.col("bucket").isin(buckets)).groupBy("row").agg(F.abs(F.sum("side")).alias("surplus"))
     return surplus.agg(F.sum("surplus")).first()[0] or 0
+
+
+def _in_buckets(both: DataFrame) -> DataFrame:
+    """Add each row's hashes and its ``bucket``. The hashes give up one bit, so that any of them can be negated."""
+    parts = _hashed_parts(F.col("row"), both.schema["row"].dataType)
+    hashes = {name: F.shiftright(F.xxhash64(F.lit(name), *parts), 1) for name in _HASHES}
+    return both.withColumns(hashes).withColumn("bucket", F.pmod(_HASHES[0], F.lit(_BUCKETS)))
+
+
+def _uneven_buckets(both: DataFrame) -> list[int]:
+    """The buckets in which the sides differ in their number of rows or in the sum of a hash."""
+    remainders = [F.sum((F.col("side") * F.col(name)).cast("decimal(28)")) != 0 for name in _HASHES]
+    buckets = both.groupBy("bucket").agg(F.greatest(F.sum("side") != 0, *remainders).alias("uneven"))
+    return [row.bucket for row in buckets.where("uneven").collect()]
+
+
+def _hashed_parts(value: Column, kind: DataType) -> list[Column]:
+    """The value with its nulls and array lengths spelled out, since Spark's hashes pass over both and refuse maps."""
+    if isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _hashed_parts(F.map_entries(value), ArrayType(entry))
+    if isinstance(kind, StructType):
+        return [value.isNull(), *(part for field in kind for part in _hashed_parts(value[field.name], field.dataType))]
+    if isinstance(kind, ArrayType):
+        elements = F.transform(value, lambda element: F.struct(*_hashed_parts(element, kind.elementType)))
+        return [value.isNull(), F.array_size(value), elements]
+    return [value.isNull(), value]
