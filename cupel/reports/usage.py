@@ -1,6 +1,9 @@
 """Reports on what the applications are used for, and with what."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.binding import once
@@ -23,25 +26,34 @@ def build_cube(applications: DataFrame) -> DataFrame:
 
     A plain cube with two distinct counts would shuffle every application twenty-four times. Here they
     are first reduced to one row per finest cell and member, which is a user or an organization, and
-    partitioned by member. Each task then forms the eight subsets and counts its own members in them,
-    and those counts add up. Even the busiest member has no more rows than the cube has cells.
+    sorted by member. In each group of each subset one of a member's rows is marked, so the marks add up:
+    they are counted per finest cell, and only those counts are copied to the eight subsets. No task keeps
+    its members per subset, and even the busiest member has no more rows than the cube has cells.
     """
     distinct = USERS | ORGANIZATIONS
     bits = {dimension: 1 << place for place, dimension in enumerate(reversed(CUBE_DIMENSIONS))}
-    memberships = (
+    subsets = [{name for name, bit in bits.items() if not rolled_up & bit} for rolled_up in range(2 ** len(bits))]
+    marks = {f"first_{rolled_up}": _is_first_of_member(subset) for rolled_up, subset in enumerate(subsets)}
+    cells = (
         applications.select(*CUBE_DIMENSIONS, F.posexplode(F.array(*distinct.values())).alias("kind", "member"))
         .groupBy("member", "kind", *CUBE_DIMENSIONS)
         .count()
-        .repartition("member", "kind")
-        .withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(bits))))))
+        .withColumns(marks)
+        .groupBy("kind", *CUBE_DIMENSIONS)
+        .agg(
+            F.sum("count").alias("count"),
+            F.array(*(F.count(F.when(F.col(mark), F.col("member"))) for mark in marks)).alias("marked"),
+        )
+        .select("*", F.posexplode("marked").alias("rolled_up", "members"))
         .withColumns({name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)) for name, bit in bits.items()})
-        .groupBy("member", "kind", "rolled_up", *CUBE_DIMENSIONS)
-        .agg(F.sum("count").alias("count"))
     )
-    kind = F.col("kind")
-    return memberships.groupBy("rolled_up", *CUBE_DIMENSIONS).agg(
-        F.sum(F.when(kind == 0, F.col("count"))).alias(TOTAL),
-        *(F.count(F.when(kind == at, F.col("member"))).alias(name) for at, name in enumerate(distinct)),
+
+    def total(column: str, kind: int) -> Column:
+        return F.sum(F.when(F.col("kind") == kind, F.col(column)))
+
+    return cells.groupBy("rolled_up", *CUBE_DIMENSIONS).agg(
+        total("count", 0).alias(TOTAL),
+        *(F.coalesce(total("members", kind), F.lit(0)).alias(name) for kind, name in enumerate(distinct)),
     )
 
 
@@ -99,3 +111,15 @@ def service_domain_pairs(spark: SparkSession, folder: str) -> DataFrame:
 def plugin_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Plugin use in the landed records."""
     return summarize_plugins(read_applications(spark, folder, *APPLICATION_KEY, "plugin_details"))
+
+
+def _is_first_of_member(subset: set[str]) -> Column:
+    """True in one of each member's rows that agree in these dimensions.
+
+    Every subset of three dimensions leads one of their rotations, so three sorts serve all eight.
+    """
+    rotations = [CUBE_DIMENSIONS[at:] + CUBE_DIMENSIONS[:at] for at in range(len(CUBE_DIMENSIONS))]
+    order = next(rotation for rotation in rotations if set(rotation[: len(subset)]) == subset)
+    member = Window.partitionBy("member", "kind").orderBy(*order)
+    changes = [~F.col(name).eqNullSafe(F.lag(name).over(member)) for name in order[: len(subset)]]
+    return reduce(or_, changes, F.lag("kind").over(member).isNull())

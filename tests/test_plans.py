@@ -86,6 +86,13 @@ def test_a_report_on_landed_rows_is_one_combined_shuffle(spark, folder, table, b
     assert plan_of(report).count("Exchange") == 1 and "Aggregate" in before_the_first_shuffle(report)
 
 
+def test_the_cube_copies_counts_of_cells_to_its_subsets_and_never_members(applications):
+    plan = plan_of(usage.build_cube(applications))
+    keys = [set(re.findall(r"(\w+)#", listed)) for listed in re.findall(r"Aggregate\(keys?=\[(.*?)]", plan)]
+    assert keys and not any({"member", "rolled_up"} <= grouped for grouped in keys)
+    assert plan.count("Sort [") == 3
+
+
 def test_the_top_organizations_are_found_without_sorting_the_rest(applications):
     plan = plan_of(organizations.rank_organizations(applications))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan

@@ -1,5 +1,7 @@
 """Reports on a few made-up applications whose answers can be worked out by hand."""
 
+import random
+from collections import defaultdict
 from datetime import date, datetime, timedelta
 
 from cupel.plans.silver import to_applications
@@ -39,6 +41,25 @@ def test_the_cube_tells_a_total_from_a_null_group_and_counts_a_user_once(spark):
     ]
 
 
+def test_the_cube_counts_each_member_once_in_every_group_of_every_subset(spark):
+    draw = random.Random(1)
+    rows = [
+        {"application_name": str(number)}
+        | {name: draw.choice([None, "", "a", "A"]) for name in (*usage.CUBE_DIMENSIONS, "email", "org_name")}
+        for number in range(120)
+    ]
+    groups = defaultdict(list)
+    for row in rows:
+        for rolled_up in range(8):
+            cell = [None if rolled_up & (4 >> at) else row[name] for at, name in enumerate(usage.CUBE_DIMENSIONS)]
+            groups[rolled_up, *cell].append(row)
+    expected = [
+        (*key, len(group), *(len({row[name] for row in group} - {None}) for name in ("email", "org_name")))
+        for key, group in groups.items()
+    ]
+    assert_same_rows(usage.build_cube(applications(spark, rows)), expected)
+
+
 def test_totals_over_nothing_are_still_reported(spark):
     nothing = applications(spark, [])
     assert tuples(organizations.roll_up_geography(nothing)) == [("all", None, None, 0, 0, 0, 0)]
