@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.errors import ReconciliationError
@@ -32,6 +32,10 @@ class Dimension:
         """The columns as one value. Unlike the columns, two of these are equal if they are null in the same places."""
         return F.struct(*self.columns).alias("member")
 
+    def member_hash(self) -> Column:
+        """A short stand-in for the member, which other members may share."""
+        return F.xxhash64(*self.columns).alias("hash")
+
 
 DIMENSIONS = (
     Dimension("user_dimension", "user_key", ("email",)),
@@ -62,20 +66,15 @@ def load_star(warehouse: Warehouse) -> Written:
     applications = warehouse.read(SILVER)
     facts = applications.select(*_FACT_COLUMNS, *(column for dimension in DIMENSIONS for column in dimension.columns))
     with Scratch(warehouse.spark) as scratch:
-        for dimension in DIMENSIONS:
-            keys = warehouse.read(dimension.table).select(dimension.member(), dimension.key)
-            sizes = applications.groupBy(*dimension.columns).count().select(dimension.member(), "count")
+        sizes, total = _count_applications(applications, scratch)
+        for position, dimension in enumerate(DIMENSIONS):
+            keys = warehouse.read(dimension.table).select(dimension.member(), dimension.key, dimension.member_hash())
+            members = keys.join(sizes.where(F.col("dimension") == position), "hash").drop("dimension", "hash")
             facts = facts.withColumn("member", dimension.member()).drop(*dimension.columns)
-            facts = join_groups(facts, sizes.join(keys, "member"), ["member"], scratch).drop("member", "count")
+            facts = join_groups(facts, members, ["member"], scratch).drop("member", "count")
         staged = warehouse.stage(FACTS, facts)
 
-    def facts_with_one_member(dimension: Dimension) -> int:
-        unique = warehouse.read(dimension.table).groupBy(dimension.key).count().where("count = 1")
-        used = warehouse.read_staged(staged).groupBy(dimension.key).count()
-        return used.join(unique, dimension.key, "left_semi").agg(F.sum("count")).first()[0] or 0
-
-    sound = side_by_side(warehouse.spark, facts_with_one_member, DIMENSIONS)
-    if {staged.row_count, *sound} != {applications.count()}:
+    if staged.row_count != total or _count_broken_keys(warehouse, warehouse.read_staged(staged)):
         raise ReconciliationError("not every application has one fact with one member in each dimension")
     return warehouse.publish(staged)
 
@@ -97,3 +96,30 @@ def application_star_schema(spark: SparkSession, folder: str) -> DataFrame:
         merge_updates(UPDATES.read(spark, folder), warehouse)
         load_star(warehouse)
         return first.union(read_star(warehouse).selectExpr("2 AS load_no", "*"))
+
+
+def _count_applications(applications: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
+    """From one scan, the ``count`` of applications per ``dimension`` and member ``hash``, and their total number.
+
+    The counts only say over how many tasks a member's facts are spread, so members may share one.
+    """
+    hashes = F.array(*(dimension.member_hash() for dimension in DIMENSIONS))
+    sizes = applications.select(F.posexplode(hashes).alias("dimension", "hash")).groupBy("dimension", "hash").count()
+    counted = Observation()
+    total = F.sum(F.when(F.col("dimension") == 0, F.col("count"))).alias("total")
+    stored = scratch.store(sizes.observe(counted, total), partition_by="dimension")
+    return stored, counted.get["total"] or 0
+
+
+def _count_broken_keys(warehouse: Warehouse, facts: DataFrame) -> int:
+    """How many of the keys that the facts use do not name exactly one stored member. The facts are read once."""
+    keys = F.array(*(dimension.key for dimension in DIMENSIONS))
+    both = facts.select(F.posexplode(keys).alias("dimension", "key"), F.lit(False).alias("is_member"))
+    for position, dimension in enumerate(DIMENSIONS):
+        both = both.union(warehouse.read(dimension.table).select(F.lit(position), dimension.key, F.lit(True)))
+    return (
+        both.groupBy("dimension", "key")
+        .agg(F.bool_or(~F.col("is_member")).alias("used"), F.count_if("is_member").alias("members"))
+        .where("used AND (members != 1 OR key IS NULL)")
+        .count()
+    )

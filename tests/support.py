@@ -4,10 +4,14 @@ import io
 import json
 import math
 import re
-from contextlib import redirect_stdout
+from collections import Counter
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 
 import duckdb
+import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from cupel.equivalent_sql import expand_sql
 from cupel.plans.silver import to_applications
@@ -69,6 +73,29 @@ def plan_of(frame, mode="simple"):
     return printed.getvalue()
 
 
+@contextmanager
+def table_reads():
+    """A counter that holds, after the block, how many of the block's actions read each warehouse table."""
+    tables, reads = [], Counter()
+
+    def recording(action):
+        def recorded(subject, *args, **options):
+            rows = subject._df if isinstance(subject, DataFrameWriter) else subject
+            folders = set(re.findall(r"(.*)/(\w+)\.[ab]/", "\n".join(rows.inputFiles())))
+            tables.extend([table for _, table in folders])
+            return action(subject, *args, **options)
+
+        return recorded
+
+    actions = {DataFrame: ("collect", "count"), DataFrameWriter: ("save", "parquet", "insertInto", "saveAsTable")}
+    with pytest.MonkeyPatch.context() as patched:
+        for owner, names in actions.items():
+            for name in names:
+                patched.setattr(owner, name, recording(getattr(owner, name)))
+        yield reads
+    reads.update(tables)
+
+
 def run_sql(folder, statement):
     """A DuckDB statement's result over the folder's landing tables, as an Arrow table."""
     with duckdb.connect() as connection:

@@ -1,9 +1,11 @@
+from contextlib import nullcontext
+
 import pytest
 
 from cupel.errors import ReconciliationError
 from cupel.plans import star
 from cupel.schemas import SILVER
-from tests.support import applications, assert_matches_sql, tuples
+from tests.support import applications, assert_matches_sql, assert_same_rows, table_reads, tuples
 
 TABLES = [star.FACTS, *(dimension.table for dimension in star.DIMENSIONS)]
 
@@ -33,3 +35,40 @@ def test_a_second_load_changes_nothing_and_a_doubled_member_stops_the_next(spark
     with pytest.raises(ReconciliationError):
         star.load_star(warehouse)
     assert tuples(warehouse.read(star.FACTS)) == stored[0]
+
+
+def test_a_load_counts_members_in_one_scan_of_silver_and_checks_keys_in_one_of_the_facts(spark, warehouse):
+    warehouse.replace(SILVER, applications(spark, [{"state": "S"}, {"state": "T"}]))
+    for _ in range(2):
+        with table_reads() as reads:
+            star.load_star(warehouse)
+        assert (reads[SILVER], reads[star.FACTS]) == (len(TABLES) + 1, 1)
+
+
+def test_empty_silver_and_then_repeated_rows_with_nulls_are_loaded_as_they_are(spark, warehouse):
+    odd = applications(spark, [{"email": None}, {"email": "", "state": "X"}, {"city": "X", "org_name": ""}])
+    for rows in (odd.where("false"), odd.union(odd)):
+        warehouse.replace(SILVER, rows)
+        star.load_star(warehouse)
+        values = star.read_star(warehouse).drop(*(dimension.key for dimension in star.DIMENSIONS))
+        assert_same_rows(values, rows.select(values.columns))
+    assert list(warehouse.row_counts(TABLES).values()) == [6, 3, 2, 3, 1]
+
+
+@pytest.mark.parametrize(
+    ("users", "published"),
+    [
+        ("(1, 'user0'), (1, 'former')", False),
+        ("(1, 'user0'), (1, 'user0')", False),
+        ("(NULL, 'user0')", False),
+        ("(1, 'former'), (1, 'earlier'), (NULL, 'gone')", True),
+    ],
+)
+def test_a_shared_or_null_key_stops_a_load_only_if_a_fact_uses_it(spark, warehouse, users, published):
+    warehouse.replace(SILVER, applications(spark, [{}]))
+    # The damaged dimensions are made up for the test.
+    damaged = spark.sql(f"SELECT bigint(col1) AS user_key, col2 AS email FROM VALUES {users}")
+    warehouse.replace("user_dimension", damaged)
+    with nullcontext() if published else pytest.raises(ReconciliationError):
+        star.load_star(warehouse)
+    assert warehouse.exists(star.FACTS) == published
