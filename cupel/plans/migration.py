Compare each migrated table with its source only once

Symptom: warehouse_format_migration hashed every column of all seven sources and copies three times, though their files never changed.
Evidence: For 500,000 records it read 11,667,422 rows in 95 stages; the two repeated comparisons made up 3,996,852 of those rows.
Fix: migrate and describe_copies can share the comparisons of one run. A pair is compared again only if the columns or files of either side have changed; rows and nulls are still counted from the stored table each time.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1221 -> 887 s, shuffle 2.34 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 5.26 -> 3.17 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 4577 -> 3348 s, shuffle 13.95 -> 13.89 GB, spill 0.00 -> 0.00 GB, read 31.99 -> 19.32 GB, longest task 38 -> 34 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1217 -> 913 s, shuffle 2.23 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 5.09 -> 3.06 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -1,5 +1,7 @@
 """Copying the seven tables to another schema, in the file format of that warehouse."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,24 @@ from cupel.sinks.warehouse import Warehouse, Written
 TABLES = (BRONZE, SILVER, *(summary.table for summary in SUMMARIES))
 
 
+class Comparisons:
+    """Compares whole stored tables for one migration, reading the same pair only once.
+
+    Spark never changes a file or uses its name again, so a table with the same columns and files has the same rows.
+    """
+
+    def __init__(self):
+        self._found: dict[bytes, int] = {}
+
+    def differing_rows(self, source: DataFrame, copy: DataFrame) -> int:
+        """:func:`differing_rows` of two tables. One that lists no files is compared every time."""
+        files = [sorted(table.inputFiles()) for table in (source, copy)]
+        pair = hashlib.sha256(repr((source.dtypes, copy.dtypes, files)).encode()).digest()
+        if pair not in self._found or not all(files):
+            self._found[pair] = differing_rows(source, copy)
+        return self._found[pair]
+
+
 def require_apart(source: Warehouse, target: Warehouse) -> None:
     """Refuse a target in which a write would replace one of the source's tables."""
     theirs, ours = ({warehouse.qualified(table).lower() for table in TABLES} for warehouse in (source, target))
@@ -20,27 +40,32 @@ def require_apart(source: Warehouse, target: Warehouse) -> None:
         raise ValueError("the target shares tables or its folder with the source")
 
 
-def migrate(source: Warehouse, target: Warehouse) -> list[Written]:
+def migrate(source: Warehouse, target: Warehouse, comparisons: Comparisons | None = None) -> list[Written]:
     """Create or replace the tables in the target, with their layouts. None is shown unless all equal their sources."""
     require_apart(source, target)
+    comparisons = comparisons or Comparisons()
 
     def copy(table: str) -> Written:
         rows = source.read(table)
         staged = target.stage(table, rows, layout=source.layout_of(table))
-        if count := differing_rows(rows, target.read_staged(staged)):
+        if count := comparisons.differing_rows(rows, target.read_staged(staged)):
             raise ReconciliationError(f"{table} as {target.table_format} differs from its source in {count} rows")
         return staged
 
     return side_by_side(source.spark, target.publish, side_by_side(source.spark, copy, TABLES))
 
 
-def describe_copies(source: Warehouse, target: Warehouse) -> DataFrame:
-    """Each of the target's tables with its format, rows, null cells, and rows that differ from the source's."""
+def describe_copies(source: Warehouse, target: Warehouse, comparisons: Comparisons | None = None) -> DataFrame:
+    """Each of the target's tables with its format, rows, null cells, and rows that differ from the source's.
+
+    Given the ``comparisons`` of :func:`migrate`, it compares again only the tables that have changed on either side.
+    """
+    comparisons = comparisons or Comparisons()
 
     def describe(table: str) -> tuple:
         stored = target.read(table)
         counts = stored.agg(F.count("*"), sum(F.count_if(F.isnull(column)) for column in stored.columns)).first()
-        return table, target.format_of(table), *counts, differing_rows(source.read(table), stored)
+        return table, target.format_of(table), *counts, comparisons.differing_rows(source.read(table), stored)
 
     schema = "table_name string, stored_format string, row_count bigint, null_cells bigint, differing_rows bigint"
     return small_frame(source.spark, side_by_side(source.spark, describe, TABLES), schema)
@@ -48,15 +73,15 @@ def describe_copies(source: Warehouse, target: Warehouse) -> DataFrame:
 
 def warehouse_format_migration(spark: SparkSession, folder: str) -> DataFrame:
     """Copy the landed records' tables as ORC, then ask for a format that does not exist; describe both outcomes."""
-    runs = []
+    runs, comparisons = [], Comparisons()
     with gold_warehouse(spark, folder) as source, Warehouse.scratch(spark) as target:
         for run_no, table_format in enumerate(("orc", "no_such_format"), start=1):
             try:
-                migrate(source, target.with_format(table_format))
+                migrate(source, target.with_format(table_format), comparisons)
                 outcome = "written"
             except UnsupportedStorageError:
                 outcome = "refused"
-            copies = describe_copies(source, target)
+            copies = describe_copies(source, target, comparisons)
             table, *findings = copies.columns
             runs.append(copies.select(F.lit(run_no).alias("run_no"), table, F.lit(outcome).alias("outcome"), *findings))
     return DataFrame.union(*runs)
