@@ -31,7 +31,9 @@ def erase_users(requests: DataFrame, warehouse: Warehouse, tables: Sequence[str]
     again. A run that dies is finished by running it again. The requested addresses are not kept, and landed
     files, which the warehouse does not own, are not touched.
     """
-    before = {table: count for table, count in warehouse.row_counts(tables).items() if count is not None}
+    stored = [table for table in dict.fromkeys(tables) if warehouse.exists(table)]
+    # The rows that leave silver are counted while their groups are looked for.
+    before = warehouse.row_counts([table for table in stored if table != SILVER])
     with Scratch(warehouse.spark) as scratch:
         addresses = requests.select(canonical_text("email").alias("asked")).where("asked != ''")
         addresses = scratch.store(addresses.distinct())
@@ -41,10 +43,12 @@ def erase_users(requests: DataFrame, warehouse: Warehouse, tables: Sequence[str]
             kept = warehouse.read(table).join(addresses, asked, "left_anti")
             remaining = warehouse.replace(table, kept, layout=warehouse.layout_of(table)).row_count
             warehouse.clear_earlier_copy(table)
-            return before[table] - remaining
+            return remaining
 
-        with summaries_following(warehouse, warehouse.read(SILVER).join(addresses, asked, "left_semi"), SUMMARIES):
-            erased = dict(zip(before, side_by_side(warehouse.spark, erase, before), strict=True))
+        leaving = warehouse.read(SILVER).join(addresses, asked, "left_semi")
+        with summaries_following(warehouse, leaving, SUMMARIES) as leaving_count:
+            after = dict(zip(stored, side_by_side(warehouse.spark, erase, stored), strict=True))
+    erased = {table: leaving_count if table == SILVER else before[table] - after[table] for table in stored}
     log.info("rows erased: %s", erased)
     return erased
 

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.operators.joins import join_on_keys
@@ -53,18 +53,23 @@ def merge_updates(
 
 
 @contextmanager
-def summaries_following(warehouse: Warehouse, touched: DataFrame, summaries: Sequence[Summary]) -> Iterator[None]:
+def summaries_following(warehouse: Warehouse, touched: DataFrame, summaries: Sequence[Summary]) -> Iterator[int | None]:
     """Bring stored summaries up to date with a block that puts the ``touched`` rows into silver or takes them out.
 
     The groups of those rows are counted again and all others are left alone. They are stored before
     the block runs, because afterwards nothing tells which group an application has left; a job that
     dies halfway finds them again on its next attempt.
+
+    The block is given the number of touched rows; None if there are no summaries, since the rows are then not read.
     """
     if not summaries:
-        yield
+        yield None
         return
-    warehouse.append(STALE_GROUPS, touched.select(groups_of(summaries)).distinct())
-    yield
+    groups = touched.select(groups_of(summaries)).groupBy("summary", "group_value").count()
+    counted = Observation()
+    warehouse.append(STALE_GROUPS, groups.observe(counted, F.sum("count").alias("rows")).drop("count"))
+    # Every row is in one group of each summary, if only in the null group.
+    yield (counted.get["rows"] or 0) // len(summaries)
     stale = warehouse.read(STALE_GROUPS)
     side_by_side(warehouse.spark, lambda summary: refresh_stale_groups(summary, warehouse, stale), summaries)
     warehouse.replace(STALE_GROUPS, stale.where(~F.col("summary").isin([summary.table for summary in summaries])))

@@ -7,7 +7,7 @@ from cupel.plans import erasure, gold, incremental, silver
 from cupel.schemas import BRONZE, SILVER
 from cupel.sinks.warehouse import Warehouse
 from cupel.sources.landing import ERASURE_REQUESTS, RECORDS
-from tests.support import assert_same_rows, landed, record
+from tests.support import applications, assert_same_rows, landed, record, table_reads
 
 STAYING = [None, "", "a_b@mail.test", "gone@mail.test.org"]
 GOING = ["gone@mail.test", "\tGONE@mail.test ", "aXb@mail.test"]
@@ -35,3 +35,29 @@ def test_an_erasure_that_died_is_finished_and_leaves_the_users_in_no_file(spark,
     assert warehouse.layout_of(SILVER).buckets == 2
     for summary in gold.SUMMARIES:
         assert_same_rows(summary.read(warehouse), summary.build(warehouse.read(SILVER)))
+
+
+def test_silver_is_read_only_to_find_the_groups_to_rewrite_it_and_to_count_each_summary(spark, warehouse):
+    warehouse.replace(SILVER, applications(spark, [{"email": email} for email in STAYING + GOING]))
+    gold.run_gold(warehouse)
+    requests = landed(spark, ERASURE_REQUESTS, [{"email": email} for email in GOING])
+    with table_reads() as reads:
+        assert erasure.erase_users(requests, warehouse) == {SILVER: len(GOING)}
+    # Emptying the earlier copy reads no file.
+    assert reads[SILVER] == 2 + len(gold.SUMMARIES)
+
+
+@pytest.mark.parametrize(
+    ("kept", "tables", "erased"),
+    [
+        ("true", erasure.PERSONAL_TABLES, {BRONZE: 6, SILVER: 6}),
+        ("true", [BRONZE], {BRONZE: 6}),
+        ("false", erasure.PERSONAL_TABLES, {BRONZE: 0, SILVER: 0}),
+    ],
+)
+def test_repeated_rows_without_a_day_or_group_and_empty_tables_are_counted(spark, warehouse, kept, tables, erased):
+    rows = applications(spark, [{"email": email, "created_on": None} for email in STAYING + GOING]).where(kept)
+    before = {table: warehouse.replace(table, rows.union(rows)).row_count for table in (BRONZE, SILVER)}
+    requests = landed(spark, ERASURE_REQUESTS, [{"email": email} for email in [None, "", *GOING, *GOING]])
+    assert erasure.erase_users(requests, warehouse, tables) == erased
+    assert warehouse.row_counts(list(before)) == {table: before[table] - erased.get(table, 0) for table in before}
