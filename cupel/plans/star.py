@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.errors import ReconciliationError
@@ -32,10 +32,6 @@ class Dimension:
         """The columns as one value. Unlike the columns, two of these are equal if they are null in the same places."""
         return F.struct(*self.columns).alias("member")
 
-    def member_hash(self) -> Column:
-        """A short stand-in for the member, which other members may share."""
-        return F.xxhash64(*self.columns).alias("hash")
-
 
 DIMENSIONS = (
     Dimension("user_dimension", "user_key", ("email",)),
@@ -45,15 +41,28 @@ DIMENSIONS = (
 )
 
 
-def add_members(warehouse: Warehouse, dimension: Dimension) -> None:
-    """Append the members of silver that the dimension lacks. Each task numbers its own, above all stored keys."""
-    members, greatest = warehouse.read(SILVER).select(*dimension.columns).distinct().select(dimension.member()), 0
-    if warehouse.exists(dimension.table):
-        stored = warehouse.read(dimension.table)
-        members = members.join(stored.select(dimension.member()), "member", "left_anti")
-        greatest = stored.agg(F.max(dimension.key)).first()[0] or 0
-    key = F.monotonically_increasing_id() + greatest + 1
-    warehouse.append(dimension.table, members.select(key.alias(dimension.key), "member.*"))
+def add_members(warehouse: Warehouse, dimension: Dimension, scratch: Scratch) -> tuple[DataFrame, int]:
+    """Append the members of silver that the dimension lacks. Each task numbers its own, above all stored keys.
+
+    Members with a null come last in their task. Returns silver's members, each with its key and its ``count`` of
+    applications, and the sum of those counts.
+    """
+    new, used = F.col("copies") == 0, F.col("count") > 0
+    has_null = F.expr(" OR ".join(f"{column} IS NULL" for column in dimension.columns))
+    members = _count_members(warehouse, dimension).sortWithinPartitions(has_null)
+    # The numbers are stored before they are used, so that the dimension and the facts get the same ones.
+    members, measured = scratch.store_measured(
+        members.withColumn("number", F.when(new, F.monotonically_increasing_id())),
+        greatest=F.max(dimension.key),
+        applications=F.sum("count"),
+        doubled=F.count_if(used & (F.col("copies") > 1)),
+    )
+    if measured["doubled"]:
+        raise ReconciliationError(f"some applications have more than one member in {dimension.table}")
+    new_key = F.col("number") + (measured["greatest"] or 0) + 1
+    members = members.withColumn(dimension.key, F.coalesce(dimension.key, new_key))
+    warehouse.append(dimension.table, members.where(new).select(dimension.key, *dimension.columns))
+    return members.where(used).select(dimension.member(), dimension.key, "count"), measured["applications"] or 0
 
 
 def load_star(warehouse: Warehouse) -> Written:
@@ -62,19 +71,17 @@ def load_star(warehouse: Warehouse) -> Written:
     The facts are published only if there is one per application and each finds exactly one member in each
     dimension. A member with a large share of the facts is looked up by many tasks.
     """
-    side_by_side(warehouse.spark, lambda dimension: add_members(warehouse, dimension), DIMENSIONS)
     applications = warehouse.read(SILVER)
     facts = applications.select(*_FACT_COLUMNS, *(column for dimension in DIMENSIONS for column in dimension.columns))
     with Scratch(warehouse.spark) as scratch:
-        sizes, total = _count_applications(applications, scratch)
-        for position, dimension in enumerate(DIMENSIONS):
-            keys = warehouse.read(dimension.table).select(dimension.member(), dimension.key, dimension.member_hash())
-            members = keys.join(sizes.where(F.col("dimension") == position), "hash").drop("dimension", "hash")
+        added = side_by_side(warehouse.spark, lambda dimension: add_members(warehouse, dimension, scratch), DIMENSIONS)
+        lookups, totals = zip(*added, strict=True)
+        for dimension, members in zip(DIMENSIONS, lookups, strict=True):
             facts = facts.withColumn("member", dimension.member()).drop(*dimension.columns)
             facts = join_groups(facts, members, ["member"], scratch).drop("member", "count")
         staged = warehouse.stage(FACTS, facts)
 
-    if staged.row_count != total or _count_broken_keys(warehouse, warehouse.read_staged(staged)):
+    if set(totals) != {staged.row_count} or _count_broken_keys(warehouse, warehouse.read_staged(staged)):
         raise ReconciliationError("not every application has one fact with one member in each dimension")
     return warehouse.publish(staged)
 
@@ -98,17 +105,20 @@ def application_star_schema(spark: SparkSession, folder: str) -> DataFrame:
         return first.union(read_star(warehouse).selectExpr("2 AS load_no", "*"))
 
 
-def _count_applications(applications: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
-    """From one scan, the ``count`` of applications per ``dimension`` and member ``hash``, and their total number.
+def _count_members(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
+    """Each member of silver or the dimension with its ``count`` of applications, its stored ``copies`` and its key.
 
-    The counts only say over how many tasks a member's facts are spread, so members may share one.
+    Both tables are read once, and a task sends one row per member however many applications that has.
     """
-    hashes = F.array(*(dimension.member_hash() for dimension in DIMENSIONS))
-    sizes = applications.select(F.posexplode(hashes).alias("dimension", "hash")).groupBy("dimension", "hash").count()
-    counted = Observation()
-    total = F.sum(F.when(F.col("dimension") == 0, F.col("count"))).alias("total")
-    stored = scratch.store(sizes.observe(counted, total), partition_by="dimension")
-    return stored, counted.get["total"] or 0
+    no_key = F.lit(None).cast("bigint").alias(dimension.key)
+    both = warehouse.read(SILVER).select(*dimension.columns, no_key, F.lit(False).alias("is_stored"))
+    if warehouse.exists(dimension.table):
+        both = both.union(warehouse.read(dimension.table).select(*dimension.columns, dimension.key, F.lit(True)))
+    return both.groupBy(*dimension.columns).agg(
+        F.count_if(~F.col("is_stored")).alias("count"),
+        F.count_if("is_stored").alias("copies"),
+        F.max(dimension.key).alias(dimension.key),
+    )
 
 
 def _count_broken_keys(warehouse: Warehouse, facts: DataFrame) -> int:

@@ -37,12 +37,25 @@ def test_a_second_load_changes_nothing_and_a_doubled_member_stops_the_next(spark
     assert tuples(warehouse.read(star.FACTS)) == stored[0]
 
 
-def test_a_load_counts_members_in_one_scan_of_silver_and_checks_keys_in_one_of_the_facts(spark, warehouse):
+def test_a_load_reads_silver_once_per_table_and_checks_keys_in_one_scan_of_the_facts(spark, warehouse):
     warehouse.replace(SILVER, applications(spark, [{"state": "S"}, {"state": "T"}]))
     for _ in range(2):
         with table_reads() as reads:
             star.load_star(warehouse)
-        assert (reads[SILVER], reads[star.FACTS]) == (len(TABLES) + 1, 1)
+        assert (reads[SILVER], reads[star.FACTS]) == (len(TABLES), 1)
+
+
+def test_a_dimension_is_read_once_to_extend_it_and_once_to_check_the_keys(spark, warehouse):
+    warehouse.replace(SILVER, applications(spark, [{"email": email} for email in (None, "", "former")]))
+    star.load_star(warehouse)
+    stored = set(tuples(warehouse.read("user_dimension")))
+    later = [{"email": email, "api_key_name": name} for email in (None, "new") for name in ("first", "second")]
+    warehouse.replace(SILVER, applications(spark, later))
+    with table_reads() as reads:
+        star.load_star(warehouse)
+    assert [reads[dimension.table] for dimension in star.DIMENSIONS] == [2] * len(star.DIMENSIONS)
+    assert set(tuples(warehouse.read("user_dimension"))) == stored | {(4, "new")}
+    assert sorted(row.email or "" for row in star.read_star(warehouse).collect()) == ["", "", "new", "new"]
 
 
 def test_empty_silver_and_then_repeated_rows_with_nulls_are_loaded_as_they_are(spark, warehouse):
