Let descriptions of an unchanged copy share one scan

Symptom: warehouse_format_migration scanned all seven copies for their rows and nulls after each run, though the refused run changes none of them.
Evidence: For 500,000 records it read 7,670,570 rows in 67 stages. The counts were fourteen separate actions, and the second seven read 999,213 rows again.
Fix: describe_copies now returns its counts as a plan, and both runs are described in one action. Spark reuses the aggregation of a table that stayed in place and scans a replaced one again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1221 -> 887 s, shuffle 2.34 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 5.26 -> 3.17 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 4577 -> 3348 s, shuffle 13.95 -> 13.89 GB, spill 0.00 -> 0.00 GB, read 31.99 -> 19.32 GB, longest task 38 -> 34 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1217 -> 913 s, shuffle 2.23 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 5.09 -> 3.06 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -1,6 +1,7 @@
 """Copying the seven tables to another schema, in the file format of that warehouse."""
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,16 +60,21 @@ def describe_copies(source: Warehouse, target: Warehouse, comparisons: Compariso
     """Each of the target's tables with its format, rows, null cells, and rows that differ from the source's.
 
     Given the ``comparisons`` of :func:`migrate`, it compares again only the tables that have changed on either side.
+    Rows and nulls are counted when the result is computed, so descriptions in one plan share the scan of a table.
     """
     comparisons = comparisons or Comparisons()
 
-    def describe(table: str) -> tuple:
+    def describe(table: str) -> DataFrame:
         stored = target.read(table)
-        counts = stored.agg(F.count("*"), sum(F.count_if(F.isnull(column)) for column in stored.columns)).first()
-        return table, target.format_of(table), *counts, comparisons.differing_rows(source.read(table), stored)
+        return stored.agg(
+            F.lit(table).alias("table_name"),
+            F.lit(target.format_of(table)).alias("stored_format"),
+            F.count("*").alias("row_count"),
+            sum(F.count_if(F.isnull(column)) for column in stored.columns).alias("null_cells"),
+            F.lit(comparisons.differing_rows(source.read(table), stored)).cast("bigint").alias("differing_rows"),
+        )
 
-    schema = "table_name string, stored_format string, row_count bigint, null_cells bigint, differing_rows bigint"
-    return small_frame(source.spark, side_by_side(source.spark, describe, TABLES), schema)
+    return reduce(DataFrame.union, side_by_side(source.spark, describe, TABLES))
 
 
 def warehouse_format_migration(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,4 +90,5 @@ def warehouse_format_migration(spark: SparkSession, folder: str) -> DataFrame:
             copies = describe_copies(source, target, comparisons)
             table, *findings = copies.columns
             runs.append(copies.select(F.lit(run_no).alias("run_no"), table, F.lit(outcome).alias("outcome"), *findings))
-    return DataFrame.union(*runs)
+        described = DataFrame.union(*runs)
+        return small_frame(spark, described.collect(), described.schema.toDDL())

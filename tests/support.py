@@ -87,7 +87,10 @@ def table_reads():
 
         return recorded
 
-    actions = {DataFrame: ("collect", "count"), DataFrameWriter: ("save", "parquet", "insertInto", "saveAsTable")}
+    actions = {
+        DataFrame: ("collect", "count", "toArrow"),
+        DataFrameWriter: ("save", "parquet", "insertInto", "saveAsTable"),
+    }
     with pytest.MonkeyPatch.context() as patched:
         for owner, names in actions.items():
             for name in names:
